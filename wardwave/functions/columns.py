@@ -50,7 +50,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def last_per_key(entries: Column) -> Column:
+def unique_entries(entries: Column) -> Column:
     """Sort an array of ``struct<key, value>`` by key, keeping the last entry of a repeated key."""
 
     def by_key(left: Column, right: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardwave.functions.columns import last_per_key
+from wardwave.functions.columns import unique_entries
 from wardwave.functions.text import parse_decimal, parse_integer
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -20,7 +20,7 @@ def parse_object(text: Column) -> Column:
     # from_json stops after the first value. Text is one value and nothing more only if it is one list item.
     stands_alone = (items_with("]") == 1) & (items_with(",0]") == 2)
     entries = F.map_entries(F.from_json(text, "map<string, variant>", _STRICT))
-    return F.when(stands_alone, F.map_from_entries(last_per_key(entries)))
+    return F.when(stands_alone, F.map_from_entries(unique_entries(entries)))
 
 
 def json_kind(value: Column) -> Column:

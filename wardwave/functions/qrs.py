@@ -5,19 +5,14 @@ P. Hamilton, "Open Source ECG Analysis", Computers in Cardiology, 2002.
 """
 
 import math
-import sys
 from collections import deque
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Executors get these functions with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LOW_HZ = 3.0
 HIGH_HZ = 45.0
 
