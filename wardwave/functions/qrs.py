@@ -20,14 +20,15 @@ _QRS_BAND_HZ = (4.0, 24.0)
 _SLOPE_WINDOW_S = 0.08
 _REFRACTORY_S = 0.2
 _T_WAVE_S = 0.36
+_LEAST_RETURN = 0.3
 _MEMORY = 8
 _THRESHOLD_SHARE = 0.35
 _SEARCH_BACK_INTERVALS = 1.5
 
 
-def filtered(signal: Column, fs: Column, low: float = LOW_HZ, high: float = HIGH_HZ) -> Column:
+def filtered(signal: Column, fs: Column, low: float = LOW_HZ, high: float = HIGH_HZ, mirror: bool = False) -> Column:
     """:func:`zero_phase_filter` over a column of signals."""
-    return _per_segment(lambda mv, rate: zero_phase_filter(mv, rate, low, high), "double", pa.float64())(signal, fs)
+    return _per_segment(lambda mv, rate: zero_phase_filter(mv, rate, low, high, mirror), "double", pa.float64())(signal, fs)
 
 
 def r_peaks(signal: Column, fs: Column) -> Column:
@@ -35,9 +36,10 @@ def r_peaks(signal: Column, fs: Column) -> Column:
     return _per_segment(find_r_peaks, "int", pa.int32())(signal, fs)
 
 
-def zero_phase_filter(mv: np.ndarray, fs: float, low: float, high: float) -> np.ndarray:
+def zero_phase_filter(mv: np.ndarray, fs: float, low: float, high: float, mirror: bool = False) -> np.ndarray:
     """Apply a Hamming-windowed band-pass of 0.3 s twice, over ends extended by point reflection.
 
+    Point reflection turns a beat that an end cuts into a step, so detection has the ends ``mirror``-ed instead.
     The band is cut at half the sampling rate. A signal that is too short or too coarse comes back empty.
     """
     half = math.floor(3 * fs / 10) // 2
@@ -47,20 +49,23 @@ def zero_phase_filter(mv: np.ndarray, fs: float, low: float, high: float) -> np.
     k = np.arange(-half, half + 1)
     taps = (high * np.sinc(2 * high * k / fs) - low * np.sinc(2 * low * k / fs)) * np.hamming(len(k))
     taps /= taps @ np.cos(np.pi * (low + high) * k / fs)
-    extended = np.pad(mv, 2 * half, mode="reflect", reflect_type="odd")
+    extended = np.pad(mv, 2 * half, mode="reflect", reflect_type="even" if mirror else "odd")
     return np.convolve(extended, np.convolve(taps, taps), mode="valid")
 
 
 def find_r_peaks(mv: np.ndarray, fs: float) -> np.ndarray:
     """The rising positions of the R peaks: the highest sample of every QRS complex."""
-    narrow = zero_phase_filter(mv, fs, *_QRS_BAND_HZ)
+    narrow = zero_phase_filter(mv, fs, *_QRS_BAND_HZ, mirror=True)
     if len(narrow) == 0:
         return np.empty(0, np.int32)
     reach = max(1, int(_SLOPE_WINDOW_S * fs / 2))
-    slope = np.abs(np.gradient(narrow))
-    activity = np.convolve(slope, np.ones(2 * reach + 1), mode="same")
+    activity = np.convolve(np.abs(np.gradient(narrow)), np.ones(2 * reach + 1), mode="same")
     candidates = _dominant_peaks(activity, int(_REFRACTORY_S * fs))
-    steepness = slope[_around(candidates, reach, len(mv))].max(axis=1)
+    slopes = np.diff(mv[_around(candidates, 2 * reach, len(mv))])
+    gentler, steeper = np.sort([slopes.max(axis=1), -slopes.min(axis=1)], axis=0)
+    # A complex rises and falls. What goes one way only is a shift of the baseline.
+    two_sided = gentler > _LEAST_RETURN * steeper
+    candidates, steepness = candidates[two_sided], steeper[two_sided]
     complexes = _accept_complexes((candidates / fs).tolist(), activity[candidates].tolist(), steepness.tolist())
     spans = _around(candidates[complexes], 2 * reach, len(mv))
     return np.unique(spans[np.arange(len(spans)), mv[spans].argmax(axis=1)]).astype(np.int32)

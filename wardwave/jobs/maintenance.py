@@ -113,6 +113,11 @@ def compact_chunks(table: ChunkedTable) -> list[int]:
     return closed
 
 
+def unused_paths(table: ChunkedTable) -> list[str]:
+    """List the folders that expiry and compaction took out of the table, for its owner to delete."""
+    return table.unused_paths()
+
+
 def _runs(spark: SparkSession, archive: str) -> ChunkedTable:
     schema = "run_time timestamp, chunk_at timestamp, n_dumped bigint, expired boolean"
     return ChunkedTable(spark, f"{archive}/_reports/runs", schema, ["run_time", "chunk_at"], "run_time", DAY)

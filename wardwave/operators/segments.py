@@ -131,7 +131,7 @@ def _with_peaks(
 
     def clean(signal: str) -> Column:
         # Spark calls a UDF even in an untaken branch, so a gated signal is replaced before the call.
-        return qrs.filtered(F.when(passes_gate(signal, threshold), F.col(signal)), F.col("fs"))
+        return qrs.filtered(F.when(passes_gate(signal, threshold), F.col(signal)), F.col("fs"), mirror=True)
 
     if drop_below is None:
         searched = {name: (clean(signal), F.size(signal)) for name, signal in signals.items()}

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from wardwave.functions.times import with_instants, with_zoneless_times
 from wardwave.sources.chunked import CHUNK_WIDTH_NOTE, ChunkedTable
 from wardwave.sources.files import Folder
-from wardwave.sources.parquet import read_parquet, write_parquet
+from wardwave.sources.parquet import no_rows, read_parquet, write_parquet
 
 # Session settings under this prefix, such as spark.wardwave.jdbc.url, become options of Spark's JDBC source.
 JDBC_SETTINGS = "spark.wardwave.jdbc."
@@ -68,7 +68,7 @@ class Database:
         writer.options(**{**defaults, **self.options, "dbtable": table}).save()
 
 
-def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, location: str, schema: str, may_be_absent: bool = False) -> DataFrame:
     """The columns of ``schema``, bound by name, from a chunked table, a Parquet folder or the database."""
     if location.startswith(DATABASE_PREFIX):
         stored = _database(spark).read(spark, location.removeprefix(DATABASE_PREFIX))
@@ -80,6 +80,8 @@ def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
         if files := rows.inputFiles():
             _check_columns(spark.read.parquet(unquote(files[0])).schema, schema, location)
         return rows
+    if may_be_absent and all(name.startswith("_") for name in Folder(spark, location).names()):
+        return no_rows(spark, schema)
     _check_columns(spark.read.parquet(location).schema, schema, location)
     return read_parquet(spark, schema, location)
 

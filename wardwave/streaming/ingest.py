@@ -55,7 +55,8 @@ def monitor_stream(
 
     def refresh(messages: DataFrame, batch_id: int) -> None:
         ingest(messages, batch_id)
-        rates = read_table(spark, heart_rates, HEART_RATES)
+        # The heart-rate job creates its table a minute after the first samples arrive.
+        rates = read_table(spark, heart_rates, HEART_RATES, may_be_absent=True)
         versions.write(monitor_snapshot(ingest.table.read_newest(trailing), rates, trailing))
 
     return for_each_batch(open_topic(source).stream(spark), refresh, checkpoint, interval)

@@ -28,10 +28,13 @@ def replay(start: Callable[[], StreamingQuery], *inputs: tuple[FolderFeed, Seque
     """Deliver each input piece by piece, and after each piece run the job until it has caught up.
 
     ``start`` must start the job without an interval. Every piece after the first is thus handled by a
-    new query that resumes from the checkpoint.
+    new query that resumes from the checkpoint. All inputs end in the last step, because a resumed query
+    learns how far an input has come only from what it delivers next.
     """
-    for step in range(max(len(pieces) for _, pieces in inputs)):
+    n_steps = max(len(pieces) for _, pieces in inputs)
+    for step in range(n_steps):
+        last = step == n_steps - 1
         for feed, pieces in inputs:
-            if step < len(pieces):
-                feed.deliver(pieces[step], last=step == len(pieces) - 1)
+            if step < len(pieces) or last:
+                feed.deliver(pieces[step] if step < len(pieces) else pieces[0].limit(0), last)
         run_to_end(start)
