@@ -101,7 +101,24 @@ def _heart_rates(rng):
 
 def _messages(rng):
     time = "2024-11-03 01:00:00-05:00"
-    leads = ["1.", ".5", "+1E+2", " 1\t", "-0", "1e-50", "1\r\n", "", ".", "nan", "Infinity", "1e40", "1f", "0x1", "١", "1 2"]
+    leads = [
+        "1.",
+        ".5",
+        "+1E+2",
+        " 1\t",
+        "-0",
+        "1e-50",
+        "1\r\n",
+        "",
+        ".",
+        "nan",
+        "Infinity",
+        "1e40",
+        "1f",
+        "0x1",
+        "١",
+        "1 2",
+    ]
     times = [
         "2024-11-03 01:59:59.5-04:00",
         "2024-11-03 11:30:00.000001+05:30",
@@ -137,7 +154,18 @@ def _messages(rng):
 
 
 def _signal_lines():
-    dirty = ["sample,I,II,III", "", "0,1,2", "0,1,2,3", "0,1,2,3", ",,,", "0, 1 ,nan,3,4", '"0,1",2,3', "0.1 0.2 0.3", ""]
+    dirty = [
+        "sample,I,II,III",
+        "",
+        "0,1,2",
+        "0,1,2,3",
+        "0,1,2,3",
+        ",,,",
+        "0, 1 ,nan,3,4",
+        '"0,1",2,3',
+        "0.1 0.2 0.3",
+        "",
+    ]
     files = {f"{name}_signals.txt": dirty for name in [*NAMES, "n" * 51, "x,y"]}
     files |= {f"a_signals.txt.{suffix}": dirty[2:5] for suffix in ("0", "2", "02", "10", "old")}
     files |= {"only_signals.txt.1": dirty, "notes.txt": dirty, "lost_signals.txt": [""]}
@@ -152,7 +180,8 @@ def _metadata_files():
         '{"fs": 0, "n_sig": 99999999999, "age": 61, "sex": "f", "Sex": "M", "units": [1], "diagnosis": "all"}',
         '{"fs": 250} and more',
         '{"fs": 250}{"fs": 125}',
-        '{\r\n "fs": 1.285e2,\r\n "age": "say \\"9\\u00e9\\"", "sex": "", "notes": {"fs": 1}, "diagnosis": null\r\n}\r\n',
+        '{\r\n "fs": 1.285e2,\r\n "age": "say \\"9\\u00e9\\"", "sex": "", '
+        '"notes": {"fs": 1}, "diagnosis": null\r\n}\r\n',
         '{"fs": 250, "age": "cut',
         "",
         "[360]",
@@ -210,7 +239,11 @@ def _headers():
         [],
         None,
     ]
-    fields = [(360.0, 3, 10, ["mV"] * 3, ["I", None, "III"]), (128.5, None, None, None, []), (None, 0, 2**40, [None], None)]
+    fields = [
+        (360.0, 3, 10, ["mV"] * 3, ["I", None, "III"]),
+        (128.5, None, None, None, []),
+        (None, 0, 2**40, [None], None),
+    ]
     return [(name, *fields[i % 3], comments[i % len(comments)]) for i, name in enumerate(NAMES)]
 
 
@@ -236,7 +269,13 @@ def _segments():
 
 
 def _marks(rng, segments):
-    marks = [(99, 5, "N"), (0, -1, "N"), (0, 2**31 - 1, "V"), (0, -(2**31), None), (0, 70000, "N")] + [(0, 150, "N")] * 100
+    marks = [
+        (99, 5, "N"),
+        (0, -1, "N"),
+        (0, 2**31 - 1, "V"),
+        (0, -(2**31), None),
+        (0, 70000, "N"),
+    ] + [(0, 150, "N")] * 100
     for segment_id, *_, fs, signal in segments:
         near_beats = [int(t * fs) + rng.randint(-2, 2) for t in np.arange(0.4, len(signal) / fs, 0.8)]
         edges = [0, int(fs / 20), int(fs / 5), len(signal) - int(2 * fs / 5), len(signal) - 1, len(signal)]

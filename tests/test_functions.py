@@ -25,7 +25,10 @@ def test_a_failed_lead_lowers_the_displayed_average_unless_skipped(spark):
 def test_mean_beat_rate_ignores_implausible_intervals(spark):
     cases = [([0, 360, 400, 1120], 60.0), ([0, 540, 648], 120.0), ([5], -1.0), ([], -1.0), (None, -1.0)]
     beats = frame(spark, cases, "peaks array<int>, expected double")
-    assert all(found == expected for found, expected in rows_of(beats, mean_beat_rate(F.col("peaks"), F.lit(360.0)), "expected"))
+    assert all(
+        found == expected
+        for found, expected in rows_of(beats, mean_beat_rate(F.col("peaks"), F.lit(360.0)), "expected")
+    )
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata", "America/St_Johns", "UTC"])
@@ -33,7 +36,11 @@ def test_zoned_text_across_clock_changes(spark, zone):
     spring, session_zone_gap = datetime(2024, 3, 10, 7, tzinfo=UTC), datetime(2024, 10, 6, 2, 15, tzinfo=UTC)
     moments = [at(-3600), at(-1e-6), at(0), at(0.12), spring, spring - timedelta(seconds=1), session_zone_gap]
     text = times.zoned_text("time", zone)
-    found = rows_of(frame(spark, [(m,) for m in moments], "time timestamp"), times.parse_zoned(text).alias("t"), text)
+    found = rows_of(
+        frame(spark, [(m,) for m in moments], "time timestamp"),
+        F.when(times.is_zoned_time(text), text.cast("timestamp")).alias("t"),
+        text,
+    )
     assert found == sorted((m.replace(tzinfo=None), m.astimezone(ZoneInfo(zone)).isoformat(" ")) for m in moments)
 
 
@@ -72,7 +79,7 @@ def test_decoding_inverts_encoding(spark, rows):
 
 
 def _detect(mv, fs):
-    return qrs.find_r_peaks(qrs.zero_phase_filter(mv, fs, qrs.LOW_HZ, qrs.HIGH_HZ, mirror=True), fs) / fs
+    return qrs.detect_beats(mv, fs) / fs
 
 
 @pytest.mark.parametrize("fs", [64, 100, 128.5, 360, 500])

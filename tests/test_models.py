@@ -21,7 +21,9 @@ def shapes_by_definition(data_dir):
     found = {}
     for segment_id, peak, fs, signal in duck(data_dir).execute(statement).fetchall():
         positions = peak + np.floor(np.arange(-10, 21) * fs / 50).astype(int)
-        if positions[0] >= 0 and positions[-1] < len(signal) and np.isfinite(values := np.array(signal)[positions]).all():
+        if positions[0] >= 0 and positions[-1] < len(signal) and np.isfinite(
+            values := np.array(signal)[positions]
+        ).all():
             found[segment_id, peak] = values - values.mean()
     return found
 
@@ -40,7 +42,9 @@ def assert_similar(result, known):
         partners = list(zip(own.match_segment_id, own.match_peak_idx))
         assert own.pos.tolist() == list(range(1, len(best) + 1)) and len(set(partners)) == len(best)
         assert beat[0] not in set(own.match_segment_id) and own.distance.is_monotonic_increasing
-        np.testing.assert_allclose(own.distance, [np.linalg.norm(known[other] - shape) for other in partners], atol=1e-9)
+        np.testing.assert_allclose(
+            own.distance, [np.linalg.norm(known[other] - shape) for other in partners], atol=1e-9
+        )
         close += (own.distance.to_numpy() <= 1.25 * best + 1e-12).tolist()
     assert not matches and np.mean(close) >= 0.9
 
@@ -98,7 +102,9 @@ def test_every_rare_shape_gets_a_family(spark, n_different):
 
 
 def test_families_do_not_depend_on_partitioning(spark):
-    table = shape_frame(spark, {(i, i): point for i, point in enumerate(np.random.default_rng(0).normal(size=(300, 31)))})
+    table = shape_frame(
+        spark, {(i, i): point for i, point in enumerate(np.random.default_rng(0).normal(size=(300, 31)))}
+    )
     first, second = (families.cluster_beats(rows).members for rows in (table, table.repartition(5)))
     assert rows_of(first, "peak_idx", "cluster_id") == rows_of(second, "peak_idx", "cluster_id")
 
@@ -117,7 +123,8 @@ def test_every_beat_gets_a_class(spark, awkward_dir):
     WITH {terms.BEATS}
     SELECT segment_id, peak_idx, if(count(DISTINCT label) = 1, min(label), NULL),
            min(window_start) > (SELECT max(window_start) FROM lead_segments) - INTERVAL 48 HOUR
-    FROM beats JOIN beat_marks USING (segment_id, peak_idx) JOIN lead_segments USING (segment_id) GROUP BY 1, 2 ORDER BY 1, 2
+    FROM beats JOIN beat_marks USING (segment_id, peak_idx) JOIN lead_segments USING (segment_id)
+    GROUP BY 1, 2 ORDER BY 1, 2
     """
     found = rows_of(learning.classify_beats(spark, awkward_dir))
     assert [row[:4] for row in found] == duck(awkward_dir).execute(statement).fetchall()
@@ -157,7 +164,9 @@ def test_labels_and_next_rates_equal_their_definitions(spark, awkward_dir):
 def test_neither_model_sees_the_future(spark, ward_dir, tmp_path):
     rates, events = load(spark, ward_dir, "inst_hr"), load(spark, ward_dir, "adverse_events")
     yesterday = F.lit(at(-86400))
-    other_rates = rates.withColumn("hr1", F.when(F.col("time") > yesterday, F.lit(199.0).cast("float")).otherwise(F.col("hr1")))
+    other_rates = rates.withColumn(
+        "hr1", F.when(F.col("time") > yesterday, F.lit(199.0).cast("float")).otherwise(F.col("hr1"))
+    )
     other_events = events.where(F.col("onset") <= F.lit(at(-2 * 86400)))
 
     def past(result, score):
@@ -181,7 +190,15 @@ def test_damaged_strips_rank_above_ordinary_ones(spark):
         return random.uniform(0.8, 1.3) * ecg(np.arange(0.3, 8, random.uniform(0.7, 1)), 8, 125, noise=noise, seed=seed)
 
     # The damage is made up for the test.
-    damaged = [-strip(0), strip(1, noise=0.3), strip(2) * 0.01, np.zeros(1000), [], [*strip(3), np.nan], np.minimum(strip(4) + 3, 3.2)]
+    damaged = [
+        -strip(0),
+        strip(1, noise=0.3),
+        strip(2) * 0.01,
+        np.zeros(1000),
+        [],
+        [*strip(3), np.nan],
+        np.minimum(strip(4) + 3, 3.2),
+    ]
     rows = [(i, "p", at(i), "ecg1", 125, list(mv)) for i, mv in enumerate(damaged + [strip(i) for i in range(60)])]
     ranked = rows_of(outliers.unusual_segments(frame(spark, rows, SEGMENTS)), "rank", "segment_id", "score")
     assert [rank for rank, _, _ in ranked] == list(range(1, len(rows) + 1))

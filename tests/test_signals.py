@@ -29,7 +29,11 @@ def filter_by_definition(mv, fs, low=3, high=45):
     ks = range(-m, m + 1)
 
     def tap(k):
-        ideal = (math.sin(2 * high * math.pi * k / fs) - math.sin(2 * low * math.pi * k / fs)) / (math.pi * k) if k else 2 * (high - low) / fs
+        ideal = (
+            (math.sin(2 * high * math.pi * k / fs) - math.sin(2 * low * math.pi * k / fs)) / (math.pi * k)
+            if k
+            else 2 * (high - low) / fs
+        )
         return ideal * (0.54 + 0.46 * math.cos(math.pi * k / m))
 
     taps = np.array([tap(k) for k in ks]) / sum(tap(k) * math.cos(math.pi * (low + high) * k / fs) for k in ks)
@@ -51,7 +55,16 @@ def test_the_band_is_a_parameter(spark):
 
 def test_strips_without_usable_beats_have_no_rate(spark):
     beating = ecg(np.arange(0.5, 10), 10, 100)
-    strips = [np.zeros(100), np.zeros(100) * 0.1, beating * 0.15, beating - 2, ecg([1], 3, 100), [1.0] * 5, [], [*beating, np.nan]]
+    strips = [
+        np.zeros(100),
+        np.zeros(100) * 0.1,
+        beating * 0.15,
+        beating - 2,
+        ecg([1], 3, 100),
+        [1.0] * 5,
+        [],
+        [*beating, np.nan],
+    ]
     table = frame(spark, [(i, 100, list(mv)) for i, mv in enumerate(strips)] + [(9, 1e12, list(beating))], STRIP)
     assert {hr for (hr,) in rows_of(segments.lead_heart_rate(table), "hr")} == {-1}
     assert rows_of(segments.lead_heart_rate(table, threshold=0.1).where("hr > 0"), "segment_id", "hr") == [(2, 60)]
@@ -62,7 +75,9 @@ def test_known_rates_whatever_the_row_order(spark):
     i, step = F.col("id"), F.col("step")
     samples = (
         spark.range(43200)
-        .select("id", F.explode(F.create_map(*[F.lit(x) for pair in steps.items() for x in pair])).alias("signame", "step"))
+        .select(
+            "id", F.explode(F.create_map(*[F.lit(x) for pair in steps.items() for x in pair])).alias("signame", "step")
+        )
         .select(
             "signame",
             F.timestamp_micros((i * 1e6 / 360).cast("long")).alias("time"),
@@ -83,7 +98,9 @@ def test_known_rates_whatever_the_row_order(spark):
 
 
 def test_three_samples_give_no_row_and_four_give_one(spark):
-    samples = frame(spark, [(name, at(i), 1, 1, 1) for name, n in (("three", 3), ("four", 4)) for i in range(n)], SAMPLE)
+    samples = frame(
+        spark, [(name, at(i), 1, 1, 1) for name, n in (("three", 3), ("four", 4)) for i in range(n)], SAMPLE
+    )
     found = segments.heart_rate(samples, frame(spark, [], "signame string, fs double"))
     assert rows_of(found, "signame", "time", *RATES) == [("four", clock(60), -1, -1, -1)]
 
@@ -93,11 +110,15 @@ def test_the_staged_chain_equals_the_fused_one(spark):
     strips = frame(spark, [(i, 250, ecg(row, 20, 250, noise=0.02).tolist()) for i, row in enumerate(times)], STRIP)
     whole = beats.extract_heartbeats(segments.detect_rpeaks(strips))
     staged = beats.mean_hr(beats.smooth_hr(beats.instantaneous_hr(whole)), strips, rate="smooth_hr")
-    np.testing.assert_allclose(rows_of(staged, "segment_id", "hr"), rows_of(segments.lead_heart_rate(strips), "segment_id", "hr"))
+    np.testing.assert_allclose(
+        rows_of(staged, "segment_id", "hr"), rows_of(segments.lead_heart_rate(strips), "segment_id", "hr")
+    )
 
 
 def test_wider_smoothing_repeats_the_edge_rates(spark):
-    rates = frame(spark, [(1, i, hr) for i, hr in enumerate([60, 90, 120])], "segment_id bigint, peak_idx int, hr double")
+    rates = frame(
+        spark, [(1, i, hr) for i, hr in enumerate([60, 90, 120])], "segment_id bigint, peak_idx int, hr double"
+    )
     assert rows_of(beats.smooth_hr(rates), "smooth_hr") == [(70,), (90,), (110,)]
     assert rows_of(beats.smooth_hr(rates, size=5), "smooth_hr") == [(78,), (90,), (102,)]
 
@@ -113,7 +134,9 @@ def test_deleting_quiet_samples_overstates_the_rate(spark):
 
 def test_marks_of_a_very_long_strip_stay_together(spark):
     strip = frame(spark, [(1, 500, [0.0] * 140_000)], STRIP)
-    marks = frame(spark, [(1, idx) for idx in (139_999, 65_536, 65_535, 3, 3, 140_000)], "segment_id bigint, peak_idx int")
+    marks = frame(
+        spark, [(1, idx) for idx in (139_999, 65_536, 65_535, 3, 3, 140_000)], "segment_id bigint, peak_idx int"
+    )
     assert rows_of(beats.with_marked_peaks(strip, marks), "peaks") == [([3, 65_535, 65_536, 139_999],)]
 
 
@@ -129,9 +152,13 @@ def test_strip_rates_agree_with_their_clear_beats(spark, request, folder):
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "ward_dir"])
 def test_minute_rates_agree_with_their_clear_beats(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    found = {(row.signame, row.time - (clock(60) - clock(0))): row for row in signals.heart_rate(spark, data_dir).collect()}
+    found = {
+        (row.signame, row.time - (clock(60) - clock(0))): row for row in signals.heart_rate(spark, data_dir).collect()
+    }
     minutes = duck(data_dir).execute(MINUTE_SIGNALS).fetchall()
-    assert {key: row.n_samples for key, row in found.items()} == {(name, start): len(mv) for name, start, _, _, mv in minutes}
+    assert {key: row.n_samples for key, row in found.items()} == {
+        (name, start): len(mv) for name, start, _, _, mv in minutes
+    }
     assert_rates_agree((mv, fs, found[name, start][f"hr{lead[-1]}"]) for name, start, lead, fs, mv in minutes)
 
 
@@ -152,7 +179,9 @@ def test_detected_peaks_are_the_clear_beats(spark, ward_dir):
 
 
 def test_agreement_counts_equal_a_pairwise_comparison(spark, awkward_dir):
-    marked = beats.with_marked_peaks(*(spark.read.parquet(f"{awkward_dir}/{name}.parquet") for name in ("lead_segments", "beat_marks")))
+    marked = beats.with_marked_peaks(
+        *(spark.read.parquet(f"{awkward_dir}/{name}.parquet") for name in ("lead_segments", "beat_marks"))
+    )
     expected = []
     for row in segments.detect_rpeaks(marked.withColumnRenamed("peaks", "marks")).collect():
         near = np.abs(np.array(row.marks)[:, None] - np.array(row.peaks)) * 10 <= row.fs
@@ -168,7 +197,10 @@ def test_the_detector_finds_the_marked_beats(spark, ward_dir):
 @pytest.mark.parametrize("folder", ["awkward_dir", "ward_dir"])
 def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    statement = f"WITH {terms.LEAD_VALUES} SELECT signame, lead, list(mv ORDER BY mv) FROM lead_values WHERE isfinite(mv) GROUP BY ALL"
+    statement = f"""
+    WITH {terms.LEAD_VALUES}
+    SELECT signame, lead, list(mv ORDER BY mv) FROM lead_values WHERE isfinite(mv) GROUP BY ALL
+    """
     ordered = {(name, lead): values for name, lead, values in duck(data_dir).execute(statement).fetchall()}
     found = signals.amplitude_quantiles(spark, data_dir).collect()
     assert len(found) == len(ordered)
@@ -176,7 +208,9 @@ def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, request, folde
         values = ordered[name, lead]
         assert n == len(values)
         for q, estimate in zip((0.01, 0.5, 0.99), estimates):
-            assert values[max(math.floor((q - 0.005) * n), 1) - 1] <= estimate <= values[min(math.ceil((q + 0.005) * n), n - 1)]
+            assert values[
+                max(math.floor((q - 0.005) * n), 1) - 1
+            ] <= estimate <= values[min(math.ceil((q + 0.005) * n), n - 1)]
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "ward_dir"])

@@ -32,7 +32,9 @@ def deliveries(spark, *pieces):
 def rate_rows(spark, *pieces):
     """Each piece lists ``(time, rate)`` of one patient; the rows are numbered through."""
     numbers = iter(range(10**6))
-    return [frame(spark, [(next(numbers), 1, "p", at(t), hr, hr, hr) for t, hr in piece], HEART_RATES) for piece in pieces]
+    return [
+        frame(spark, [(next(numbers), 1, "p", at(t), hr, hr, hr) for t, hr in piece], HEART_RATES) for piece in pieces
+    ]
 
 
 def fail_after(monkeypatch, owner, name, start, call=1):
@@ -53,7 +55,10 @@ def fail_after(monkeypatch, owner, name, start, call=1):
 def assert_batches_never_fall(data_dir, stored, above):
     connection = duck(data_dir)
     connection.register("stored", stored)
-    statement = f"WITH {terms.MESSAGES} SELECT batchnum FROM stored JOIN first_valid USING (signame, time) ORDER BY arrived_at, msg_id"
+    statement = f"""
+    WITH {terms.MESSAGES}
+    SELECT batchnum FROM stored JOIN first_valid USING (signame, time) ORDER BY arrived_at, msg_id
+    """
     numbers = [number for (number,) in connection.execute(statement).fetchall()]
     assert numbers == sorted(numbers) and above < numbers[0] < numbers[-1]
 
@@ -70,7 +75,8 @@ def test_resumed_ingestion_adds_only_new_keys_under_new_batch_numbers(spark, awk
     stored = streams.resume_ingest_stream(spark, awkward_dir).toArrow()
     statement = f"""
     WITH {terms.MESSAGES} SELECT signame, time, ecg1, ecg2, ecg3, false AS is_new FROM signal_samples
-    UNION ALL SELECT signame, time, ecg1, ecg2, ecg3, true FROM first_valid ANTI JOIN signal_samples USING (signame, time)
+    UNION ALL
+    SELECT signame, time, ecg1, ecg2, ecg3, true FROM first_valid ANTI JOIN signal_samples USING (signame, time)
     """
     assert_same(stored.drop_columns("batchnum"), sql(awkward_dir, statement))
     assert_batches_never_fall(awkward_dir, stored.filter(stored["is_new"]), above=3)
@@ -78,7 +84,9 @@ def test_resumed_ingestion_adds_only_new_keys_under_new_batch_numbers(spark, awk
 
 def test_a_replayed_batch_is_stored_and_quarantined_once(spark, tmp_path, monkeypatch):
     topic, target, quarantine, checkpoint = (f"{tmp_path}/{name}" for name in "abcd")
-    first, second = deliveries(spark, [(0, message("p", 0)), (0, "junk"), (0, "junk")], [(1, message("p", 0, 9, 9, 9)), (1, message("p", 1))])
+    first, second = deliveries(
+        spark, [(0, message("p", 0)), (0, "junk"), (0, "junk")], [(1, message("p", 0, 9, 9, 9)), (1, message("p", 1))]
+    )
 
     def start():
         return ingest.ingest_stream(spark, topic, target, quarantine, checkpoint, None)
@@ -86,14 +94,20 @@ def test_a_replayed_batch_is_stored_and_quarantined_once(spark, tmp_path, monkey
     FolderTopic(topic).deliver(first)
     fail_after(monkeypatch, ingest, "store_messages", start)
     replay(start, (FolderTopic(topic), [second]))
-    assert rows_of(sample_table(spark, target).read(), "time", "ecg1", "batchnum") == [(clock(0), 0.5, 1), (clock(1), 0.5, 2)]
-    assert rows_of(quarantine_table(spark, quarantine).read(), "msg_id", "value", "reject_reason") == [(1, "junk", "field_count"), (2, "junk", "field_count")]
+    assert rows_of(
+        sample_table(spark, target).read(), "time", "ecg1", "batchnum"
+    ) == [(clock(0), 0.5, 1), (clock(1), 0.5, 2)]
+    assert rows_of(
+        quarantine_table(spark, quarantine).read(), "msg_id", "value", "reject_reason"
+    ) == [(1, "junk", "field_count"), (2, "junk", "field_count")]
 
 
 def test_a_running_monitor_picks_up_new_samples_and_new_rates(spark, tmp_path):
     topic, target, quarantine, rates, snapshots, checkpoint = (f"{tmp_path}/{name}" for name in "abcdef")
     first, second = deliveries(spark, [(0, message("p", 55))], [(1, message("p", 64)), (1, message("q", 1))])
-    query = ingest.monitor_stream(spark, topic, target, quarantine, rates, snapshots, checkpoint, timedelta(seconds=0.1))
+    query = ingest.monitor_stream(
+        spark, topic, target, quarantine, rates, snapshots, checkpoint, timedelta(seconds=0.1)
+    )
     try:
         FolderTopic(topic).deliver(first)
         query.processAllAvailable()
@@ -123,8 +137,12 @@ def maintain_by_definition(stored, arrivals):
 def test_maintenance_sees_exactly_what_arrived_before_it(spark, awkward_dir):
     connection = duck(awkward_dir)
     stored = connection.execute("SELECT signame, time FROM signal_samples").fetchall()
-    judged = connection.execute(f"WITH {terms.MESSAGES} SELECT arrived_at, reject_reason, signame, time FROM judged").fetchall()
-    expected = maintain_by_definition(stored, [(arrival, None if reason else tuple(key)) for arrival, reason, *key in judged])
+    judged = connection.execute(
+        f"WITH {terms.MESSAGES} SELECT arrived_at, reject_reason, signame, time FROM judged"
+    ).fetchall()
+    expected = maintain_by_definition(
+        stored, [(arrival, None if reason else tuple(key)) for arrival, reason, *key in judged]
+    )
     assert rows_of(streams.ingest_with_maintenance(spark, awkward_dir)) == expected
 
 
@@ -153,7 +171,8 @@ GROUP BY ALL HAVING count(*) >= 4
 """
 BY_ARRIVAL = f"""
 WITH {terms.MESSAGES}, {terms.RATES}, kept AS (
-    SELECT *, date_trunc('minute', arrived_at) AS batch, (SELECT min(arrived_at) FROM ecg_messages) AS earliest FROM valid
+    SELECT *, date_trunc('minute', arrived_at) AS batch, (SELECT min(arrived_at) FROM ecg_messages) AS earliest
+    FROM valid
     QUALIFY row_number() OVER (PARTITION BY batch, signame, time ORDER BY arrived_at, msg_id) = 1
 )
 SELECT signame, batch + INTERVAL 1 MINUTE, date_diff('minute', earliest, batch) + 1, {_SIGNALS}
@@ -163,7 +182,9 @@ FROM kept LEFT JOIN rates USING (signame) GROUP BY ALL HAVING count(*) >= 4
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "ward_dir"])
 @pytest.mark.parametrize(
-    "job, statement", [(streams.heart_rate_stream, BY_SAMPLE_TIME), (streams.heart_rate_arrival_stream, BY_ARRIVAL)], ids=["sampled", "arrived"]
+    "job, statement",
+    [(streams.heart_rate_stream, BY_SAMPLE_TIME), (streams.heart_rate_arrival_stream, BY_ARRIVAL)],
+    ids=["sampled", "arrived"],
 )
 def test_streamed_rates_rest_on_exactly_the_kept_samples(spark, request, folder, job, statement):
     data_dir = request.getfixturevalue(folder)
@@ -176,7 +197,8 @@ def test_the_service_accounts_for_every_record(spark, awkward_dir):
     leads = ", ".join(f"{terms.decimal(f'f[{i + 1}]')} AS ecg{i}" for i in (1, 2, 3))
     statement = f"""
     WITH {terms.LISTED}, {terms.FILE_LINES}, {terms.RATES}
-    SELECT signame, len(f) >= 4 AS published, {terms.recording_time("line_no")} AS time, coalesce(fs, 360) AS fs, {leads}
+    SELECT signame, len(f) >= 4 AS published, {terms.recording_time("line_no")} AS time,
+           coalesce(fs, 360) AS fs, {leads}
     FROM file_lines LEFT JOIN rates USING (signame) WHERE signame IN (SELECT signame FROM listed) ORDER BY line_no
     """
     lines = duck(awkward_dir).execute(statement).df()
@@ -190,7 +212,9 @@ def test_the_service_accounts_for_every_record(spark, awkward_dir):
         recent = own.time > stored.time.max() - timedelta(seconds=10)
         assert row[1:5] == (lines[lines.signame == name].published.sum(), len(own), len(minutes), recent.sum())
         assert (row.hr1 is None) == (not minutes)
-        rated += [(last[f"ecg{i}"].to_numpy(), last.fs.max(), row[f"hr{i}"]) for last in minutes[-1:] for i in (1, 2, 3)]
+        rated += [
+            (last[f"ecg{i}"].to_numpy(), last.fs.max(), row[f"hr{i}"]) for last in minutes[-1:] for i in (1, 2, 3)
+        ]
     assert_rates_agree(rated)
 
 
@@ -198,7 +222,9 @@ def test_a_preview_goes_on_when_its_span_is_cut(spark, tmp_path, caplog):
     topic, target, checkpoint = (f"{tmp_path}/{name}" for name in "abc")
     pieces = deliveries(spark, [(0, "a"), (1, "b")], [(1, None), (1, "d"), (2, "e")])
     with caplog.at_level(logging.INFO, traffic.__name__):
-        replay(lambda: traffic.preview_stream(spark, topic, target, checkpoint, None, n=3), (FolderTopic(topic), pieces))
+        replay(
+            lambda: traffic.preview_stream(spark, topic, target, checkpoint, None, n=3), (FolderTopic(topic), pieces)
+        )
     found = rows_of(traffic.previews(spark, target).read(), "batch_start", "pos", "value")
     assert found == [(clock(0), 1, "a"), (clock(0), 2, "b"), (clock(0), 3, None), (clock(2), 1, "e")]
     assert [line.split(" #")[1] for line in caplog.messages if " #" in line] == ["1 'a'", "2 'b'", "3 None", "1 'e'"]
@@ -206,7 +232,9 @@ def test_a_preview_goes_on_when_its_span_is_cut(spark, tmp_path, caplog):
 
 def test_restarts_never_split_a_session(spark, tmp_path):
     topic, target, checkpoint = (f"{tmp_path}/{name}" for name in "abc")
-    pieces = deliveries(spark, [(0, message("p", 0)), (2, "junk")], [(2, message("p", 1))], [(4.000001, message("p", 2))])
+    pieces = deliveries(
+        spark, [(0, message("p", 0)), (2, "junk")], [(2, message("p", 1))], [(4.000001, message("p", 2))]
+    )
     replay(lambda: traffic.signal_sessions_stream(spark, topic, target, checkpoint, None), (FolderTopic(topic), pieces))
     found = rows_of(read_parquet(spark, traffic.SESSIONS, target), "session_start", "session_end", "n_messages")
     assert found == [(clock(0), clock(2), 2), (clock(4.000001), clock(4.000001), 1)]
@@ -214,7 +242,9 @@ def test_restarts_never_split_a_session(spark, tmp_path):
 
 def test_an_active_alarm_survives_restarts_and_replays(spark, tmp_path, monkeypatch):
     source, target, checkpoint = (f"{tmp_path}/{name}" for name in "abc")
-    first, *rest = rate_rows(spark, [(0, 120), (60, 121), (120, -1)], [(120, 90), (180, 150)], [(90000, 100), (90060, 130)])
+    first, *rest = rate_rows(
+        spark, [(0, 120), (60, 121), (120, -1)], [(120, 90), (180, 150)], [(90000, 100), (90060, 130)]
+    )
 
     def start():
         return readings.hr_alarm_stream(spark, source, target, checkpoint, None)

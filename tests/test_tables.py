@@ -87,7 +87,9 @@ def test_files_of_another_run_leave_the_table_but_not_the_disk(spark, table, tmp
     assert times(table) == [0, 60, 119, 150]
 
 
-@pytest.mark.parametrize("damage", [lambda rows: rows.where("id > 0"), lambda rows: rows.withColumn("ecg2", F.lit(7.0))])
+@pytest.mark.parametrize(
+    "damage", [lambda rows: rows.where("id > 0"), lambda rows: rows.withColumn("ecg2", F.lit(7.0))]
+)
 def test_a_faulty_dump_drops_nothing_and_a_rerun_finishes(spark, table, tmp_path, monkeypatch, damage):
     write = maintenance.write_dump
     with monkeypatch.context() as patch, pytest.raises(VerificationError):
@@ -119,7 +121,11 @@ def test_a_run_that_stopped_after_its_dump_reuses_it(spark, table, tmp_path, mon
 
 def test_the_text_of_a_dump(spark, tmp_path):
     table = sample_table(spark, f"{tmp_path}/table")
-    rows = [(2, 1, 'say "hi"', at(0), 0.1, float("nan"), -0.0), (1, 1, "é ", at(0), 1, 2, 3), (0, 1, "a", at(1e-6), 1, 2, 3)]
+    rows = [
+        (2, 1, 'say "hi"', at(0), 0.1, float("nan"), -0.0),
+        (1, 1, "é ", at(0), 1, 2, 3),
+        (0, 1, "a", at(1e-6), 1, 2, 3),
+    ]
     table.append(frame(spark, rows, SAMPLES))
     dump = maintenance.archive_snapshot(table, str(tmp_path))
     parts = [part.read_text().splitlines() for part in sorted(Path(dump.path).glob("*.csv"))]
@@ -151,10 +157,10 @@ def test_every_expired_row_can_be_restored(spark, table, tmp_path):
 
 def test_compaction_that_stops_between_chunks_loses_and_repeats_nothing(spark, table, monkeypatch):
     table.append(samples(spark, 1, 61, 151))
-    before, write, notes = rows_of(table.read()), Folder.write_note, []
+    before, write = rows_of(table.read()), Folder.write_note
 
-    def write_once(*args):
-        notes.append(stop() if notes else write(*args))
+    def write_once(folder, name, value):
+        (write if str(CHUNK_0) in name else stop)(folder, name, value)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "write_note", write_once)
@@ -181,8 +187,16 @@ def test_compacted_chunks_have_one_file(spark, awkward_dir):
 
 def test_the_rollup_takes_late_rows_and_ignores_retries(spark, tmp_path):
     rollup = HourlyRollup(spark, str(tmp_path))
-    first = frame(spark, [(1, 1, "p", at(60), 60, 60, 60), (2, 1, "p", at(120), -1, -1, -1), (3, 1, "p", at(3600), 90, 90, 90)], HEART_RATES)
-    late = frame(spark, [(4, 1, "p", at(0), 80, -1, 80), (5, 1, "p", at(60), 200, 200, 200), (6, 1, "p", at(120), 99, 99, 99)], HEART_RATES)
+    first = frame(
+        spark,
+        [(1, 1, "p", at(60), 60, 60, 60), (2, 1, "p", at(120), -1, -1, -1), (3, 1, "p", at(3600), 90, 90, 90)],
+        HEART_RATES,
+    )
+    late = frame(
+        spark,
+        [(4, 1, "p", at(0), 80, -1, 80), (5, 1, "p", at(60), 200, 200, 200), (6, 1, "p", at(120), 99, 99, 99)],
+        HEART_RATES,
+    )
     for rows in (first, late, first):
         rollup.add(rows)
     assert rows_of(rollup.summary.read()) == [("p", clock(0), 2, 60, 70, 80, 60), ("p", clock(3600), 1, 90, 90, 90, 90)]
@@ -205,7 +219,9 @@ def test_only_versions_of_this_run_are_pruned(spark, tmp_path):
     assert sorted(int(path.name) for path in tmp_path.glob("0*")) == [1, 4]
 
 
-@pytest.mark.parametrize("change", [lambda rows: rows.drop("ecg2"), lambda rows: rows.withColumn("time", F.lit("noon"))])
+@pytest.mark.parametrize(
+    "change", [lambda rows: rows.drop("ecg2"), lambda rows: rows.withColumn("time", F.lit("noon"))]
+)
 def test_a_table_with_a_wrong_column_is_refused(spark, tmp_path, change):
     stored.write_table(change(samples(spark, 0)), f"{tmp_path}/table")
     with pytest.raises(stored.SchemaError):

@@ -27,7 +27,9 @@ def assert_trimmed(result, histories):
 @pytest.mark.parametrize("folder", ["awkward_dir", "ward_dir"])
 def test_resting_rates_equal_a_plain_loop(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    histories = duck(data_dir).execute(f"WITH {terms.READINGS} SELECT signame, list(hr) FROM readings GROUP BY 1").fetchall()
+    histories = (
+        duck(data_dir).execute(f"WITH {terms.READINGS} SELECT signame, list(hr) FROM readings GROUP BY 1").fetchall()
+    )
     assert_trimmed(robust_hr_baseline(readings(load(spark, data_dir, "inst_hr"))), dict(histories))
 
 

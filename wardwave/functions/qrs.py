@@ -7,6 +7,7 @@ P. Hamilton, "Open Source ECG Analysis", Computers in Cardiology, 2002.
 import math
 from collections import deque
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,29 @@ _THRESHOLD_SHARE = 0.35
 _SEARCH_BACK_INTERVALS = 1.5
 
 
-def filtered(signal: Column, fs: Column, low: float = LOW_HZ, high: float = HIGH_HZ, mirror: bool = False) -> Column:
+def filtered(signal: Column, fs: Column, low: float = LOW_HZ, high: float = HIGH_HZ) -> Column:
     """:func:`zero_phase_filter` over a column of signals."""
-    return _per_segment(lambda mv, rate: zero_phase_filter(mv, rate, low, high, mirror), "double", pa.float64())(signal, fs)
+    return _per_segment(partial(zero_phase_filter, low=low, high=high), "double", pa.float64())(signal, fs)
 
 
-def r_peaks(signal: Column, fs: Column) -> Column:
-    """:func:`find_r_peaks` over a column of filtered signals."""
-    return _per_segment(find_r_peaks, "int", pa.int32())(signal, fs)
+def r_peaks(signal: Column, fs: Column, margins: tuple[float, float], drop_below: float | None = None) -> Column:
+    """:func:`detect_beats` over a column of signals. The filtered signal never travels back to the JVM."""
+    return _per_segment(partial(detect_beats, margins=margins, drop_below=drop_below), "int", pa.int32())(signal, fs)
+
+
+def detect_beats(
+    mv: np.ndarray, fs: float, margins: tuple[float, float] = (0, 0), drop_below: float | None = None
+) -> np.ndarray:
+    """The R peaks of a raw signal that have ``margins`` seconds of it before and after them.
+
+    With ``drop_below``, filtered samples up to that size are deleted first, and positions count the rest.
+    """
+    clean = zero_phase_filter(mv, fs, LOW_HZ, HIGH_HZ, mirror=True)
+    if drop_below is not None:
+        clean = clean[np.abs(clean) > drop_below]
+    peaks = _find_r_peaks(clean, fs)
+    before, after = (math.floor(round(seconds * fs, 6)) for seconds in margins)
+    return peaks[(peaks >= before) & (len(clean) - peaks >= after)]
 
 
 def zero_phase_filter(mv: np.ndarray, fs: float, low: float, high: float, mirror: bool = False) -> np.ndarray:
@@ -53,7 +69,7 @@ def zero_phase_filter(mv: np.ndarray, fs: float, low: float, high: float, mirror
     return np.convolve(extended, np.convolve(taps, taps), mode="valid")
 
 
-def find_r_peaks(mv: np.ndarray, fs: float) -> np.ndarray:
+def _find_r_peaks(mv: np.ndarray, fs: float) -> np.ndarray:
     """The rising positions of the R peaks: the highest sample of every QRS complex."""
     narrow = zero_phase_filter(mv, fs, *_QRS_BAND_HZ, mirror=True)
     if len(narrow) == 0:

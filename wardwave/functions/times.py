@@ -20,7 +20,7 @@ HOSPITAL_ZONE = "America/New_York"
 
 _ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _CLOCK_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-_OFFSET_PATTERN = r"[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
+ZONED_TIME_PATTERN = _CLOCK_PATTERN + r"[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 
 
 def micros(duration: timedelta) -> int:
@@ -125,9 +125,9 @@ def zoned_text(time: ColumnOrName, zone: str = HOSPITAL_ZONE) -> Column:
     )
 
 
-def parse_zoned(text: Column) -> Column:
-    """Read what :func:`zoned_text` writes; anything else, or an impossible date, gives null."""
-    return F.when(text.rlike(rf"\A{_CLOCK_PATTERN}{_OFFSET_PATTERN}\z"), text.try_cast("timestamp"))
+def is_zoned_time(text: Column) -> Column:
+    """Whether text has the form that :func:`zoned_text` writes; a cast then tells whether the date is real."""
+    return text.rlike(rf"\A{ZONED_TIME_PATTERN}\z")
 
 
 def parse_utc(text: Column) -> Column:

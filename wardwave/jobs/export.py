@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwave.operators.metadata import build_record_metadata
-from wardwave.operators.recordings import frame_lines, manifest_audit, sample_lines
+from wardwave.operators.recordings import frame_line, manifest_audit, sample_line, signal_file_name
 from wardwave.schemas import SAMPLES
 from wardwave.sources.dataset import load
 from wardwave.sources.parquet import write_parquet
 from wardwave.sources.scratch import cached
 from wardwave.sources.stored import read_table
-from wardwave.sources.text_files import read_manifest, write_text_files
+from wardwave.sources.text_files import read_manifest, write_file_contents, write_file_lines
 from wardwave.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,9 @@ def export_recordings(spark: SparkSession, manifest: str, source: str, output: s
     complete = F.col("has_header") & F.col("has_frames")
     with cached(audit.where(F.col("n_listed") > 0)) as listed, Versions(spark, output).publishing() as version:
         chosen = listed.where(complete).select("signame")
-        write_text_files(frame_lines(frames.join(chosen, "signame", "left_semi")), f"{version}/signals", "idx")
-        _write_metadata(headers.join(chosen, "signame", "left_semi"), f"{version}/metadata")
+        filed = frames.join(chosen, "signame", "left_semi").select("*", signal_file_name())
+        write_file_lines(filed, f"{version}/signals", "idx", line=frame_line())
+        write_file_contents(build_record_metadata(headers.join(chosen, "signame", "left_semi")), f"{version}/metadata")
         skipped = listed.where(~complete).drop("n_listed")
         write_parquet(skipped, f"{version}/{_SKIPPED}")
         log.info("skipped %d listed records without a header or frames", skipped.count())
@@ -49,16 +50,13 @@ def skipped_records(spark: SparkSession, output: str) -> DataFrame:
 def write_record_metadata(spark: SparkSession, source: str, output: str) -> str:
     """Write a metadata file for every header of the data folder ``source``; returns the version's location."""
     with Versions(spark, output).publishing() as version:
-        _write_metadata(load(spark, source, "record_headers"), version)
+        write_file_contents(build_record_metadata(load(spark, source, "record_headers")), version)
     return version
 
 
 def write_signal_files(spark: SparkSession, samples: str, output: str, separator: str = ",") -> str:
     """Write each patient's stored samples as a signal file that can be published; returns the version's location."""
     with Versions(spark, output).publishing() as version:
-        write_text_files(sample_lines(read_table(spark, samples, SAMPLES), separator), version, "time", "id")
+        filed = read_table(spark, samples, SAMPLES).select("*", signal_file_name())
+        write_file_lines(filed, version, "time", "id", line=sample_line(separator))
     return version
-
-
-def _write_metadata(headers: DataFrame, path: str) -> None:
-    write_text_files(build_record_metadata(headers), path, text="content")

@@ -13,7 +13,7 @@ from wardwave.functions.waveform import GATE_MV
 from wardwave.operators.archives import merge_history, parse_archive_lines
 from wardwave.operators.messages import sample_fault, validate_samples, with_row_labels
 from wardwave.operators.ordering import evaluated_once
-from wardwave.operators.recordings import LEAD_POSITIONS, SIGNALS_SUFFIX, split_leads, timed_lines
+from wardwave.operators.recordings import LEAD_POSITIONS, signal_file_name, split_leads, timed_lines
 from wardwave.operators.segments import heart_rate
 from wardwave.schemas import ARRIVAL_ORDER, FILE_LINES, LEADS, MESSAGES, SAMPLES
 from wardwave.sources.chunked import ChunkedTable, heart_rate_table, sample_table
@@ -72,7 +72,7 @@ def bulk_load_recordings(
     with cached(checked.withColumn("line", F.when(~accepted, F.col("line")))) as judged:
         table = sample_table(spark, target)
         table.append_new(with_row_labels(judged.where(accepted), next_batchnum(table)), ["idx"])
-        place = F.concat("signame", F.lit(SIGNALS_SUFFIX)).alias("file_name"), F.col("idx").alias("line_no")
+        place = signal_file_name(), F.col("idx").alias("line_no")
         Versions(spark, quarantine).write(judged.where(~accepted).select(*place, "line", "reject_reason"))
 
 
@@ -96,6 +96,13 @@ def restore_archives(
     Versions(spark, quarantine).write(parsed.where(~accepted).select("file_name", "line_no", "line", "reject_reason"))
 
 
+def write_heart_rates(rows: DataFrame, table: ChunkedTable) -> None:
+    """Append heart-rate rows. Of a patient's rows for one instant the lowest ``id`` stays, so retries vanish."""
+    if "n_samples" not in rows.columns:
+        rows = rows.withColumn("n_samples", F.lit(None).cast("long"))
+    table.append_new(rows, ["id"])
+
+
 def backfill_heart_rates(
     spark: SparkSession,
     samples: str,
@@ -108,4 +115,4 @@ def backfill_heart_rates(
     """Compute the heart rates of all stored samples, and add those that the heart-rate table lacks."""
     stored, rates = read_table(spark, samples, SAMPLES), read_sampling_rates(spark, metadata)
     with cached(heart_rate(stored, rates, window, threshold=threshold, drop_below=drop_below)) as computed:
-        heart_rate_table(spark, target).append_new(computed)
+        write_heart_rates(computed, heart_rate_table(spark, target))

@@ -62,7 +62,9 @@ def forecast_hr(heart_rates: DataFrame, model_path: str, held_out: timedelta = H
     comes_next = micros_between("time", F.lead("time").over(following)).between(*map(micros, _NEXT_READING))
     examples = checkpointed(
         _with_lags(_blocked(readings(heart_rates), ahead=_NEXT_READING[1]))
-        .withColumns({"next_hr": F.when(comes_next, F.lead("hr").over(following)), "next_time": F.lead("time").over(following)})
+        .withColumns(
+            {"next_hr": F.when(comes_next, F.lead("hr").over(following)), "next_time": F.lead("time").over(following)}
+        )
         .where("_own")
         .select("signame", "time", "hr", "next_hr", "next_time", *_features(_FORECAST_FEATURES))
     )
@@ -74,7 +76,9 @@ def forecast_hr(heart_rates: DataFrame, model_path: str, held_out: timedelta = H
         model_path,
         untrained="0D AS prediction",
     )
-    return _forecast(model, examples).select("signame", "time", "hr", "next_hr", (F.col("time") > last).alias("is_test"), "forecast")
+    return _forecast(model, examples).select(
+        "signame", "time", "hr", "next_hr", (F.col("time") > last).alias("is_test"), "forecast"
+    )
 
 
 def apply_forecast(heart_rates: DataFrame, model: PipelineModel) -> DataFrame:
@@ -96,13 +100,17 @@ def predict_adverse_events(
     last = cutoff(heart_rates, "time", held_out)
     onsets = events.where(F.col("onset").isNotNull()).select("signame", F.col("onset").alias("time")).distinct()
     later = Window.partitionBy("signame", "_block").orderBy(F.desc("time"), F.asc_nulls_last("hr"))
-    next_onset = F.min(F.when(F.col("hr").isNull(), F.col("time"))).over(later.rowsBetween(Window.unboundedPreceding, 0))
+    next_onset = F.min(F.when(F.col("hr").isNull(), F.col("time"))).over(
+        later.rowsBetween(Window.unboundedPreceding, 0)
+    )
     labelled = (
         _blocked(readings(heart_rates).unionByName(onsets, allowMissingColumns=True), ahead=horizon)
         .withColumn("label", (micros_between("time", next_onset) <= micros(horizon)).eqNullSafe(True))
         .where(F.col("hr").isNotNull())
     )
-    examples = checkpointed(_with_lags(labelled).where("_own").select("signame", "time", "label", *_features(_RISK_FEATURES)))
+    examples = checkpointed(
+        _with_lags(labelled).where("_own").select("signame", "time", "label", *_features(_RISK_FEATURES))
+    )
     # A reading is learned from only if its whole horizon lies before the cutoff.
     training = examples.where(shifted("time", horizon) <= last)
     model = fit_and_save(
@@ -146,7 +154,11 @@ def _features(definitions: dict[str, str]) -> list:
 
 
 def _described(heart_rates: DataFrame, definitions: dict[str, str]) -> DataFrame:
-    return _with_lags(_blocked(readings(heart_rates))).where("_own").select("signame", "time", "hr", *_features(definitions))
+    return (
+        _with_lags(_blocked(readings(heart_rates)))
+        .where("_own")
+        .select("signame", "time", "hr", *_features(definitions))
+    )
 
 
 def _forecast(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -162,7 +174,13 @@ def _report_risk(test: DataFrame, path: str) -> None:
     n_readings, n_before_event = test.agg(F.count("*"), F.count_if("label")).first()
     area = None
     if 0 < n_before_event < n_readings:
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(test.withColumn("label", F.col("label").cast("double")))
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(
+            test.withColumn("label", F.col("label").cast("double"))
+        )
     log.info("%d held-out readings, %d before an event, area under the ROC curve %s", n_readings, n_before_event, area)
-    figures = {"n_readings": F.lit(n_readings).cast("long"), "n_before_event": F.lit(n_before_event).cast("long"), "roc_auc": F.lit(area).cast("double")}
+    figures = {
+        "n_readings": F.lit(n_readings).cast("long"),
+        "n_before_event": F.lit(n_before_event).cast("long"),
+        "roc_auc": F.lit(area).cast("double"),
+    }
     Versions(test.sparkSession, path).write(test.sparkSession.range(1, numPartitions=1).withColumns(figures).drop("id"))

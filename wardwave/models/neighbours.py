@@ -58,7 +58,9 @@ def similar_beats(
     short = shapes.join(matches.where(F.col("pos") == k), list(BEAT), "left_anti")
     while (beats := _some(short)).num_rows:
         matches = checkpointed(_closest(_search_exactly(shapes, beats, k).unionByName(matches.drop("pos")), k))
-        short = checkpointed(short.join(shapes.sparkSession.createDataFrame(beats.select(BEAT)), list(BEAT), "left_anti"))
+        short = checkpointed(
+            short.join(shapes.sparkSession.createDataFrame(beats.select(BEAT)), list(BEAT), "left_anti")
+        )
     return matches
 
 
@@ -69,7 +71,8 @@ def _some(shapes: DataFrame) -> pa.Table:
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
     by_distance = Window.partitionBy(*BEAT).orderBy("distance", *_MATCH)
     distinct = pairs.repartition(*BEAT).groupBy(*BEAT, *_MATCH).agg(F.min("distance").alias("distance"))
-    return distinct.select(*BEAT, F.row_number().over(by_distance).alias("pos"), *_MATCH, "distance").where(F.col("pos") <= k)
+    ranked = distinct.select(*BEAT, F.row_number().over(by_distance).alias("pos"), *_MATCH, "distance")
+    return ranked.where(F.col("pos") <= k)
 
 
 def _share_within(matches: DataFrame, best_possible: DataFrame, slack: float) -> float:

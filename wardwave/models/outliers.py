@@ -58,13 +58,14 @@ def unusual_segments(segments: DataFrame) -> DataFrame:
         return F.struct(size.alias("size"), F.when(F.col(name).isNull(), f"no_{name}").otherwise(name).alias("trait"))
 
     deviations = F.array(*map(deviation, TRAITS))
+    greatest = F.array_position("_deviations.size", F.array_max("_deviations.size")).cast("int")
     scored = measured.withColumn("_deviations", deviations).select(
         "segment_id",
         "signame",
         "window_start",
         "lead",
         F.sqrt(total(F.transform("_deviations.size", lambda size: size * size))).alias("score"),
-        F.get("_deviations.trait", (F.array_position("_deviations.size", F.array_max("_deviations.size")) - 1).cast("int")).alias("reason"),
+        F.element_at("_deviations.trait", greatest).alias("reason"),
     )
     return numbered_by_range(scored, [], [F.desc("score"), "segment_id"], "rank")
 
@@ -85,7 +86,7 @@ def _traits(signal: np.ndarray, fs: float) -> dict[str, float]:
         "stuck": np.diff(changes).max() / len(mv),
         "unreadable": float(not readable.all()),
     }
-    intervals = np.diff(qrs.find_r_peaks(qrs.zero_phase_filter(mv, fs, qrs.LOW_HZ, qrs.HIGH_HZ), fs)) / fs
+    intervals = np.diff(qrs.detect_beats(mv, fs)) / fs
     if len(intervals) >= 2:
         traits |= {"rate": np.log(60 / np.median(intervals)), "irregularity": intervals.std() / intervals.mean()}
     return traits

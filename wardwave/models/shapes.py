@@ -25,7 +25,8 @@ def values_around(peak: Column) -> Column:
     """The values of ``signal`` at the shape's steps from ``peak``; null beyond the signal's ends."""
     steps = F.sequence(F.lit(STEPS[0]), F.lit(STEPS[-1]))
     return F.transform(
-        steps, lambda j: F.get("signal", (peak.cast("double") + F.floor(j * F.col("fs") / STEPS_PER_SECOND)).try_cast("int"))
+        steps,
+        lambda j: F.get("signal", (peak.cast("double") + F.floor(j * F.col("fs") / STEPS_PER_SECOND)).try_cast("int")),
     )
 
 
@@ -71,5 +72,8 @@ def beat_shape_components(shapes: DataFrame, n_components: int = 3) -> DataFrame
     for component in range(1, n_components + 1):
         variance, axis = float(variances[-component]), axes[:, -component]
         signed = axis * np.sign(axis[np.abs(axis).argmax()])
-        rows += [(component, j, entry, variance, variance / float(matrix.trace())) for j, entry in zip(STEPS, signed.tolist())]
+        rows += [
+            (component, j, entry, variance, variance / float(matrix.trace()))
+            for j, entry in zip(STEPS, signed.tolist())
+        ]
     return shapes.sparkSession.createDataFrame(rows, _COMPONENTS)

@@ -34,7 +34,9 @@ def signal_gaps(samples: DataFrame, rates: DataFrame, min_steps: float = 1.5) ->
     )
 
 
-def flatline_episodes(samples: DataFrame, min_length: timedelta = SECOND, max_gap: timedelta = SECOND / 10) -> DataFrame:
+def flatline_episodes(
+    samples: DataFrame, min_length: timedelta = SECOND, max_gap: timedelta = SECOND / 10
+) -> DataFrame:
     """The stretches of at least ``min_length`` in which a lead repeats one finite value.
 
     One sort of each block serves all three leads. Only the runs that are long enough already, or that may

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwave.functions.columns import ColumnOrName, any_of
-from wardwave.functions.text import join_fields, number_text, parse_decimal, split_fields
+from wardwave.functions.columns import ColumnOrName, any_of, finite_or_null
+from wardwave.functions.text import is_decimal, join_fields, number_text, split_fields
 from wardwave.functions.times import (
     HOSPITAL_ZONE,
     SECOND,
+    ZONED_TIME_PATTERN,
+    is_zoned_time,
     local_clock,
     micros,
     micros_between,
     offset_minutes,
-    parse_zoned,
     span_index,
     zoned_text,
 )
@@ -27,27 +28,38 @@ from wardwave.schemas import ARRIVAL_ORDER, LEADS, PATIENT_INSTANT
 MESSAGE_FIELDS = (*PATIENT_INSTANT, *LEADS)
 MAX_NAME_LENGTH = 50
 
+# Nearly all messages look like this. A cast judges their fields rightly, which saves a pattern per field.
+_ORDINARY = rf"\A[^,]*+,{ZONED_TIME_PATTERN},[0-9.,-]*+\z"
+
 
 def encode_messages(samples: DataFrame, zone: str = HOSPITAL_ZONE) -> DataFrame:
     """Add each sample's message as ``value``. Leads that are text already go in verbatim."""
     kinds = dict(samples.dtypes)
     leads = [lead if kinds[lead] == "string" else number_text(lead) for lead in LEADS]
-    return samples.withColumn("value", join_fields("signame", zoned_text("time", zone), *leads))
+    encoded = samples.withColumn("value", join_fields("signame", zoned_text("time", zone), *leads))
+    return evaluated_once(encoded, ["value"])
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``n_fields`` and the five typed fields of ``value``. A missing or unreadable field is null."""
+    fields, ordinary = F.col("_fields"), F.col("_ordinary")
+
+    def typed(position: int, is_well_formed: Callable[[Column], Column], kind: str) -> Column:
+        text = F.get(fields, position)
+        return F.when(ordinary | is_well_formed(text), text.try_cast(kind))
+
     return (
-        messages.withColumn("_fields", split_fields("value"))
+        messages.withColumns({"_fields": split_fields("value"), "_ordinary": F.col("value").rlike(_ORDINARY)})
         .withColumns(
             {
-                "n_fields": F.array_size("_fields"),
-                "signame": F.get("_fields", 0),
-                "time": parse_zoned(F.get("_fields", 1)),
-                **{lead: parse_decimal(F.get("_fields", 2 + i)) for i, lead in enumerate(LEADS)},
+                "n_fields": F.array_size(fields),
+                "signame": F.get(fields, 0),
+                "time": typed(1, is_zoned_time, "timestamp"),
+                **{lead: typed(position, is_decimal, "float") for position, lead in enumerate(LEADS, 2)},
             }
         )
-        .drop("_fields")
+        .withColumns({lead: finite_or_null(lead) for lead in LEADS})
+        .drop("_fields", "_ordinary")
     )
 
 

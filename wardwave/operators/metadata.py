@@ -91,7 +91,9 @@ def list_document_entries(files: DataFrame) -> DataFrame:
 
 def sampling_rates(files: DataFrame) -> DataFrame:
     """``signame`` and ``fs`` of every metadata file; ``fs`` is null unless the file states a positive one."""
-    return parse_record_metadata(files).select("signame", F.when(F.col("fs") > 0, F.col("fs")).alias("fs"))
+    stated = _documents(files).select("signame", F.col("document")["fs"].alias("fs"))
+    fs = json_number(F.col("fs"))
+    return stated.select("signame", F.when(fs > 0, fs).alias("fs"))
 
 
 def attach_sampling_rate(rows: DataFrame, rates: DataFrame, default_fs: float = DEFAULT_FS) -> DataFrame:

@@ -7,7 +7,7 @@ inside the blocks in parallel, and connect the blocks through one summary row ea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -137,10 +137,13 @@ def evaluated_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _extreme_per_key(
-    extreme, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[Column]
+    extreme: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[Column]
 ) -> DataFrame:
     ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    chosen = rows.groupBy(*keys).agg(extreme(F.struct(*ranked)).alias("_row"), *totals)
+    # This aggregation sorts, and a sort is quick while the first eight bytes of its first key differ.
+    kinds = dict(rows.dtypes)
+    times_first = sorted(keys, key=lambda key: kinds[key] != "timestamp")
+    chosen = rows.groupBy(*times_first).agg(extreme(F.struct(*ranked)).alias("_row"), *totals)
     return chosen.select(
         *[name if name in keys else f"_row.{name}" for name in rows.columns], *chosen.columns[len(keys) + 1 :]
     )

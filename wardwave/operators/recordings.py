@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwave.functions.columns import ColumnOrName, is_finite
 from wardwave.functions.text import join_fields, number_text, split_fields, strip_white_space
 from wardwave.functions.times import sample_time, utc_text
 from wardwave.operators.metadata import attach_sampling_rate
-from wardwave.operators.ordering import block_offsets
+from wardwave.operators.ordering import block_offsets, evaluated_once
 from wardwave.schemas import LEADS
 
 SIGNALS_SUFFIX = "_signals.txt"
@@ -62,13 +62,12 @@ def append_recordings(lines: DataFrame) -> DataFrame:
     sizes are sorted, never the lines.
     """
     number = F.regexp_extract("file_name", _RECORDING_FILE, 2)
-    files = (
-        lines.groupBy("file_name")
-        .count()
-        .where(F.col("file_name").rlike(_RECORDING_FILE))
-        .withColumn("signame", F.regexp_extract("file_name", _RECORDING_FILE, 1))
-        .withColumn("file_no", F.when(number == "", 0).otherwise(number.try_cast("long")))
-    )
+    parsed = {
+        "signame": F.when(F.col("file_name").rlike(_RECORDING_FILE), F.regexp_extract("file_name", _RECORDING_FILE, 1)),
+        "file_no": F.when(number == "", 0).otherwise(number.try_cast("long")),
+    }
+    sizes = lines.groupBy("file_name").count().withColumns(parsed)
+    files = evaluated_once(sizes, list(parsed)).where(F.col("signame").isNotNull())
     return lines.join(block_offsets(files, ["signame"], ["file_no", "file_name"]), "file_name").select(
         "signame", (F.col("_offset") + F.col("line_no")).alias("idx"), "file_no", "line"
     )
@@ -97,16 +96,19 @@ def timed_lines(lines: DataFrame, manifest: DataFrame, rates: DataFrame, start:
     return assign_sample_times(attach_sampling_rate(listed, rates), start).select("signame", "idx", "time", "line")
 
 
-def sample_lines(samples: DataFrame, separator: str = ",") -> DataFrame:
-    """Add the ``file_name`` and the ``line`` (time and three leads) under which a sample is exported."""
-    line = join_fields(utc_text("time"), *[number_text(lead) for lead in LEADS], separator=separator)
-    return samples.withColumns({"file_name": F.concat("signame", F.lit(SIGNALS_SUFFIX)), "line": line})
+def signal_file_name() -> Column:
+    """The ``file_name`` of the signal file of ``signame``."""
+    return F.concat("signame", F.lit(SIGNALS_SUFFIX)).alias("file_name")
+
+
+def sample_line(separator: str = ",") -> Column:
+    """A stored sample as a line of a signal file: its time and three leads."""
+    return join_fields(utc_text("time"), *[number_text(lead) for lead in LEADS], separator=separator)
 
 
-def frame_lines(frames: DataFrame, separator: str = " ", decimals: int = 32) -> DataFrame:
-    """Add the ``file_name`` and the ``line`` (every channel, no time) under which a source frame is exported."""
+def frame_line(separator: str = " ", decimals: int = 32) -> Column:
+    """A source frame as a line of a signal file: all its ``channels``, and no time."""
     texts = F.transform(
         "channels", lambda mv: F.when(is_finite(mv), F.format_string(f"%.{decimals}f", mv)).otherwise("nan")
     )
-    line = F.array_join(texts, separator)
-    return frames.withColumns({"file_name": F.concat("signame", F.lit(SIGNALS_SUFFIX)), "line": line})
+    return F.array_join(texts, separator)

@@ -25,7 +25,6 @@ from wardwave.functions.waveform import (
     is_loud,
     passes_gate,
     samples_in,
-    with_room,
 )
 from wardwave.operators.messages import with_row_labels
 from wardwave.operators.metadata import attach_sampling_rate
@@ -83,9 +82,7 @@ def drop_low_amplitude(segments: DataFrame, floor: float = QUIET_MV) -> DataFram
 
 def detect_rpeaks(segments: DataFrame, threshold: float = GATE_MV) -> DataFrame:
     """Add ``gated``, and ``peaks``, the positions of the heartbeats, which is empty for a gated segment."""
-    return _with_peaks(segments, {"peaks": "signal"}, threshold, None, PEAK_TOLERANCE_S, PEAK_TOLERANCE_S).withColumn(
-        "gated", ~passes_gate("signal", threshold)
-    )
+    return segments.withColumns({"gated": ~passes_gate("signal", threshold), "peaks": _peaks("signal", threshold)})
 
 
 def lead_heart_rate(segments: DataFrame, threshold: float = GATE_MV, drop_below: float | None = None) -> DataFrame:
@@ -94,8 +91,8 @@ def lead_heart_rate(segments: DataFrame, threshold: float = GATE_MV, drop_below:
     ``drop_below`` deletes filtered samples up to that many mV before detection. That shortens the
     intervals and so overstates the rate; it is there to compare with readings that were taken that way.
     """
-    found = _with_peaks(segments, {"hr": "signal"}, threshold, drop_below, TEMPLATE_BEFORE_S, TEMPLATE_AFTER_S)
-    return found.withColumn("hr", mean_beat_rate(F.col("hr"), "fs"))
+    peaks = _peaks("signal", threshold, drop_below, (TEMPLATE_BEFORE_S, TEMPLATE_AFTER_S))
+    return segments.withColumn("hr", mean_beat_rate(peaks, "fs"))
 
 
 def heart_rate(
@@ -112,35 +109,22 @@ def heart_rate(
     agree. The samples are shuffled once.
     """
     bundles = attach_sampling_rate(require_min_samples(bundle_samples(samples, window, by)), rates)
-    found = _with_peaks(bundles, dict(zip(RATES, LEADS)), threshold, drop_below, PEAK_TOLERANCE_S, PEAK_TOLERANCE_S)
-    stamped = found.withColumn("time", shifted("window_start", window))
+    per_lead = [
+        mean_beat_rate(_peaks(lead, threshold, drop_below), "fs").cast("float").alias(name)
+        for name, lead in zip(RATES, LEADS)
+    ]
+    stamped = bundles.withColumn("time", shifted("window_start", window))
     return with_row_labels(stamped, span_index("window_start", window)).select(
-        "id",
-        "batchnum",
-        "signame",
-        "time",
-        *[mean_beat_rate(F.col(name), "fs").cast("float").alias(name) for name in RATES],
-        "n_samples",
+        "id", "batchnum", "signame", "time", *per_lead, "n_samples"
     )
 
 
-def _with_peaks(
-    rows: DataFrame, signals: dict[str, str], threshold: float, drop_below: float | None, before: float, after: float
-) -> DataFrame:
-    """Add a column of peaks for each signal, leaving out beats without that many seconds on either side."""
-
-    def clean(signal: str) -> Column:
-        # Spark calls a UDF even in an untaken branch, so a gated signal is replaced before the call.
-        return qrs.filtered(F.when(passes_gate(signal, threshold), F.col(signal)), F.col("fs"), mirror=True)
-
-    if drop_below is None:
-        searched = {name: (clean(signal), F.size(signal)) for name, signal in signals.items()}
-    else:
-        loud = {f"_{name}": F.filter(clean(signal), lambda mv: is_loud(mv, drop_below)) for name, signal in signals.items()}
-        rows = rows.withColumns(loud)
-        searched = {name: (F.col(f"_{name}"), F.size(f"_{name}")) for name in signals}
-    peaks = {
-        name: with_room(F.coalesce(qrs.r_peaks(mv, F.col("fs")), F.array()), length, samples_in(before), samples_in(after))
-        for name, (mv, length) in searched.items()
-    }
-    return rows.withColumns(peaks).drop(*[f"_{name}" for name in signals])
+def _peaks(
+    signal: str,
+    threshold: float,
+    drop_below: float | None = None,
+    margins: tuple[float, float] = (PEAK_TOLERANCE_S, PEAK_TOLERANCE_S),
+) -> Column:
+    # Spark calls a UDF even in an untaken branch, so a gated signal is replaced before the call.
+    ungated = F.when(passes_gate(signal, threshold), F.col(signal))
+    return F.coalesce(qrs.r_peaks(ungated, F.col("fs"), margins, drop_below), F.array())

@@ -11,14 +11,16 @@ from wardwave.operators import metadata, recordings
 from wardwave.plans import terms
 from wardwave.plans.base import RECORDING_START, plan, recording_inputs, stated_rates
 from wardwave.schemas import LEADS
+from wardwave.sources import dataset
 from wardwave.sources.chunked import sample_table
 from wardwave.sources.dataset import load, table_path
 from wardwave.sources.scratch import scratch_path
-from wardwave.sources.text_files import read_file_contents, read_file_lines, write_text_files
+from wardwave.sources.text_files import read_file_contents, read_file_lines, write_file_lines
 from wardwave.sources.topic import FolderTopic
 
 _TAGS = r"""pieces AS (
-    SELECT signame, regexp_split_to_array(comments[1], '<|>:|\*') AS p FROM record_headers WHERE contains(comments[1], '<')
+    SELECT signame, regexp_split_to_array(comments[1], '<|>:|\*') AS p
+    FROM record_headers WHERE contains(comments[1], '<')
 ), tags AS (
     SELECT signame, p[i] AS attr_key, arg_max(replace(p[i + 1], ' ', ''), i) AS attr_value
     FROM (SELECT *, unnest(range(2, len(p), 2)) AS i FROM pieces) GROUP BY ALL
@@ -33,9 +35,13 @@ _TIMED = f"""{terms.LISTED}, {terms.FILE_LINES}, {terms.RATES}, timed AS (
 @plan
 def export_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the listed source recordings as signal and metadata files; return the signal text read back."""
-    output = export.export_recordings(spark, table_path(data_dir, "manifest_lines"), data_dir, scratch_path(spark, "export"))
+    output = export.export_recordings(
+        spark, table_path(data_dir, "manifest_lines"), data_dir, scratch_path(spark, "export")
+    )
     lines = recordings.signal_file_lines(read_file_lines(spark, f"{output}/signals")).where(F.col("line") != "")
-    texts = lines.select("signame", F.col("idx").alias("line_no"), F.posexplode(split_fields("line", " ")).alias("channel", "value"))
+    texts = lines.select(
+        "signame", F.col("idx").alias("line_no"), F.posexplode(split_fields("line", " ")).alias("channel", "value")
+    )
     return texts.withColumn("value", parse_decimal(F.col("value"), "double"))
 
 
@@ -106,10 +112,8 @@ FROM merged
 
 @plan
 def read_record_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the metadata files to disk and load them into typed columns, surviving the broken ones."""
-    folder = scratch_path(spark, "metadata")
-    write_text_files(load(spark, data_dir, "metadata_files"), folder, text="content")
-    parsed = metadata.parse_record_metadata(read_file_contents(spark, folder))
+    """The records' metadata files as typed columns; a broken file or field spoils no other."""
+    parsed = dataset.read_record_metadata(spark, table_path(data_dir, "metadata_files"))
     lists = {name: F.array_join(name, "|") for name in ("units", "sig_name")}
     return parsed.withColumns({**lists, "n_attributes": F.array_size(F.map_keys("attributes"))}).drop("attributes")
 
@@ -153,7 +157,7 @@ FROM signal_samples LEFT JOIN rates r USING (signame)
 def read_signal_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the signal files to disk and read them back, with each line's position taken from its file."""
     folder = scratch_path(spark, "signals")
-    write_text_files(load(spark, data_dir, "signal_lines"), folder, "line_no")
+    write_file_lines(load(spark, data_dir, "signal_lines"), folder, "line_no")
     return recordings.split_leads(recordings.signal_file_lines(read_file_lines(spark, folder))).drop("line")
 
 
@@ -213,7 +217,8 @@ def assign_sample_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ASSIGN_SAMPLE_TIMES_SQL = f"""
 WITH {terms.FILE_LINES}, {terms.RATES}
-SELECT signame, line_no AS idx, {terms.recording_time("line_no")} AS time FROM file_lines LEFT JOIN rates USING (signame)
+SELECT signame, line_no AS idx, {terms.recording_time("line_no")} AS time
+FROM file_lines LEFT JOIN rates USING (signame)
 """
 
 
@@ -228,7 +233,8 @@ def append_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 APPEND_RECORDINGS_SQL = rf"""
 WITH {terms.RATES}, named AS (
     SELECT *, regexp_replace(file_name, '_signals\.txt(\.[0-9]+)?$', '') AS signame,
-           coalesce(try_cast(regexp_extract(file_name, '[0-9]*$') AS BIGINT), 0) AS file_no, string_split(line, ',') AS f
+           coalesce(try_cast(regexp_extract(file_name, '[0-9]*$') AS BIGINT), 0) AS file_no,
+           string_split(line, ',') AS f
     FROM signal_lines WHERE regexp_matches(file_name, '_signals\.txt(\.[0-9]+)?$')
 ), chained AS (
     SELECT *, row_number() OVER (PARTITION BY signame ORDER BY file_no, file_name, line_no) - 1 AS idx FROM named
@@ -283,7 +289,9 @@ FROM timed WHERE len(f) >= 4
 def bulk_load_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listed signal files straight into an empty sample table, and return the table."""
     work = scratch_path(spark, "bulk-load")
-    loading.bulk_load_recordings(spark, *recording_inputs(data_dir), f"{work}/samples", f"{work}/quarantine", RECORDING_START)
+    loading.bulk_load_recordings(
+        spark, *recording_inputs(data_dir), f"{work}/samples", f"{work}/quarantine", RECORDING_START
+    )
     return sample_table(spark, f"{work}/samples").read().select("signame", "time", *LEADS)
 
 

@@ -46,7 +46,9 @@ FROM signal_samples GROUP BY ALL HAVING count(*) >= 4
 @plan
 def to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One time-ordered signal per patient, minute and lead, shown by its ends and the length of its trace."""
-    steps = F.transform("signal", lambda mv, i: F.coalesce(finite_or_null(F.abs(mv - F.get("signal", i - 1))), F.lit(0.0)))
+    steps = F.transform(
+        "signal", lambda mv, i: F.coalesce(finite_or_null(F.abs(mv - F.get("signal", i - 1))), F.lit(0.0))
+    )
     return _minute_segments(spark, data_dir).select(
         "signame",
         "window_start",
@@ -86,7 +88,9 @@ FROM lead_segments
 @plan
 def bandpass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every strip filtered to 3-45 Hz, which damps baseline drift and hum and leaves the beats in place."""
-    return segments.bandpass(_strips(spark, data_dir)).select("segment_id", F.posexplode_outer("signal").alias("idx", "mv"))
+    return segments.bandpass(_strips(spark, data_dir)).select(
+        "segment_id", F.posexplode_outer("signal").alias("idx", "mv")
+    )
 
 
 @plan
@@ -108,7 +112,9 @@ FROM points WHERE NOT isnan(mv) AND abs(mv) > 0.05::DOUBLE
 @plan
 def detect_rpeaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The R peak of every heartbeat in the stored signal, per patient, minute and lead."""
-    found = segments.detect_rpeaks(attach_sampling_rate(_minute_segments(spark, data_dir), stated_rates(spark, data_dir)))
+    found = segments.detect_rpeaks(
+        attach_sampling_rate(_minute_segments(spark, data_dir), stated_rates(spark, data_dir))
+    )
     return found.select("signame", "window_start", "lead", "gated", F.size("peaks").alias("n_peaks"), "peaks")
 
 

@@ -7,18 +7,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 def local_session(cores: int, memory: str = "8g", extra: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for one machine. On a cluster, use ``spark-submit`` and its settings instead."""
     options = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         # Signals compress to a few bytes per row, so even a small file is worth splitting over all cores.
         "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # A micro-batch runs several queries, whose generated classes together overflow the default cache.
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from wardwave import schemas
 from wardwave.functions.times import DAY, MINUTE, SECOND, from_micros, instant, micros, span_index, to_micros
 from wardwave.operators.ordering import first_per_key
-from wardwave.sources.files import Folder, OwnEntries, new_token
+from wardwave.sources.files import Folder, OwnEntries, new_token, side_by_side
 from wardwave.sources.parquet import no_rows, write_parquet
 
 # The names of some loads, by the start of their chunk.
@@ -73,8 +73,8 @@ class ChunkedTable:
 
     def loads(self, chunks: Iterable[int] | None = None) -> dict[int, list[str]]:
         """The loads that make up the table, or some of its chunks, at this moment."""
-        listed = ((chunk, self._live(chunk)) for chunk in (self._chunks() if chunks is None else chunks))
-        return {chunk: names for chunk, names in listed if names}
+        chunks = self._chunks() if chunks is None else sorted(chunks)
+        return {chunk: names for chunk, names in zip(chunks, side_by_side(self._live, chunks)) if names}
 
     def read_loads(self, loads: Loads) -> DataFrame:
         """The rows of exactly these loads."""
@@ -101,9 +101,10 @@ class ChunkedTable:
                 return self.read(start=from_micros(chunk * micros(SECOND)) - trailing)
         return no_rows(self.spark, self.schema)
 
-    def append(self, rows: DataFrame, load_per: str | None = None) -> None:
-        """Add all ``rows``, as one load or as one for each value of the integer column ``load_per``."""
-        self._publish(self._stage(rows, new_token(), load_per))
+    def append(self, rows: DataFrame) -> None:
+        """Add all ``rows`` as one load."""
+        name = new_token()
+        self._publish(self._stage(rows, name), name)
 
     def append_new(self, rows: DataFrame, order: Sequence[str] = ()) -> list[int]:
         """Add each key's first row by ``order``, unless the key is stored; return the chunks that were offered rows.
@@ -131,17 +132,20 @@ class ChunkedTable:
         if expected_rows is not None and (found := self._read(self._folder / stage).count()) != expected_rows:
             self._own.discard(stage)
             raise VerificationError(f"a rewrite of {expected_rows} rows in {self._folder.path} holds {found}")
-        for chunk in sorted({*self._publish(stage), *loads}):
-            self._retire(chunk, loads.get(chunk, []), name)
+        changed = {*self._publish(stage, name), *loads}
+        side_by_side(lambda chunk: self._retire(chunk, loads.get(chunk, []), name), changed)
 
     def drop(self, loads: Loads) -> None:
         """Take these loads out of the table."""
-        for chunk, names in loads.items():
-            leaves_nothing = all(_load_folder(chunk, name) in self._own for name in names)
-            note = self._retire(chunk, names, new_token())
-            if leaves_nothing:
-                self._own.discard(note)
-                self._own.discard_if_empty(f"{_CHUNK}{chunk}")
+
+        def drop_from(chunk: int) -> None:
+            if foreign := [name for name in loads[chunk] if _load_folder(chunk, name) not in self._own]:
+                self._retire(chunk, foreign, new_token())
+            for name in loads[chunk]:
+                self._own.discard(_load_folder(chunk, name))
+            self._own.discard_if_empty(f"{_CHUNK}{chunk}")
+
+        side_by_side(drop_from, loads)
 
     def unused_paths(self) -> list[str]:
         """Retired loads that are still on disk.
@@ -172,36 +176,29 @@ class ChunkedTable:
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _stage(self, rows: DataFrame, name: str, load_per: str | None = None) -> str:
+    def _stage(self, rows: DataFrame, name: str) -> str:
         self._seconds = self._folder.remember(CHUNK_WIDTH_NOTE, lambda: self._seconds)
         stage = self._own.claim(f"_staging/{name}")
-        load = F.lit(name) if load_per is None else F.concat_ws("-", F.lit(name), F.col(load_per).cast("long"))
-        placed = rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in self._fields],
-            self.chunk_of(self.time).alias("chunk_start"),
-            load.alias("load"),
-        )
+        typed = rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields])
         # Rebalancing gives a small chunk one file and splits a large one over as many tasks as it needs.
-        folders = ["chunk_start", "load"]
-        spread = placed.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.keys)
-        write_parquet(spread, self._folder / stage, folders)
+        spread = typed.withColumn("chunk_start", self.chunk_of(self.time)).hint("rebalance", "chunk_start")
+        write_parquet(spread, self._folder / stage, ["chunk_start"])
         return stage
 
-    def _publish(self, stage: str) -> list[int]:
-        chunks = [int(name) for name in _named(self._folder.names(stage), _CHUNK)]
-        for chunk in chunks:
+    def _publish(self, stage: str, name: str) -> list[int]:
+        def move_in(chunk: int) -> None:
             self._own.claim(f"{_CHUNK}{chunk}")
-            for name in _named(self._folder.names(f"{stage}/{_CHUNK}{chunk}"), _LOAD):
-                self._folder.move(f"{stage}/{_load_folder(chunk, name)}", self._own.claim(_load_folder(chunk, name)))
+            self._folder.move(f"{stage}/{_CHUNK}{chunk}", self._own.claim(_load_folder(chunk, name)))
+
+        chunks = [int(start) for start in _named(self._folder.names(stage), _CHUNK)]
+        side_by_side(move_in, chunks)
         self._own.discard(stage)
         return chunks
 
-    def _retire(self, chunk: int, names: Sequence[str], by: str) -> str:
-        note = self._own.claim(f"{_CHUNK}{chunk}/{_RETIRED}{by}")
-        self._folder.write_note(note, list(names))
+    def _retire(self, chunk: int, names: Sequence[str], by: str) -> None:
+        self._folder.write_note(f"{_CHUNK}{chunk}/{_RETIRED}{by}", list(names))
         for name in names:
             self._own.discard(_load_folder(chunk, name))
-        return note
 
 
 def sample_table(

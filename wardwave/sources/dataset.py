@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwave import schemas
-from wardwave.operators.metadata import METADATA_SUFFIX, sampling_rates
+from wardwave.operators.metadata import METADATA_SUFFIX, parse_record_metadata, sampling_rates
 from wardwave.sources.parquet import read_parquet
 from wardwave.sources.text_files import read_file_contents
 
@@ -35,6 +35,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
+def read_record_metadata(spark: SparkSession, metadata: str) -> DataFrame:
+    """One typed row per metadata file: plain multi-line files, a folder per record, or files packed in a table."""
+    return parse_record_metadata(read_file_contents(spark, metadata, METADATA_SUFFIX))
+
+
 def read_sampling_rates(spark: SparkSession, metadata: str) -> DataFrame:
     """Each record's stated sampling rate, from the metadata files under ``metadata``."""
     return sampling_rates(read_file_contents(spark, metadata, METADATA_SUFFIX))

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import cache
+from types import SimpleNamespace
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -15,14 +19,35 @@ def new_token() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def side_by_side[Item, Result](operation: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply a file operation to many entries at once, since each mostly waits for the store.
+
+    All operations have ended, one way or the other, when this returns or raises.
+    """
+    started = [_pool().submit(operation, item) for item in items]
+    wait(started)
+    return [future.result() for future in started]
+
+
+@cache
+def _pool() -> ThreadPoolExecutor:
+    return ThreadPoolExecutor(max_workers=16, thread_name_prefix="wardwave-files")
+
+
+@cache
+def _java_classes(context: SparkContext) -> SimpleNamespace:
+    hadoop, commons = context._jvm.org.apache.hadoop.fs, context._jvm.org.apache.commons.lang3
+    return SimpleNamespace(Path=hadoop.Path, FileUtil=hadoop.FileUtil, ArrayUtils=commons.ArrayUtils)
+
+
 class Folder:
     """A location for Spark to read or write, with the few Hadoop file operations that the jobs need."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._java = _java_classes(spark.sparkContext)
+        self._fs = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
@@ -35,8 +60,10 @@ class Folder:
         """The sorted entries of the folder, or of its subfolder ``name``; none if it does not exist."""
         if not self.exists(name):
             return []
-        entries = self._fs.listStatus(self._at(name))
-        return sorted(entries[i].getPath().getName() for i in range(len(entries)))
+        # The listing crosses from the JVM as one string; entry by entry it would take three calls each.
+        parent = self._fs.makeQualified(self._at(name))
+        listing = self._java.ArrayUtils.toString(self._java.FileUtil.stat2Paths(self._fs.listStatus(parent)))
+        return sorted(f",{listing[1:-1]}".split(f",{parent.toString().rstrip('/')}/")[1:])
 
     def make(self, name: str = "") -> None:
         """Create the folder, or its subfolder ``name``, with any missing parents."""
@@ -76,7 +103,7 @@ class Folder:
         return value
 
     def _at(self, name: str):
-        return self._hadoop_path(self / name)
+        return self._java.Path(self / name)
 
 
 class OwnEntries:

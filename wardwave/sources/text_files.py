@@ -14,24 +14,27 @@ from pyspark.sql import functions as F
 
 from wardwave import schemas
 from wardwave.functions.columns import ColumnOrName
-from wardwave.operators.ordering import block_offsets, in_ordered_parts
+from wardwave.operators.ordering import block_offsets, evaluated_once, in_ordered_parts
 from wardwave.sources.parquet import read_parquet
 from wardwave.sources.versions import Versions
 
 _PART_NUMBER = r"/part-([0-9]+)[^/]*\z"
 
 
-def write_text_files(lines: DataFrame, path: str, *order: ColumnOrName, text: str = "line") -> None:
-    """Write the column ``text`` to the file that ``file_name`` names, in ``order``.
+def write_file_lines(lines: DataFrame, path: str, *order: ColumnOrName, line: ColumnOrName = "line") -> None:
+    """Write each ``line`` to the file that ``file_name`` names, in ``order``.
 
-    Ranges of lines go to different tasks, so one long file does not hold up the job.
+    Ranges of lines go to different tasks, so one long file does not hold up the job. If ``line`` is an
+    expression, the text is built only after the shuffle.
     """
-    (
-        in_ordered_parts(lines.withColumn("file", F.url_encode("file_name")), "file", *order)
-        .select("file", text)
-        .write.partitionBy("file")
-        .text(path)
-    )
+    _write(in_ordered_parts(_with_folder(lines), "file", *order).select("file", line), path)
+
+
+def write_file_contents(files: DataFrame, path: str) -> None:
+    """Write each ``content`` as the file that ``file_name`` names."""
+    # Creating a small file costs more than its bytes suggest, so the files go to all cores however few they are.
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    _write(_with_folder(spread).select("file", "content"), path)
 
 
 def read_file_lines(spark: SparkSession, path: str, with_folder: bool = False) -> DataFrame:
@@ -68,7 +71,7 @@ def with_file_positions(
     starts = block_offsets(splits, ["_file"], ["_part", "_path", "_split"]).select(
         "_path", "_split", name(F.col("_file")).alias("file_name"), (F.col("_offset") - F.col("_first")).alias("_shift")
     )
-    return scanned.join(starts, ["_path", "_split"]).select(
+    return scanned.join(evaluated_once(starts, ["file_name"]), ["_path", "_split"]).select(
         "file_name", (F.col("_serial") + F.col("_shift")).alias("line_no"), *scan.columns
     )
 
@@ -100,6 +103,14 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file", F.url_encode("file_name"))
+
+
+def _write(texts: DataFrame, path: str) -> None:
+    texts.write.partitionBy("file").text(path)
+
+
 def _is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 

@@ -83,7 +83,7 @@ def _watermarked(spark: SparkSession, source: str, shard_lag: timedelta) -> Data
 
 def _first_deliveries(samples: DataFrame, window: Column) -> DataFrame:
     first = F.min(F.struct(*ARRIVAL_ORDER, *LEADS)).alias("first")
-    return samples.groupBy(*PATIENT_INSTANT, window).agg(first).select(*PATIENT_INSTANT, "first.*")
+    return samples.groupBy("time", "signame", window).agg(first).select(*PATIENT_INSTANT, "first.*")
 
 
 def _store_rates(

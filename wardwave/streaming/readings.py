@@ -46,7 +46,9 @@ def latest_hr_stream(
 
 def alarm_log(spark: SparkSession, path: str) -> ChunkedTable:
     """The table that :func:`hr_alarm_stream` fills."""
-    return ChunkedTable(spark, path, "signame string, time timestamp, transition string, alarm_no int, hr double", chunk=DAY)
+    return ChunkedTable(
+        spark, path, "signame string, time timestamp, transition string, alarm_no int, hr double", chunk=DAY
+    )
 
 
 def hr_alarm_stream(
@@ -133,7 +135,11 @@ def live_trace_hr_stream(
     rates = (
         heart_rate_feed(rate_source)
         .stream(spark)
-        .select("signame", shifted("time", span - MICROSECOND).alias("arrived_at"), F.struct(*READING_ORDER, *RATES).alias("reading"))
+        .select(
+            "signame",
+            shifted("time", span - MICROSECOND).alias("arrived_at"),
+            F.struct(*READING_ORDER, *RATES).alias("reading"),
+        )
         .withWatermark("arrived_at", lag)
     )
     spans = (
@@ -150,9 +156,13 @@ def live_trace_hr_stream(
                 return
             arrived = closed.where(F.col("reading").isNotNull()).select("signame", "reading.*")
             known = arrived.unionByName(carried.read(HEART_RATES, before=batch_id))
-            active = closed.where(F.col("n_messages") > 0).select("signame", F.col("window.start").alias("time"), "n_messages")
+            active = closed.where(F.col("n_messages") > 0).select(
+                "signame", F.col("window.start").alias("time"), "n_messages"
+            )
             fresh = F.col("hr_time") >= shifted("time", -stale_after)
-            joined = with_hr_as_of(active, known, HOUR).withColumns({name: F.when(fresh, F.col(name)) for name in ("hr_time", "avg_hr")})
+            joined = with_hr_as_of(active, known, HOUR).withColumns(
+                {name: F.when(fresh, F.col(name)) for name in ("hr_time", "avg_hr")}
+            )
             with cached(joined.withColumnRenamed("time", "batch_start")) as result:
                 table.append_new(result)
             carried.write(latest_hr(known).drop("avg_hr"), batch_id)

@@ -46,7 +46,9 @@ def for_each_batch(
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(adaptively), checkpoint, interval)
 
 
-def to_parquet(rows: DataFrame, target: str, day_of: str, checkpoint: str, interval: timedelta | None) -> StreamingQuery:
+def to_parquet(
+    rows: DataFrame, target: str, day_of: str, checkpoint: str, interval: timedelta | None
+) -> StreamingQuery:
     """Append every row exactly once to a Parquet table that is partitioned by the UTC day of ``day_of``."""
     dated = rows.withColumn("day", F.date_from_unix_date(times.span_index(day_of, times.DAY).cast("int")))
     writer = dated.writeStream.format("parquet").partitionBy("day").option("path", target)
@@ -64,7 +66,9 @@ def run_to_end(*starters: Callable[[], StreamingQuery]) -> None:
             query.awaitTermination()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: timedelta | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: timedelta | None
+) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": times.interval(interval)}
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with settings(spark, {**unless_set(spark, defaults), **MICROSECOND_TIMES}):

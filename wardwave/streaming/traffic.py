@@ -21,7 +21,9 @@ from wardwave.streaming.runner import BATCH_INTERVAL, SHARD_LAG, for_each_batch,
 
 log = logging.getLogger(__name__)
 
-TOPIC_HEALTH = "shard int, window_start timestamp, n_messages bigint, n_bytes bigint, n_invalid bigint, max_lag_us bigint"
+TOPIC_HEALTH = (
+    "shard int, window_start timestamp, n_messages bigint, n_bytes bigint, n_invalid bigint, max_lag_us bigint"
+)
 SESSIONS = (
     "signame string, session_start timestamp, session_end timestamp, "
     "n_messages bigint, first_time timestamp, last_time timestamp"
