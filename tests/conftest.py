@@ -3,7 +3,8 @@ import os
 import pytest
 
 from tests import awkward
-from wardwave.session import local_session
+from wardwave.session import local_session, settings
+from wardwave.sources.database import JDBC_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """Configure an in-memory Derby database, which runs inside the session's own process and opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    with settings(spark, {f"{JDBC_SETTINGS}url": f"jdbc:derby:memory:{tmp_path.name};create=true"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -50,7 +50,7 @@ def duck(data_dir):
 
 
 def sql(data_dir, statement):
-    return duck(data_dir).execute(statement).to_arrow_table()
+    return duck(data_dir).sql(statement).to_arrow_table()
 
 
 def assert_same(found, expected, tolerance=1e-9):

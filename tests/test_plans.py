@@ -4,10 +4,15 @@ import pytest
 
 from tests.support import assert_same, sql
 from wardwave.plans.catalog import PLANS, STATEMENTS
+from wardwave.session import settings
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same(PLANS[name](spark, data_dir).toArrow(), sql(data_dir, STATEMENTS[name]))
+def test_on_ordinary_data(spark, small_dir, name):
+    assert_same(PLANS[name](spark, small_dir).toArrow(), sql(small_dir, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_edge_cases_with_nothing_small_enough_to_broadcast(spark, awkward_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same(PLANS[name](spark, awkward_dir).toArrow(), sql(awkward_dir, STATEMENTS[name]))

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import assert_same, frame
 from wardwave.operators import continuity, monitor, readings, segments
+from wardwave.operators.lookups import join_lookup
 from wardwave.plans import monitor as monitor_plans
 from wardwave.plans.catalog import PLANS
 from wardwave.schemas import LEADS, RATES
@@ -82,6 +83,24 @@ def test_one_patient_is_spread_over_the_tasks(spark, step_us, operator):
     assert tasks.value_counts(normalize=True).max() < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, how):
+    rows = spark.range(30_000, numPartitions=24).select(
+        "id", F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("key")
+    )
+    lookup = spark.range(1, 3000, 2).select(
+        F.col("id").alias("key"), F.repeat(F.col("id").cast("string"), 50).alias("fact")
+    )
+    assert "Broadcast" in physical_plan(join_lookup(rows, lookup, ["key"], how))
+    limited = {**LARGE, "spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, limited):
+        joined = join_lookup(rows, lookup, ["key"], how).withColumn("task", F.spark_partition_id())
+        assert "Broadcast" not in physical_plan(joined)
+        found = joined.toArrow()
+    assert_same(found.drop_columns("task"), rows.join(lookup, "key", how).toArrow())
+    assert found["task"].to_pandas().value_counts(normalize=True).max() < 0.2
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_path(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir") + "/work-")
 

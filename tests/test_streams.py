@@ -3,20 +3,25 @@
 import logging
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rates_agree, assert_same, at, clock, duck, frame, message, rows_of, sql
+from tests.support import assert_rates_agree, assert_same, at, clock, duck, ecg, frame, message, rows_of, sql
 from wardwave.jobs import maintenance
-from wardwave.jobs.monitor import read_snapshot
+from wardwave.jobs.loading import write_heart_rates
+from wardwave.jobs.monitor import current_snapshot, read_snapshot
 from wardwave.plans import recordings, streams, terms
-from wardwave.schemas import HEART_RATES, MESSAGES
-from wardwave.sources.chunked import ChunkedTable, quarantine_table, sample_table
+from wardwave.schemas import HEART_RATES, MESSAGES, SAMPLES
+from wardwave.sources.chunked import ChunkedTable, heart_rate_table, quarantine_table, sample_table
+from wardwave.sources.dataset import table_path
 from wardwave.sources.parquet import read_parquet
+from wardwave.sources.stored import read_table
 from wardwave.sources.topic import FolderTopic, heart_rate_feed
 from wardwave.sources.versions import Versions
-from wardwave.streaming import ingest, readings, traffic
+from wardwave.streaming import heart_rate, ingest, readings, traffic
 from wardwave.streaming.replay import replay
 from wardwave.streaming.runner import run_to_end
 
@@ -102,6 +107,31 @@ def test_a_replayed_batch_is_stored_and_quarantined_once(spark, tmp_path, monkey
     ) == [(1, "junk", "field_count"), (2, "junk", "field_count")]
 
 
+@pytest.mark.usefixtures("database")
+def test_both_consumers_can_write_to_a_database(spark, awkward_dir, tmp_path):
+    topic, metadata = f"{tmp_path}/topic", table_path(awkward_dir, "metadata_files")
+    sent = [
+        (t, message("long", t, mv, mv, 0)) for t, mv in zip(np.arange(1200) / 100, ecg(np.arange(0.5, 12), 12, 100))
+    ]
+    FolderTopic(topic).deliver(deliveries(spark, sent + sent[:5])[0], last=True)
+    for progress in (f"{tmp_path}/first", f"{tmp_path}/again"):
+        run_to_end(
+            partial(ingest.ingest_stream, spark, topic, "db:samples", f"{tmp_path}/bad", f"{progress}/a", None),
+            partial(heart_rate.heart_rate_stream, spark, topic, metadata, "db:rates", f"{progress}/b", None),
+        )
+    assert read_table(spark, "db:samples", SAMPLES).count() == 1200
+    assert rows_of(read_table(spark, "db:rates", HEART_RATES), "time", "hr1", "hr3") == [(clock(60), 60, -1)]
+    assert rows_of(current_snapshot(spark, "db:samples", "db:rates").groupBy("avg_hr").count()) == [(40, 1000)]
+
+
+def test_current_rates_follow_a_heart_rate_table_and_can_stand_in_for_it(spark, tmp_path):
+    rates, current, checkpoint = (f"{tmp_path}/{name}" for name in "abc")
+    for rows in rate_rows(spark, [(60, 70)], [(0, 50), (120, 80)], [(90, 90)]):
+        write_heart_rates(rows, heart_rate_table(spark, rates))
+        run_to_end(partial(readings.latest_hr_stream, spark, rates, current, checkpoint, None))
+    assert rows_of(read_table(spark, current, HEART_RATES), "time", "hr1") == [(clock(120), 80)]
+
+
 def test_a_running_monitor_picks_up_new_samples_and_new_rates(spark, tmp_path):
     topic, target, quarantine, rates, snapshots, checkpoint = (f"{tmp_path}/{name}" for name in "abcdef")
     first, second = deliveries(spark, [(0, message("p", 55))], [(1, message("p", 64)), (1, message("q", 1))])

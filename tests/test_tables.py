@@ -180,7 +180,8 @@ def test_compaction_refuses_a_rewrite_that_lost_rows(spark, table, monkeypatch):
 
 
 def test_compacted_chunks_have_one_file(spark, awkward_dir):
-    found = rows_of(storage.compact_chunks(spark, awkward_dir))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        found = rows_of(storage.compact_chunks(spark, awkward_dir))
     assert sum(row[3] for row in found) == load(spark, awkward_dir, "signal_samples").count()
     assert [(row[2], row[4]) for row in found] == [(True, 1)] * (len(found) - 1) + [(False, found[-1][1])]
 
@@ -234,10 +235,8 @@ def test_the_other_table_is_refused(spark, table, tmp_path):
         stored.read_table(spark, f"{tmp_path}/table", HEART_RATES)
 
 
-def test_a_configured_database_is_used_and_changes_no_value(spark, awkward_dir, tmp_path):
-    # Derby runs inside the session's own process and opens no port.
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    with settings(spark, {f"{stored.JDBC_SETTINGS}url": "jdbc:derby:memory:ward;create=true"}):
-        result = storage.read_table(spark, awkward_dir)
+@pytest.mark.usefixtures("database")
+def test_a_configured_database_is_used_and_changes_no_value(spark, awkward_dir):
+    result = storage.read_table(spark, awkward_dir)
     assert not result.inputFiles() and result.rdd.getNumPartitions() > 1
     assert rows_of(result) == rows_of(load(spark, awkward_dir, "inst_hr"))

@@ -12,7 +12,7 @@ from typing import Any, get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardwave.jobs import export, loading, maintenance, monitor, publish, rollup, service
+from wardwave.jobs import export, learning, loading, maintenance, monitor, publish, rollup, service
 from wardwave.plans.catalog import PLANS
 from wardwave.sources.chunked import ChunkedTable, sample_table
 from wardwave.sources.parquet import write_parquet
@@ -56,6 +56,13 @@ JOBS: tuple[Callable[..., Any], ...] = (
     traffic.preview_stream,
     traffic.topic_health_stream,
     traffic.signal_sessions_stream,
+    learning.train_risk_model,
+    learning.score_risk,
+    learning.train_forecast_model,
+    learning.score_forecast,
+    learning.train_beat_classifier,
+    learning.score_beats,
+    learning.group_beats,
     query,
 )
 

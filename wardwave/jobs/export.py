@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwave.operators.lookups import join_lookup
 from wardwave.operators.metadata import build_record_metadata
 from wardwave.operators.recordings import frame_line, manifest_audit, sample_line, signal_file_name
 from wardwave.schemas import SAMPLES
@@ -33,7 +34,7 @@ def export_recordings(spark: SparkSession, manifest: str, source: str, output: s
     complete = F.col("has_header") & F.col("has_frames")
     with cached(audit.where(F.col("n_listed") > 0)) as listed, Versions(spark, output).publishing() as version:
         chosen = listed.where(complete).select("signame")
-        filed = frames.join(chosen, "signame", "left_semi").select("*", signal_file_name())
+        filed = join_lookup(frames, chosen, how="left_semi").select("*", signal_file_name())
         write_file_lines(filed, f"{version}/signals", "idx", line=frame_line())
         write_file_contents(build_record_metadata(headers.join(chosen, "signame", "left_semi")), f"{version}/metadata")
         skipped = listed.where(~complete).drop("n_listed")

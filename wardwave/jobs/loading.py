@@ -16,23 +16,23 @@ from wardwave.operators.ordering import evaluated_once
 from wardwave.operators.recordings import LEAD_POSITIONS, signal_file_name, split_leads, timed_lines
 from wardwave.operators.segments import heart_rate
 from wardwave.schemas import ARRIVAL_ORDER, FILE_LINES, LEADS, MESSAGES, SAMPLES
-from wardwave.sources.chunked import ChunkedTable, heart_rate_table, sample_table
+from wardwave.sources.chunked import ChunkedTable
 from wardwave.sources.dataset import read_sampling_rates
 from wardwave.sources.parquet import read_parquet, write_parquet
 from wardwave.sources.scratch import cached
-from wardwave.sources.stored import read_table
+from wardwave.sources.stored import KeyedTable, open_heart_rates, open_samples, read_table
 from wardwave.sources.text_files import read_file_lines, read_manifest
 from wardwave.sources.versions import Versions
 
 REJECTED_LINES = f"{FILE_LINES}, reject_reason string"
 
 
-def next_batchnum(table: ChunkedTable) -> int:
+def next_batchnum(table: KeyedTable) -> int:
     """A batch number, at least 1, above every one in the table."""
     return max(table.read().agg(F.max("batchnum")).first()[0] or 0, 0) + 1
 
 
-def store_messages(messages: DataFrame, table: ChunkedTable, quarantine: ChunkedTable, batchnum: int) -> None:
+def store_messages(messages: DataFrame, table: KeyedTable, quarantine: ChunkedTable, batchnum: int) -> None:
     """Store each valid message whose key is new, and quarantine each invalid one. Repeating it changes nothing."""
     accepted = F.col("reject_reason").isNull()
     with cached(validate_samples(messages).withColumn("value", F.when(~accepted, F.col("value")))) as judged:
@@ -70,7 +70,7 @@ def bulk_load_recordings(
     accepted = F.col("reject_reason").isNull()
     checked = evaluated_once(typed.withColumn("reject_reason", reason), [*LEADS, "reject_reason"])
     with cached(checked.withColumn("line", F.when(~accepted, F.col("line")))) as judged:
-        table = sample_table(spark, target)
+        table = open_samples(spark, target)
         table.append_new(with_row_labels(judged.where(accepted), next_batchnum(table)), ["idx"])
         place = signal_file_name(), F.col("idx").alias("line_no")
         Versions(spark, quarantine).write(judged.where(~accepted).select(*place, "line", "reject_reason"))
@@ -96,7 +96,7 @@ def restore_archives(
     Versions(spark, quarantine).write(parsed.where(~accepted).select("file_name", "line_no", "line", "reject_reason"))
 
 
-def write_heart_rates(rows: DataFrame, table: ChunkedTable) -> None:
+def write_heart_rates(rows: DataFrame, table: KeyedTable) -> None:
     """Append heart-rate rows. Of a patient's rows for one instant the lowest ``id`` stays, so retries vanish."""
     if "n_samples" not in rows.columns:
         rows = rows.withColumn("n_samples", F.lit(None).cast("long"))
@@ -115,4 +115,4 @@ def backfill_heart_rates(
     """Compute the heart rates of all stored samples, and add those that the heart-rate table lacks."""
     stored, rates = read_table(spark, samples, SAMPLES), read_sampling_rates(spark, metadata)
     with cached(heart_rate(stored, rates, window, threshold=threshold, drop_below=drop_below)) as computed:
-        write_heart_rates(computed, heart_rate_table(spark, target))
+        write_heart_rates(computed, open_heart_rates(spark, target))

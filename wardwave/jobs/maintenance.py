@@ -100,16 +100,19 @@ def maintenance_log(spark: SparkSession, archive: str) -> DataFrame:
     return _runs(spark, archive).read().withColumnRenamed("chunk_at", "chunk_start")
 
 
-def compact_chunks(table: ChunkedTable) -> list[int]:
+def compact_chunks(table: ChunkedTable, rows_per_file: int = 1_000_000) -> list[int]:
     """Merge the many small loads of every chunk but the newest, which is still filling; return those chunks.
 
-    The merged rows are counted before they replace the others. A chunk with one load is left as it is.
+    The merged rows are counted before they replace the others. A chunk of up to ``rows_per_file`` rows becomes
+    one file, a larger one is written by several tasks, and one with a single load is left as it is.
     """
     loads = table.loads()
     closed = sorted(loads)[:-1]
-    if scattered := {chunk: loads[chunk] for chunk in closed if len(loads[chunk]) > 1}:
-        rows = table.read_loads(scattered)
-        table.rewrite(scattered, rows, expected_rows=rows.count())
+    scattered = {chunk: loads[chunk] for chunk in closed if len(loads[chunk]) > 1}
+    sizes = dict(table.read_loads(scattered).groupBy(table.chunk_of(table.time)).count().collect())
+    for small in (True, False):
+        if chosen := {chunk: scattered[chunk] for chunk, n in sizes.items() if (n <= rows_per_file) == small}:
+            table.rewrite(chosen, table.read_loads(chosen), sum(sizes[chunk] for chunk in chosen), small)
     return closed
 
 

@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwave.operators.monitor import TRAILING, monitor_snapshot
-from wardwave.schemas import HEART_RATES, SAMPLES
-from wardwave.sources.chunked import sample_table
-from wardwave.sources.stored import is_chunked, read_table
+from wardwave.schemas import HEART_RATES
+from wardwave.sources.stored import read_newest_samples, read_table
 from wardwave.sources.versions import Versions
 
 SNAPSHOT = "signame string, time timestamp, pos bigint, ecg1 float, ecg2 float, ecg3 float, avg_hr int"
@@ -17,10 +16,7 @@ SNAPSHOT = "signame string, time timestamp, pos bigint, ecg1 float, ecg2 float,
 
 def current_snapshot(spark: SparkSession, samples: str, heart_rates: str, trailing: timedelta = TRAILING) -> DataFrame:
     """Recent signal and current heart rate per active patient. Of a chunked table only the newest chunks are read."""
-    if is_chunked(spark, samples):
-        recent = sample_table(spark, samples).read_newest(trailing)
-    else:
-        recent = read_table(spark, samples, SAMPLES)
+    recent = read_newest_samples(spark, samples, trailing)
     return monitor_snapshot(recent, read_table(spark, heart_rates, HEART_RATES), trailing)
 
 

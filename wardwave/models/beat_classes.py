@@ -20,6 +20,7 @@ from wardwave.functions.waveform import PEAK_TOLERANCE_S, highest_near, samples_
 from wardwave.models.shapes import BEAT, STEPS, values_around
 from wardwave.models.training import HELD_OUT, cutoff, fit_and_save
 from wardwave.operators.beats import with_marked_peaks
+from wardwave.operators.lookups import join_lookup
 from wardwave.sources.scratch import checkpointed
 from wardwave.sources.versions import Versions
 
@@ -80,7 +81,7 @@ def classify_beats(segments: DataFrame, marks: DataFrame, model_path: str, held_
     weights = labelled.groupBy("label").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
     target = (F.array_position(F.lit(list(CLASSES)), F.col("label")) - 1).cast("double")
     model = fit_and_save(
-        labelled.join(F.broadcast(weights), "label").withColumn("target", target),
+        join_lookup(labelled, weights, ["label"]).withColumn("target", target),
         list(_features()),
         RandomForestClassifier(numTrees=24, maxDepth=7, featureSubsetStrategy="0.5", weightCol="weight", seed=0),
         model_path,

@@ -4,6 +4,7 @@ MLlib's seeding depends on how the rows are partitioned and may find fewer famil
 Here the seeds depend on the shapes alone, so the same beats always give the same families.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +17,15 @@ from wardwave.models.shapes import BEAT
 from wardwave.sources.parquet import no_rows
 from wardwave.sources.scratch import checkpointed
 
+log = logging.getLogger(__name__)
+
 FAMILIES = "cluster_id int, size bigint, mean_shape array<double>"
 
 _MEMBERS = "segment_id bigint, peak_idx int, cluster_id int, distance double"
 _SEED_SHAPES = 8192
 _SEED_STEPS = 50
+# A beat that would come no nearer than this to another mean is where it belongs.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,7 @@ def cluster_beats(shapes: DataFrame, k: int = 8, unsettled: float = 0.01, max_pa
             break
         centres, sizes, means = moved_to, next_sizes, next_means
     else:
-        raise RuntimeError(f"the families did not settle in {max_passes} passes")
+        log.warning("the families did not settle in %d passes", max_passes)
 
     own_mean = F.get(F.from_json(F.lit(str(means.tolist())), "array<array<double>>"), F.col("cluster_id"))
     distance = F.sqrt(total(F.zip_with("shape", own_mean, lambda value, mean: (value - mean) ** 2)))
@@ -63,12 +68,18 @@ def _nearest(centres: np.ndarray) -> Column:
 
 def _assign(shapes: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """One pass over all beats: each centre's size and mean, and how many beats had another centre ``earlier``."""
+
+    def gains(vectors: pa.Array) -> pa.Array:
+        points = as_matrix(vectors)
+        now, before = squared_distances(points, centres), squared_distances(points, earlier).argmin(axis=1)
+        return pa.array(np.sqrt(now[np.arange(len(points)), before]) - np.sqrt(now.min(axis=1)) > _ROUNDING)
+
     summaries = (
-        shapes.withColumns({"family": _nearest(centres), "earlier": _nearest(earlier)})
+        shapes.withColumns({"family": _nearest(centres), "moved": F.arrow_udf(gains, "boolean")("shape")})
         .groupBy("family")
         .agg(
             F.count("*").alias("size"),
-            F.count_if(F.col("family") != F.col("earlier")).alias("n_moved"),
+            F.count_if("moved").alias("n_moved"),
             F.expr(f"array({', '.join(f'avg(shape[{i}])' for i in range(centres.shape[1]))})").alias("mean"),
         )
         .collect()

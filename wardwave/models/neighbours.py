@@ -30,6 +30,8 @@ _EXACT_BEATS = 1024
 _RUN_BEATS = 1 << 18
 _CELL_BEATS = 1024
 _CURVE_AXES, _CURVE_BITS = 6, 10
+# Candidates are ranked by a matrix product, which cannot tell distances apart that differ by less.
+_RESOLUTION = 1e-7
 
 
 def similar_beats(
@@ -76,7 +78,7 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def _share_within(matches: DataFrame, best_possible: DataFrame, slack: float) -> float:
-    limits = best_possible.select(*BEAT, "pos", (slack * F.col("distance")).alias("limit"))
+    limits = best_possible.select(*BEAT, "pos", (slack * F.col("distance") + _RESOLUTION).alias("limit"))
     # The audit has at most k rows for each of _EXACT_BEATS beats.
     good = matches.join(F.broadcast(limits), [*BEAT, "pos"]).where(F.col("distance") <= F.col("limit")).count()
     return good / n_audited if (n_audited := best_possible.count()) else 1.0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardwave.functions.columns import floor_div
 from wardwave.functions.times import SECOND, micros, micros_between, span_index
+from wardwave.operators.lookups import join_lookup
 from wardwave.operators.ordering import join_runs
 from wardwave.operators.readings import READING_BLOCK
 
@@ -64,8 +65,7 @@ def alarm_transitions(rated: DataFrame, state: DataFrame, raise_above: float = 1
         raise ValueError(f"an alarm raised above {raise_above} cannot clear at {clear_at}")
     on = F.col("_on")
     decisive = (
-        rated.where((F.col("hr") > raise_above) | (F.col("hr") <= clear_at))
-        .join(state, "signame", "left")
+        join_lookup(rated.where((F.col("hr") > raise_above) | (F.col("hr") <= clear_at)), state)
         .where(F.col("last_time").isNull() | (F.col("time") > F.col("last_time")))
         .fillna({"n_transitions": 0})
         .withColumns({"_on": F.col("hr") > raise_above, "_block": span_index("time", READING_BLOCK)})

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwave.functions import trimming
+from wardwave.operators.lookups import join_lookup
 from wardwave.sources.scratch import checkpointed
 
 _COHORT = ("level", "diagnosis", "sex")
+_UNKNOWN = "unknown"
 
 
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
@@ -46,16 +48,17 @@ def cohort_hr_summary(rated: DataFrame, metadata: DataFrame) -> DataFrame:
     """Patients, readings, mean and median rate by diagnosis and sex, by diagnosis, and for all."""
 
     def known(name: str) -> Column:
-        return F.coalesce(F.nullif(F.lower(name), F.lit("")), F.lit("unknown"))
+        return F.nullif(F.lower(name), F.lit(""))
 
     def in_cohorts(rows: DataFrame) -> DataFrame:
-        everyone, diagnosis, sex = F.lit("all"), known("diagnosis"), known("sex")
+        everyone, diagnosis, sex = F.lit("all"), F.col("diagnosis"), F.col("sex")
         cohorts = [(F.lit("sex"), diagnosis, sex), (F.lit("diagnosis"), diagnosis, everyone), (everyone,) * 3]
-        memberships = F.array(*[F.struct(*map(lambda value, name: value.alias(name), c, _COHORT)) for c in cohorts])
-        described = rows.join(metadata.select("signame", "diagnosis", "sex"), "signame", "left")
-        return described.select(*rows.columns, F.inline(memberships))
+        memberships = F.array(*[F.struct(*[value.alias(name) for value, name in zip(c, _COHORT)]) for c in cohorts])
+        return rows.select(*rows.drop(*_COHORT).columns, F.inline(memberships))
 
-    patients = rated.groupBy("signame").agg(F.count("*").alias("n"), F.sum("hr").alias("total"))
+    traits = metadata.select("signame", *[known(name).alias(name) for name in ("diagnosis", "sex")])
+    described = checkpointed(join_lookup(rated.select("signame", "hr"), traits).fillna(_UNKNOWN))
+    patients = described.groupBy(*traits.columns).agg(F.count("*").alias("n"), F.sum("hr").alias("total"))
     totals = (
         in_cohorts(patients)
         .groupBy(*_COHORT)
@@ -65,7 +68,7 @@ def cohort_hr_summary(rated: DataFrame, metadata: DataFrame) -> DataFrame:
             (F.sum("total") / F.sum("n")).alias("mean_hr"),
         )
     )
-    medians = exact_median(in_cohorts(rated).groupBy(*_COHORT, "hr").count(), _COHORT, "hr", bin_width=1 / 16)
+    medians = exact_median(in_cohorts(described).groupBy(*_COHORT, "hr").count(), _COHORT, "hr", bin_width=1 / 16)
     return totals.join(medians.withColumnRenamed("median", "median_hr"), list(_COHORT))
 
 
@@ -79,8 +82,8 @@ def robust_hr_baseline(rated: DataFrame, deviations: float = 2.5, task_limit: in
     large = counts.groupBy("signame").agg(F.count("*").alias("n")).where(F.col("n") > task_limit).select("signame")
     if large.isEmpty():
         return _trim_in_tasks(counts, deviations)
-    return _trim_in_tasks(counts.join(large, "signame", "left_anti"), deviations).unionByName(
-        _trim_in_passes(counts.join(large, "signame", "left_semi"), deviations)
+    return _trim_in_tasks(join_lookup(counts, large, how="left_anti"), deviations).unionByName(
+        _trim_in_passes(join_lookup(counts, large, how="left_semi"), deviations)
     )
 
 
@@ -114,7 +117,7 @@ def _trim_in_passes(counts: DataFrame, deviations: float) -> DataFrame:
     )
     while not state.where(unsettled).isEmpty():
         trimmed = (
-            counts.join(state.where(unsettled), "signame")
+            join_lookup(counts, state.where(unsettled), how="inner")
             .where(hr.between(F.col("low_hr"), F.col("high_hr")) & (F.abs(hr - mean) <= F.col("reach")))
             .groupBy("signame", "n_readings", (F.col("n_rounds") + 1).alias("n_rounds"))
             .agg(*summary(mean))

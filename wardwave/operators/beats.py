@@ -30,33 +30,14 @@ _PAGE = 1 << 16
 def marked_beats(segments: DataFrame, marks: DataFrame) -> DataFrame:
     """One row per beat: ``segment_id``, ``peak_idx`` and ``fs``. The signals stay out of the join."""
     lengths = segments.select("segment_id", "fs", F.size("signal").alias("_length"))
-    return (
-        marks.select("segment_id", "peak_idx")
-        .distinct()
-        .join(lengths, "segment_id")
-        .where(F.col("peak_idx").between(0, F.col("_length") - 1))
-        .drop("_length")
+    return _with_peaks(lengths, marks, F.col("_length")).select(
+        "segment_id", F.explode("peaks").alias("peak_idx"), "fs"
     )
 
 
 def with_marked_peaks(segments: DataFrame, marks: DataFrame) -> DataFrame:
-    """The segments that have beats, with their rising positions as ``peaks``.
-
-    Marks travel in pages of bounded size, and pages beyond a signal's end are dropped before they are
-    put together, so that any number of stray marks is harmless.
-    """
-    pages = marks.groupBy("segment_id", floor_div("peak_idx", _PAGE).alias("_page")).agg(
-        F.collect_set("peak_idx").alias("peaks")
-    )
-    described = [F.first(name).alias(name) for name in segments.columns if name != "segment_id"]
-    return (
-        segments.join(pages, "segment_id")
-        .where((F.col("_page") * _PAGE).between(0, F.size("signal") - 1))
-        .groupBy("segment_id")
-        .agg(*described, F.sort_array(F.flatten(F.collect_list("peaks"))).alias("peaks"))
-        .withColumn("peaks", with_room("peaks", F.size("signal"), F.lit(0), F.lit(1)))
-        .where(F.size("peaks") > 0)
-    )
+    """The segments that have beats, with their rising positions as ``peaks``."""
+    return _with_peaks(segments, marks, F.size("signal")).where(F.size("peaks") > 0)
 
 
 def correct_rpeaks(marked: DataFrame, tolerance: float = PEAK_TOLERANCE_S) -> DataFrame:
@@ -193,6 +174,23 @@ def detector_agreement(marked: DataFrame, tolerance: float = 0.1) -> DataFrame:
     )
 
 
+def _with_peaks(segments: DataFrame, marks: DataFrame, length: Column) -> DataFrame:
+    """Marks travel in pages of bounded size, and pages beyond a signal's end are dropped before they are put
+    together, so that any number of stray marks is harmless.
+    """
+    pages = marks.groupBy("segment_id", floor_div("peak_idx", _PAGE).alias("_page")).agg(
+        F.collect_set("peak_idx").alias("peaks")
+    )
+    described = [F.first(name).alias(name) for name in segments.columns if name != "segment_id"]
+    return (
+        segments.join(pages, "segment_id")
+        .where((F.col("_page") * _PAGE).between(0, length - 1))
+        .groupBy("segment_id")
+        .agg(*described, F.sort_array(F.flatten(F.collect_list("peaks"))).alias("peaks"))
+        .withColumn("peaks", with_room("peaks", length, F.lit(0), F.lit(1)))
+    )
+
+
 def _in_segment() -> Window:
     return Window.partitionBy("segment_id").orderBy("peak_idx")
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wardwave.functions.columns import all_of, finite_or_null, is_finite
 from wardwave.functions.times import MINUTE, SECOND, span_start
 from wardwave.functions.waveform import GATE_MV
+from wardwave.operators.lookups import join_lookup
 from wardwave.schemas import LEADS
+from wardwave.sources.scratch import checkpointed
 
 # Samples are ordered inside blocks of this length: a few thousand rows for one patient.
 SAMPLE_BLOCK = 10 * SECOND
@@ -92,4 +94,5 @@ def reconstruct_lead(samples: DataFrame, min_samples: int = 100, max_r_squared:
         coef3.alias("coef3"),
     )
     residual = F.col("ecg2") - F.col("intercept") - F.col("coef1") * F.col("ecg1") - F.col("coef3") * F.col("ecg3")
-    return values.join(fits, "signame").groupBy(*fits.columns).agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
+    fitted = join_lookup(values, checkpointed(fits))
+    return fitted.groupBy(*fits.columns).agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))

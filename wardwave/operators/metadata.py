@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwave.functions.columns import bind, unique_entries
+from wardwave.functions.columns import bind, finite_or_null, unique_entries
 from wardwave.functions.documents import json_integer, json_kind, json_number, json_string, json_strings, parse_object
+from wardwave.operators.lookups import join_lookup
 
 METADATA_SUFFIX = "_metadata.txt"
 # The keys that every metadata document has; all others are free attributes.
@@ -47,7 +48,9 @@ def build_record_metadata(headers: DataFrame) -> DataFrame:
     def entry(key: Column, value: Column) -> Column:
         return F.struct(key.alias("key"), value.cast("variant").alias("value"))
 
-    fields = F.array(*[entry(F.lit(name), F.col(name)) for name in HEADER_FIELDS])
+    # JSON has no NaN or infinity.
+    stated = {"fs": finite_or_null("fs")}
+    fields = F.array(*[entry(F.lit(name), stated.get(name, F.col(name))) for name in HEADER_FIELDS])
     tags = F.transform(F.map_entries(comment_tags()), lambda tag: entry(tag["key"], tag["value"]))
     return headers.select(
         F.concat("signame", F.lit(METADATA_SUFFIX)).alias("file_name"),
@@ -97,11 +100,8 @@ def sampling_rates(files: DataFrame) -> DataFrame:
 
 
 def attach_sampling_rate(rows: DataFrame, rates: DataFrame, default_fs: float = DEFAULT_FS) -> DataFrame:
-    """Add each row's own patient's ``fs``, and ``is_default`` where ``default_fs`` stands in.
-
-    ``rates`` grows with the number of patients, so it carries no broadcast hint; Spark decides by its size.
-    """
-    return rows.join(rates, "signame", "left").select(
+    """Add each row's own patient's ``fs``, and ``is_default`` where ``default_fs`` stands in."""
+    return join_lookup(rows, rates).select(
         *rows.columns,
         F.coalesce("fs", F.lit(float(default_fs))).alias("fs"),
         F.col("fs").isNull().alias("is_default"),

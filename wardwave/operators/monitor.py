@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwave.functions.columns import finite_or_null, is_finite
+from wardwave.functions.columns import finite_or_null, floor_div, is_finite
 from wardwave.functions.rates import average_hr
 from wardwave.functions.times import SECOND, micros, micros_between, shifted, span_index, span_start
 from wardwave.operators.leads import SAMPLE_BLOCK, aggregate_per_lead
-from wardwave.operators.ordering import last_per_key, numbered, numbered_by_range
+from wardwave.operators.lookups import join_lookup
+from wardwave.operators.ordering import last_per_key, numbered, numbered_by_range, with_earlier_max
 from wardwave.schemas import LEADS, PATIENT_INSTANT, RATES, READING_ORDER
 
 # How much signal the monitor shows.
@@ -53,7 +54,7 @@ def latest_hr_by_batch(heart_rates: DataFrame) -> DataFrame:
     """The distinct rows of each patient's highest batch, which is not the newest if the counter restarted."""
     highest = heart_rates.groupBy("signame").agg(F.max("batchnum").alias("batchnum"))
     return (
-        heart_rates.join(highest, ["signame", "batchnum"], "left_semi")
+        join_lookup(heart_rates, highest, ["signame", "batchnum"], "left_semi")
         .select("batchnum", "signame", "time", *RATES)
         .distinct()
         .withColumn("avg_hr", average_hr())
@@ -114,22 +115,21 @@ def with_hr_as_of(rows: DataFrame, heart_rates: DataFrame, block: timedelta = SA
     from a pass over one summary row per block, so no pairs are formed and no patient fills a task.
     """
     reading = F.struct(F.col("time").alias("hr_time"), F.col("id").alias("hr_id"), average_hr().alias("avg_hr"))
-    in_block = span_index("time", block).alias("_block")
+    in_block = span_index("time", block).alias("_span")
     readings = last_per_key(heart_rates, PATIENT_INSTANT, READING_ORDER).select(
         *PATIENT_INSTANT, in_block, reading.alias("_reading")
     )
     blocked = rows.select("*", in_block)
 
-    earlier_blocks = Window.partitionBy("signame").orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
-    closing = readings.groupBy("signame", "_block").agg(F.max("_reading").alias("_closing"))
+    closing = readings.groupBy("signame", "_span").agg(F.max("_reading").alias("_closing"))
+    blocks = closing.unionByName(blocked.select("signame", "_span").distinct(), allowMissingColumns=True)
     opening = (
-        closing.unionByName(blocked.select("signame", "_block").distinct(), allowMissingColumns=True)
-        .withColumn("_reading", F.max("_closing").over(earlier_blocks))
+        with_earlier_max(blocks, ["signame"], ["_span", "_closing"], floor_div("_span", 1000), "_closing", "_reading")
         .where(F.col("_closing").isNull() & F.col("_reading").isNotNull())
-        .select("signame", F.col("_reading.hr_time").alias("time"), "_block", "_reading")
+        .select("signame", F.col("_reading.hr_time").alias("time"), "_span", "_reading")
     )
 
-    merged = Window.partitionBy("signame", "_block").orderBy("time", F.col("_reading").isNull())
+    merged = Window.partitionBy("signame", "_span").orderBy("time", F.col("_reading").isNull())
     current = F.last("_reading", ignorenulls=True).over(merged.rowsBetween(Window.unboundedPreceding, 0))
     return (
         blocked.unionByName(readings.unionByName(opening), allowMissingColumns=True)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from wardwave.functions.columns import ColumnOrName, is_finite
 from wardwave.functions.text import join_fields, number_text, split_fields, strip_white_space
 from wardwave.functions.times import sample_time, utc_text
+from wardwave.operators.lookups import join_lookup
 from wardwave.operators.metadata import attach_sampling_rate
 from wardwave.operators.ordering import block_offsets, evaluated_once
 from wardwave.schemas import LEADS
+from wardwave.sources.scratch import checkpointed
 
 SIGNALS_SUFFIX = "_signals.txt"
 # Where the three leads stand in a line of a signal file; field 0 is ignored.
@@ -30,7 +32,7 @@ def listed_records(manifest: DataFrame) -> DataFrame:
 
 def select_records(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """The rows of the records that the manifest lists."""
-    return rows.join(listed_records(manifest).distinct(), "signame", "left_semi")
+    return join_lookup(rows, listed_records(manifest).distinct(), how="left_semi")
 
 
 def manifest_audit(manifest: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,7 +70,8 @@ def append_recordings(lines: DataFrame) -> DataFrame:
     }
     sizes = lines.groupBy("file_name").count().withColumns(parsed)
     files = evaluated_once(sizes, list(parsed)).where(F.col("signame").isNotNull())
-    return lines.join(block_offsets(files, ["signame"], ["file_no", "file_name"]), "file_name").select(
+    chained = checkpointed(block_offsets(files, ["signame"], ["file_no", "file_name"]))
+    return join_lookup(lines, chained, ["file_name"], "inner").select(
         "signame", (F.col("_offset") + F.col("line_no")).alias("idx"), "file_no", "line"
     )
 

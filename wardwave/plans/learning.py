@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardwave.models import beat_classes, families, history, neighbours, outliers, shapes
+from wardwave.jobs.learning import group_beats
+from wardwave.models import beat_classes, history, neighbours, outliers, shapes
 from wardwave.plans.base import plan
-from wardwave.sources.dataset import load
+from wardwave.sources.dataset import load, table_path
 from wardwave.sources.scratch import scratch_path
-from wardwave.sources.versions import Versions
 
 
 @plan
@@ -18,9 +18,8 @@ def similar_beats(spark: SparkSession, data_dir: str) -> DataFrame:
 @plan
 def cluster_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All marked beats in eight families of similar shape; each family's mean shape and size are written too."""
-    grouping = families.cluster_beats(_shapes(spark, data_dir))
-    Versions(spark, scratch_path(spark, "families")).write(grouping.families)
-    return grouping.members
+    segments, marks = table_path(data_dir, "lead_segments"), table_path(data_dir, "beat_marks")
+    return group_beats(spark, segments, marks, scratch_path(spark, "families"))
 
 
 @plan

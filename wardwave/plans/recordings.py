@@ -93,7 +93,7 @@ def write_record_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_RECORD_METADATA_SQL = f"""
 WITH {_TAGS}, entries AS (
     SELECT signame, unnest(['fs', 'n_sig', 'sig_len']) AS attr_key, 'number' AS kind,
-           unnest([fs, n_sig::DOUBLE, sig_len::DOUBLE]) AS num_value, NULL AS text_value
+           unnest([{terms.finite("fs")}, n_sig::DOUBLE, sig_len::DOUBLE]) AS num_value, NULL AS text_value
     FROM record_headers
     UNION ALL
     SELECT signame, unnest(['units', 'sig_name']), 'list', NULL,

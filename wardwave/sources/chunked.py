@@ -101,6 +101,13 @@ class ChunkedTable:
                 return self.read(start=from_micros(chunk * micros(SECOND)) - trailing)
         return no_rows(self.spark, self.schema)
 
+    def stored_schema(self) -> StructType | None:
+        """The columns that the newest load was written with; None for an empty table."""
+        for chunk in reversed(self._chunks()):
+            if names := self._live(chunk):
+                return self.spark.read.parquet(self._folder / _load_folder(chunk, names[0])).schema
+        return None
+
     def append(self, rows: DataFrame) -> None:
         """Add all ``rows`` as one load."""
         name = new_token()
@@ -125,10 +132,13 @@ class ChunkedTable:
         self.append(fresh)
         return sorted(chunks)
 
-    def rewrite(self, loads: Loads, rows: DataFrame, expected_rows: int | None = None) -> None:
-        """Put ``rows`` in the place of ``loads``. Each chunk switches in one step, so a stop leaves it whole."""
+    def rewrite(self, loads: Loads, rows: DataFrame, expected_rows: int | None = None, small: bool = False) -> None:
+        """Put ``rows`` in the place of ``loads``. Each chunk switches in one step, so a stop leaves it whole.
+
+        Chunks that the caller knows to be ``small`` get exactly one file each.
+        """
         name = _REWRITE + new_token()
-        stage = self._stage(rows, name)
+        stage = self._stage(rows, name, small)
         if expected_rows is not None and (found := self._read(self._folder / stage).count()) != expected_rows:
             self._own.discard(stage)
             raise VerificationError(f"a rewrite of {expected_rows} rows in {self._folder.path} holds {found}")
@@ -176,12 +186,13 @@ class ChunkedTable:
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _stage(self, rows: DataFrame, name: str) -> str:
+    def _stage(self, rows: DataFrame, name: str, small: bool = False) -> str:
         self._seconds = self._folder.remember(CHUNK_WIDTH_NOTE, lambda: self._seconds)
         stage = self._own.claim(f"_staging/{name}")
         typed = rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields])
-        # Rebalancing gives a small chunk one file and splits a large one over as many tasks as it needs.
-        spread = typed.withColumn("chunk_start", self.chunk_of(self.time)).hint("rebalance", "chunk_start")
+        placed = typed.withColumn("chunk_start", self.chunk_of(self.time))
+        # Rebalancing gathers a chunk's rows in few files, yet splits a large chunk over as many tasks as it needs.
+        spread = placed.repartition("chunk_start") if small else placed.hint("rebalance", "chunk_start")
         write_parquet(spread, self._folder / stage, ["chunk_start"])
         return stage
 

@@ -65,6 +65,10 @@ class Folder:
         listing = self._java.ArrayUtils.toString(self._java.FileUtil.stat2Paths(self._fs.listStatus(parent)))
         return sorted(f",{listing[1:-1]}".split(f",{parent.toString().rstrip('/')}/")[1:])
 
+    def holds_no_data(self) -> bool:
+        """Whether the folder is missing or has only entries that Spark's readers skip."""
+        return not self._fs.isFile(self._at("")) and all(name.startswith(("_", ".")) for name in self.names())
+
     def make(self, name: str = "") -> None:
         """Create the folder, or its subfolder ``name``, with any missing parents."""
         self._fs.mkdirs(self._at(name))

@@ -1,115 +1,104 @@
-"""One reader for the sample and heart-rate tables, whether they lie in a folder or in a database."""
+"""Opening a stored table by its location, whether that is a folder or ``db:<table>`` in the configured database."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from urllib.parse import unquote
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardwave.functions.times import with_instants, with_zoneless_times
-from wardwave.sources.chunked import CHUNK_WIDTH_NOTE, ChunkedTable
+from wardwave.schemas import HEART_RATES, SAMPLES
+from wardwave.sources.chunked import CHUNK_WIDTH_NOTE, ChunkedTable, heart_rate_table, sample_table
+from wardwave.sources.database import DatabaseTable
 from wardwave.sources.files import Folder
 from wardwave.sources.parquet import no_rows, read_parquet, write_parquet
+from wardwave.sources.versions import Versions
 
-# Session settings under this prefix, such as spark.wardwave.jdbc.url, become options of Spark's JDBC source.
-JDBC_SETTINGS = "spark.wardwave.jdbc."
-# A location such as "db:inst_hr" names a table in the configured database.
 DATABASE_PREFIX = "db:"
 
+# Both kinds can be read whole or from their newest rows, and take appends that ignore stored keys.
+KeyedTable = ChunkedTable | DatabaseTable
+
 # Stored types that may stand in for a declared one.
-_ACCEPTED = {
-    "bigint": {"int", "smallint"},
-    "float": {"double"},
-    "timestamp": {"timestamp_ntz"},
-}
+_WIDENED = {"bigint": {"int", "smallint"}, "timestamp": {"timestamp_ntz"}}
+# Some JDBC dialects report a 4-byte real as a double.
+_REPORTED = {**_WIDENED, "float": {"double"}}
 
 
 class SchemaError(ValueError):
     """A stored table lacks a declared column, or holds it in another type."""
 
 
-@dataclass(frozen=True, repr=False)
-class Database:
-    """A relational database, given by the options of Spark's JDBC source."""
-
-    options: Mapping[str, str]
-
-    @classmethod
-    def configured(cls, spark: SparkSession) -> Database | None:
-        """The database that the session's settings describe, if they name one."""
-        if spark.conf.get(f"{JDBC_SETTINGS}url", None) is None:
-            return None
-        own = {key: value for key, value in spark.conf.getAll.items() if key.startswith(JDBC_SETTINGS)}
-        return cls({key.removeprefix(JDBC_SETTINGS): value for key, value in own.items()})
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a table over several connections, each taking a range of ``id``."""
-        defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000", "numPartitions": "16"}
-        reader = spark.read.format("jdbc").options(**{**defaults, **self.options, "dbtable": table})
-        whole = reader.load()
-        serial = next((name for name in whole.columns if name.lower() == "id"), None)
-        if serial is None:
-            return whole
-        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(serial)
-        bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) bounds"
-        low, high = spark.read.format("jdbc").options(**{**self.options, "dbtable": bounds}).load().first()
-        if not isinstance(low, int):
-            return whole
-        return reader.options(partitionColumn=serial, lowerBound=low, upperBound=high).load()
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows in batches, creating the table if need be."""
-        defaults = {"createTableColumnTypes": "signame VARCHAR(50)", "batchsize": "10000", "numPartitions": "16"}
-        writer = with_zoneless_times(rows).write.format("jdbc").mode("append")
-        writer.options(**{**defaults, **self.options, "dbtable": table}).save()
-
-
 def read_table(spark: SparkSession, location: str, schema: str, may_be_absent: bool = False) -> DataFrame:
-    """The columns of ``schema``, bound by name, from a chunked table, a Parquet folder or the database."""
-    if location.startswith(DATABASE_PREFIX):
-        stored = _database(spark).read(spark, location.removeprefix(DATABASE_PREFIX))
-        _check_columns(stored.schema, schema, location)
-        declared = [F.col(field.name).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-        return with_instants(stored).select(*declared)
-    if is_chunked(spark, location):
-        rows = ChunkedTable(spark, location, schema).read()
-        if files := rows.inputFiles():
-            _check_columns(spark.read.parquet(unquote(files[0])).schema, schema, location)
-        return rows
-    if may_be_absent and all(name.startswith("_") for name in Folder(spark, location).names()):
+    """The columns of ``schema``, checked and bound by name.
+
+    A folder may hold a chunked table, numbered versions or plain Parquet. With ``may_be_absent``, one that
+    nothing has been written to yet reads as empty.
+    """
+    if in_database(location) or is_chunked(spark, location):
+        table = (
+            _database_table(spark, location, schema) if in_database(location) else ChunkedTable(spark, location, schema)
+        )
+        _check_columns(table.stored_schema() or StructType.fromDDL(schema), schema, location)
+        return table.read()
+    if may_be_absent and Folder(spark, location).holds_no_data():
         return no_rows(spark, schema)
-    _check_columns(spark.read.parquet(location).schema, schema, location)
-    return read_parquet(spark, schema, location)
+    path = Versions.resolve(spark, location)
+    _check_columns(spark.read.parquet(path).schema, schema, location)
+    return read_parquet(spark, schema, path).select(*StructType.fromDDL(schema).names)
 
 
 def write_table(rows: DataFrame, location: str) -> None:
     """Store rows as they are, in a new Parquet folder or in a table of the database."""
-    if location.startswith(DATABASE_PREFIX):
-        _database(rows.sparkSession).append(rows, location.removeprefix(DATABASE_PREFIX))
+    if in_database(location):
+        _database_table(rows.sparkSession, location, rows.schema.toDDL()).append(rows)
     else:
         write_parquet(rows, location)
 
 
-def is_chunked(spark: SparkSession, location: str) -> bool:
-    """Whether a chunked table lies at ``location``."""
-    return not location.startswith(DATABASE_PREFIX) and Folder(spark, location).exists(CHUNK_WIDTH_NOTE)
+def open_samples(spark: SparkSession, location: str) -> KeyedTable:
+    """The sample table at ``location``, ready for appends."""
+    return (
+        _database_table(spark, location, SAMPLES).create() if in_database(location) else sample_table(spark, location)
+    )
+
+
+def open_heart_rates(spark: SparkSession, location: str) -> KeyedTable:
+    """The heart-rate table at ``location``, ready for appends."""
+    if in_database(location):
+        return _database_table(spark, location, HEART_RATES).create()
+    return heart_rate_table(spark, location)
+
+
+def read_newest_samples(spark: SparkSession, location: str, trailing: timedelta) -> DataFrame:
+    """At least the samples within ``trailing`` of the newest, and no more than the kind of table makes necessary."""
+    if in_database(location):
+        return _database_table(spark, location, SAMPLES).read_newest(trailing)
+    if is_chunked(spark, location):
+        return sample_table(spark, location).read_newest(trailing)
+    return read_table(spark, location, SAMPLES)
+
+
+def in_database(location: str) -> bool:
+    """Whether ``location`` names a table in the database."""
+    return location.startswith(DATABASE_PREFIX)
+
+
+def is_chunked(spark: SparkSession, folder: str) -> bool:
+    """Whether a chunked table lies in ``folder``."""
+    return Folder(spark, folder).exists(CHUNK_WIDTH_NOTE)
 
 
-def _database(spark: SparkSession) -> Database:
-    if database := Database.configured(spark):
-        return database
-    raise ValueError(f"no database is configured; set {JDBC_SETTINGS}url")
+def _database_table(spark: SparkSession, location: str, schema: str) -> DatabaseTable:
+    return DatabaseTable(spark, location.removeprefix(DATABASE_PREFIX), schema)
 
 
 def _check_columns(stored: StructType, schema: str, location: str) -> None:
     found = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    accepted = _REPORTED if in_database(location) else _WIDENED
     for field in StructType.fromDDL(schema):
         declared = field.dataType.simpleString()
         if field.name not in found:
             raise SchemaError(f"{location} has no column {field.name}")
-        if found[field.name] not in {declared, *_ACCEPTED.get(declared, ())}:
+        if found[field.name] not in {declared, *accepted.get(declared, ())}:
             raise SchemaError(f"{location} holds {field.name} as {found[field.name]}, not as {declared}")

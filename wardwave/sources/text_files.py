@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from wardwave import schemas
 from wardwave.functions.columns import ColumnOrName
+from wardwave.operators.lookups import join_lookup
 from wardwave.operators.ordering import block_offsets, evaluated_once, in_ordered_parts
+from wardwave.session import unless_set
 from wardwave.sources.parquet import read_parquet
+from wardwave.sources.scratch import checkpointed
 from wardwave.sources.versions import Versions
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _PART_NUMBER = r"/part-([0-9]+)[^/]*\z"
 
 
@@ -56,6 +60,10 @@ def with_file_positions(
     Files are split over tasks as usual. A first pass counts the rows of each split, which gives every
     split its starting number, so the rows themselves are never sorted.
     """
+    # Both passes must cut the files alike, but by default the cut follows the number of live executors.
+    spark = scan.sparkSession
+    for key, value in unless_set(spark, {_LEAST_SPLITS: str(spark.sparkContext.defaultParallelism)}).items():
+        spark.conf.set(key, value)
     scanned = scan.select(
         "*",
         F.col("_metadata.file_path").alias("_path"),
@@ -64,16 +72,19 @@ def with_file_positions(
     )
     splits = (
         scanned.groupBy("_path", "_split")
-        .agg(F.count("*").alias("count"), F.min("_serial").alias("_first"))
+        .agg(F.count("*").alias("count"), F.min("_serial").alias("_first"), F.max("_serial").alias("_last"))
         .withColumn("_file", whole_file(F.col("_path")))
         .withColumn("_part", F.regexp_extract("_path", _PART_NUMBER, 1).try_cast("long"))
     )
-    starts = block_offsets(splits, ["_file"], ["_part", "_path", "_split"]).select(
-        "_path", "_split", name(F.col("_file")).alias("file_name"), (F.col("_offset") - F.col("_first")).alias("_shift")
-    )
-    return scanned.join(evaluated_once(starts, ["file_name"]), ["_path", "_split"]).select(
-        "file_name", (F.col("_serial") + F.col("_shift")).alias("line_no"), *scan.columns
+    starts = block_offsets(
+        splits, ["_file"], ["_part", "_path", "_split"]
+    ).withColumn("file_name", name(F.col("_file")))
+    serial, first = F.col("_serial"), F.col("_first")
+    line_no = F.when(serial.between(first, F.col("_last")), F.col("_offset") + serial - first).otherwise(
+        F.raise_error("the files or the split size changed after the lines were counted")
     )
+    placed = join_lookup(scanned, checkpointed(starts.drop("_file", "_part")), ["_path", "_split"])
+    return evaluated_once(placed.select("file_name", line_no.alias("line_no"), *scan.columns), ["file_name", "line_no"])
 
 
 def read_file_contents(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:

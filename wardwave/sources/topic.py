@@ -38,16 +38,15 @@ class FolderFeed:
     path: str
     schema: str
     time: str
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Everything delivered so far and from now on."""
-        Folder(spark, self.path).make("deliveries")
-        return self._load(spark.readStream.options(**self.options), self.schema)
+        Folder(spark, self.path).make()
+        return self._load(spark.readStream, self.schema)
 
     def is_empty(self, spark: SparkSession) -> bool:
         """Whether nothing has been delivered yet."""
-        return not Folder(spark, self.path).names("deliveries")
+        return Folder(spark, self.path).holds_no_data()
 
     def deliver(self, rows: DataFrame, last: bool = False) -> None:
         """Add rows. The ``last`` delivery carries a record beyond all time, which closes every open window."""
@@ -57,10 +56,10 @@ class FolderFeed:
             rows = rows.unionByName(closing, allowMissingColumns=True)
         folder, name = Folder(spark, self.path), new_token()
         write_parquet(rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in fields}), folder / f"_{name}")
-        folder.move(f"_{name}", f"deliveries/{name}")
+        folder.move(f"_{name}", name)
 
     def _load(self, reader, schema: str) -> DataFrame:
-        return reader.schema(schema).option("recursiveFileLookup", True).parquet(f"{self.path}/deliveries")
+        return reader.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -121,7 +120,7 @@ def open_topic(address: str) -> Topic:
 
 
 def heart_rate_feed(path: str) -> FolderFeed:
-    """A folder to which rows of the heart-rate table are delivered."""
+    """The rows of a heart-rate table as a job appends them, or of a folder to which they are delivered."""
     return FolderFeed(path, schemas.HEART_RATES, "time")
 
 

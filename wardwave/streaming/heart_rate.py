@@ -19,10 +19,10 @@ from wardwave.functions.times import MICROSECOND, MINUTE, SECOND, micros_between
 from wardwave.operators.messages import valid_samples, validate_samples
 from wardwave.operators.segments import heart_rate
 from wardwave.schemas import ARRIVAL_ORDER, LEADS, PATIENT_INSTANT
-from wardwave.sources.chunked import heart_rate_table
 from wardwave.sources.dataset import read_sampling_rates
 from wardwave.sources.files import Folder
 from wardwave.sources.scratch import cached
+from wardwave.sources.stored import open_heart_rates
 from wardwave.sources.topic import open_topic
 from wardwave.streaming.runner import SHARD_LAG, BatchHandler, for_each_batch
 
@@ -89,7 +89,7 @@ def _first_deliveries(samples: DataFrame, window: Column) -> DataFrame:
 def _store_rates(
     spark: SparkSession, metadata: str, target: str, compute: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> BatchHandler:
-    table = heart_rate_table(spark, target)
+    table = open_heart_rates(spark, target)
 
     def handle(closed: DataFrame, _: int) -> None:
         with cached(closed) as kept:

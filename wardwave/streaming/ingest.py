@@ -13,9 +13,9 @@ from wardwave.jobs.loading import next_batchnum, store_messages
 from wardwave.jobs.maintenance import RETENTION, archive_and_expire
 from wardwave.operators.monitor import TRAILING, monitor_snapshot
 from wardwave.schemas import HEART_RATES
-from wardwave.sources.chunked import quarantine_table, sample_table
+from wardwave.sources.chunked import quarantine_table
 from wardwave.sources.files import Folder
-from wardwave.sources.stored import read_table
+from wardwave.sources.stored import in_database, open_samples, read_table
 from wardwave.sources.topic import before_end, open_topic
 from wardwave.sources.versions import Versions
 from wardwave.streaming.runner import BATCH_INTERVAL, for_each_batch
@@ -77,6 +77,8 @@ def ingest_with_maintenance(
 
     A run sees exactly the messages that arrived before it, and a last one follows the end of the input.
     """
+    if in_database(target):
+        raise ValueError("only a chunked table can be archived and expired")
     cycle = _MaintenanceCycle(_Ingest(spark, target, quarantine, checkpoint), archive, checkpoint, period, keep)
     return for_each_batch(open_topic(source).stream(spark), cycle, checkpoint, interval)
 
@@ -85,7 +87,7 @@ class _Ingest:
     """Stores micro-batches. Their numbers start above those in the table and go on after a restart."""
 
     def __init__(self, spark: SparkSession, target: str, quarantine: str, checkpoint: str):
-        self.table = sample_table(spark, target)
+        self.table = open_samples(spark, target)
         self._quarantine = quarantine_table(spark, quarantine)
         self._first = Folder(spark, checkpoint).remember("first_batchnum", lambda: next_batchnum(self.table))
 
