@@ -12,7 +12,21 @@ from tests.support import at, clock, ecg, message
 from wardwave.sources.dataset import TABLES, table_path
 
 NAN, INF = float("nan"), float("inf")
-NAMES = ["a", "A", "a ", " a", 'say "hi"', "réa 再", "_x", ".y", "50%+1=z", "c:d/e\\f", "007", "[*?]{#}", "n" * 50]
+NAMES = [
+    "a",
+    "A",
+    "a ",
+    " a",
+    'say "hi"',
+    "réa 再",
+    "_x",
+    ".y",
+    "50%+1=z",
+    "c:d/e\\f",
+    "007",
+    "[*?]{#}",
+    "再+%" * 16 + "nn",
+]
 
 _ARROW = {
     "bigint": pa.int64(),

@@ -127,7 +127,7 @@ def test_the_text_of_a_dump(spark, tmp_path):
         (0, 1, "a", at(1e-6), 1, 2, 3),
     ]
     table.append(frame(spark, rows, SAMPLES))
-    dump = maintenance.archive_snapshot(table, str(tmp_path))
+    dump = maintenance.archive_snapshot(spark, f"{tmp_path}/table", str(tmp_path))
     parts = [part.read_text().splitlines() for part in sorted(Path(dump.path).glob("*.csv"))]
     assert {part[0] for part in parts} == {"id,batchnum,signame,time,ecg1,ecg2,ecg3"}
     assert [line for part in parts for line in part[1:]] == [
@@ -143,7 +143,8 @@ def test_any_valid_name_can_be_archived(spark, tmp_path):
     names = ["two\nlines", "car\rriage", "both\r\n", '"', "\\", '\\"', "\t", " ", "#", "null", "nul\0"]
     table = sample_table(spark, f"{tmp_path}/table")
     table.append(frame(spark, [(i, 1, name, at(0), 1, 2, 3) for i, name in enumerate(names)], SAMPLES))
-    assert rows_of(read_dump(spark, maintenance.archive_snapshot(table, str(tmp_path)).path)) == rows_of(table.read())
+    dump = maintenance.archive_snapshot(spark, f"{tmp_path}/table", str(tmp_path))
+    assert rows_of(read_dump(spark, dump.path)) == rows_of(table.read())
 
 
 def test_every_expired_row_can_be_restored(spark, table, tmp_path):

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardwave.jobs import export, learning, loading, maintenance, monitor, publish, rollup, service
 from wardwave.plans.catalog import PLANS
+from wardwave.session import job_session
 from wardwave.sources.chunked import ChunkedTable, sample_table
 from wardwave.sources.parquet import write_parquet
 from wardwave.streaming import heart_rate, ingest, readings, traffic
@@ -98,7 +99,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("wardwave").setLevel(logging.INFO)
 
-    spark = SparkSession.getActiveSession() or SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.getActiveSession() or job_session()
     result = job(sample_table(spark, options.pop("table")) if "table" in options else spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

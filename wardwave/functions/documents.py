@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardwave.functions.columns import unique_entries
+from wardwave.functions.columns import bind, unique_entries
 from wardwave.functions.text import parse_decimal, parse_integer
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -17,10 +17,13 @@ def parse_object(text: Column) -> Column:
     def items_with(tail: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(tail)))
 
+    def without_repeats(parsed: Column) -> Column:
+        repeats = F.size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed)
+        return F.when(repeats, F.map_from_entries(unique_entries(F.map_entries(parsed)))).otherwise(parsed)
+
     # from_json stops after the first value. Text is one value and nothing more only if it is one list item.
     stands_alone = (items_with("]") == 1) & (items_with(",0]") == 2)
-    entries = F.map_entries(F.from_json(text, "map<string, variant>", _STRICT))
-    return F.when(stands_alone, F.map_from_entries(unique_entries(entries)))
+    return F.when(stands_alone, bind(F.from_json(text, "map<string, variant>", _STRICT), without_repeats))
 
 
 def json_kind(value: Column) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from wardwave.functions.text import parse_decimal
 from wardwave.functions.times import HOUR, MINUTE
 from wardwave.functions.waveform import GATE_MV
 from wardwave.operators.archives import merge_history, parse_archive_lines
-from wardwave.operators.messages import sample_fault, validate_samples, with_row_labels
+from wardwave.operators.messages import judge_messages, sample_fault, with_row_labels
 from wardwave.operators.ordering import evaluated_once
 from wardwave.operators.recordings import LEAD_POSITIONS, signal_file_name, split_leads, timed_lines
 from wardwave.operators.segments import heart_rate
@@ -32,12 +34,17 @@ def next_batchnum(table: KeyedTable) -> int:
     return max(table.read().agg(F.max("batchnum")).first()[0] or 0, 0) + 1
 
 
-def store_messages(messages: DataFrame, table: KeyedTable, quarantine: ChunkedTable, batchnum: int) -> None:
-    """Store each valid message whose key is new, and quarantine each invalid one. Repeating it changes nothing."""
+def store_messages(judged: DataFrame, table: KeyedTable, quarantine: ChunkedTable, batchnum: int) -> None:
+    """Store each valid one of ``judged`` messages whose key is new, and quarantine each invalid one.
+
+    Repeating it changes nothing. The two writes run side by side, since either is mostly waiting.
+    """
     accepted = F.col("reject_reason").isNull()
-    with cached(validate_samples(messages).withColumn("value", F.when(~accepted, F.col("value")))) as judged:
+    with cached(judged), ThreadPoolExecutor(max_workers=1) as helper:
+        set_aside = inheritable_thread_target(judged.sparkSession)(quarantine.append_new)
+        quarantined = helper.submit(set_aside, judged.where(~accepted))
         table.append_new(with_row_labels(judged.where(accepted), batchnum), ARRIVAL_ORDER)
-        quarantine.append_new(judged.where(~accepted))
+        quarantined.result()
 
 
 def screen_messages(spark: SparkSession, messages: str, output: str) -> DataFrame:
@@ -47,9 +54,8 @@ def screen_messages(spark: SparkSession, messages: str, output: str) -> DataFram
     their raw text and ``reject_reason`` in ``verdict=rejected``.
     """
     accepted = F.col("reject_reason").isNull()
-    judged = validate_samples(read_table(spark, messages, MESSAGES)).withColumns(
-        {"value": F.when(~accepted, F.col("value")), "verdict": F.when(accepted, "valid").otherwise("rejected")}
-    )
+    verdict = F.when(accepted, "valid").otherwise("rejected")
+    judged = judge_messages(read_table(spark, messages, MESSAGES)).withColumn("verdict", verdict)
     with Versions(spark, output).publishing() as version:
         write_parquet(judged, version, ["verdict"])
     return read_parquet(spark, judged.schema.toDDL(), version)

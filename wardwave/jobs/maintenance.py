@@ -7,19 +7,22 @@ from __future__ import annotations
 
 import itertools
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwave.functions.times import DAY, MINUTE, from_micros, instant, to_micros
-from wardwave.operators.archives import DUMP_COLUMNS
-from wardwave.schemas import LEADS
+from wardwave.functions.times import DAY, MINUTE, from_micros, instant, span_start, to_micros
+from wardwave.operators.archives import DUMP_COLUMNS, without_nan
+from wardwave.schemas import SAMPLES
 from wardwave.sources.chunked import ChunkedTable, Loads, VerificationError
 from wardwave.sources.dumps import read_dump, write_dump
 from wardwave.sources.files import Folder
 from wardwave.sources.parquet import read_parquet, write_parquet
+from wardwave.sources.scratch import checkpointed
+from wardwave.sources.stored import in_database, read_newest_samples, read_table
 
 log = logging.getLogger(__name__)
 
@@ -42,27 +45,23 @@ class Dump:
 
 def newest_stored_time(table: ChunkedTable) -> datetime | None:
     """The table's greatest time, found in its newest chunk alone; None if it is empty."""
-    return from_micros(table.read_newest(timedelta(0)).agg(F.max(F.unix_micros(table.time))).first()[0])
+    return _newest_time(table.read_newest(timedelta(0)))
 
 
-def archive_snapshot(table: ChunkedTable, archive: str, now: datetime | None = None) -> Dump | None:
-    """Dump the whole table as CSV under a name made from ``now``, by default the table's newest time.
+def archive_snapshot(spark: SparkSession, samples: str, archive: str, now: datetime | None = None) -> Dump | None:
+    """Dump a sample table of any kind as CSV, under a name made from ``now``, by default its newest time.
 
-    The dump is read back and compared with the table by row count and checksum before it counts. A
-    verified dump of that name which holds every row already is reused; an empty table gives none.
+    The dump is read back and compared with the table by row count and checksum before it counts. The table
+    is not changed, and an empty one gives no dump.
     """
-    now = now or newest_stored_time(table)
-    if now is None:
+    newest = _newest_time(read_newest_samples(spark, samples, timedelta(0)))
+    if newest is None:
         return None
-    folder, loads = Folder(table.spark, archive), table.loads()
-    stamped = from_micros(to_micros(now)).strftime(DUMP_NAME)
-    for attempt in itertools.count(1):
-        name = stamped if attempt == 1 else f"{stamped}_{attempt}"
-        if not folder.exists(name):
-            return _write_verified(table, loads, folder / name) if loads else None
-        earlier = _verified_dump(table.spark, folder / name)
-        if earlier and all(set(names) <= set(earlier.loads.get(chunk, ())) for chunk, names in loads.items()):
-            return earlier
+    rows = read_table(spark, samples, SAMPLES)
+    folder = Folder(spark, archive)
+    name = next(name for name in _dump_names(now or newest) if not folder.exists(name))
+    # Files stay as they were listed, but a database may change between the dump and its check.
+    return _write_verified(checkpointed(rows) if in_database(samples) else rows, {}, MINUTE, folder / name)
 
 
 def expire_chunks(table: ChunkedTable, now: datetime, keep: timedelta = RETENTION, only: Loads | None = None) -> None:
@@ -81,7 +80,7 @@ def archive_and_expire(
     The run is recorded in :func:`maintenance_log`. Repeating a stopped run finishes it.
     """
     now = now or newest_stored_time(table)
-    dump = archive_snapshot(table, archive, now)
+    dump = now and _dump_once(table, archive, now)
     if dump is None:
         return None
     expire_chunks(table, now, keep, only=dump.loads)
@@ -126,11 +125,31 @@ def _runs(spark: SparkSession, archive: str) -> ChunkedTable:
     return ChunkedTable(spark, f"{archive}/_reports/runs", schema, ["run_time", "chunk_at"], "run_time", DAY)
 
 
-def _write_verified(table: ChunkedTable, loads: Loads, path: str) -> Dump:
-    spark, rows = table.spark, table.read_loads(loads)
+def _newest_time(rows: DataFrame) -> datetime | None:
+    return from_micros(rows.agg(F.max(F.unix_micros("time"))).first()[0])
+
+
+def _dump_names(now: datetime) -> Iterator[str]:
+    """The name for a dump of that moment, then those for further attempts, since none is ever overwritten."""
+    stamped = from_micros(to_micros(now)).strftime(DUMP_NAME)
+    return itertools.chain([stamped], (f"{stamped}_{attempt}" for attempt in itertools.count(2)))
+
+
+def _dump_once(table: ChunkedTable, archive: str, now: datetime) -> Dump | None:
+    """Dump the table, unless a verified dump of that moment holds all its loads already."""
+    folder, loads, names = Folder(table.spark, archive), table.loads(), _dump_names(now)
+    while folder.exists(name := next(names)):
+        earlier = _verified_dump(table.spark, folder / name)
+        if earlier and all(set(live) <= set(earlier.loads.get(chunk, ())) for chunk, live in loads.items()):
+            return earlier
+    return _write_verified(table.read_loads(loads), loads, table.chunk, folder / name) if loads else None
+
+
+def _write_verified(rows: DataFrame, loads: Loads, chunk: timedelta, path: str) -> Dump:
+    spark = rows.sparkSession
     write_dump(rows, path)
-    write_parquet(_measure(table, read_dump(spark, path)), f"{path}/{_CHUNK_REPORT}")
-    expected = _totals(_measure(table, rows.withColumns({lead: F.when(~F.isnan(lead), F.col(lead)) for lead in LEADS})))
+    write_parquet(_measure(read_dump(spark, path), chunk), f"{path}/{_CHUNK_REPORT}")
+    expected = _totals(_measure(without_nan(rows), chunk))
     found = _totals(_chunk_report(spark, path))
     if found != expected:
         raise VerificationError(f"{path} holds {found}, but the table holds {expected}")
@@ -145,10 +164,10 @@ def _verified_dump(spark: SparkSession, path: str) -> Dump | None:
     return note and Dump(path, {int(chunk): names for chunk, names in note["loads"].items()}, note["column_counts"])
 
 
-def _measure(table: ChunkedTable, rows: DataFrame) -> DataFrame:
+def _measure(rows: DataFrame, chunk: timedelta) -> DataFrame:
     values = [F.count("*"), F.bit_xor(F.xxhash64(*DUMP_COLUMNS)), *map(F.count, DUMP_COLUMNS)]
-    chunk = F.timestamp_seconds(table.chunk_of("time")).alias("chunk_start")
-    return rows.groupBy(chunk).agg(*[value.alias(name) for value, name in zip(values, _MEASURES)])
+    chunks = rows.groupBy(span_start("time", chunk).alias("chunk_start"))
+    return chunks.agg(*[value.alias(name) for value, name in zip(values, _MEASURES)])
 
 
 def _totals(measured: DataFrame) -> dict[str, int]:

@@ -87,6 +87,11 @@ def validate_samples(messages: DataFrame) -> DataFrame:
     return evaluated_once(judged, [*MESSAGE_FIELDS, "reject_reason"])
 
 
+def judge_messages(messages: DataFrame) -> DataFrame:
+    """Like :func:`validate_samples`, but only rejected messages keep their raw text."""
+    return validate_samples(messages).withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+
+
 def valid_samples(messages: DataFrame) -> DataFrame:
     """The samples of the valid messages, with the messages' other columns but without their text."""
     return validate_samples(messages).where(F.col("reject_reason").isNull()).drop("value", "reject_reason")

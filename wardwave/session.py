@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -31,6 +32,13 @@ def local_session(cores: int, memory: str = "8g", extra: Mapping[str, str] | Non
     return SparkSession.builder.master(f"local[{cores}]").appName("wardwave").config(map=options).getOrCreate()
 
 
+def job_session() -> SparkSession:
+    """The session that ``spark-submit`` has configured or, without it, a local one on all cores."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    return local_session(os.cpu_count() or 1)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and restore the session afterwards."""

@@ -29,6 +29,7 @@ CHUNK_WIDTH_NOTE = "_chunk_seconds"
 _CHUNK, _LOAD, _RETIRED = "chunk_start=", "load=", "_retired-"
 # A load whose name starts like this replaces others, and is hidden until the note that retires them exists.
 _REWRITE = "rewrite-"
+_MOST_RANGES = 16
 
 
 class VerificationError(RuntimeError):
@@ -123,14 +124,14 @@ class ChunkedTable:
         spans = rows.groupBy(self.chunk_of(self.time)).agg(F.min(at), F.max(at)).collect()
         if not spans:
             return []
-        chunks, firsts, lasts = zip(*spans)
+        chunks = sorted(chunk for chunk, _, _ in spans)
         wanted = dict.fromkeys([*(field.name for field in self._fields), *order])
         fresh = first_per_key(rows.select(*wanted), self.keys, order)
         if stored := self.loads(chunks):
-            in_range = F.col(self.time).between(*(F.timestamp_micros(F.lit(n)) for n in (min(firsts), max(lasts))))
-            fresh = fresh.join(self.read_loads(stored).where(in_range), self.keys, "left_anti")
+            nearby = self.read_loads(stored).where(_within(self.time, [(first, last) for _, first, last in spans]))
+            fresh = fresh.join(nearby, self.keys, "left_anti")
         self.append(fresh)
-        return sorted(chunks)
+        return chunks
 
     def rewrite(self, loads: Loads, rows: DataFrame, expected_rows: int | None = None, small: bool = False) -> None:
         """Put ``rows`` in the place of ``loads``. Each chunk switches in one step, so a stop leaves it whole.
@@ -229,6 +230,13 @@ def quarantine_table(spark: SparkSession, path: str) -> ChunkedTable:
     return ChunkedTable(spark, path, schemas.REJECTED_MESSAGES, ["arrived_at", "shard", "msg_id"], "arrived_at", DAY)
 
 
+def _within(time: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """A filter that covers the ranges of microseconds: each of them if they are few, else their hull."""
+    if len(ranges) > _MOST_RANGES:
+        ranges = [(min(first for first, _ in ranges), max(last for _, last in ranges))]
+    return F.expr(" OR ".join(f"{time} BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for a, b in ranges))
+
+
 def _load_folder(chunk: int, name: str) -> str:
     return f"{_CHUNK}{chunk}/{_LOAD}{name}"
 

@@ -21,6 +21,8 @@ from wardwave.sources.parquet import read_parquet
 from wardwave.sources.scratch import checkpointed
 from wardwave.sources.versions import Versions
 
+# With Spark's own escapes on top, this stays within the 255 bytes that file systems allow.
+_LONGEST_ENCODED_NAME = 150
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _PART_NUMBER = r"/part-([0-9]+)[^/]*\z"
 
@@ -115,7 +117,10 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("file", F.url_encode("file_name"))
+    """Folder names are ASCII, which any store and locale can take, unless that would make them too long."""
+    barely_encoded = F.replace(F.replace("file_name", F.lit("%"), F.lit("%25")), F.lit("+"), F.lit("%2B"))
+    fitting = F.when(F.octet_length("file") <= _LONGEST_ENCODED_NAME, F.col("file")).otherwise(barely_encoded)
+    return rows.withColumn("file", F.url_encode("file_name")).withColumn("file", fitting)
 
 
 def _write(texts: DataFrame, path: str) -> None:

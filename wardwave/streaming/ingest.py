@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wardwave.functions.times import MINUTE, from_micros, micros
 from wardwave.jobs.loading import next_batchnum, store_messages
 from wardwave.jobs.maintenance import RETENTION, archive_and_expire
+from wardwave.operators.messages import judge_messages
 from wardwave.operators.monitor import TRAILING, monitor_snapshot
 from wardwave.schemas import HEART_RATES
 from wardwave.sources.chunked import quarantine_table
 from wardwave.sources.files import Folder
+from wardwave.sources.scratch import cached
 from wardwave.sources.stored import in_database, open_samples, read_table
 from wardwave.sources.topic import before_end, open_topic
 from wardwave.sources.versions import Versions
@@ -36,7 +38,7 @@ def ingest_stream(
     The table itself is the memory of what has been seen, so the stream keeps no state per sample.
     """
     ingest = _Ingest(spark, target, quarantine, checkpoint)
-    return for_each_batch(open_topic(source).stream(spark), ingest, checkpoint, interval)
+    return for_each_batch(_judged(spark, source), ingest, checkpoint, interval)
 
 
 def monitor_stream(
@@ -59,7 +61,7 @@ def monitor_stream(
         rates = read_table(spark, heart_rates, HEART_RATES, may_be_absent=True)
         versions.write(monitor_snapshot(ingest.table.read_newest(trailing), rates, trailing))
 
-    return for_each_batch(open_topic(source).stream(spark), refresh, checkpoint, interval)
+    return for_each_batch(_judged(spark, source), refresh, checkpoint, interval)
 
 
 def ingest_with_maintenance(
@@ -80,7 +82,11 @@ def ingest_with_maintenance(
     if in_database(target):
         raise ValueError("only a chunked table can be archived and expired")
     cycle = _MaintenanceCycle(_Ingest(spark, target, quarantine, checkpoint), archive, checkpoint, period, keep)
-    return for_each_batch(open_topic(source).stream(spark), cycle, checkpoint, interval)
+    return for_each_batch(_judged(spark, source), cycle, checkpoint, interval)
+
+
+def _judged(spark: SparkSession, source: str) -> DataFrame:
+    return judge_messages(open_topic(source).stream(spark))
 
 
 class _Ingest:
@@ -108,6 +114,10 @@ class _MaintenanceCycle:
         self._last_done = max(map(int, self._notes.names("done")), default=None)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        with cached(messages):
+            self._store_and_maintain(messages, batch_id)
+
+    def _store_and_maintain(self, messages: DataFrame, batch_id: int) -> None:
         at, is_message = F.unix_micros("arrived_at"), before_end("arrived_at")
         earliest, latest, ended = messages.agg(
             F.min(F.when(is_message, at)), F.max(F.when(is_message, at)), F.bool_or(~is_message)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardwave.functions import times
 from wardwave.functions.rates import working_mean
-from wardwave.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND, shifted
+from wardwave.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND, from_micros, instant, shifted
 from wardwave.operators.alarms import ALARM_STATE, alarm_transitions, next_alarm_state
 from wardwave.operators.messages import valid_samples
 from wardwave.operators.monitor import latest_hr, with_hr_as_of
@@ -151,20 +151,26 @@ def live_trace_hr_stream(
     table, carried = live_traces(spark, target), Versions(spark, f"{checkpoint}/readings")
 
     def join(closed: DataFrame, batch_id: int) -> None:
+        start, is_active = F.col("window.start"), F.col("n_messages") > 0
         with cached(closed):
-            if not closed.count() or carried.has(batch_id):
+            bounds = closed.agg(F.unix_micros(F.min(F.when(is_active, start))), F.unix_micros(F.max(start))).first()
+            first_active, newest = map(from_micros, bounds)
+            if newest is None or carried.has(batch_id):
                 return
             arrived = closed.where(F.col("reading").isNotNull()).select("signame", "reading.*")
             known = arrived.unionByName(carried.read(HEART_RATES, before=batch_id))
-            active = closed.where(F.col("n_messages") > 0).select(
-                "signame", F.col("window.start").alias("time"), "n_messages"
-            )
-            fresh = F.col("hr_time") >= shifted("time", -stale_after)
-            joined = with_hr_as_of(active, known, HOUR).withColumns(
-                {name: F.when(fresh, F.col(name)) for name in ("hr_time", "avg_hr")}
-            )
-            with cached(joined.withColumnRenamed("time", "batch_start")) as result:
-                table.append_new(result)
-            carried.write(latest_hr(known).drop("avg_hr"), batch_id)
+            if first_active:
+                active = closed.where(is_active).select("signame", start.alias("time"), "n_messages")
+                relevant = known.where(F.col("time") >= instant(first_active - stale_after))
+                with cached(_with_fresh_rate(active, relevant, stale_after)) as joined:
+                    table.append_new(joined)
+            unexpired = known.where(F.col("time") >= instant(newest - stale_after))
+            carried.write(latest_hr(unexpired).drop("avg_hr"), batch_id)
 
     return for_each_batch(spans, join, checkpoint, interval)
+
+
+def _with_fresh_rate(spans: DataFrame, heart_rates: DataFrame, stale_after: timedelta) -> DataFrame:
+    fresh = F.col("hr_time") >= shifted("time", -stale_after)
+    shown = {name: F.when(fresh, F.col(name)) for name in ("hr_time", "avg_hr")}
+    return with_hr_as_of(spans, heart_rates, HOUR).withColumns(shown).withColumnRenamed("time", "batch_start")
