@@ -13,8 +13,11 @@ from tests.support import assert_rates_agree, assert_same, at, clock, duck, ecg,
 from wardwave.jobs import maintenance
 from wardwave.jobs.loading import write_heart_rates
 from wardwave.jobs.monitor import current_snapshot, read_snapshot
+from wardwave.operators.messages import valid_samples
+from wardwave.operators.metadata import attach_sampling_rate
 from wardwave.plans import recordings, streams, terms
 from wardwave.schemas import HEART_RATES, MESSAGES, SAMPLES
+from wardwave.session import settings
 from wardwave.sources.chunked import ChunkedTable, heart_rate_table, quarantine_table, sample_table
 from wardwave.sources.dataset import table_path
 from wardwave.sources.parquet import read_parquet
@@ -23,7 +26,7 @@ from wardwave.sources.topic import FolderTopic, heart_rate_feed
 from wardwave.sources.versions import Versions
 from wardwave.streaming import heart_rate, ingest, readings, traffic
 from wardwave.streaming.replay import replay
-from wardwave.streaming.runner import run_to_end
+from wardwave.streaming.runner import run_to_end, to_parquet
 
 MINUTE = timedelta(minutes=1)
 
@@ -132,6 +135,17 @@ def test_current_rates_follow_a_heart_rate_table_and_can_stand_in_for_it(spark,
     assert rows_of(read_table(spark, current, HEART_RATES), "time", "hr1") == [(clock(120), 80)]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_sampling_rates_can_be_attached_to_a_stream(spark, tmp_path, threshold):
+    topic, target, checkpoint = FolderTopic(f"{tmp_path}/a"), f"{tmp_path}/b", f"{tmp_path}/c"
+    rates = frame(spark, [("p", 125)], "signame string, fs double")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        rated = attach_sampling_rate(valid_samples(topic.stream(spark)), rates)
+        pieces = deliveries(spark, [(0, message("p", 0)), (0, message("q", 0))])
+        replay(lambda: to_parquet(rated, target, "time", checkpoint, None), (topic, pieces))
+    assert rows_of(spark.read.parquet(target), "signame", "fs") == [("p", 125), ("q", 360)]
+
+
 def test_a_running_monitor_picks_up_new_samples_and_new_rates(spark, tmp_path):
     topic, target, quarantine, rates, snapshots, checkpoint = (f"{tmp_path}/{name}" for name in "abcdef")
     first, second = deliveries(spark, [(0, message("p", 55))], [(1, message("p", 64)), (1, message("q", 1))])

@@ -52,6 +52,15 @@ def test_a_range_read_touches_only_its_chunks(table):
     assert len(table.read_newest(10 * SECOND).inputFiles()) == 2
 
 
+def test_a_streams_earlier_loads_are_not_opened_again(spark, tmp_path):
+    table = sample_table(spark, str(tmp_path))
+    for batch in ((0, 1), (20, 31), (40, 41), (31, 42)):
+        table.append_new(samples(spark, *batch))
+    assert times(table) == [0, 1, 20, 31, 40, 41, 42]
+    assert len(table.read(at(1), at(20)).inputFiles()) == 1
+    assert rows_of(table.read_newest(10 * SECOND), "id") == [(1000 * t,) for t in (20, 31, 40, 41, 42)]
+
+
 def test_a_table_keeps_its_chunk_width(spark, tmp_path):
     sample_table(spark, str(tmp_path), chunk=HOUR).append(samples(spark, 0, 1800, 3600))
     reopened = sample_table(spark, str(tmp_path))

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardwave.jobs import export, learning, loading, maintenance, monitor, publish, rollup, service
 from wardwave.plans.catalog import PLANS
 from wardwave.session import job_session
-from wardwave.sources.chunked import ChunkedTable, sample_table
+from wardwave.sources.chunked import ChunkedTable
 from wardwave.sources.parquet import write_parquet
+from wardwave.sources.stored import existing_sample_table
 from wardwave.streaming import heart_rate, ingest, readings, traffic
 
 
@@ -31,6 +32,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     export.write_signal_files,
     publish.publish_recordings,
     publish.publish_samples,
+    publish.end_topic,
     loading.screen_messages,
     loading.bulk_load_recordings,
     loading.backfill_heart_rates,
@@ -100,7 +102,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wardwave").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or job_session()
-    result = job(sample_table(spark, options.pop("table")) if "table" in options else spark, **options)
+    result = job(existing_sample_table(spark, options.pop("table")) if "table" in options else spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and save_to:
@@ -117,7 +119,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
         if hints[name] is SparkSession:
             continue
         reader, placeholder = _READERS[(get_args(hints[name]) or [hints[name]])[0]]
-        required = parameter.default is parameter.empty
+        default, required = parameter.default, parameter.default is parameter.empty
+        shown = f"{default.total_seconds():g}" if isinstance(default, timedelta) else default
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=reader,
@@ -125,7 +128,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
             required=required,
             default=argparse.SUPPRESS,
             choices=sorted(PLANS) if (job, name) == (query, "name") else None,
-            help=None if required else f"default: {parameter.default}",
+            help=None if required else f"default: {shown}",
         )
     if hints["return"] is StreamingQuery:
         command.add_argument("--drain", action="store_true", help="process what has arrived, then stop")

@@ -8,7 +8,7 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ class Dump:
     """A verified dump: where it lies, which loads it holds, and how many values each column has."""
 
     path: str
-    loads: Loads
+    loads: Loads = field(repr=False)
     column_counts: dict[str, int]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from wardwave.operators.messages import encode_messages
 from wardwave.operators.recordings import select_leads, select_records, signal_file_lines, split_leads, timed_lines
 from wardwave.schemas import LEADS, SAMPLES
 from wardwave.sources.dataset import read_sampling_rates
+from wardwave.sources.parquet import no_rows
 from wardwave.sources.stored import read_table
 from wardwave.sources.text_files import read_file_lines, read_manifest
-from wardwave.sources.topic import open_topic
+from wardwave.sources.topic import FolderTopic, open_topic
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +40,10 @@ def recording_messages(spark: SparkSession, manifest: str, signals: str, metadat
 
 
 def publish_recordings(
-    spark: SparkSession, manifest: str, signals: str, metadata: str, topic: str, start: datetime
+    spark: SparkSession, manifest: str, signals: str, metadata: str, topic: str, start: datetime | None = None
 ) -> PublishReport:
-    """Publish the listed signal files, timed from ``start`` at each record's own sampling rate."""
-    open_topic(topic).publish(recording_messages(spark, manifest, signals, metadata, start))
+    """Publish the listed signal files, timed from ``start`` (by default now) at each record's own sampling rate."""
+    open_topic(topic).publish(recording_messages(spark, manifest, signals, metadata, start or datetime.now(UTC)))
     listed = select_records(signal_file_lines(read_file_lines(spark, signals)), read_manifest(spark, manifest))
     short = F.col(LEADS[-1]).isNull()
     report = PublishReport(*split_leads(listed).agg(F.count_if(~short), F.count_if(short)).first())
@@ -54,3 +55,11 @@ def publish_samples(spark: SparkSession, samples: str, topic: str) -> None:
     """Publish a stored sample table, so that it can be processed again. A message's sequence is its row's id."""
     encoded = encode_messages(read_table(spark, samples, SAMPLES))
     open_topic(topic).publish(encoded.select(F.col("signame").alias("key"), F.col("id").alias("sequence"), "value"))
+
+
+def end_topic(spark: SparkSession, topic: str) -> None:
+    """Tell a folder topic's consumers that nothing more will come, so that they close their last windows."""
+    opened = open_topic(topic)
+    if not isinstance(opened, FolderTopic):
+        raise ValueError("only a folder topic can end")
+    opened.deliver(no_rows(spark, opened.schema), last=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardwave.functions.vectors import as_matrix, squared_distances, total
 from wardwave.models.shapes import BEAT
-from wardwave.sources.parquet import no_rows
+from wardwave.sources.parquet import few_rows, no_rows
 from wardwave.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def cluster_beats(shapes: DataFrame, k: int = 8, unsettled: float = 0.01, max_pa
     own_mean = F.get(F.from_json(F.lit(str(means.tolist())), "array<array<double>>"), F.col("cluster_id"))
     distance = F.sqrt(total(F.zip_with("shape", own_mean, lambda value, mean: (value - mean) ** 2)))
     members = shapes.withColumn("cluster_id", _nearest(centres)).select(*BEAT, "cluster_id", distance.alias("distance"))
-    families = spark.createDataFrame(list(zip(range(len(means)), sizes.tolist(), means.tolist())), FAMILIES)
+    families = few_rows(spark, zip(range(len(means)), sizes.tolist(), means.tolist()), FAMILIES)
     return Grouping(members, families)
 
 

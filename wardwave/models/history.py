@@ -20,11 +20,14 @@ from wardwave.functions.times import HOUR, MINUTE, SECOND, micros, micros_betwee
 from wardwave.models.training import HELD_OUT, cutoff, fit_and_save
 from wardwave.operators.ordering import with_margins
 from wardwave.operators.readings import READING_BLOCK, readings
+from wardwave.sources.parquet import few_rows
 from wardwave.sources.scratch import checkpointed
 from wardwave.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+RISK_REPORT = "n_readings bigint, n_before_event bigint, roc_auc double"
+
 _MEMORY, _N_LAGS = HOUR, 30
 _NEXT_READING = (30 * SECOND, 90 * SECOND)
 
@@ -174,13 +177,8 @@ def _report_risk(test: DataFrame, path: str) -> None:
     n_readings, n_before_event = test.agg(F.count("*"), F.count_if("label")).first()
     area = None
     if 0 < n_before_event < n_readings:
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(
-            test.withColumn("label", F.col("label").cast("double"))
-        )
+        outcomes = test.select("risk", F.col("label").cast("double"))
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(outcomes)
     log.info("%d held-out readings, %d before an event, area under the ROC curve %s", n_readings, n_before_event, area)
-    figures = {
-        "n_readings": F.lit(n_readings).cast("long"),
-        "n_before_event": F.lit(n_before_event).cast("long"),
-        "roc_auc": F.lit(area).cast("double"),
-    }
-    Versions(test.sparkSession, path).write(test.sparkSession.range(1, numPartitions=1).withColumns(figures).drop("id"))
+    spark = test.sparkSession
+    Versions(spark, path).write(few_rows(spark, [(n_readings, n_before_event, area)], RISK_REPORT))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardwave.functions.columns import is_finite
 from wardwave.functions.vectors import as_matrix, centred
 from wardwave.operators.beats import with_marked_peaks
-from wardwave.sources.parquet import no_rows
+from wardwave.sources.parquet import few_rows, no_rows
 from wardwave.sources.scratch import cached
 
 # A shape is sampled at these multiples of 20 ms from the mark.
@@ -76,4 +76,4 @@ def beat_shape_components(shapes: DataFrame, n_components: int = 3) -> DataFrame
             (component, j, entry, variance, variance / float(matrix.trace()))
             for j, entry in zip(STEPS, signed.tolist())
         ]
-    return shapes.sparkSession.createDataFrame(rows, _COMPONENTS)
+    return few_rows(shapes.sparkSession, rows, _COMPONENTS)

@@ -19,14 +19,10 @@ from wardwave.schemas import LEADS, PATIENT_INSTANT, RATES, READING_ORDER
 TRAILING = 10 * SECOND
 
 
-def newest_time(rows: DataFrame, time: str = "time") -> Column:
-    """The greatest ``time`` of all rows, as a scalar subquery."""
-    return rows.select(F.max(time)).scalar()
-
-
 def latest_samples(samples: DataFrame, trailing: timedelta = TRAILING) -> DataFrame:
     """The samples strictly later than ``trailing`` before the newest of all, so silent patients drop out."""
-    return samples.where(F.col("time") > shifted(newest_time(samples), -trailing))
+    # A bare comparison with a subquery reaches the Parquet reader, which can then skip old row groups.
+    return samples.where(F.col("time") > samples.select(shifted(F.max("time"), -trailing)).scalar())
 
 
 def sample_counts(samples: DataFrame, trailing: timedelta = TRAILING) -> DataFrame:
@@ -81,7 +77,8 @@ def monitor_snapshot(samples: DataFrame, heart_rates: DataFrame, trailing: timed
 def silent_patients(samples: DataFrame, heart_rates: DataFrame, trailing: timedelta = TRAILING) -> DataFrame:
     """The patients whom :func:`monitor_snapshot` no longer shows, and for how long they have been silent."""
     last_seen = samples.groupBy("signame").agg(F.max("time").alias("last_time"))
-    silence = last_seen.withColumn("silent_us", micros_between("last_time", newest_time(last_seen, "last_time")))
+    now = last_seen.select(F.max("last_time")).scalar()
+    silence = last_seen.withColumn("silent_us", micros_between("last_time", now))
     return with_current_hr(silence.where(F.col("silent_us") >= micros(trailing)), heart_rates)
 
 

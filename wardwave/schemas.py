@@ -16,6 +16,8 @@ READING_ORDER = ("time", "batchnum", "id")
 
 SAMPLES = "id bigint, batchnum bigint, signame string, time timestamp, ecg1 float, ecg2 float, ecg3 float"
 HEART_RATES = "id bigint, batchnum bigint, signame string, time timestamp, hr1 float, hr2 float, hr3 float"
+# The jobs also record how many samples a row's rates rest on.
+STORED_RATES = f"{HEART_RATES}, n_samples bigint"
 MESSAGES = "msg_id bigint, shard int, arrived_at timestamp, value string"
 REJECTED_MESSAGES = f"{MESSAGES}, reject_reason string"
 

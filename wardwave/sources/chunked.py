@@ -3,12 +3,14 @@
 Rows lie in ``chunk_start=<seconds since 1970>/load=<name>/``. A load is written aside and then moved
 into its chunks, so it never changes once it is visible. Dropping or rewriting loads leaves a small
 ``_retired-<name>`` note in the chunk that lists them. Maintenance can thus name exactly the rows that it
-has archived or merged, whatever is appended meanwhile.
+has archived or merged, whatever is appended meanwhile. A load's name may end in its first and last time,
+so that a stream's next batch need not open the many small loads before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardwave import schemas
-from wardwave.functions.times import DAY, MINUTE, SECOND, from_micros, instant, micros, span_index, to_micros
+from wardwave.functions.times import DAY, MINUTE, SECOND, instant, micros, span_index, to_micros
 from wardwave.operators.ordering import first_per_key
 from wardwave.sources.files import Folder, OwnEntries, new_token, side_by_side
 from wardwave.sources.parquet import no_rows, write_parquet
@@ -86,20 +88,17 @@ class ChunkedTable:
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` up to but excluding ``end``. Other chunks are not even listed."""
-        chunks, in_range = self._chunks(), F.lit(True)
-        if start is not None:
-            chunks = [chunk for chunk in chunks if not self.ends_by(chunk, start)]
-            in_range &= F.col(self.time) >= instant(start)
-        if end is not None:
-            chunks = [chunk for chunk in chunks if chunk * micros(SECOND) < to_micros(end)]
-            in_range &= F.col(self.time) < instant(end)
-        return self.read_loads(self.loads(chunks)).where(in_range)
+        rows = self._read_around(to_micros(start) if start else -math.inf, to_micros(end) - 1 if end else math.inf)
+        if start:
+            rows = rows.where(F.col(self.time) >= instant(start))
+        return rows.where(F.col(self.time) < instant(end)) if end else rows
 
     def read_newest(self, trailing: timedelta) -> DataFrame:
-        """The newest chunks: enough of them to hold everything within ``trailing`` of the newest row."""
+        """The newest loads: enough of them to hold everything within ``trailing`` of the newest row."""
         for chunk in reversed(self._chunks()):
-            if self._live(chunk):
-                return self.read(start=from_micros(chunk * micros(SECOND)) - trailing)
+            if names := self._live(chunk):
+                reached = max(self._times(chunk, name)[0] for name in names)
+                return self._read_around(reached - micros(trailing), math.inf)
         return no_rows(self.spark, self.schema)
 
     def stored_schema(self) -> StructType | None:
@@ -112,7 +111,7 @@ class ChunkedTable:
     def append(self, rows: DataFrame) -> None:
         """Add all ``rows`` as one load."""
         name = new_token()
-        self._publish(self._stage(rows, name), name)
+        self._publish(self._stage(rows), lambda _: name)
 
     def append_new(self, rows: DataFrame, order: Sequence[str] = ()) -> list[int]:
         """Add each key's first row by ``order``, unless the key is stored; return the chunks that were offered rows.
@@ -122,16 +121,17 @@ class ChunkedTable:
         """
         at = F.unix_micros(self.time)
         spans = rows.groupBy(self.chunk_of(self.time)).agg(F.min(at), F.max(at)).collect()
-        if not spans:
+        offered = {chunk: (first, last) for chunk, first, last in spans}
+        if not offered:
             return []
-        chunks = sorted(chunk for chunk, _, _ in spans)
         wanted = dict.fromkeys([*(field.name for field in self._fields), *order])
         fresh = first_per_key(rows.select(*wanted), self.keys, order)
-        if stored := self.loads(chunks):
-            nearby = self.read_loads(stored).where(_within(self.time, [(first, last) for _, first, last in spans]))
+        if stored := self._overlapping(offered):
+            nearby = self.read_loads(stored).where(_within(self.time, list(offered.values())))
             fresh = fresh.join(nearby, self.keys, "left_anti")
-        self.append(fresh)
-        return chunks
+        token = new_token()
+        self._publish(self._stage(fresh), lambda chunk: "{}_{}_{}".format(token, *offered[chunk]))
+        return sorted(offered)
 
     def rewrite(self, loads: Loads, rows: DataFrame, expected_rows: int | None = None, small: bool = False) -> None:
         """Put ``rows`` in the place of ``loads``. Each chunk switches in one step, so a stop leaves it whole.
@@ -139,11 +139,11 @@ class ChunkedTable:
         Chunks that the caller knows to be ``small`` get exactly one file each.
         """
         name = _REWRITE + new_token()
-        stage = self._stage(rows, name, small)
+        stage = self._stage(rows, small)
         if expected_rows is not None and (found := self._read(self._folder / stage).count()) != expected_rows:
             self._own.discard(stage)
             raise VerificationError(f"a rewrite of {expected_rows} rows in {self._folder.path} holds {found}")
-        changed = {*self._publish(stage, name), *loads}
+        changed = {*self._publish(stage, lambda _: name), *loads}
         side_by_side(lambda chunk: self._retire(chunk, loads.get(chunk, []), name), changed)
 
     def drop(self, loads: Loads) -> None:
@@ -184,12 +184,29 @@ class ChunkedTable:
     def _live(self, chunk: int) -> list[str]:
         return sorted(set.difference(*self._contents(chunk)))
 
+    def _times(self, chunk: int, name: str = "") -> tuple[int, int]:
+        """Bounds, in microseconds, on the times in a load: those that its name gives, else those of its chunk."""
+        stated = tuple(map(int, name.split("_")[1:]))
+        return stated or (chunk * micros(SECOND), (chunk + self._seconds) * micros(SECOND) - 1)
+
+    def _overlapping(self, wanted: Mapping[int, tuple[float, float]]) -> Loads:
+        """The loads that may hold times within the bounds that are wanted of their chunk."""
+        found = {
+            chunk: [name for name in names if _overlap(self._times(chunk, name), wanted[chunk])]
+            for chunk, names in self.loads(wanted).items()
+        }
+        return {chunk: names for chunk, names in found.items() if names}
+
+    def _read_around(self, first: float, last: float) -> DataFrame:
+        chunks = [chunk for chunk in self._chunks() if _overlap(self._times(chunk), (first, last))]
+        return self.read_loads(self._overlapping(dict.fromkeys(chunks, (first, last))))
+
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _stage(self, rows: DataFrame, name: str, small: bool = False) -> str:
+    def _stage(self, rows: DataFrame, small: bool = False) -> str:
         self._seconds = self._folder.remember(CHUNK_WIDTH_NOTE, lambda: self._seconds)
-        stage = self._own.claim(f"_staging/{name}")
+        stage = self._own.claim(f"_staging/{new_token()}")
         typed = rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields])
         placed = typed.withColumn("chunk_start", self.chunk_of(self.time))
         # Rebalancing gathers a chunk's rows in few files, yet splits a large chunk over as many tasks as it needs.
@@ -197,10 +214,10 @@ class ChunkedTable:
         write_parquet(spread, self._folder / stage, ["chunk_start"])
         return stage
 
-    def _publish(self, stage: str, name: str) -> list[int]:
+    def _publish(self, stage: str, name_in: Callable[[int], str]) -> list[int]:
         def move_in(chunk: int) -> None:
             self._own.claim(f"{_CHUNK}{chunk}")
-            self._folder.move(f"{stage}/{_CHUNK}{chunk}", self._own.claim(_load_folder(chunk, name)))
+            self._folder.move(f"{stage}/{_CHUNK}{chunk}", self._own.claim(_load_folder(chunk, name_in(chunk))))
 
         chunks = [int(start) for start in _named(self._folder.names(stage), _CHUNK)]
         side_by_side(move_in, chunks)
@@ -221,13 +238,17 @@ def sample_table(
 
 
 def heart_rate_table(spark: SparkSession, path: str) -> ChunkedTable:
-    """The table of heart rates. ``n_samples`` says how much signal a row's rates rest on, if that is known."""
-    return ChunkedTable(spark, path, f"{schemas.HEART_RATES}, n_samples bigint", chunk=DAY)
+    """The table of heart rates, which never expire."""
+    return ChunkedTable(spark, path, schemas.STORED_RATES, chunk=DAY)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> ChunkedTable:
     """The table of rejected messages, with their raw text and the reason."""
-    return ChunkedTable(spark, path, schemas.REJECTED_MESSAGES, ["arrived_at", "shard", "msg_id"], "arrived_at", DAY)
+    return ChunkedTable(spark, path, schemas.REJECTED_MESSAGES, ["arrived_at", "shard", "msg_id"], "arrived_at")
+
+
+def _overlap(one: tuple[float, float], other: tuple[float, float]) -> bool:
+    return one[0] <= other[1] and other[0] <= one[1]
 
 
 def _within(time: str, ranges: Sequence[tuple[int, int]]) -> Column:

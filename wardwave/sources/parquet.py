@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,10 +20,17 @@ def read_parquet(spark: SparkSession, schema: str, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a location that must not exist yet."""
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), group_rows: int | None = None) -> None:
+    """Write to a location that must not exist yet. ``group_rows`` limits the row groups, which cannot be split."""
+    writer = rows.write.option("parquet.block.row.count.limit", group_rows) if group_rows else rows.write
     with settings(rows.sparkSession, MICROSECOND_TIMES):
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
+def few_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small computed result as a DataFrame. It goes through Arrow, so that no Python task is needed to read it."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows]), fields)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -63,6 +63,16 @@ def open_samples(spark: SparkSession, location: str) -> KeyedTable:
     )
 
 
+def existing_sample_table(spark: SparkSession, path: str) -> ChunkedTable:
+    """The chunked sample table at ``path``. Maintenance must not take a wrong path for an empty table."""
+    table = sample_table(spark, path)
+    if stored := table.stored_schema():
+        _check_columns(stored, SAMPLES, path)
+    elif not is_chunked(spark, path):
+        raise FileNotFoundError(f"there is no chunked table at {path}")
+    return table
+
+
 def open_heart_rates(spark: SparkSession, location: str) -> KeyedTable:
     """The heart-rate table at ``location``, ready for appends."""
     if in_database(location):

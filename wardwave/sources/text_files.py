@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +77,10 @@ def with_file_positions(
         scanned.groupBy("_path", "_split")
         .agg(F.count("*").alias("count"), F.min("_serial").alias("_first"), F.max("_serial").alias("_last"))
         .withColumn("_file", whole_file(F.col("_path")))
+        .withColumn("file_name", name(F.col("_file")))
         .withColumn("_part", F.regexp_extract("_path", _PART_NUMBER, 1).try_cast("long"))
     )
-    starts = block_offsets(
-        splits, ["_file"], ["_part", "_path", "_split"]
-    ).withColumn("file_name", name(F.col("_file")))
+    starts = block_offsets(splits, ["_file"], ["_part", "_path", "_split"])
     serial, first = F.col("_serial"), F.col("_first")
     line_no = F.when(serial.between(first, F.col("_last")), F.col("_offset") + serial - first).otherwise(
         F.raise_error("the files or the split size changed after the lines were counted")
@@ -100,7 +100,7 @@ def read_file_contents(spark: SparkSession, path: str, suffix: str = "") -> Data
 
     scanned = _scan(spark, path, wholetext=True)
     # A scan skips empty files, so the names come from the listing.
-    listed = spark.createDataFrame([(location,) for location in scanned.inputFiles()], "location string")
+    listed = spark.createDataFrame(pa.table({"location": pa.array(scanned.inputFiles(), pa.string())}))
     return (
         named(scanned, "_metadata.file_path", F.col("value"))
         .unionByName(named(listed, "location", F.lit("")))
@@ -145,7 +145,7 @@ def _name(location: Column, with_folder: bool = False) -> Column:
     def unescaped(text: Column) -> Column:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    # Locations are URIs. A folder's name also carries Spark's escapes around those of write_text_files.
+    # Locations are URIs. A folder's name also carries Spark's escapes around those of _with_folder.
     name = unescaped(F.substring_index(location, "/", -1))
     encoded = F.try_url_decode(unescaped(F.substr(name, F.lit(len("file=") + 1))))
     name = F.coalesce(F.when(name.startswith("file="), encoded), name)

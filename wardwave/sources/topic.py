@@ -24,6 +24,8 @@ SHARDS = 4
 _PUBLISHED = f"{schemas.MESSAGES}, key string, sequence bigint"
 # Kafka numbers messages per partition. The low bits of msg_id hold the partition, to make it unique.
 _PARTITION_BITS = 16
+# Parsing costs far more than reading, so even a small delivery should be divisible among tasks.
+_GROUP_ROWS = 20_000
 
 
 def before_end(time: str) -> Column:
@@ -55,7 +57,8 @@ class FolderFeed:
             closing = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(END_OF_INPUT)).alias(self.time))
             rows = rows.unionByName(closing, allowMissingColumns=True)
         folder, name = Folder(spark, self.path), new_token()
-        write_parquet(rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in fields}), folder / f"_{name}")
+        typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in fields})
+        write_parquet(typed, folder / f"_{name}", group_rows=_GROUP_ROWS)
         folder.move(f"_{name}", name)
 
     def _load(self, reader, schema: str) -> DataFrame:
