@@ -70,8 +70,14 @@ def with_current_hr(rows: DataFrame, heart_rates: DataFrame) -> DataFrame:
 
 def monitor_snapshot(samples: DataFrame, heart_rates: DataFrame, trailing: timedelta = TRAILING) -> DataFrame:
     """Each active patient's recent samples, numbered by ``pos``, with the current heart rate."""
-    recent = _in_time_order(latest_samples(samples, trailing))
-    return with_current_hr(recent, heart_rates).select("signame", "time", "pos", *LEADS, "avg_hr")
+    recent = latest_samples(samples, trailing)
+    if trailing <= SAMPLE_BLOCK:
+        # A patient's recent samples are no more than one block, so there are no blocks to connect.
+        position = F.row_number().over(Window.partitionBy("signame").orderBy("time", "id"))
+        placed = recent.withColumn("pos", position.cast("long"))
+    else:
+        placed = _in_time_order(recent)
+    return with_current_hr(placed, heart_rates).select("signame", "time", "pos", *LEADS, "avg_hr")
 
 
 def silent_patients(samples: DataFrame, heart_rates: DataFrame, trailing: timedelta = TRAILING) -> DataFrame:
