@@ -9,11 +9,12 @@ from wardwave.sources.database import JDBC_SETTINGS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with an odd offset and clock changes, since no result may depend on the zone."""
+    """A session with an odd zone and an ASCII default charset, since no result may depend on either."""
     session = local_session(
         cores=4,
         memory="4g",
         extra={
+            "spark.driver.defaultJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

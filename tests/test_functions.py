@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, clock, ecg, frame, rows_of
 from wardwave.functions import qrs, times
-from wardwave.functions.documents import json_number, parse_object
+from wardwave.functions.documents import json_number, json_text, parse_object
 from wardwave.functions.rates import average_hr, mean_beat_rate
 from wardwave.operators.messages import decode_messages, encode_messages
 
@@ -63,6 +63,13 @@ def test_the_last_of_repeated_json_keys_wins(spark):
     assert rows_of(spark.range(1), json_number(document["fs"]), F.size(document)) == [(250.0, 2)]
 
 
+def test_attributes_keep_their_text_whatever_their_type(spark):
+    text = r"""{"a": "'\u00e9 [\"x\"]", "b": ["'é", 1, {"c": "d"}], "'": true, "e": null}"""
+    attributes = F.transform_values(parse_object(F.lit(text)), lambda _, value: json_text(value))
+    expected = {"a": '\'é ["x"]', "b": '["\'é",1,{"c":"d"}]', "'": "true", "e": None}
+    assert spark.range(1).select(attributes).first()[0] == expected
+
+
 _FLOATS = st.floats(width=32, allow_nan=False, allow_infinity=False)
 _SAMPLES = st.tuples(
     st.text(st.characters(codec="utf-8", exclude_characters=","), min_size=1, max_size=50),

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, duck, ecg, frame, rows_of
+from wardwave.jobs import learning as jobs
 from wardwave.models import beat_classes, families, history, neighbours, outliers, shapes
 from wardwave.models.training import load_model
 from wardwave.plans import learning, terms
 from wardwave.schemas import SEGMENTS
-from wardwave.sources.dataset import load
+from wardwave.sources.dataset import load, table_path
 from wardwave.sources.versions import Versions
 
 SHAPES = "segment_id bigint, peak_idx int, shape array<double>"
@@ -118,6 +119,19 @@ def test_held_out_beats_are_classified_well(spark, large_dir, tmp_path):
     assert report.agg(F.sum("count")).first()[0] == len(test)
 
 
+def test_saved_models_score_as_they_did_in_training(spark, small_dir, tmp_path):
+    rates, events, strips, marks = (
+        table_path(small_dir, name) for name in ("inst_hr", "adverse_events", "lead_segments", "beat_marks")
+    )
+    classes, risk, forecast = (f"{tmp_path}/{name}" for name in ("classes", "risk", "forecast"))
+    for trained, scored in [
+        (jobs.train_beat_classifier(spark, strips, marks, classes), jobs.score_beats(spark, strips, marks, classes)),
+        (jobs.train_risk_model(spark, rates, events, risk), jobs.score_risk(spark, rates, risk)),
+        (jobs.train_forecast_model(spark, rates, forecast), jobs.score_forecast(spark, rates, forecast)),
+    ]:
+        assert rows_of(scored) == rows_of(trained, *scored.columns)
+
+
 def test_every_beat_gets_a_class(spark, awkward_dir):
     statement = f"""
     WITH {terms.BEATS}

@@ -104,7 +104,7 @@ def test_a_faulty_dump_drops_nothing_and_a_rerun_finishes(spark, table, tmp_path
     with monkeypatch.context() as patch, pytest.raises(VerificationError):
         patch.setattr(maintenance, "write_dump", lambda rows, path: write(damage(rows), path))
         maintenance.archive_and_expire(table, f"{tmp_path}/dumps")
-    assert len(times(table)) == 5
+    assert len(times(table)) == 5 and not list(tmp_path.glob("dumps/signal*"))
     dump = maintenance.archive_and_expire(table, f"{tmp_path}/dumps")
     assert times(table) == [60, 119, 150] and read_dump(spark, dump.path).count() == 5
 

@@ -1,4 +1,9 @@
-"""Reading JSON objects whose values may have any type, so that one odd value never spoils the others."""
+"""JSON objects whose values may have any type, read so that one odd value never spoils the others.
+
+A parsed value is text: a string's own text behind a leading mark, or the JSON of anything else. Spark's
+variant type would do without the mark, but it decodes strings by the JVM's default charset and so garbles
+non-ASCII text on executors without a UTF-8 locale.
+"""
 
 from __future__ import annotations
 
@@ -9,51 +14,71 @@ from wardwave.functions.columns import bind, unique_entries
 from wardwave.functions.text import parse_decimal, parse_integer
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "'"
+_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 
 
 def parse_object(text: Column) -> Column:
-    """One complete JSON object as ``map<string, variant>``, else null. The last of repeated keys wins."""
+    """One complete JSON object as a map of parsed values, else null. The last of repeated keys wins."""
 
     def items_with(tail: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(tail)))
 
-    def without_repeats(parsed: Column) -> Column:
-        repeats = F.size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed)
-        return F.when(repeats, F.map_from_entries(unique_entries(F.map_entries(parsed)))).otherwise(parsed)
-
     # from_json stops after the first value. Text is one value and nothing more only if it is one list item.
     stands_alone = (items_with("]") == 1) & (items_with(",0]") == 2)
-    return F.when(stands_alone, bind(F.from_json(text, "map<string, variant>", _STRICT), without_repeats))
+    marked = F.regexp_replace(text, f'"{_STRING_BODY}"', f'"{_MARK}$1"')
+    entries = unique_entries(F.map_entries(F.from_json(marked, "map<string, string>", _STRICT)))
+    return F.when(stands_alone, F.transform_keys(F.map_from_entries(entries), lambda key, _: json_string(key)))
 
 
 def json_kind(value: Column) -> Column:
     """``null``, ``string``, ``list``, ``object``, ``boolean`` or ``number``."""
-    schema = F.schema_of_variant(value)
     return (
-        F.when(value.isNull() | (schema == "VOID"), "null")
-        .when(schema == "STRING", "string")
-        .when(schema.startswith("ARRAY"), "list")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema == "BOOLEAN", "boolean")
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(value.startswith("["), "list")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
 def json_string(value: Column) -> Column:
     """The value if it is a string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+
+
+def json_text(value: Column) -> Column:
+    """A string's own text, or the JSON of any other value."""
+    return F.coalesce(json_string(value), F.regexp_replace(value, f'"{_MARK}{_STRING_BODY}"', '"$1"'))
 
 
 def json_strings(value: Column) -> Column:
     """The value if it is a list of nothing but strings and nulls, else null."""
-    return F.when(F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>"), value.try_cast("array<string>"))
+
+    def strings(items: Column) -> Column:
+        only_strings = F.forall(items, lambda item: item.isNull() | item.startswith(_MARK))
+        return F.when(only_strings, F.transform(items, json_string))
+
+    return F.when(value.startswith("["), bind(F.from_json(value, "array<string>"), strings))
 
 
 def json_number(value: Column) -> Column:
     """A finite number, quoted or not, else null."""
-    return parse_decimal(value.try_cast("string"), "double")
+    return bind(json_text(value), lambda text: parse_decimal(text, "double"))
 
 
 def json_integer(value: Column, kind: str = "bigint") -> Column:
     """An integer that fits ``kind``, quoted or not, else null."""
-    return parse_integer(value.try_cast("string"), kind)
+    return bind(json_text(value), lambda text: parse_integer(text, kind))
+
+
+def format_value(value: Column) -> Column:
+    """A number, string, array or null as JSON."""
+    return bind(F.to_json(F.array(value)), lambda listed: F.substring(listed, 2, F.char_length(listed) - 2))
+
+
+def format_object(entries: Column) -> Column:
+    """A JSON object with sorted keys, from an array of ``key`` and formatted ``value``. The last repeat wins."""
+    members = F.transform(unique_entries(entries), lambda e: F.concat(format_value(e["key"]), F.lit(": "), e["value"]))
+    return F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))

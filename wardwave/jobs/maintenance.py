@@ -19,7 +19,7 @@ from wardwave.operators.archives import DUMP_COLUMNS, without_nan
 from wardwave.schemas import SAMPLES
 from wardwave.sources.chunked import ChunkedTable, Loads, VerificationError
 from wardwave.sources.dumps import read_dump, write_dump
-from wardwave.sources.files import Folder
+from wardwave.sources.files import Folder, OwnEntries
 from wardwave.sources.parquet import read_parquet, write_parquet
 from wardwave.sources.scratch import checkpointed
 from wardwave.sources.stored import in_database, read_newest_samples, read_table
@@ -61,7 +61,7 @@ def archive_snapshot(spark: SparkSession, samples: str, archive: str, now: datet
     folder = Folder(spark, archive)
     name = next(name for name in _dump_names(now or newest) if not folder.exists(name))
     # Files stay as they were listed, but a database may change between the dump and its check.
-    return _write_verified(checkpointed(rows) if in_database(samples) else rows, {}, MINUTE, folder / name)
+    return _write_verified(checkpointed(rows) if in_database(samples) else rows, {}, MINUTE, folder, name)
 
 
 def expire_chunks(table: ChunkedTable, now: datetime, keep: timedelta = RETENTION, only: Loads | None = None) -> None:
@@ -142,17 +142,20 @@ def _dump_once(table: ChunkedTable, archive: str, now: datetime) -> Dump | None:
         earlier = _verified_dump(table.spark, folder / name)
         if earlier and all(set(live) <= set(earlier.loads.get(chunk, ())) for chunk, live in loads.items()):
             return earlier
-    return _write_verified(table.read_loads(loads), loads, table.chunk, folder / name) if loads else None
+    return _write_verified(table.read_loads(loads), loads, table.chunk, folder, name) if loads else None
 
 
-def _write_verified(rows: DataFrame, loads: Loads, chunk: timedelta, path: str) -> Dump:
-    spark = rows.sparkSession
+def _write_verified(rows: DataFrame, loads: Loads, chunk: timedelta, archive: Folder, name: str) -> Dump:
+    spark, own = rows.sparkSession, OwnEntries(archive)
+    path = archive / own.claim(name)
     write_dump(rows, path)
     write_parquet(_measure(read_dump(spark, path), chunk), f"{path}/{_CHUNK_REPORT}")
     expected = _totals(_measure(without_nan(rows), chunk))
     found = _totals(_chunk_report(spark, path))
     if found != expected:
-        raise VerificationError(f"{path} holds {found}, but the table holds {expected}")
+        # A restore would take the faulty lines for real ones.
+        own.discard(name)
+        raise VerificationError(f"{path} held {found}, but the table holds {expected}")
     counts = {name: found[f"n_{name}"] for name in DUMP_COLUMNS}
     Folder(spark, path).write_note(_VERIFIED, {"loads": loads, "column_counts": counts})
     log.info("archived to %s, with these values per column: %s", path, counts)

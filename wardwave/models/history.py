@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardwave.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, shifted
@@ -28,7 +28,9 @@ log = logging.getLogger(__name__)
 
 RISK_REPORT = "n_readings bigint, n_before_event bigint, roc_auc double"
 
-_MEMORY, _N_LAGS = HOUR, 30
+# A reading is described by at most this many readings before it, none older than this.
+_N_LAGS, _MEMORY = 30, HOUR
+# The very next reading counts as the one a minute later if it comes within these bounds.
 _NEXT_READING = (30 * SECOND, 90 * SECOND)
 
 
@@ -61,13 +63,11 @@ _RISK_FEATURES = {
 def forecast_hr(heart_rates: DataFrame, model_path: str, held_out: timedelta = HELD_OUT) -> DataFrame:
     """Learn the change to the next minute's rate, save the model, and give every reading its ``forecast``."""
     last = cutoff(heart_rates, "time", held_out)
-    following = _in_block()
-    comes_next = micros_between("time", F.lead("time").over(following)).between(*map(micros, _NEXT_READING))
+    next_time, next_hr = (F.lead(name).over(_in_block()) for name in ("time", "hr"))
+    in_time = micros_between("time", next_time).between(*map(micros, _NEXT_READING))
     examples = checkpointed(
         _with_lags(_blocked(readings(heart_rates), ahead=_NEXT_READING[1]))
-        .withColumns(
-            {"next_hr": F.when(comes_next, F.lead("hr").over(following)), "next_time": F.lead("time").over(following)}
-        )
+        .withColumns({"next_hr": F.when(in_time, next_hr), "next_time": next_time})
         .where("_own")
         .select("signame", "time", "hr", "next_hr", "next_time", *_features(_FORECAST_FEATURES))
     )
@@ -133,7 +133,7 @@ def apply_risk(heart_rates: DataFrame, model: PipelineModel) -> DataFrame:
     return _risk(model, _described(heart_rates, _RISK_FEATURES)).select("signame", "time", "risk")
 
 
-def _in_block() -> Window:
+def _in_block() -> WindowSpec:
     return Window.partitionBy("signame", "_block").orderBy("time")
 
 
@@ -152,7 +152,7 @@ def _with_lags(blocked: DataFrame) -> DataFrame:
     return blocked.selectExpr("*", *lags)
 
 
-def _features(definitions: dict[str, str]) -> list:
+def _features(definitions: dict[str, str]) -> list[Column]:
     return [F.expr(f"double({definition}) AS {name}") for name, definition in definitions.items()]
 
 

@@ -73,26 +73,29 @@ def alarm_transitions(rated: DataFrame, state: DataFrame, raise_above: float = 1
     # A block is reduced to its first reading and its changes. Whether the first is a change too depends
     # on how the block before it ended.
     inside = Window.partitionBy("signame", "_block").orderBy("time")
-    blocks = (
+    turns = (
         decisive.withColumn("_same", on.eqNullSafe(F.lag(on).over(inside)))
         .where(~F.col("_same"))
-        .groupBy("signame", "_block", "n_transitions")
-        .agg(F.sort_array(F.collect_list(F.struct("time", "hr", on))).alias("_turns"))
+        .withColumn("_turn", F.row_number().over(inside))
     )
     across = Window.partitionBy("signame").orderBy("_block")
-    was_on = F.coalesce(F.lag(F.element_at("_turns", -1)["_on"]).over(across), F.col("n_transitions") % 2 == 1)
-    number = F.col("_before") + F.col("_turn") + 1
+    was_on = F.coalesce(F.lag("_ends_on").over(across), F.col("n_transitions") % 2 == 1)
+    blocks = (
+        turns.groupBy("signame", "_block", "n_transitions")
+        .agg(F.count("*").alias("_n"), F.min_by(on, "time").alias("_starts_on"), F.max_by(on, "time").alias("_ends_on"))
+        .withColumn("_unchanged", (F.col("_starts_on") == was_on).cast("int"))
+        .withColumn("_upto", F.col("n_transitions") + F.sum(F.col("_n") - F.col("_unchanged")).over(across))
+    )
+    number = F.col("_upto") - F.col("_n") + F.col("_turn")
     return (
-        blocks.withColumn("_was_on", was_on)
-        .withColumn("_turns", F.filter("_turns", lambda turn, i: (i > 0) | (turn["_on"] != F.col("_was_on"))))
-        .withColumn("_before", F.col("n_transitions") + F.sum(F.size("_turns")).over(across) - F.size("_turns"))
-        .select("signame", "_before", F.posexplode("_turns").alias("_turn", "_reading"))
+        turns.join(blocks, ["signame", "_block"])
+        .where(F.col("_turn") > F.col("_unchanged"))
         .select(
             "signame",
-            "_reading.time",
-            F.when(F.col("_reading._on"), "raised").otherwise("cleared").alias("transition"),
+            "time",
+            F.when(on, "raised").otherwise("cleared").alias("transition"),
             floor_div(number + 1, 2).cast("int").alias("alarm_no"),
-            "_reading.hr",
+            "hr",
         )
     )
 

@@ -6,7 +6,7 @@ signal has samples, so a segment's beats always fit one task, however often its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardwave.functions.columns import bind, floor_div
@@ -175,7 +175,9 @@ def detector_agreement(marked: DataFrame, tolerance: float = 0.1) -> DataFrame:
 
 
 def _with_peaks(segments: DataFrame, marks: DataFrame, length: Column) -> DataFrame:
-    """Marks travel in pages of bounded size, and pages beyond a signal's end are dropped before they are put
+    """Add each segment's marks that lie within ``length``.
+
+    Marks travel in pages of bounded size, and pages beyond a signal's end are dropped before they are put
     together, so that any number of stray marks is harmless.
     """
     pages = marks.groupBy("segment_id", floor_div("peak_idx", _PAGE).alias("_page")).agg(
@@ -191,7 +193,7 @@ def _with_peaks(segments: DataFrame, marks: DataFrame, length: Column) -> DataFr
     )
 
 
-def _in_segment() -> Window:
+def _in_segment() -> WindowSpec:
     return Window.partitionBy("segment_id").orderBy("peak_idx")
 
 

@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwave.functions.columns import bind, finite_or_null, unique_entries
-from wardwave.functions.documents import json_integer, json_kind, json_number, json_string, json_strings, parse_object
+from wardwave.functions.documents import (
+    format_object,
+    format_value,
+    json_integer,
+    json_kind,
+    json_number,
+    json_string,
+    json_strings,
+    json_text,
+    parse_object,
+)
 from wardwave.operators.lookups import join_lookup
 
 METADATA_SUFFIX = "_metadata.txt"
@@ -46,7 +56,7 @@ def build_record_metadata(headers: DataFrame) -> DataFrame:
     """
 
     def entry(key: Column, value: Column) -> Column:
-        return F.struct(key.alias("key"), value.cast("variant").alias("value"))
+        return F.struct(key.alias("key"), format_value(value).alias("value"))
 
     # JSON has no NaN or infinity.
     stated = {"fs": finite_or_null("fs")}
@@ -54,7 +64,7 @@ def build_record_metadata(headers: DataFrame) -> DataFrame:
     tags = F.transform(F.map_entries(comment_tags()), lambda tag: entry(tag["key"], tag["value"]))
     return headers.select(
         F.concat("signame", F.lit(METADATA_SUFFIX)).alias("file_name"),
-        F.to_json(F.map_from_entries(unique_entries(F.concat(fields, tags)))).alias("content"),
+        format_object(F.concat(fields, tags)).alias("content"),
     )
 
 
@@ -70,7 +80,7 @@ def parse_record_metadata(files: DataFrame) -> DataFrame:
         json_integer(document["sig_len"]).alias("sig_len"),
         *[json_strings(document[key]).alias(key) for key in ("units", "sig_name")],
         *[json_string(document[key]).alias(key) for key in ("age", "sex", "diagnosis")],
-        F.transform_values(free, lambda _, value: value.try_cast("string")).alias("attributes"),
+        F.transform_values(free, lambda _, value: json_text(value)).alias("attributes"),
     )
 
 

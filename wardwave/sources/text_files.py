@@ -24,6 +24,8 @@ from wardwave.sources.versions import Versions
 
 # With Spark's own escapes on top, this stays within the 255 bytes that file systems allow.
 _LONGEST_ENCODED_NAME = 150
+# URL-encoded text never starts with this.
+_BASE64 = "~"
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _PART_NUMBER = r"/part-([0-9]+)[^/]*\z"
 
@@ -117,9 +119,9 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
-    """Folder names are ASCII, which any store and locale can take, unless that would make them too long."""
-    barely_encoded = F.replace(F.replace("file_name", F.lit("%"), F.lit("%25")), F.lit("+"), F.lit("%2B"))
-    fitting = F.when(F.octet_length("file") <= _LONGEST_ENCODED_NAME, F.col("file")).otherwise(barely_encoded)
+    """Folder names are ASCII, which any store and locale can take: URL-encoded or, if that is too long, Base64."""
+    compact = F.concat(F.lit(_BASE64), F.translate(F.base64("file_name"), "+/=\r\n", "-_"))
+    fitting = F.when(F.octet_length("file") <= _LONGEST_ENCODED_NAME, F.col("file")).otherwise(compact)
     return rows.withColumn("file", F.url_encode("file_name")).withColumn("file", fitting)
 
 
@@ -147,7 +149,9 @@ def _name(location: Column, with_folder: bool = False) -> Column:
 
     # Locations are URIs. A folder's name also carries Spark's escapes around those of _with_folder.
     name = unescaped(F.substring_index(location, "/", -1))
-    encoded = F.try_url_decode(unescaped(F.substr(name, F.lit(len("file=") + 1))))
-    name = F.coalesce(F.when(name.startswith("file="), encoded), name)
+    encoded = unescaped(F.substr(name, F.lit(len("file=") + 1)))
+    unpacked = F.try_to_binary(F.translate(encoded, f"-_{_BASE64}", "+/"), F.lit("base64")).cast("string")
+    decoded = F.when(encoded.startswith(_BASE64), unpacked).otherwise(F.try_url_decode(encoded))
+    name = F.coalesce(F.when(name.startswith("file="), decoded), name)
     folder = unescaped(F.substring_index(F.substring_index(location, "/", -2), "/", 1))
     return F.concat(folder, F.lit("/"), name) if with_folder else name
