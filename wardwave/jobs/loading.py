@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from wardwave.functions.text import parse_decimal
 from wardwave.functions.times import HOUR, MINUTE
 from wardwave.functions.waveform import GATE_MV
+from wardwave.jobs.publish import read_timed_lines
 from wardwave.operators.archives import merge_history, parse_archive_lines
 from wardwave.operators.messages import judge_messages, sample_fault, with_row_labels
 from wardwave.operators.ordering import evaluated_once
-from wardwave.operators.recordings import LEAD_POSITIONS, signal_file_name, split_leads, timed_lines
+from wardwave.operators.recordings import LEAD_POSITIONS, signal_file_name, split_leads
 from wardwave.operators.segments import heart_rate
 from wardwave.schemas import ARRIVAL_ORDER, FILE_LINES, LEADS, MESSAGES, SAMPLES
 from wardwave.sources.chunked import ChunkedTable
@@ -23,7 +24,7 @@ from wardwave.sources.dataset import read_sampling_rates
 from wardwave.sources.parquet import read_parquet, write_parquet
 from wardwave.sources.scratch import cached
 from wardwave.sources.stored import KeyedTable, open_heart_rates, open_samples, read_table
-from wardwave.sources.text_files import read_file_lines, read_manifest
+from wardwave.sources.text_files import read_file_lines
 from wardwave.sources.versions import Versions
 
 REJECTED_LINES = f"{FILE_LINES}, reject_reason string"
@@ -68,9 +69,7 @@ def bulk_load_recordings(
 
     The bad lines become the current version of ``quarantine``, with their file, position and reason.
     """
-    lines = timed_lines(
-        read_file_lines(spark, signals), read_manifest(spark, manifest), read_sampling_rates(spark, metadata), start
-    )
+    lines = read_timed_lines(spark, manifest, signals, metadata, start)
     reason = F.when(F.col("n_fields") <= max(LEAD_POSITIONS), "field_count").otherwise(sample_fault())
     typed = split_leads(lines).withColumns({lead: parse_decimal(F.col(lead)) for lead in LEADS})
     accepted = F.col("reject_reason").isNull()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwave.operators.messages import encode_messages
-from wardwave.operators.recordings import select_leads, select_records, signal_file_lines, split_leads, timed_lines
+from wardwave.operators.recordings import select_leads, split_leads, timed_lines
 from wardwave.schemas import LEADS, SAMPLES
 from wardwave.sources.dataset import read_sampling_rates
 from wardwave.sources.parquet import no_rows
@@ -23,17 +23,20 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishReport:
-    """How many lines of the listed files became messages, and how many were too short."""
+    """How many lines of the listed files became messages, and how many could not."""
 
     n_published: int
     n_skipped: int
 
 
-def recording_messages(spark: SparkSession, manifest: str, signals: str, metadata: str, start: datetime) -> DataFrame:
-    """A message for each line of the listed signal files that has three leads, with its sample ``time``."""
-    lines = timed_lines(
-        read_file_lines(spark, signals), read_manifest(spark, manifest), read_sampling_rates(spark, metadata), start
-    )
+def read_timed_lines(spark: SparkSession, manifest: str, signals: str, metadata: str, start: datetime) -> DataFrame:
+    """Every line of the listed signal files, timed from ``start`` at its record's own sampling rate."""
+    lines, rates = read_file_lines(spark, signals), read_sampling_rates(spark, metadata)
+    return timed_lines(lines, read_manifest(spark, manifest), rates, start)
+
+
+def line_messages(lines: DataFrame) -> DataFrame:
+    """A message for each timed line that has three leads, with its sample ``time``."""
     return encode_messages(select_leads(lines)).select(
         F.col("signame").alias("key"), F.col("idx").alias("sequence"), "value", "time"
     )
@@ -43,10 +46,10 @@ def publish_recordings(
     spark: SparkSession, manifest: str, signals: str, metadata: str, topic: str, start: datetime | None = None
 ) -> PublishReport:
     """Publish the listed signal files, timed from ``start`` (by default now) at each record's own sampling rate."""
-    open_topic(topic).publish(recording_messages(spark, manifest, signals, metadata, start or datetime.now(UTC)))
-    listed = select_records(signal_file_lines(read_file_lines(spark, signals)), read_manifest(spark, manifest))
-    short = F.col(LEADS[-1]).isNull()
-    report = PublishReport(*split_leads(listed).agg(F.count_if(~short), F.count_if(short)).first())
+    lines = read_timed_lines(spark, manifest, signals, metadata, start or datetime.now(UTC))
+    open_topic(topic).publish(line_messages(lines))
+    skipped = F.col(LEADS[-1]).isNull() | F.col("time").isNull()
+    report = PublishReport(*split_leads(lines).agg(F.count_if(~skipped), F.count_if(skipped)).first())
     log.info("published %d lines and skipped %d", report.n_published, report.n_skipped)
     return report
 

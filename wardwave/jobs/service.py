@@ -8,13 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwave.jobs.publish import recording_messages
+from wardwave.jobs.publish import line_messages, read_timed_lines
 from wardwave.operators.monitor import TRAILING, latest_samples
 from wardwave.operators.ordering import last_per_key
-from wardwave.operators.recordings import select_records, signal_file_lines
 from wardwave.schemas import RATES, READING_ORDER
 from wardwave.sources.chunked import heart_rate_table, sample_table
-from wardwave.sources.text_files import read_file_lines, read_manifest
 from wardwave.sources.topic import FolderTopic
 from wardwave.streaming.heart_rate import heart_rate_stream
 from wardwave.streaming.ingest import ingest_stream
@@ -31,9 +29,9 @@ def run_service(
     """
     topic = FolderTopic(f"{workspace}/topic")
     samples, heart_rates = f"{workspace}/signal_samples", f"{workspace}/inst_hr"
+    lines = read_timed_lines(spark, manifest, signals, metadata, start)
     if topic.is_empty(spark):
-        messages = recording_messages(spark, manifest, signals, metadata, start)
-        topic.publish(messages.withColumnRenamed("time", "arrived_at"), last=True)
+        topic.publish(line_messages(lines).withColumnRenamed("time", "arrived_at"), last=True)
     progress = f"{workspace}/checkpoints"
     run_to_end(
         lambda: ingest_stream(spark, topic.path, samples, f"{workspace}/quarantine", f"{progress}/ingest", None),
@@ -50,8 +48,7 @@ def run_service(
     newest = last_per_key(
         heart_rate_table(spark, heart_rates).read(), ["signame"], READING_ORDER, F.count("*").alias("n_hr_rows")
     )
-    files = signal_file_lines(read_file_lines(spark, signals)).select("signame").distinct()
-    records = select_records(files, read_manifest(spark, manifest))
+    records = lines.select("signame").distinct()
     return (
         reduce(lambda left, right: left.join(right, "signame", "left"), [*counts, newest], records)
         .fillna(0, [*stages, "n_hr_rows"])
