@@ -52,6 +52,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
+    def qualified(self) -> str:
+        """The folder's location in full, with the scheme of its file system."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._fs.exists(self._at(name))
