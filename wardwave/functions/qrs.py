@@ -8,6 +8,7 @@ import math
 from collections import deque
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ _LEAST_RETURN = 0.3
 _MEMORY = 8
 _THRESHOLD_SHARE = 0.35
 _SEARCH_BACK_INTERVALS = 1.5
+_RELEARN_AFTER_S = 2.5
+# Beats found in a silence must stand this far above its background. Beside the other beats they must be this steep,
+# and this sharp for their size, which the P waves of a real pause are not.
+_LEAST_CONTRAST, _LEAST_STEEPNESS_SHARE, _LEAST_SHARPNESS_SHARE = 3.0, 0.09, 0.75
 
 
 def filtered(signal: Column, fs: Column, low: float = LOW_HZ, high: float = HIGH_HZ) -> Column:
@@ -37,6 +42,21 @@ def r_peaks(signal: Column, fs: Column, margins: tuple[float, float], drop_below
     return _per_segment(partial(detect_beats, margins=margins, drop_below=drop_below), "int", pa.int32())(signal, fs)
 
 
+def for_each_segment[Result](
+    step: Callable[[np.ndarray, float], Result], signals: pa.Array, rates: pa.Array
+) -> list[Result | None]:
+    """``step(mv, fs)`` for each signal; None for one that is null or whose numbers are beyond computing with."""
+
+    def guarded(signal: pa.ListScalar, fs: float | None) -> Result | None:
+        try:
+            return step(np.asarray(signal.values, dtype=np.float64), float(fs)) if signal.is_valid and fs else None
+        except (ArithmeticError, ValueError):
+            return None
+
+    with np.errstate(all="ignore"):
+        return list(map(guarded, signals, rates.to_pylist()))
+
+
 def detect_beats(
     mv: np.ndarray, fs: float, margins: tuple[float, float] = (0, 0), drop_below: float | None = None
 ) -> np.ndarray:
@@ -82,7 +102,7 @@ def _find_r_peaks(mv: np.ndarray, fs: float) -> np.ndarray:
     # A complex rises and falls. What goes one way only is a shift of the baseline.
     two_sided = gentler > _LEAST_RETURN * steeper
     candidates, steepness = candidates[two_sided], steeper[two_sided]
-    complexes = _accept_complexes((candidates / fs).tolist(), activity[candidates].tolist(), steepness.tolist())
+    complexes = _complexes_at_any_gain(candidates, steepness, activity, fs)
     spans = _around(candidates[complexes], 2 * reach, len(mv))
     return np.unique(spans[np.arange(len(spans)), mv[spans].argmax(axis=1)]).astype(np.int32)
 
@@ -98,6 +118,42 @@ def _dominant_peaks(values: np.ndarray, reach: int) -> np.ndarray:
     return peaks[values[peaks] >= values[_around(peaks, reach, len(values))].max(axis=1)]
 
 
+def _complexes_at_any_gain(candidates: np.ndarray, steepness: np.ndarray, activity: np.ndarray, fs: float) -> list[int]:
+    """Which candidates are QRS complexes, also where the amplitude steps up or down.
+
+    The threshold follows only beats that it accepts, so much smaller ones look like a silence. Every silence is
+    therefore searched again, with a threshold learned from it alone.
+    """
+    times, heights, duration = candidates / fs, activity[candidates], len(activity) / fs
+
+    def accepted(after: float, before: float) -> list[int]:
+        first, stop = np.searchsorted(times, [after, before]).tolist()
+        found = _accept_complexes(*(values[first:stop].tolist() for values in (times, heights, steepness)))
+        return [first + beat for beat in found]
+
+    def silences(after: float, found: list[int], before: float) -> list[tuple[float, float]]:
+        edges = [after, *times[found].tolist(), before]
+        return [(start, stop) for start, stop in pairwise(edges) if stop - start > _RELEARN_AFTER_S]
+
+    def are_beats(found: list[int], after: float, before: float) -> bool:
+        height, sharpness = np.median(heights[found]), np.median(steepness[found] / heights[found])
+        return (
+            height > _LEAST_CONTRAST * np.percentile(activity[max(int(after * fs), 0) : int(before * fs)], 40)
+            and np.median(steepness[found]) > _LEAST_STEEPNESS_SHARE * np.median(steepness[beats])
+            and sharpness > _LEAST_SHARPNESS_SHARE * np.median(steepness[beats] / heights[beats])
+        )
+
+    beats = accepted(0, duration)
+    unsearched = silences(-_T_WAVE_S, beats, duration + _T_WAVE_S) if beats else []
+    while unsearched:
+        after, before = unsearched.pop()
+        found = accepted(after + _T_WAVE_S, before - _T_WAVE_S)
+        if len(found) >= 2 and are_beats(found, after, before):
+            beats += found
+            unsearched += silences(after, found, before)
+    return sorted(beats)
+
+
 def _accept_complexes(times: list[float], heights: list[float], steepness: list[float]) -> list[int]:
     """Tell QRS complexes from T waves and noise, by a threshold that follows the recent height of each."""
     if not times:
@@ -139,11 +195,6 @@ def _middle(values: deque) -> float:
 
 def _per_segment(step: Callable[[np.ndarray, float], np.ndarray], item: str, arrow_item: pa.DataType) -> Callable:
     def apply(signals: pa.Array, rates: pa.Array) -> pa.Array:
-        with np.errstate(all="ignore"):
-            results = [
-                step(np.asarray(signal.values, dtype=np.float64), fs) if signal.is_valid and fs else None
-                for signal, fs in zip(signals, rates.to_pylist())
-            ]
-        return pa.array(results, pa.list_(arrow_item))
+        return pa.array(for_each_segment(step, signals, rates), pa.list_(arrow_item))
 
     return F.arrow_udf(apply, f"array<{item}>")
