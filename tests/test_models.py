@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, duck, ecg, frame, rows_of
 from wardwave.jobs import learning as jobs
 from wardwave.models import beat_classes, families, history, neighbours, outliers, shapes
-from wardwave.models.training import load_model
+from wardwave.models.training import QualityError, load_model
 from wardwave.plans import learning, terms
 from wardwave.schemas import SEGMENTS
 from wardwave.sources.dataset import load, table_path
@@ -93,6 +93,31 @@ def test_matches_when_nearly_all_beats_share_a_segment(spark):
     assert neighbours.similar_beats(shape_frame(spark, known).where("peak_idx BETWEEN 2 AND 9")).isEmpty()
 
 
+def test_matches_between_two_long_unlike_strips(spark):
+    random = np.random.default_rng(0)
+    points = np.repeat(random.normal(size=(2, 31)), 3000, axis=0) + random.normal(size=(6000, 31)) / 4
+    known = {(i // 3000, i): point for i, point in enumerate(points)}
+    assert_similar(neighbours.similar_beats(shape_frame(spark, known), max_passes=1), known)
+
+
+def test_a_missed_quality_bound_raises(spark):
+    table = shape_frame(spark, {(i, i): p for i, p in enumerate(np.random.default_rng(0).normal(size=(3000, 31)))})
+    with pytest.raises(QualityError, match="close enough"):
+        neighbours.similar_beats(table, slack=1.0, max_passes=1)
+    with pytest.raises(QualityError, match="did not settle"):
+        families.cluster_beats(table, k=3, unsettled=0, max_passes=1)
+
+
+def test_a_rare_family_is_found_among_many_shapes(spark):
+    random = np.random.default_rng(0)
+    centres = random.normal(size=(8, 31))
+    points = centres[[7] * 3 + [i % 7 for i in range(30_000)]] + random.normal(size=(30_003, 31)) / 1000
+    known = {(i, i): point for i, point in enumerate(points)}
+    grouping = families.cluster_beats(shape_frame(spark, known))
+    assert_settled(grouping.members, known, 8)
+    assert rows_of(grouping.families, "size")[0] == (3,)
+
+
 @pytest.mark.parametrize("n_different", [3, 8])
 def test_every_rare_shape_gets_a_family(spark, n_different):
     known = {(i, i): np.full(31, float(i) if i < n_different else 0.0) for i in range(500)}
@@ -218,3 +243,11 @@ def test_damaged_strips_rank_above_ordinary_ones(spark):
     assert [rank for rank, _, _ in ranked] == list(range(1, len(rows) + 1))
     assert {segment for _, segment, _ in ranked[: len(damaged)]} == set(range(len(damaged)))
     assert (np.diff([score for _, _, score in ranked]) <= 0).all()
+
+
+def test_the_given_strips_without_signal_rank_as_most_unusual(spark, large_dir):
+    strips = dict(duck(large_dir).execute("SELECT segment_id, signal FROM lead_segments").fetchall())
+    ranks = dict(rows_of(learning.unusual_segments(spark, large_dir), "segment_id", "rank"))
+    assert ranks.keys() == strips.keys() and sorted(ranks.values()) == list(range(1, len(strips) + 1))
+    broken = [ranks[i] for i, mv in strips.items() if len(mv) < 3 or not np.isfinite(mv).all() or not np.ptp(mv)]
+    assert broken and max(broken) <= len(strips) / 4

@@ -1,10 +1,9 @@
-"""Families of similar beats, by k-means.
+"""Families of similar beats, by k-means over all beats. Only the centres are ever collected.
 
 MLlib's seeding depends on how the rows are partitioned and may find fewer families than there are shapes.
-Here the seeds depend on the shapes alone, so the same beats always give the same families.
+Here the seeds depend on the beats alone, so the same beats always give the same families.
 """
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,16 +13,13 @@ from pyspark.sql import functions as F
 
 from wardwave.functions.vectors import as_matrix, squared_distances, total
 from wardwave.models.shapes import BEAT
+from wardwave.models.training import QualityError
 from wardwave.sources.parquet import few_rows, no_rows
 from wardwave.sources.scratch import checkpointed
 
-log = logging.getLogger(__name__)
-
 FAMILIES = "cluster_id int, size bigint, mean_shape array<double>"
 
 _MEMBERS = "segment_id bigint, peak_idx int, cluster_id int, distance double"
-_SEED_SHAPES = 8192
-_SEED_STEPS = 50
 # A beat that would come no nearer than this to another mean is where it belongs.
 _ROUNDING = 1e-12
 
@@ -37,7 +33,10 @@ class Grouping:
 
 
 def cluster_beats(shapes: DataFrame, k: int = 8, unsettled: float = 0.01, max_passes: int = 200) -> Grouping:
-    """Group all beats into ``k`` families, until at most the share ``unsettled`` is nearer to another's mean."""
+    """Group all beats into ``k`` families, until at most the share ``unsettled`` is nearer to another's mean.
+
+    A grouping that has not settled after ``max_passes`` raises :class:`QualityError`.
+    """
     spark, shapes = shapes.sparkSession, checkpointed(shapes)
     centres = _seeds(shapes, k)
     if centres is None:
@@ -50,7 +49,7 @@ def cluster_beats(shapes: DataFrame, k: int = 8, unsettled: float = 0.01, max_pa
             break
         centres, sizes, means = moved_to, next_sizes, next_means
     else:
-        log.warning("the families did not settle in %d passes", max_passes)
+        raise QualityError(f"the families did not settle in {max_passes} passes")
 
     own_mean = F.get(F.from_json(F.lit(str(means.tolist())), "array<array<double>>"), F.col("cluster_id"))
     distance = F.sqrt(total(F.zip_with("shape", own_mean, lambda value, mean: (value - mean) ** 2)))
@@ -90,31 +89,37 @@ def _assign(shapes: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tupl
     return sizes, means, sum(summary.n_moved for summary in summaries)
 
 
-def _with_new_centre(shapes: DataFrame, centres: np.ndarray, empty: int) -> np.ndarray:
-    """Move a centre that lost all its beats onto the shape that is furthest from every centre."""
+def _gap(centres: np.ndarray) -> Column:
+    """The squared distance from a shape to its nearest centre."""
 
     def gap(vectors: pa.Array) -> pa.Array:
         return pa.array(squared_distances(as_matrix(vectors), centres).min(axis=1))
 
-    furthest = shapes.select(F.arrow_udf(gap, "double")("shape").alias("gap"), "shape").agg(F.max(F.struct("*")))
+    return F.arrow_udf(gap, "double")("shape")
+
+
+def _highest(shapes: DataFrame, merit: Column) -> tuple[float, list[float]] | None:
+    """The greatest ``merit`` of any beat, with that beat's shape."""
+    return shapes.select(merit.alias("merit"), "shape").agg(F.max(F.struct("merit", "shape"))).first()[0]
+
+
+def _with_new_centre(shapes: DataFrame, centres: np.ndarray, empty: int) -> np.ndarray:
+    """Move a centre that lost all its beats onto the shape that is furthest from every centre."""
     replaced = centres.copy()
-    replaced[empty] = furthest.first()[0].shape
+    replaced[empty] = _highest(shapes, _gap(centres))[1]
     return replaced
 
 
 def _seeds(shapes: DataFrame, k: int) -> np.ndarray | None:
-    """Up to ``k`` starting centres, fitted to a bounded set of different shapes that is picked by hash."""
-    picked = shapes.groupBy("shape").count().orderBy(F.xxhash64("shape"), "shape").limit(_SEED_SHAPES).toArrow()
-    if not picked.num_rows:
-        return None
-    points, weights = as_matrix(picked["shape"]), picked["count"].to_numpy().astype(float)
-    random, centres, odds = np.random.default_rng(0), [], weights
-    while len(centres) < k and odds.any():
-        centres.append(points[random.choice(len(points), p=odds / odds.sum())])
-        odds = weights * squared_distances(points, np.array(centres)).min(axis=1)
-    centres = np.array(centres)
-    for _ in range(_SEED_STEPS):
-        family = squared_distances(points, centres).argmin(axis=1)
-        for i in np.unique(family):
-            centres[i] = np.average(points[family == i], axis=0, weights=weights[family == i])
-    return centres
+    """Up to ``k`` different starting centres by k-means++: each is drawn from all beats, by its gap to those before.
+
+    The greatest weight over an exponential variate is a draw in proportion to weight, and the variates are hashes.
+    """
+    centres = []
+    while len(centres) < k:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(len(centres)), *BEAT), 12) + 0.5) / 2**52
+        drawn = _highest(shapes, (_gap(np.array(centres)) if centres else F.lit(1.0)) / -F.log(uniform))
+        if drawn is None or drawn[0] == 0:
+            break
+        centres.append(drawn[1])
+    return np.array(centres) if centres else None

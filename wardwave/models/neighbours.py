@@ -1,11 +1,12 @@
 """The most similar beats in other strips, in time linear in the number of beats.
 
-Each pass sorts all beats along a randomly turned space-filling curve, which keeps similar shapes close,
-and searches small cells of neighbours inside the tasks. Cells hold equal numbers of beats, so a very
-common shape costs no more than any other. Passes are added until an audit against exact answers is met.
+Each pass sorts all beats along a randomly turned space-filling curve through their main directions, which keeps similar
+shapes close, and searches small cells of neighbours inside the tasks. Cells hold equal numbers of beats, so a very
+common shape costs no more than any other, and a cell that one strip fills takes the nearest beats of others along.
+Passes are added until an audit against exact answers is met. Only the directions are ever collected.
 """
 
-import logging
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,60 +15,67 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwave.functions.vectors import as_matrix
-from wardwave.models.shapes import BEAT
+from wardwave.models.shapes import BEAT, covariance
+from wardwave.models.training import QualityError
 from wardwave.operators.ordering import in_ordered_parts
 from wardwave.sources.parquet import no_rows
 from wardwave.sources.scratch import checkpointed
 
-log = logging.getLogger(__name__)
-
 _MATCH = ("match_segment_id", "match_peak_idx")
 _PAIRS = "segment_id bigint, peak_idx int, match_segment_id bigint, match_peak_idx int, distance double"
 
-# At most this many beats are searched exactly at a time; they are sent to every task.
-_EXACT_BEATS = 1024
 # A task holds this many neighbouring beats at a time, and cuts them into cells of at most _CELL_BEATS.
 _RUN_BEATS = 1 << 18
 _CELL_BEATS = 1024
+# Every beat of a cell gets at least this many candidates from other strips, if its run has them.
+_GUESTS = 256
+_EXACT_BLOCK = 4096
 _CURVE_AXES, _CURVE_BITS = 6, 10
 # Candidates are ranked by a matrix product, which cannot tell distances apart that differ by less.
 _RESOLUTION = 1e-7
 
 
 def similar_beats(
-    shapes: DataFrame, k: int = 3, slack: float = 1.25, target: float = 0.97, max_passes: int = 32
+    shapes: DataFrame,
+    k: int = 3,
+    slack: float = 1.25,
+    target: float = 0.97,
+    audit_beats: int = 1024,
+    max_passes: int = 32,
 ) -> DataFrame:
     """For every beat, ``k`` beats of other segments with their true ``distance``, numbered by ``pos``.
 
-    The search goes on until, for the audited beats, the share ``target`` of matches is within ``slack``
-    times the best possible distance. Beats whose cells held too few other segments are searched exactly.
+    About ``audit_beats`` beats, picked by hash, are also searched exactly. A result is returned only once the share
+    ``target`` of their matches is within ``slack`` times the best possible distance; if ``max_passes`` do not get
+    there, :class:`QualityError` is raised.
     """
     shapes = checkpointed(shapes.select(*BEAT, "shape"))
-    audited = _some(shapes)
-    if not audited.num_rows:
-        return _closest(no_rows(shapes.sparkSession, _PAIRS), k)
-    best_possible = checkpointed(_closest(_search_exactly(shapes, audited, k), k))
-
-    matches = no_rows(shapes.sparkSession, _PAIRS)
+    n_beats, several_strips = shapes.agg(F.count("*"), F.min("segment_id") < F.max("segment_id")).first()
+    matches = _closest(no_rows(shapes.sparkSession, _PAIRS), k)
+    if not several_strips:
+        return matches
+    mean, spread = covariance(shapes, "shape")
+    audited = shapes.where(F.pmod(F.xxhash64(F.lit("audit"), *BEAT), F.lit(math.ceil(n_beats / audit_beats))) == 0)
+    best_possible = checkpointed(_closest(_search_exactly(audited, audit_beats, shapes, n_beats, k), k))
+
+    share = 0.0
     for seed in range(max_passes):
-        found = _search_cells(shapes, _curve_position(as_matrix(audited["shape"]), seed), k, seed)
+        found = _search_cells(shapes, _curve_position(mean, spread, seed), k, seed)
         matches = checkpointed(_closest(found.unionByName(matches.drop("pos")), k))
+        if seed == 0:
+            matches = _completed(matches, shapes, n_beats, k)
         if (share := _share_within(matches, best_possible, slack)) >= target:
-            break
-    else:
-        log.warning("after %d passes only %.1f%% of audited matches are close enough", max_passes, 100 * share)
-
-    short = shapes.join(matches.where(F.col("pos") == k), list(BEAT), "left_anti")
-    while (beats := _some(short)).num_rows:
-        matches = checkpointed(_closest(_search_exactly(shapes, beats, k).unionByName(matches.drop("pos")), k))
-        short = checkpointed(
-            short.join(shapes.sparkSession.createDataFrame(beats.select(BEAT)), list(BEAT), "left_anti")
-        )
-    return matches
+            return matches
+    raise QualityError(f"after {max_passes} passes only {share:.1%} of the audited matches are close enough")
 
 
-def _some(shapes: DataFrame) -> pa.Table:
-    return shapes.orderBy(F.xxhash64(*BEAT)).limit(_EXACT_BEATS).toArrow()
+def _completed(matches: DataFrame, shapes: DataFrame, n_beats: int, k: int) -> DataFrame:
+    """Add exact matches for the beats whose whole run held fewer than ``k`` beats of other strips."""
+    short = shapes.join(matches.where(F.col("pos") == k), list(BEAT), "left_anti")
+    if not (n_short := short.count()):
+        return matches
+    found = _search_exactly(short, n_short, shapes, n_beats, k)
+    return checkpointed(_closest(found.unionByName(matches.drop("pos")), k))
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
@@ -79,39 +87,49 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
 
 def _share_within(matches: DataFrame, best_possible: DataFrame, slack: float) -> float:
     limits = best_possible.select(*BEAT, "pos", (slack * F.col("distance") + _RESOLUTION).alias("limit"))
-    # The audit has at most k rows for each of _EXACT_BEATS beats.
-    good = matches.join(F.broadcast(limits), [*BEAT, "pos"]).where(F.col("distance") <= F.col("limit")).count()
-    return good / n_audited if (n_audited := best_possible.count()) else 1.0
+    is_close = (F.col("distance") <= F.col("limit")).cast("double")
+    return matches.join(limits, [*BEAT, "pos"]).agg(F.avg(is_close)).first()[0] or 0.0
 
 
-def _search_exactly(shapes: DataFrame, beats: pa.Table, k: int) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for candidates in _runs(batches, 4 * _CELL_BEATS):
-            yield from _nearest_pairs(beats, candidates, k).to_batches()
+def _search_exactly(beats: DataFrame, n_beats: int, shapes: DataFrame, n_shapes: int, k: int) -> DataFrame:
+    """Every block of ``beats`` against every block of ``shapes``, one pair of blocks at a time."""
+    blocks = {"row": math.ceil(n_beats / _CELL_BEATS), "column": math.ceil(n_shapes / _EXACT_BLOCK)}
+
+    def dealt(rows: DataFrame, own: str, every: str):
+        return rows.select(
+            *[F.col(name).alias(name) for name in rows.columns],
+            F.pmod(F.xxhash64(*BEAT), F.lit(blocks[own])).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks[every] - 1))).alias(every),
+        ).groupBy(*blocks)
+
+    def search(asked: pa.Table, candidates: pa.Table) -> pa.Table:
+        return _nearest_pairs(asked, candidates, k) if len(asked) and len(candidates) else pa.table({})
 
-    return shapes.mapInArrow(search, _PAIRS)
+    return dealt(beats, "row", "column").cogroup(dealt(shapes, "column", "row")).applyInArrow(search, _PAIRS)
 
 
 def _search_cells(shapes: DataFrame, position: Column, k: int, seed: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, _RUN_BEATS):
-            for members in _cells(as_matrix(run["shape"]), np.arange(run.num_rows), np.random.default_rng(seed)):
-                cell = run.take(members)
-                yield from _nearest_pairs(cell, cell, k).to_batches()
+            points, strips, everyone = as_matrix(run["shape"]), run["segment_id"].to_numpy(), np.arange(len(run))
+            for members, guests in _cells(points, strips, everyone, everyone[:0], np.random.default_rng(seed)):
+                yield from _nearest_pairs(run.take(members), run.take(np.append(members, guests)), k).to_batches()
 
     # The hash spreads equal shapes over tasks and mixes their segments.
     placed = shapes.withColumns({"_position": position, "_tie": F.xxhash64(F.lit(seed), *BEAT)})
     return in_ordered_parts(placed, "_position", "_tie").select(*shapes.columns).mapInArrow(search, _PAIRS)
 
 
-def _curve_position(sample: np.ndarray, seed: int) -> Column:
-    """The place on a Z-order curve through the sample's main directions, turned at random."""
-    main = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=len(sample) < _CURVE_AXES)[2][:_CURVE_AXES]
-    axes = main.T @ np.linalg.qr(np.random.default_rng(seed).normal(size=(len(main), len(main))))[0]
-    edges = np.quantile(sample @ axes, np.arange(1, 1 << _CURVE_BITS) / (1 << _CURVE_BITS), axis=0).T
+def _curve_position(mean: np.ndarray, spread: np.ndarray, seed: int) -> Column:
+    """The place on a Z-order curve through the main directions of all shapes, turned at random."""
+    main = np.linalg.eigh(spread)[1][:, -_CURVE_AXES:]
+    axes = main @ np.linalg.qr(np.random.default_rng(seed).normal(size=(main.shape[1],) * 2))[0]
+    scaled = axes / np.sqrt(np.maximum(np.diag(axes.T @ spread @ axes), _RESOLUTION**2))
 
     def position(shapes: pa.Array) -> pa.Array:
-        ranks = [np.searchsorted(*pair) for pair in zip(edges, (as_matrix(shapes) @ axes).T)]
+        # This is close to the normal distribution function, so the cells of the curve fill about evenly.
+        shares = (1 + np.tanh(0.85 * (as_matrix(shapes) - mean) @ scaled)) / 2
+        ranks = (np.nan_to_num(shares.T) * ((1 << _CURVE_BITS) - 1)).astype(np.int64)
         code = np.zeros(len(shapes), dtype=np.int64)
         for bit in reversed(range(_CURVE_BITS)):
             for rank in ranks:
@@ -132,15 +150,28 @@ def _runs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _cells(points: np.ndarray, members: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
-    """Halve the members along directions in which they spread, until each part is a cell."""
+def _cells(
+    points: np.ndarray, strips: np.ndarray, members: np.ndarray, guests: np.ndarray, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve the members along directions in which they spread, until each part is a cell; yield it with its guests."""
     if len(members) <= _CELL_BEATS:
-        yield members
+        yield members, guests
         return
     few = points[random.choice(members, 64)]
     direction = np.linalg.svd(few - few.mean(axis=0), full_matrices=False)[2][0]
-    for half in np.array_split(members[np.argsort(points[members] @ direction, kind="stable")], 2):
-        yield from _cells(points, half, random)
+    halves = np.array_split(members[np.argsort(points[members] @ direction, kind="stable")], 2)
+    for half, other_half in (halves, halves[::-1]):
+        yield from _cells(points, strips, half, _guests(points, strips, half, np.append(other_half, guests)), random)
+
+
+def _guests(points: np.ndarray, strips: np.ndarray, members: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """If one strip all but fills ``members``: the beats of other strips, among those ``outside``, nearest to it."""
+    names, counts = np.unique(strips[members], return_counts=True)
+    if len(members) - counts.max() >= _GUESTS:
+        return outside[:0]
+    dominant = names[counts.argmax()]
+    others, centre = outside[strips[outside] != dominant], points[members[strips[members] == dominant]].mean(axis=0)
+    return others[np.argsort(((points[others] - centre) ** 2).sum(axis=1), kind="stable")[: len(members)]]
 
 
 def _nearest_pairs(beats: pa.Table, candidates: pa.Table, k: int) -> pa.Table:

@@ -18,6 +18,10 @@ from wardwave.sources.versions import Versions
 HELD_OUT = 48 * HOUR
 
 
+class QualityError(RuntimeError):
+    """An iterative method did not reach the quality that it promises, so it returns nothing."""
+
+
 def cutoff(rows: DataFrame, time: str, held_out: timedelta) -> Column:
     """The last instant that a model may learn from, as a constant."""
     newest = rows.agg(F.max(F.unix_micros(time))).first()[0] or 0
