@@ -4,6 +4,7 @@ import pytest
 
 from tests import awkward
 from wardwave.session import local_session, settings
+from wardwave.sources import files
 from wardwave.sources.database import JDBC_SETTINGS
 
 
@@ -34,19 +35,32 @@ def database(spark, tmp_path):
         yield
 
 
+@pytest.fixture
+def restart(monkeypatch):
+    """A call after which the library acts as a new process, to which all existing files are foreign."""
+    return lambda: monkeypatch.setattr(files, "THIS_RUN", files.Run())
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def ward_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def ward_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def large_dir(data_root):
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -57,13 +57,16 @@ def assert_same(found, expected, tolerance=1e-9):
     """Two Arrow tables have the same columns, types and rows, in any order. Only doubles may differ slightly."""
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
-    order = [(f.name, "ascending") for f in sorted(found.schema, key=lambda f: pa.types.is_floating(f.type))]
+    flat = [f for f in found.schema if not pa.types.is_list(f.type)]
+    order = [(f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))]
     found, expected = found.sort_by(order), expected.sort_by(order)
     for name in found.column_names:
         if pa.types.is_floating(found[name].type):
             slack = tolerance if found[name].type == pa.float64() else 0
             assert found[name].is_null().equals(expected[name].is_null()), name
             np.testing.assert_allclose(found[name].to_numpy(), expected[name].to_numpy(), slack, slack, err_msg=name)
+        elif pa.types.is_list(found[name].type):
+            assert list(map(repr, found[name].to_pylist())) == list(map(repr, expected[name].to_pylist())), name
         elif not found[name].equals(expected[name]):
             pairs = zip(found[name].to_pylist(), expected[name].to_pylist())
             raise AssertionError(f"{name}: {next(pair for pair in pairs if pair[0] != pair[1])}")
@@ -92,14 +95,18 @@ def clear_beats(mv, fs):
     return tops[np.diff(tops, prepend=-wide - 1) > wide]
 
 
-def assert_rates_agree(leads):
-    """For ``(signal, fs, rate)`` triples: gated leads have no rate, and clear ones are mostly within 5%."""
+def assert_rates_agree(leads, before=0, after=0):
+    """For ``(signal, fs, rate)`` triples: gated leads have no rate, and clear ones are mostly within 5%.
+
+    Only beats with ``before`` and ``after`` seconds of signal around them count.
+    """
     close = []
     for mv, fs, rate in leads:
         assert rate == -1 or 40 <= rate <= 200
         if len(mv) == 0 or not np.isfinite(mv).all() or max(mv) < 0.2:
             assert rate == -1
         elif len(beats := clear_beats(mv, fs)) >= 10:
+            beats = beats[(beats >= int(before * fs)) & (len(mv) - beats >= int(after * fs))]
             rates = [r for r in 60 * fs / np.diff(beats) if 40 <= r <= 200] or [-1]
             close.append(abs(rate / np.mean(rates) - 1) <= 0.05)
     assert close and np.mean(close) >= 0.85

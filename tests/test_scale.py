@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame
+from wardwave.functions.times import DAY
 from wardwave.operators import continuity, monitor, readings, segments
 from wardwave.operators.lookups import join_lookup
 from wardwave.plans import monitor as monitor_plans
@@ -25,6 +26,7 @@ BUILT_INS_ONLY = [
     *"decode_messages dedupe_samples message_disorder append_recordings archive_coverage column_counts".split(),
     *"to_segments correct_rpeaks median_beat_template signal_gaps flatline_episodes resample_leads".split(),
     *"hr_alarm_episodes hr_rolling_baseline hr_before_events cohort_hr_summary batch_counter_resets".split(),
+    *"alarm_outcomes reconcile_consumers".split(),
 ]
 
 
@@ -67,8 +69,9 @@ def test_file_names_are_decoded_per_split_and_not_per_line(spark, tmp_path):
         (10**6, segments.bundle_samples),
         (60 * 10**6, lambda rows: readings.hr_rolling_baseline(readings.readings(rows))),
         (0, monitor.hr_series),
+        (10**5, lambda rows: segments.signal_blocks(rows, DAY, "time", 500, 50)),
     ],
-    ids=["traces", "resampling", "as of", "bundles", "rolling baseline", "series of copies"],
+    ids=["traces", "resampling", "as of", "bundles", "rolling baseline", "series of copies", "one long window"],
 )
 def test_one_patient_is_spread_over_the_tasks(spark, step_us, operator):
     rows = spark.range(60_000).select(

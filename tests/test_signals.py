@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rates_agree, at, clear_beats, clock, duck, ecg, frame, rows_of
+from tests.support import assert_rates_agree, assert_same, at, clear_beats, clock, duck, ecg, frame, rows_of
+from wardwave.functions import qrs
+from wardwave.functions.sql import register_functions
+from wardwave.functions.times import HOUR
 from wardwave.operators import beats, segments
 from wardwave.plans import signals, terms
 from wardwave.schemas import RATES
@@ -65,11 +68,82 @@ def test_strips_without_usable_beats_have_no_rate(spark):
         [],
         [*beating, np.nan],
     ]
-    table = frame(spark, [(i, 100, list(mv)) for i, mv in enumerate(strips)] + [(9, 1e12, list(beating))], STRIP)
+    beyond_reason = [(9 + i, fs, list(beating)) for i, fs in enumerate([1e12, 1e308, 5e-324])]
+    table = frame(spark, [(i, 100, list(mv)) for i, mv in enumerate(strips)] + beyond_reason, STRIP)
     assert {hr for (hr,) in rows_of(segments.lead_heart_rate(table), "hr")} == {-1}
     assert rows_of(segments.lead_heart_rate(table, threshold=0.1).where("hr > 0"), "segment_id", "hr") == [(2, 60)]
 
 
+@pytest.mark.parametrize("fs", [125, 360])
+@pytest.mark.parametrize("step_at", [4, 10, 30, 55])
+@pytest.mark.parametrize(("first", "then"), [(2.5, 0.5), (4, 0.5), (0.5, 2.5), (0.5, 4)])
+def test_the_detector_follows_a_step_in_amplitude(fs, step_at, first, then):
+    times = np.arange(0.4, 59.8, 0.8)
+    found = qrs.detect_beats(ecg(times, 60, fs, np.where(times < step_at, first, then), noise=0.005), fs) / fs
+    near = np.abs(times[:, None] - found) <= 0.05
+    assert near.any(axis=1).mean() >= 0.95 and near.any(axis=0).mean() >= 0.95
+
+
+@pytest.mark.parametrize("noise", [0, 0.01, 0.05])
+@pytest.mark.parametrize("p_waves", [0, 0.15])
+def test_a_real_pause_stays_empty(noise, p_waves):
+    times, t = [*np.arange(0.5, 10), *np.arange(25.5, 30)], np.arange(30 * 250) / 250
+    unconducted = sum(p_waves * np.exp(-0.5 * ((t - wave) / 0.025) ** 2) for wave in np.arange(10.3, 25))
+    found = qrs.detect_beats(ecg(times, 30, 250, noise=noise) + unconducted, 250) / 250
+    np.testing.assert_allclose(found, times, atol=0.05)
+
+
+def test_the_lead_heart_rate_can_be_called_from_sql(spark):
+    register_functions(spark)
+    beating = ecg(np.arange(0.5, 10), 10, 100).tolist()
+    strips = [(1, 100, beating), (2, 1e308, beating), (3, None, beating), (4, 100, None), (5, 100, [*beating, None])]
+    found = spark.sql("SELECT segment_id, lead_heart_rate(signal, fs) AS hr FROM {t}", t=frame(spark, strips, STRIP))
+    assert rows_of(found) == [(1, 60), (2, -1), (3, -1), (4, -1), (5, -1)]
+    pulses = "transform(sequence(1, 3600), i -> if(i % 300 = 150, 1, 0))"
+    assert spark.sql(f"SELECT lead_heart_rate(s, 360.0) FROM (SELECT explode(array({pulses})) AS s)").first()[0] == 72
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "ward_dir"])
+def test_the_summary_in_sql_is_that_of_the_strip_rates(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    connection = duck(data_dir)
+    connection.register("rates", signals.lead_heart_rate(spark, data_dir).toArrow())
+    statement = """
+    SELECT signame, lead, count(*) AS n_strips,
+           count(*) FILTER (len(signal) = 0 OR len([x FOR x IN signal IF NOT isfinite(x)]) > 0 OR list_max(signal) < 0.2)
+               AS n_gated,
+           count(rate) AS n_rated, min(rate) AS min_hr, avg(rate) AS mean_hr, max(rate) AS max_hr
+    FROM lead_segments JOIN (SELECT segment_id, nullif(hr, -1) AS rate FROM rates) USING (segment_id) GROUP BY ALL
+    """
+    assert_same(signals.patient_rates_sql(spark, data_dir).toArrow(), connection.sql(statement).to_arrow_table())
+
+
+def test_deleting_quiet_samples_never_slows_the_given_strips(spark, large_dir):
+    found = signals.lead_heart_rate_quiet_dropped(spark, large_dir)
+    assert rows_of(found, "segment_id", "whole_signal_hr") == rows_of(signals.lead_heart_rate(spark, large_dir))
+    rates = rows_of(found, "hr", "whole_signal_hr")
+    assert all(hr == -1 or 40 <= hr <= 200 for hr, _ in rates)
+    assert np.median([hr / whole for hr, whole in rates if hr > 0 and whole > 0]) > 1
+
+
+def test_beats_at_the_edges_of_a_minute_do_not_count(spark):
+    mv = ecg([0.1, 0.6, 1.6, 2.6, 3.6, 4.1], 4.4, 360)
+    samples = frame(spark, [("p", at(i / 360), value, value, 0) for i, value in enumerate(mv.tolist())], SAMPLE)
+    assert rows_of(segments.heart_rate(samples, frame(spark, [], "signame string, fs double")), *RATES) == [(60, 60, -1)]
+
+
+def test_rates_found_in_blocks_are_those_of_the_whole_signal(spark):
+    times = np.cumsum(np.random.default_rng(0).uniform(0.6, 1.2, 330))
+    mv, rates = ecg(times, 280, 100, noise=0.01).tolist(), frame(spark, [("p", 100)], "signame string, fs double")
+    rows = [("p", at(i / 100), value, value / (1 if i < 300 else 8), value / 8) for i, value in enumerate(mv)]
+    samples = frame(spark, [*rows, *[("few", at(i), 1, 1, 1) for i in range(3)]], SAMPLE)
+    [whole] = rows_of(segments.heart_rate(samples, rates, HOUR))
+    assert rows_of(segments.heart_rate_in_blocks(samples, rates, HOUR, "time")) == [whole]
+    [blocked] = rows_of(segments.heart_rate_in_blocks(samples, rates, HOUR, "time", block=2500, overlap=1000))
+    assert blocked[:4] == whole[:4] and blocked[6:] == (-1, len(mv))
+    assert blocked[4] == pytest.approx(whole[4], rel=1e-6) and blocked[5] == pytest.approx(whole[5], rel=0.005)
+
+
 def test_known_rates_whatever_the_row_order(spark):
     steps = {"w0": 360, "w1": 300, "w2": 257, "w3": 200}
     i, step = F.col("id"), F.col("step")
@@ -159,7 +233,8 @@ def test_minute_rates_agree_with_their_clear_beats(spark, request, folder):
     assert {key: row.n_samples for key, row in found.items()} == {
         (name, start): len(mv) for name, start, _, _, mv in minutes
     }
-    assert_rates_agree((mv, fs, found[name, start][f"hr{lead[-1]}"]) for name, start, lead, fs, mv in minutes)
+    rated = [(mv, fs, found[name, start][f"hr{lead[-1]}"]) for name, start, lead, fs, mv in minutes]
+    assert_rates_agree(rated, before=0.2, after=0.4)
 
 
 def test_detected_peaks_are_the_clear_beats(spark, ward_dir):

@@ -7,8 +7,8 @@ from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from tests.streaming import deliveries, fail_after, rate_rows, replay
 from tests.support import assert_rates_agree, assert_same, at, clock, duck, ecg, frame, message, rows_of, sql
 from wardwave.jobs import maintenance
 from wardwave.jobs.loading import write_heart_rates
@@ -20,46 +20,15 @@ from wardwave.schemas import HEART_RATES, MESSAGES, SAMPLES
 from wardwave.session import settings
 from wardwave.sources.chunked import ChunkedTable, heart_rate_table, quarantine_table, sample_table
 from wardwave.sources.dataset import table_path
-from wardwave.sources.parquet import read_parquet
 from wardwave.sources.stored import read_table
 from wardwave.sources.topic import FolderTopic, heart_rate_feed
 from wardwave.sources.versions import Versions
 from wardwave.streaming import heart_rate, ingest, readings, traffic
-from wardwave.streaming.replay import replay
 from wardwave.streaming.runner import run_to_end, to_parquet
 
 MINUTE = timedelta(minutes=1)
 
 
-def deliveries(spark, *pieces):
-    """Each piece lists ``(arrival, value)``; the messages are numbered through."""
-    numbers = iter(range(10**6))
-    return [frame(spark, [(next(numbers), 0, at(t), value) for t, value in piece], MESSAGES) for piece in pieces]
-
-
-def rate_rows(spark, *pieces):
-    """Each piece lists ``(time, rate)`` of one patient; the rows are numbered through."""
-    numbers = iter(range(10**6))
-    return [
-        frame(spark, [(next(numbers), 1, "p", at(t), hr, hr, hr) for t, hr in piece], HEART_RATES) for piece in pieces
-    ]
-
-
-def fail_after(monkeypatch, owner, name, start, call=1):
-    """Run the job and let it die right after that call of ``owner.name``."""
-    original, calls = getattr(owner, name), []
-
-    def failing(*args, **kwargs):
-        calls.append(original(*args, **kwargs))
-        if len(calls) == call:
-            raise RuntimeError("stopped by the test")
-        return calls[-1]
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(owner, name, failing)
-        run_to_end(start)
-
-
 def assert_batches_never_fall(data_dir, stored, above):
     connection = duck(data_dir)
     connection.register("stored", stored)
@@ -280,7 +249,7 @@ def test_restarts_never_split_a_session(spark, tmp_path):
         spark, [(0, message("p", 0)), (2, "junk")], [(2, message("p", 1))], [(4.000001, message("p", 2))]
     )
     replay(lambda: traffic.signal_sessions_stream(spark, topic, target, checkpoint, None), (FolderTopic(topic), pieces))
-    found = rows_of(read_parquet(spark, traffic.SESSIONS, target), "session_start", "session_end", "n_messages")
+    found = rows_of(traffic.signal_sessions(spark, target).read(), "session_start", "session_end", "n_messages")
     assert found == [(clock(0), clock(2), 2), (clock(4.000001), clock(4.000001), 1)]
 
 
@@ -312,5 +281,5 @@ def test_the_live_join_does_not_depend_on_which_stream_leads(spark, tmp_path, ra
         (FolderTopic(topic), signal),
         (heart_rate_feed(source), rates),
     )
-    found = rows_of(readings.live_traces(spark, target).read(), "batch_start", "avg_hr")
+    found = rows_of(readings.live_traces(spark, target), "batch_start", "avg_hr")
     assert found == [(clock(t), hr) for t, hr in ((-2, None), (0, 60), (180, 60), (182, None), (200, None), (202, 90))]

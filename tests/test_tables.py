@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, clock, frame, rows_of
+from wardwave import cli
 from wardwave.functions.times import HOUR, SECOND
 from wardwave.jobs import loading, maintenance
 from wardwave.jobs.rollup import HourlyRollup
@@ -16,7 +17,6 @@ from wardwave.sources import chunked, stored
 from wardwave.sources.chunked import VerificationError, sample_table
 from wardwave.sources.dataset import load
 from wardwave.sources.dumps import read_dump
-from wardwave.sources.files import Folder
 from wardwave.sources.versions import Versions
 
 CHUNK_0 = int(at(0).timestamp())
@@ -35,7 +35,14 @@ def samples(spark, *seconds, name="p", mv=0.5):
 
 
 def times(table):
-    return [(time - clock(0)).total_seconds() for (time,) in rows_of(table.read(), "time")]
+    """The times of the table's rows, on which the library and Spark's own reader must agree."""
+    rows = rows_of(table.read(), "time")
+    assert rows == rows_of(table.spark.read.parquet(table.folder.path), "time")
+    return [(time - clock(0)).total_seconds() for (time,) in rows]
+
+
+def files_per_chunk(table):
+    return [len(table.files(chunk)) for chunk in table.chunks()]
 
 
 @pytest.fixture
@@ -52,19 +59,20 @@ def test_a_range_read_touches_only_its_chunks(table):
     assert len(table.read_newest(10 * SECOND).inputFiles()) == 2
 
 
-def test_a_streams_earlier_loads_are_not_opened_again(spark, tmp_path):
+def test_the_table_is_ordinary_partitioned_parquet(spark, tmp_path):
     table = sample_table(spark, str(tmp_path))
-    for batch in ((0, 1), (20, 31), (40, 41), (31, 42)):
+    for batch in ((0, 1), (20, 31), (40, 61), (31, 62)):
         table.append_new(samples(spark, *batch))
-    assert times(table) == [0, 1, 20, 31, 40, 41, 42]
-    assert len(table.read(at(1), at(20)).inputFiles()) == 1
-    assert rows_of(table.read_newest(10 * SECOND), "id") == [(1000 * t,) for t in (20, 31, 40, 41, 42)]
+    assert times(table) == [0, 1, 20, 31, 40, 61, 62]
+    plain = spark.read.parquet(str(tmp_path))
+    assert plain.columns == [*table.read().columns, "chunk_start"]
+    assert rows_of(plain.where(F.col("chunk_start") == CHUNK_0 + 60), "id") == [(61_000,), (62_000,)]
 
 
 def test_a_table_keeps_its_chunk_width(spark, tmp_path):
     sample_table(spark, str(tmp_path), chunk=HOUR).append(samples(spark, 0, 1800, 3600))
     reopened = sample_table(spark, str(tmp_path))
-    assert reopened.chunk == HOUR and list(reopened.loads()) == [CHUNK_0, CHUNK_0 + 3600]
+    assert reopened.chunk == HOUR and reopened.chunks() == [CHUNK_0, CHUNK_0 + 3600]
     assert reopened.read(at(1700), at(1900)).count() == 1
 
 
@@ -80,20 +88,24 @@ def test_a_key_of_time_alone_drops_other_patients(spark, table, tmp_path):
     assert rows_of(table.read(end=at(2)), "time", "signame") == [(clock(0), "p"), (clock(1), "other")]
 
 
-def test_a_straddling_chunk_stays_whole_and_own_files_are_freed(table, tmp_path):
-    maintenance.expire_chunks(table, at(150))
+def test_expiry_through_a_newly_opened_table_frees_the_disk(spark, table, tmp_path):
+    cli.main(["expire_chunks", "--table", f"{tmp_path}/table", "--now", at(150).isoformat()])
     assert times(table) == [60, 119, 150]
-    assert not Path(tmp_path, "table", f"chunk_start={CHUNK_0}").exists() and table.unused_paths() == []
+    assert not Path(tmp_path, "table", f"chunk_start={CHUNK_0}").exists()
+    table.append_new(samples(spark, 0))
+    assert times(table) == [0, 60, 119, 150]
 
 
-def test_files_of_another_run_leave_the_table_but_not_the_disk(spark, table, tmp_path):
+def test_expired_files_of_another_process_are_listed_and_never_deleted(spark, table, tmp_path, restart):
     files = set(tmp_path.rglob("*.parquet"))
-    later = sample_table(spark, f"{tmp_path}/table")
-    maintenance.expire_chunks(later, at(150))
-    assert times(table) == [60, 119, 150] and set(tmp_path.rglob("*.parquet")) == files
-    assert [Path(path).parent.name for path in later.unused_paths()] == [f"chunk_start={CHUNK_0}"]
-    later.append_new(samples(spark, 0))
-    assert times(table) == [0, 60, 119, 150]
+    foreign = [str(path) for path in files if path.parent.name == f"chunk_start={CHUNK_0}"]
+    restart()
+    table.append(samples(spark, -1, 1))
+    assert maintenance.archive_and_expire(table, f"{tmp_path}/dumps").left_to_delete == foreign
+    assert maintenance.expire_chunks(table, at(150)) == foreign
+    assert times(table) == [0, 59.999, 60, 119, 150] and set(tmp_path.glob("table/*/*.parquet")) == files
+    log = rows_of(maintenance.maintenance_log(spark, f"{tmp_path}/dumps"), "chunk_start", "expired")
+    assert log[:2] == [(clock(-60), True), (clock(0), False)]
 
 
 @pytest.mark.parametrize(
@@ -118,7 +130,7 @@ def test_rows_stored_after_the_dump_are_not_dropped(spark, table, tmp_path, monk
 
 def test_a_run_that_stopped_after_its_dump_reuses_it(spark, table, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(table, "drop", stop)
+        patch.setattr(table, "remove", stop)
         maintenance.archive_and_expire(table, f"{tmp_path}/dumps", at(180))
     for _ in range(2):
         maintenance.archive_and_expire(table, f"{tmp_path}/dumps", at(180))
@@ -157,36 +169,55 @@ def test_any_valid_name_can_be_archived(spark, tmp_path):
 
 
 def test_every_expired_row_can_be_restored(spark, table, tmp_path):
+    table.append(samples(spark, 5, name="two\nlines"))
     before = rows_of(table.read())
     maintenance.archive_and_expire(table, f"{tmp_path}/dumps")
+    # This older dump, with one cut-off line, is made up for the test.
+    (tmp_path / "dumps" / "older").mkdir()
+    (tmp_path / "dumps" / "older" / "0.csv").write_text('header\n7,1,"cut\n-1,1,q,2024-11-03 05:00:00,1,2,3\n')
     for _ in range(2):
         loading.restore_archives(spark, *(f"{tmp_path}/{name}" for name in ("dumps", "table", "history", "bad")))
-    history = loading.history_table(spark, f"{tmp_path}/history").read()
-    assert rows_of(history) == [(*row, "archive" if row[3] < clock(60) else "live", 1) for row in before]
+    assert rows_of(loading.read_history(spark, f"{tmp_path}/history")) == [
+        (-1, 1, "q", clock(-3600), 1, 2, 3, "archive", 1),
+        *((*row, "archive" if row[3] < clock(60) else "live", 1) for row in before),
+    ]
+    damaged = Versions(spark, f"{tmp_path}/bad").read(loading.REJECTED_LINES)
+    assert rows_of(damaged) == [("older/0.csv", 1, '7,1,"cut', "field_count")]
 
 
-def test_compaction_that_stops_between_chunks_loses_and_repeats_nothing(spark, table, monkeypatch):
+@pytest.mark.parametrize("n_removed", [0, 1, 4])
+@pytest.mark.parametrize("same_process", [True, False])
+def test_a_stopped_compaction_loses_and_repeats_nothing(spark, table, monkeypatch, restart, n_removed, same_process):
     table.append(samples(spark, 1, 61, 151))
-    before, write = rows_of(table.read()), Folder.write_note
-
-    def write_once(folder, name, value):
-        (write if str(CHUNK_0) in name else stop)(folder, name, value)
-
+    before, remove = times(table), table.remove
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "write_note", write_once)
+        patch.setattr(table, "remove", lambda files: (remove(files[:n_removed]), stop()))
         maintenance.compact_chunks(table)
-    assert rows_of(table.read()) == before
-    assert maintenance.compact_chunks(table) == [CHUNK_0, CHUNK_0 + 60]
-    assert rows_of(table.read()) == before and [len(names) for names in table.loads().values()] == [1, 1, 2]
+    assert len(times(table)) == len(set(times(table)))
+    if not same_process:
+        restart()
+    for _ in range(2):
+        assert maintenance.compact_chunks(table) == [CHUNK_0, CHUNK_0 + 60]
+    assert times(table) == before
+    assert files_per_chunk(table) == [1, 1, 2] or not same_process
 
 
-def test_compaction_refuses_a_rewrite_that_lost_rows(spark, table, monkeypatch):
+def test_compaction_refuses_a_rewrite_that_lost_rows(spark, table, tmp_path, monkeypatch):
     table.append(samples(spark, 1))
-    loads, write = table.loads(), chunked.write_parquet
+    files, write = set(tmp_path.rglob("*.parquet")), chunked.write_parquet
     monkeypatch.setattr(chunked, "write_parquet", lambda rows, *args: write(rows.where("id > 0"), *args))
     with pytest.raises(VerificationError):
         maintenance.compact_chunks(table)
-    assert table.loads() == loads
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_table_of_another_process_is_compacted_into_a_copy(spark, table, tmp_path, restart):
+    table.append(samples(spark, *range(1, 40)), files_by=F.col("id") % 7)
+    restart()
+    cli.main(["compact_into", "--table", f"{tmp_path}/table", "--target", f"{tmp_path}/copy", "--rows-per-file", "25"])
+    copy = sample_table(spark, f"{tmp_path}/copy")
+    assert times(copy) == times(table)
+    assert (files_per_chunk(table), files_per_chunk(copy)) == ([8, 1, 1], [2, 1, 1])
 
 
 def test_compacted_chunks_have_one_file(spark, awkward_dir):
@@ -210,7 +241,7 @@ def test_the_rollup_takes_late_rows_and_ignores_retries(spark, tmp_path):
     )
     for rows in (first, late, first):
         rollup.add(rows)
-    assert rows_of(rollup.summary.read()) == [("p", clock(0), 2, 60, 70, 80, 60), ("p", clock(3600), 1, 90, 90, 90, 90)]
+    assert rows_of(rollup.read()) == [("p", clock(0), 2, 60, 70, 80, 60), ("p", clock(3600), 1, 90, 90, 90, 90)]
 
 
 def test_readers_never_see_an_unfinished_version(spark, tmp_path):
@@ -222,10 +253,11 @@ def test_readers_never_see_an_unfinished_version(spark, tmp_path):
     assert versions.read("id bigint").count() == 1
 
 
-def test_only_versions_of_this_run_are_pruned(spark, tmp_path):
-    for writer, n in ((Versions(spark, str(tmp_path)), 1), (Versions(spark, str(tmp_path), keep=1), 3)):
+def test_only_versions_of_this_run_are_pruned(spark, tmp_path, restart):
+    for n in (1, 3):
+        restart()
         for _ in range(n):
-            with writer.publishing():
+            with Versions(spark, str(tmp_path), keep=1).publishing():
                 pass
     assert sorted(int(path.name) for path in tmp_path.glob("0*")) == [1, 4]
 

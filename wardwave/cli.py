@@ -12,7 +12,7 @@ from typing import Any, get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardwave.jobs import export, learning, loading, maintenance, monitor, publish, rollup, service
+from wardwave.jobs import export, learning, loading, maintenance, monitor, publish, review, rollup, service
 from wardwave.plans.catalog import PLANS
 from wardwave.session import job_session
 from wardwave.sources.chunked import ChunkedTable
@@ -39,8 +39,10 @@ JOBS: tuple[Callable[..., Any], ...] = (
     loading.restore_archives,
     maintenance.archive_snapshot,
     maintenance.archive_and_expire,
-    maintenance.compact_chunks,
-    maintenance.unused_paths,
+    maintenance.expire_chunks,
+    maintenance.compact_into,
+    review.export_event_signals,
+    review.reconcile_consumers,
     monitor.current_snapshot,
     monitor.refresh_monitor,
     rollup.update_hourly_rollup,

@@ -20,6 +20,12 @@ def beat_rate(distance: Column, fs: ColumnOrName) -> Column:
     return F.try_divide(60 * column(fs), distance)
 
 
+def plausible_rates(peaks: Column, fs: ColumnOrName) -> Column:
+    """For each of the ``peaks``, its rate from the one before; null for the first and where that is implausible."""
+    every = F.transform(peaks, lambda beat, i: beat_rate(beat - F.get(peaks, i - 1), fs))
+    return F.transform(every, lambda rate: F.when(rate.between(LOWEST_RATE, HIGHEST_RATE), rate))
+
+
 def mean_beat_rate(peaks: Column, fs: ColumnOrName) -> Column:
     """The mean of the plausible rates between successive ``peaks``, or ``NO_RATE``.
 
@@ -27,8 +33,7 @@ def mean_beat_rate(peaks: Column, fs: ColumnOrName) -> Column:
     """
 
     def rates(beats: Column) -> Column:
-        every = F.transform(beats, lambda beat, i: beat_rate(beat - F.get(beats, i - 1), fs))
-        return F.filter(every, lambda rate: rate.between(LOWEST_RATE, HIGHEST_RATE))
+        return F.array_compact(plausible_rates(beats, fs))
 
     def mean(values: Column) -> Column:
         return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))

@@ -13,7 +13,7 @@ from wardwave.functions.text import parse_decimal
 from wardwave.functions.times import HOUR, MINUTE
 from wardwave.functions.waveform import GATE_MV
 from wardwave.jobs.publish import read_timed_lines
-from wardwave.operators.archives import merge_history, parse_archive_lines
+from wardwave.operators.archives import good_entries, merge_history
 from wardwave.operators.messages import judge_messages, sample_fault, with_row_labels
 from wardwave.operators.ordering import evaluated_once
 from wardwave.operators.recordings import LEAD_POSITIONS, signal_file_name, split_leads
@@ -21,14 +21,16 @@ from wardwave.operators.segments import heart_rate
 from wardwave.schemas import ARRIVAL_ORDER, FILE_LINES, LEADS, MESSAGES, SAMPLES
 from wardwave.sources.chunked import ChunkedTable
 from wardwave.sources.dataset import read_sampling_rates
+from wardwave.sources.dumps import read_archive
 from wardwave.sources.parquet import read_parquet, write_parquet
 from wardwave.sources.scratch import cached
 from wardwave.sources.stored import KeyedTable, open_heart_rates, open_samples, read_table
-from wardwave.sources.text_files import read_file_lines
 from wardwave.sources.versions import Versions
 
 REJECTED_LINES = f"{FILE_LINES}, reject_reason string"
 
+_HISTORY = f"{SAMPLES}, origin string, n_archived bigint"
+
 
 def next_batchnum(table: KeyedTable) -> int:
     """A batch number, at least 1, above every one in the table."""
@@ -81,9 +83,9 @@ def bulk_load_recordings(
         Versions(spark, quarantine).write(judged.where(~accepted).select(*place, "line", "reject_reason"))
 
 
-def history_table(spark: SparkSession, path: str, chunk: timedelta = HOUR) -> ChunkedTable:
+def read_history(spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The restored sample history, with each row's ``origin`` and the number of dump lines that hold it."""
-    return ChunkedTable(spark, path, f"{SAMPLES}, origin string, n_archived bigint", chunk=chunk)
+    return ChunkedTable(spark, Versions.resolve(spark, path), _HISTORY).read(start, end)
 
 
 def restore_archives(
@@ -91,14 +93,14 @@ def restore_archives(
 ) -> None:
     """Rebuild the whole history from the dumps and the live table, each sample once.
 
-    The result replaces what an earlier run wrote. Damaged lines become the current version of ``quarantine``.
+    The result, in time chunks, becomes the current version of ``target``, and the damaged lines that of ``quarantine``.
     """
-    parsed = parse_archive_lines(read_file_lines(spark, archive, with_folder=True))
-    accepted = F.col("reject_reason").isNull()
-    merged = merge_history(read_table(spark, samples, SAMPLES), parsed.where(accepted).drop("line", "reject_reason"))
-    history = history_table(spark, target, chunk)
-    history.rewrite(history.loads(), merged)
-    Versions(spark, quarantine).write(parsed.where(~accepted).select("file_name", "line_no", "line", "reject_reason"))
+    parsed = read_archive(spark, archive)
+    merged = merge_history(read_table(spark, samples, SAMPLES), good_entries(parsed))
+    with Versions(spark, target, keep=1).publishing() as version:
+        ChunkedTable(spark, version, _HISTORY, chunk=chunk).append(merged)
+    damaged = parsed.where(F.col("reject_reason").isNotNull())
+    Versions(spark, quarantine).write(damaged.select("file_name", "line_no", "line", "reject_reason"))
 
 
 def write_heart_rates(rows: DataFrame, table: KeyedTable) -> None:

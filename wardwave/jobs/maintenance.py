@@ -1,28 +1,31 @@
 """Upkeep of the sample table: archiving, expiry and compaction.
 
-Every step works on the loads that existed when it began, so rows that arrive meanwhile are never touched.
+Every step works on the files that existed when it began, so rows that arrive meanwhile are never touched. The
+library deletes only files that the same process wrote. Expired files of any other origin stay in the table, and the
+jobs return their paths for the table's owner to delete.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
 import logging
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardwave.functions.times import DAY, MINUTE, from_micros, instant, span_start, to_micros
 from wardwave.operators.archives import DUMP_COLUMNS, without_nan
 from wardwave.schemas import SAMPLES
-from wardwave.sources.chunked import ChunkedTable, Loads, VerificationError
-from wardwave.sources.dumps import read_dump, write_dump
-from wardwave.sources.files import Folder, OwnEntries
+from wardwave.sources.chunked import ChunkedTable, VerificationError
+from wardwave.sources.dumps import VERIFIED_NOTE, in_dump_order, read_dump, write_dump
+from wardwave.sources.files import Folder, OwnEntries, side_by_side
 from wardwave.sources.parquet import read_parquet, write_parquet
-from wardwave.sources.scratch import checkpointed
-from wardwave.sources.stored import in_database, read_newest_samples, read_table
+from wardwave.sources.stored import read_newest_samples, read_table
 
 log = logging.getLogger(__name__)
 
@@ -30,17 +33,17 @@ DUMP_NAME = "signal_samples_dump_%Y%m%dT%H%M%S"
 # How long raw samples stay in the table.
 RETENTION = MINUTE
 
-_VERIFIED, _CHUNK_REPORT = "_verified", "_reports/chunks"
+_CHUNK_REPORT = "_reports/chunks"
 _MEASURES = ("n_rows", "checksum", *(f"n_{name}" for name in DUMP_COLUMNS))
 
 
 @dataclass(frozen=True)
 class Dump:
-    """A verified dump: where it lies, which loads it holds, and how many values each column has."""
+    """A verified dump: where it lies, how many values each column has, and which expired files it makes dispensable."""
 
     path: str
-    loads: Loads = field(repr=False)
     column_counts: dict[str, int]
+    left_to_delete: list[str] = field(default_factory=list)
 
 
 def newest_stored_time(table: ChunkedTable) -> datetime | None:
@@ -57,19 +60,17 @@ def archive_snapshot(spark: SparkSession, samples: str, archive: str, now: datet
     newest = _newest_time(read_newest_samples(spark, samples, timedelta(0)))
     if newest is None:
         return None
-    rows = read_table(spark, samples, SAMPLES)
     folder = Folder(spark, archive)
     name = next(name for name in _dump_names(now or newest) if not folder.exists(name))
-    # Files stay as they were listed, but a database may change between the dump and its check.
-    return _write_verified(checkpointed(rows) if in_database(samples) else rows, {}, MINUTE, folder, name)
+    return _write_verified(read_table(spark, samples, SAMPLES), MINUTE, folder, name)
 
 
-def expire_chunks(table: ChunkedTable, now: datetime, keep: timedelta = RETENTION, only: Loads | None = None) -> None:
-    """Drop the chunks that end by ``now - keep``; one that straddles it stays whole. ``only`` limits the loads."""
-    old = {chunk: names for chunk, names in table.loads().items() if table.ends_by(chunk, now - keep)}
-    if only is not None:
-        old = {chunk: sorted(set(names) & set(only.get(chunk, ()))) for chunk, names in old.items()}
-    table.drop({chunk: names for chunk, names in old.items() if names})
+def expire_chunks(table: ChunkedTable, now: datetime | None = None, keep: timedelta = RETENTION) -> list[str]:
+    """Drop the chunks that end by ``now - keep`` without archiving them; one that straddles it stays whole.
+
+    ``now`` is by default the present. Returns the expired files that another process wrote, for their owner to delete.
+    """
+    return _remove(table, _expired_files(table, (now or datetime.now(UTC)) - keep))
 
 
 def archive_and_expire(
@@ -79,19 +80,26 @@ def archive_and_expire(
 
     The run is recorded in :func:`maintenance_log`. Repeating a stopped run finishes it.
     """
-    now = now or newest_stored_time(table)
-    dump = now and _dump_once(table, archive, now)
-    if dump is None:
+    table.finish_merges()
+    newest = newest_stored_time(table)
+    if (now := now or newest) is None:
+        return None
+    # These are listed before the table is read, so the dump holds every one of them.
+    expired = _expired_files(table, now - keep)
+    if (dump := _dump_once(table, archive, now, is_empty=newest is None)) is None:
         return None
-    expire_chunks(table, now, keep, only=dump.loads)
+    held_back = [chunk for chunk, files in expired.items() if not all(map(table.is_own, files))]
+    left_to_delete = _remove(table, expired)
+    is_old = F.col("chunk_start") <= instant(now - keep - table.chunk)
+    is_held_back = F.array_contains(_constant(held_back, "array<bigint>"), F.unix_seconds("chunk_start"))
     run = _chunk_report(table.spark, dump.path).select(
         instant(now).alias("run_time"),
         F.col("chunk_start").alias("chunk_at"),
         F.col("n_rows").alias("n_dumped"),
-        (F.col("chunk_start") <= instant(now - keep - table.chunk)).alias("expired"),
+        (is_old & ~is_held_back).alias("expired"),
     )
     _runs(table.spark, archive).append_new(run)
-    return dump
+    return replace(dump, left_to_delete=left_to_delete)
 
 
 def maintenance_log(spark: SparkSession, archive: str) -> DataFrame:
@@ -100,24 +108,58 @@ def maintenance_log(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def compact_chunks(table: ChunkedTable, rows_per_file: int = 1_000_000) -> list[int]:
-    """Merge the many small loads of every chunk but the newest, which is still filling; return those chunks.
+    """Merge the small files that this process wrote to every chunk but the newest, which is still filling.
 
-    The merged rows are counted before they replace the others. A chunk of up to ``rows_per_file`` rows becomes
-    one file, a larger one is written by several tasks, and one with a single load is left as it is.
+    Returns those chunks. Each ends up with one such file per ``rows_per_file`` rows, and one that has no more than
+    that is left as it is. For the files of other processes, see :func:`compact_into`.
     """
-    loads = table.loads()
-    closed = sorted(loads)[:-1]
-    scattered = {chunk: loads[chunk] for chunk in closed if len(loads[chunk]) > 1}
-    sizes = dict(table.read_loads(scattered).groupBy(table.chunk_of(table.time)).count().collect())
-    for small in (True, False):
-        if chosen := {chunk: scattered[chunk] for chunk, n in sizes.items() if (n <= rows_per_file) == small}:
-            table.rewrite(chosen, table.read_loads(chosen), sum(sizes[chunk] for chunk in chosen), small)
-    return closed
+    table.finish_merges()
+    chunks = table.chunks()
+    listed = [(chunk, files) for chunk, files in zip(chunks, side_by_side(table.files, chunks)) if files][:-1]
+    own = {chunk: list(filter(table.is_own, files)) for chunk, files in listed}
+    scattered = table.read_files(file for files in own.values() if len(files) > 1 for file in files)
+    sizes = {chunk: n for chunk, n in _sizes(table, scattered).items() if len(own[chunk]) > math.ceil(n / rows_per_file)}
+    if sizes:
+        files = [file for chunk in sizes for file in own[chunk]]
+        table.merge(files, sum(sizes.values()), _file_number(table, sizes, rows_per_file))
+    return list(own)
+
+
+def compact_into(table: ChunkedTable, target: str, rows_per_file: int = 1_000_000) -> None:
+    """Copy the table to the new folder ``target`` with its small files merged, and check the copy's row counts."""
+    if Folder(table.spark, target).names():
+        raise FileExistsError(f"{target} is not empty")
+    copy, rows = ChunkedTable(table.spark, target, table.schema, table.keys, table.time, table.chunk), table.read()
+    sizes = _sizes(table, rows)
+    copy.append(rows, _file_number(table, sizes, rows_per_file))
+    if _sizes(copy, copy.read()) != sizes:
+        raise VerificationError(f"the row counts of {target} differ from those of {table.folder.path}")
+
+
+def _sizes(table: ChunkedTable, rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy(table.chunk_of(table.time)).count().collect())
+
+
+def _file_number(table: ChunkedTable, sizes: dict[int, int], rows_per_file: int) -> Column:
+    several = {chunk: math.ceil(n / rows_per_file) for chunk, n in sizes.items() if n > rows_per_file}
+    n_files = _constant(several, "map<string, int>")[table.chunk_of(table.time).cast("string")]
+    return F.pmod(F.xxhash64(*table.keys), F.coalesce(n_files, F.lit(1)))
 
 
-def unused_paths(table: ChunkedTable) -> list[str]:
-    """List the folders that expiry and compaction took out of the table, for its owner to delete."""
-    return table.unused_paths()
+def _constant(value: list | dict, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _expired_files(table: ChunkedTable, cutoff: datetime) -> dict[int, list[str]]:
+    old = [chunk for chunk in table.chunks() if table.end_of(chunk) <= to_micros(cutoff)]
+    return dict(zip(old, side_by_side(table.files, old)))
+
+
+def _remove(table: ChunkedTable, expired: dict[int, list[str]]) -> list[str]:
+    left = [table.folder / file for file in table.remove([file for files in expired.values() for file in files])]
+    if left:
+        log.warning("%d expired files of other processes stay in %s until deleted", len(left), table.folder.path)
+    return left
 
 
 def _runs(spark: SparkSession, archive: str) -> ChunkedTable:
@@ -135,47 +177,37 @@ def _dump_names(now: datetime) -> Iterator[str]:
     return itertools.chain([stamped], (f"{stamped}_{attempt}" for attempt in itertools.count(2)))
 
 
-def _dump_once(table: ChunkedTable, archive: str, now: datetime) -> Dump | None:
-    """Dump the table, unless a verified dump of that moment holds all its loads already."""
-    folder, loads, names = Folder(table.spark, archive), table.loads(), _dump_names(now)
+def _dump_once(table: ChunkedTable, archive: str, now: datetime, is_empty: bool) -> Dump | None:
+    """Dump the table, unless a verified dump of that moment holds all its rows already."""
+    folder, rows, names = Folder(table.spark, archive), table.read(), _dump_names(now)
     while folder.exists(name := next(names)):
-        earlier = _verified_dump(table.spark, folder / name)
-        if earlier and all(set(live) <= set(earlier.loads.get(chunk, ())) for chunk, live in loads.items()):
-            return earlier
-    return _write_verified(table.read_loads(loads), loads, table.chunk, folder, name) if loads else None
+        note = folder.read_note(f"{name}/{VERIFIED_NOTE}")
+        if note and without_nan(rows).exceptAll(read_dump(table.spark, folder / name)).isEmpty():
+            return Dump(folder / name, note["column_counts"])
+    return None if is_empty else _write_verified(rows, table.chunk, folder, name)
 
 
-def _write_verified(rows: DataFrame, loads: Loads, chunk: timedelta, archive: Folder, name: str) -> Dump:
-    spark, own = rows.sparkSession, OwnEntries(archive)
+def _write_verified(rows: DataFrame, chunk: timedelta, archive: Folder, name: str) -> Dump:
+    spark, own, written = rows.sparkSession, OwnEntries(archive), Observation()
     path = archive / own.claim(name)
-    write_dump(rows, path)
-    write_parquet(_measure(read_dump(spark, path), chunk), f"{path}/{_CHUNK_REPORT}")
-    expected = _totals(_measure(without_nan(rows), chunk))
-    found = _totals(_chunk_report(spark, path))
-    if found != expected:
+    write_dump(in_dump_order(without_nan(rows)).observe(written, *_measures()), path)
+    by_chunk = read_dump(spark, path).groupBy(span_start("time", chunk).alias("chunk_start"))
+    write_parquet(by_chunk.agg(*_measures()), f"{path}/{_CHUNK_REPORT}")
+    totals = [(F.bit_xor if measure == "checksum" else F.sum)(measure).alias(measure) for measure in _MEASURES]
+    found = _chunk_report(spark, path).agg(*totals).first().asDict()
+    if found != written.get:
         # A restore would take the faulty lines for real ones.
         own.discard(name)
-        raise VerificationError(f"{path} held {found}, but the table holds {expected}")
-    counts = {name: found[f"n_{name}"] for name in DUMP_COLUMNS}
-    Folder(spark, path).write_note(_VERIFIED, {"loads": loads, "column_counts": counts})
+        raise VerificationError(f"{path} held {found}, but the table holds {written.get}")
+    counts = {column: found[f"n_{column}"] for column in DUMP_COLUMNS}
+    archive.write_note(f"{name}/{VERIFIED_NOTE}", {"column_counts": counts})
     log.info("archived to %s, with these values per column: %s", path, counts)
-    return Dump(path, loads, counts)
+    return Dump(path, counts)
 
 
-def _verified_dump(spark: SparkSession, path: str) -> Dump | None:
-    note = Folder(spark, path).read_note(_VERIFIED)
-    return note and Dump(path, {int(chunk): names for chunk, names in note["loads"].items()}, note["column_counts"])
-
-
-def _measure(rows: DataFrame, chunk: timedelta) -> DataFrame:
+def _measures() -> list[Column]:
     values = [F.count("*"), F.bit_xor(F.xxhash64(*DUMP_COLUMNS)), *map(F.count, DUMP_COLUMNS)]
-    chunks = rows.groupBy(span_start("time", chunk).alias("chunk_start"))
-    return chunks.agg(*[value.alias(name) for value, name in zip(values, _MEASURES)])
-
-
-def _totals(measured: DataFrame) -> dict[str, int]:
-    sums = [(F.bit_xor if name == "checksum" else F.sum)(name).alias(name) for name in _MEASURES]
-    return measured.agg(*sums).first().asDict()
+    return [value.alias(name) for value, name in zip(values, _MEASURES)]
 
 
 def _chunk_report(spark: SparkSession, dump: str) -> DataFrame:

@@ -6,13 +6,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardwave.operators.monitor import TRAILING, monitor_snapshot
+from wardwave.operators.monitor import TRAILING, latest_hr, monitor_snapshot
 from wardwave.schemas import HEART_RATES
-from wardwave.sources.stored import read_newest_samples, read_table
+from wardwave.sources.chunked import ChunkedTable
+from wardwave.sources.files import Folder
+from wardwave.sources.parquet import write_parquet
+from wardwave.sources.stored import in_database, is_chunked, read_newest_samples, read_table
 from wardwave.sources.versions import Versions
 
 SNAPSHOT = "signame string, time timestamp, pos bigint, ecg1 float, ecg2 float, ecg3 float, avg_hr int"
 
+_FOLDED = "_folded"
+
 
 def current_snapshot(spark: SparkSession, samples: str, heart_rates: str, trailing: timedelta = TRAILING) -> DataFrame:
     """Recent signal and current heart rate per active patient. Of a chunked table only the newest chunks are read."""
@@ -23,10 +28,39 @@ def current_snapshot(spark: SparkSession, samples: str, heart_rates: str, traili
 def refresh_monitor(
     spark: SparkSession, samples: str, heart_rates: str, snapshots: str, trailing: timedelta = TRAILING
 ) -> None:
-    """Publish the monitor's view as the next version of ``snapshots``."""
-    Versions(spark, snapshots).write(current_snapshot(spark, samples, heart_rates, trailing))
+    """Publish the monitor's view as the next version of ``snapshots``. Its cost does not grow with the history."""
+    publish_snapshot(read_newest_samples(spark, samples, trailing), heart_rates, snapshots, trailing)
+
+
+def publish_snapshot(recent: DataFrame, heart_rates: str, snapshots: str, trailing: timedelta) -> None:
+    """Publish the view of the ``recent`` samples with the current rates."""
+    rates = newest_rates(recent.sparkSession, heart_rates, f"{snapshots}/current-rates")
+    Versions(recent.sparkSession, snapshots).write(monitor_snapshot(recent, rates, trailing))
 
 
 def read_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
     """The newest complete snapshot."""
     return Versions(spark, snapshots).read(SNAPSHOT)
+
+
+def newest_rates(spark: SparkSession, heart_rates: str, memory: str) -> DataFrame:
+    """Heart-rate rows that include each patient's current one; none before the table's first write.
+
+    Of a chunked table, one row per patient is kept in ``memory``, and a call folds in only what is new: the files
+    added to the newest chunk, and any other chunk whose folder has changed. The newest row wins, so folding a row
+    twice does no harm. Other kinds of table give no such account of their changes and are read as they are.
+    """
+    if in_database(heart_rates) or not is_chunked(spark, heart_rates):
+        return read_table(spark, heart_rates, HEART_RATES, may_be_absent=True)
+    table, kept = ChunkedTable(spark, heart_rates, HEART_RATES), Versions(spark, memory, keep=3)
+    *older, newest = table.chunks() or [0]
+    present = {"chunks": {str(chunk): table.changed_at(chunk) for chunk in older}, "files": table.files(newest)}
+    folded = Folder(spark, path).read_note(_FOLDED) if (path := kept.current()) else {"chunks": {}, "files": []}
+    if present != folded:
+        changed = table.read_chunks(int(chunk) for chunk, _ in present["chunks"].items() - folded["chunks"].items())
+        added = table.read_files(set(present["files"]) - set(folded["files"]))
+        current = latest_hr(kept.read(HEART_RATES).unionByName(changed).unionByName(added))
+        with kept.publishing() as path:
+            write_parquet(current, path)
+            Folder(spark, path).write_note(_FOLDED, present)
+    return kept.read(HEART_RATES)

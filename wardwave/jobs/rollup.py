@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wardwave.functions.rates import working_mean
 from wardwave.functions.times import DAY, HOUR, span_start
+from wardwave.operators.ordering import last_per_key
 from wardwave.operators.readings import hourly_summary
 from wardwave.schemas import HEART_RATES
 from wardwave.sources.chunked import ChunkedTable
+from wardwave.sources.scratch import cached
 from wardwave.sources.stored import read_table
 
 _KEYS = ["signame", "hour_start"]
@@ -20,26 +22,31 @@ _SUMMARY = (
 
 
 class HourlyRollup:
-    """The ``summary`` table, beside a ledger of the readings in it, which tells a retry from a late row."""
+    """The summaries of all hours, beside a ledger of the readings in them, which tells a retry from a late row.
+
+    An hour only ever gains readings. So a changed summary is appended, and the one with the most readings is current.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.summary = ChunkedTable(spark, f"{path}/hours", _SUMMARY, _KEYS, "hour_start", DAY)
+        self._hours = ChunkedTable(spark, f"{path}/hours", _SUMMARY, [*_KEYS, "n_readings"], "hour_start", DAY)
         self._ledger = ChunkedTable(spark, f"{path}/readings", "signame string, time timestamp, hr double", chunk=DAY)
 
     def add(self, heart_rates: DataFrame) -> None:
         """Upsert the hours that these rows fall in. Only their days are read, and a repeated load changes nothing."""
         days = self._ledger.append_new(heart_rates.withColumn("hr", working_mean()), ["id"])
-        if not days:
-            return
         hour = span_start("time", HOUR).alias("hour_start")
         touched = heart_rates.select("signame", hour).distinct()
-        rated = self._ledger.read_loads(self._ledger.loads(days)).where(F.col("hr").isNotNull())
-        updated = hourly_summary(rated.select("*", hour).join(touched, _KEYS, "left_semi"))
-        before = self.summary.loads(days)
-        unchanged = self.summary.read_loads(before).join(touched, _KEYS, "left_anti")
-        self.summary.rewrite(before, updated.unionByName(unchanged))
+        rated = self._ledger.read_chunks(days).where(F.col("hr").isNotNull())
+        with cached(hourly_summary(rated.select("*", hour).join(touched, _KEYS, "left_semi"))) as updated:
+            self._hours.append_new(updated)
+
+    def read(self) -> DataFrame:
+        """The current summary of every patient and hour."""
+        return last_per_key(self._hours.read(), _KEYS, ["n_readings"])
 
 
-def update_hourly_rollup(spark: SparkSession, heart_rates: str, target: str) -> None:
-    """Fold a load of heart-rate rows into the hourly summary at ``target``."""
-    HourlyRollup(spark, target).add(read_table(spark, heart_rates, HEART_RATES))
+def update_hourly_rollup(spark: SparkSession, heart_rates: str, target: str) -> DataFrame:
+    """Fold a load of heart-rate rows into the hourly summary at ``target``, and return that summary."""
+    rollup = HourlyRollup(spark, target)
+    rollup.add(read_table(spark, heart_rates, HEART_RATES))
+    return rollup.read()

@@ -19,7 +19,10 @@ ALARM_STATE = "signame string, last_time timestamp, n_transitions bigint"
 def hr_alarm_episodes(
     rated: DataFrame, low: float = 50, high: float = 100, min_readings: int = 3, max_gap: timedelta = 90 * SECOND
 ) -> DataFrame:
-    """The runs of at least ``min_readings`` successive readings above ``high``, or below ``low``."""
+    """The runs of at least ``min_readings`` successive readings above ``high``, or below ``low``.
+
+    ``sounded_at`` is the time of the reading with which a run became long enough.
+    """
     inside = Window.partitionBy("signame", "_block").orderBy("time")
     continues = (F.col("kind") == F.lag("kind").over(inside)) & (
         micros_between(F.lag("time").over(inside), "time") <= micros(max_gap)
@@ -43,14 +46,16 @@ def hr_alarm_episodes(
             F.max("time").alias("end_time"),
             F.count("*").alias("n_readings"),
             extreme.alias("hr"),
+            F.slice(F.sort_array(F.collect_list("time")), 1, min_readings).alias("first_times"),
             *[F.bool_or(edge).alias(edge) for edge in ("opens_block", "closes_block")],
         )
     )
-    totals = F.sum("n_readings").alias("n_readings"), extreme.alias("extreme_hr")
+    sounded_at = F.get(F.sort_array(F.flatten(F.collect_list("first_times"))), min_readings - 1)
+    totals = F.sum("n_readings").alias("n_readings"), extreme.alias("extreme_hr"), sounded_at.alias("sounded_at")
     return (
         join_runs(pieces, ["signame"], "kind", max_gap, *totals)
         .where(F.col("n_readings") >= min_readings)
-        .select("signame", "start_time", "end_time", "kind", "n_readings", "extreme_hr")
+        .select("signame", "start_time", "end_time", "kind", "n_readings", "extreme_hr", "sounded_at")
     )
 
 

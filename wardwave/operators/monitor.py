@@ -112,12 +112,12 @@ def trace_envelope(samples: DataFrame, bucket: timedelta = SECOND / 4) -> DataFr
 
 
 def with_hr_as_of(rows: DataFrame, heart_rates: DataFrame, block: timedelta = SAMPLE_BLOCK) -> DataFrame:
-    """Add ``hr_id``, ``hr_time`` and ``avg_hr`` from the patient's newest heart-rate row at or before ``time``.
+    """Add ``hr_id``, ``hr_batchnum``, ``hr_time`` and ``avg_hr`` of the patient's newest rate at or before ``time``.
 
     Rows and readings are merged by time inside each block. The reading in force at a block's start comes
     from a pass over one summary row per block, so no pairs are formed and no patient fills a task.
     """
-    reading = F.struct(F.col("time").alias("hr_time"), F.col("id").alias("hr_id"), average_hr().alias("avg_hr"))
+    reading = F.struct(*[F.col(name).alias(f"hr_{name}") for name in READING_ORDER], average_hr().alias("avg_hr"))
     in_block = span_index("time", block).alias("_span")
     readings = last_per_key(heart_rates, PATIENT_INSTANT, READING_ORDER).select(
         *PATIENT_INSTANT, in_block, reading.alias("_reading")
@@ -138,7 +138,7 @@ def with_hr_as_of(rows: DataFrame, heart_rates: DataFrame, block: timedelta = SA
         blocked.unionByName(readings.unionByName(opening), allowMissingColumns=True)
         .withColumn("_current", current)
         .where(F.col("_reading").isNull())
-        .select(*rows.columns, "_current.hr_id", "_current.hr_time", "_current.avg_hr")
+        .select(*rows.columns, "_current.hr_id", "_current.hr_batchnum", "_current.hr_time", "_current.avg_hr")
     )
 
 

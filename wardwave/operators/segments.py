@@ -6,14 +6,18 @@ bounds its size however long the recording is, and Spark spreads the segments ov
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwave.functions import qrs
-from wardwave.functions.rates import mean_beat_rate
+from wardwave.functions.columns import bind, floor_div
+from wardwave.functions.rates import NO_RATE, mean_beat_rate, plausible_rates
 from wardwave.functions.times import MINUTE, shifted, span_index, span_start
+from wardwave.functions.vectors import total
 from wardwave.functions.waveform import (
     GATE_MV,
     PEAK_TOLERANCE_S,
@@ -28,19 +32,23 @@ from wardwave.functions.waveform import (
 )
 from wardwave.operators.messages import with_row_labels
 from wardwave.operators.metadata import attach_sampling_rate
+from wardwave.operators.ordering import block_offsets
 from wardwave.schemas import LEADS, RATES
 
 # A window with fewer samples than this gets no heart-rate row at all.
 MIN_SAMPLES = 4
 
+_WHOLE_TEMPLATE = (TEMPLATE_BEFORE_S, TEMPLATE_AFTER_S)
 
-def bundle_samples(samples: DataFrame, window: timedelta = MINUTE, by: str = "time") -> DataFrame:
-    """One row per patient and window of the column ``by``, with each lead as an array in sample-time order."""
+
+def bundle_samples(samples: DataFrame, window: timedelta = MINUTE, within: Sequence[str] = ()) -> DataFrame:
+    """One row per patient, value of the columns ``within`` and window, with each lead as an array in time order."""
     return (
-        samples.groupBy("signame", span_start(by, window).alias("window_start"))
+        samples.groupBy("signame", *within, span_start("time", window).alias("window_start"))
         .agg(F.count("*").alias("n_samples"), F.collect_list(F.struct("time", *LEADS)).alias("_samples"))
         .withColumn("_samples", F.sort_array("_samples"))
-        .select("signame", "window_start", "n_samples", *[F.col("_samples")[lead].alias(lead) for lead in LEADS])
+        .withColumns({lead: F.col("_samples")[lead] for lead in LEADS})
+        .drop("_samples")
     )
 
 
@@ -91,31 +99,94 @@ def lead_heart_rate(segments: DataFrame, threshold: float = GATE_MV, drop_below:
     ``drop_below`` deletes filtered samples up to that many mV before detection. That shortens the
     intervals and so overstates the rate; it is there to compare with readings that were taken that way.
     """
-    peaks = _peaks("signal", threshold, drop_below, (TEMPLATE_BEFORE_S, TEMPLATE_AFTER_S))
-    return segments.withColumn("hr", mean_beat_rate(peaks, "fs"))
+    return segments.withColumn("hr", mean_beat_rate(_peaks("signal", threshold, drop_below, _WHOLE_TEMPLATE), "fs"))
 
 
 def heart_rate(
     samples: DataFrame,
     rates: DataFrame,
     window: timedelta = MINUTE,
-    by: str = "time",
     threshold: float = GATE_MV,
     drop_below: float | None = None,
 ) -> DataFrame:
-    """Rows for the heart-rate table: one per patient and window, with an independent rate for each lead.
+    """Rows for the heart-rate table: one per patient and window, with :func:`lead_heart_rate` for each lead.
 
     ``time`` is the window's end and ``batchnum`` its number since 1970, so that batch and streaming jobs
     agree. The samples are shuffled once.
     """
-    bundles = attach_sampling_rate(require_min_samples(bundle_samples(samples, window, by)), rates)
-    per_lead = [
-        mean_beat_rate(_peaks(lead, threshold, drop_below), "fs").cast("float").alias(name)
-        for name, lead in zip(RATES, LEADS)
-    ]
-    stamped = bundles.withColumn("time", shifted("window_start", window))
+    bundles = attach_sampling_rate(require_min_samples(bundle_samples(samples, window)), rates)
+    per_lead = [mean_beat_rate(_peaks(lead, threshold, drop_below, _WHOLE_TEMPLATE), "fs") for lead in LEADS]
+    return _rate_rows(bundles, window, per_lead)
+
+
+def heart_rate_in_blocks(
+    samples: DataFrame,
+    rates: DataFrame,
+    window: timedelta,
+    by: str,
+    threshold: float = GATE_MV,
+    block: int = 1 << 18,
+    overlap: int = 1 << 14,
+) -> DataFrame:
+    """Like :func:`heart_rate`, for windows of the column ``by``, which may each hold days of one patient's signal.
+
+    Beats are found in the overlapping blocks of :func:`signal_blocks`. Each beat-to-beat rate counts in the block
+    that owns its later beat, and the gate looks at the whole window. One block gives what :func:`heart_rate` does.
+    """
+    blocks = attach_sampling_rate(signal_blocks(samples, window, by, block, overlap), rates)
+
+    def own_rates(peaks: Column) -> Column:
+        is_own = F.transform(peaks, lambda peak: (peak >= F.col("first_own")) & (peak < F.col("first_own") + block))
+        return F.array_compact(F.zip_with(is_own, plausible_rates(peaks, "fs"), lambda own, rate: F.when(own, rate)))
+
+    found = {lead: bind(_peaks(lead, -math.inf, None, _WHOLE_TEMPLATE), own_rates) for lead in LEADS}
+    measured = blocks.withColumns({f"_{lead}": values for lead, values in found.items()})
+
+    def lead_rate(lead: str) -> Column:
+        passes = F.bool_and(all_finite(lead)) & (F.max(F.array_max(lead)) >= threshold)
+        mean = F.try_divide(F.sum(total(f"_{lead}")), F.sum(F.size(f"_{lead}")))
+        return F.coalesce(F.when(passes, mean), F.lit(NO_RATE)).alias(f"{lead}_rate")
+
+    n_samples = F.sum("n_own").alias("n_samples")
+    windows = measured.groupBy("signame", "window_start").agg(n_samples, *map(lead_rate, LEADS))
+    return _rate_rows(require_min_samples(windows), window, [F.col(f"{lead}_rate") for lead in LEADS])
+
+
+def signal_blocks(samples: DataFrame, window: timedelta, by: str, block: int, overlap: int) -> DataFrame:
+    """Each patient's window of the column ``by``, in time order, as blocks of ``block`` samples per lead.
+
+    A block's ``n_own`` samples start at ``first_own``; up to ``overlap`` of their neighbours lie on either side.
+    Samples are bundled by the minute in which they were taken, and the blocks are cut from those bundles.
+    """
+    keys = ["signame", "_window"]
+    minutes = bundle_samples(samples.withColumn("_window", span_start(by, window)), MINUTE, ["_window"])
+    sizes = minutes.select(*keys, "window_start", F.col("n_samples").alias("count"))
+    offset, stop = F.col("_offset"), F.col("_offset") + F.col("n_samples")
+    touched = F.sequence(F.greatest(floor_div(offset - overlap, block), F.lit(0)), floor_div(stop - 1 + overlap, block))
+    own_start = F.col("_block") * block
+    first, last = F.greatest(own_start - overlap, offset), F.least(own_start + block + overlap, stop)
+    cut = [F.slice(lead, (first - offset + 1).cast("int"), (last - first).cast("int")).alias(lead) for lead in LEADS]
+    n_own = F.greatest(F.least(own_start + block, stop) - F.greatest(own_start, offset), F.lit(0))
+    return (
+        minutes.join(block_offsets(sizes, keys, ["window_start"]), [*keys, "window_start"])
+        .withColumn("_block", F.explode(touched))
+        .groupBy(*keys, "_block")
+        .agg(F.sum(n_own).alias("n_own"), F.sort_array(F.collect_list(F.struct(offset, *cut))).alias("_parts"))
+        .where(F.col("n_own") > 0)
+        .select(
+            "signame",
+            F.col("_window").alias("window_start"),
+            F.least(own_start, F.lit(overlap)).alias("first_own"),
+            "n_own",
+            *[F.flatten(F.col("_parts")[lead]).alias(lead) for lead in LEADS],
+        )
+    )
+
+
+def _rate_rows(windows: DataFrame, window: timedelta, per_lead: Sequence[Column]) -> DataFrame:
+    stamped = windows.withColumn("time", shifted("window_start", window))
     return with_row_labels(stamped, span_index("window_start", window)).select(
-        "id", "batchnum", "signame", "time", *per_lead, "n_samples"
+        "id", "batchnum", "signame", "time", *[hr.cast("float").alias(n) for hr, n in zip(per_lead, RATES)], "n_samples"
     )
 
 

@@ -7,15 +7,19 @@ from datetime import UTC, datetime
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardwave.functions.times import with_zoneless_times
 from wardwave.sources.chunked import ChunkedTable, sample_table
 from wardwave.sources.dataset import load, read_sampling_rates, table_path
+from wardwave.streaming.replay import with_pieces
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
 # The plans play recordings from one second before the hospital's clocks go back, the hardest time to get right.
 RECORDING_START = datetime(2024, 11, 3, 5, 59, 59, tzinfo=UTC)
+# In how many pieces the plans feed a recorded table to a job that takes its input bit by bit.
+N_PIECES = 2
 
 
 def plan(query: Plan) -> Plan:
@@ -44,3 +48,9 @@ def stored_copy(spark: SparkSession, data_dir: str, path: str) -> ChunkedTable:
     table = sample_table(spark, path)
     table.append(load(spark, data_dir, "signal_samples"))
     return table
+
+
+def loads_by_id(rows: DataFrame) -> list[DataFrame]:
+    """The rows as ``N_PIECES`` loads of rising ``id``."""
+    numbered = with_pieces(rows, F.col("id"), N_PIECES)
+    return [numbered.where(F.col("piece") == piece).drop("piece") for piece in range(N_PIECES)]

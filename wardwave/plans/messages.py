@@ -46,14 +46,16 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @plan
 def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward the raw messages to a topic that is keyed by patient, skipping null ones; return what it holds."""
+    """Forward the non-null messages, in their order of arrival, to a topic keyed by patient; return what it holds."""
     topic = FolderTopic(scratch_path(spark, "topic"))
     key = F.substring_index("value", ",", 1).alias("key")
-    topic.publish(load(spark, data_dir, "ecg_messages").select(key, F.col("msg_id").alias("sequence"), "value"))
-    return topic.contents(spark).select(F.col("sequence").alias("msg_id"), "key", "value")
+    topic.publish(load(spark, data_dir, "ecg_messages").select("*", key, F.col("msg_id").alias("sequence")))
+    return topic.contents(spark).select("msg_id", "arrived_at", "key", "value")
 
 
-WRITE_MESSAGES_SQL = "SELECT msg_id, split_part(value, ',', 1) AS key, value FROM ecg_messages WHERE value IS NOT NULL"
+WRITE_MESSAGES_SQL = """
+SELECT msg_id, arrived_at, split_part(value, ',', 1) AS key, value FROM ecg_messages WHERE value IS NOT NULL
+"""
 
 
 @plan

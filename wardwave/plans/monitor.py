@@ -152,7 +152,7 @@ FROM lead_values WHERE isfinite(mv) GROUP BY ALL
 def samples_with_hr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored sample with the heart rate that was current at its time."""
     samples = load(spark, data_dir, "signal_samples").select("signame", "time")
-    return monitor.with_hr_as_of(samples, load(spark, data_dir, "inst_hr"))
+    return monitor.with_hr_as_of(samples, load(spark, data_dir, "inst_hr")).drop("hr_batchnum")
 
 
 SAMPLES_WITH_HR_SQL = f"""

@@ -68,7 +68,8 @@ PARSE_HEADER_COMMENTS_SQL = f"WITH {_TAGS} SELECT * FROM tags"
 def build_record_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed metadata that each source header will be exported with, after its tags have had their say."""
     built = metadata.parse_record_metadata(metadata.build_record_metadata(load(spark, data_dir, "record_headers")))
-    return built.select("signame", "fs", "n_sig", "sig_len", "age", "sex", "diagnosis")
+    tags = F.map_keys("attributes").alias("tag_keys"), F.map_values("attributes").alias("tag_values")
+    return built.select("signame", *metadata.HEADER_FIELDS, "age", "sex", "diagnosis", *tags)
 
 
 BUILD_RECORD_METADATA_SQL = f"""
@@ -78,7 +79,10 @@ WITH {_TAGS}, tagged AS (
 SELECT signame, if(tag['fs'] IS NULL, {terms.finite("fs")}, {terms.decimal("tag['fs']", "DOUBLE")}) AS fs,
        if(tag['n_sig'] IS NULL, n_sig, {terms.integer("tag['n_sig']", "INT")}) AS n_sig,
        if(tag['sig_len'] IS NULL, sig_len, {terms.integer("tag['sig_len']")}) AS sig_len,
-       tag['age'] AS age, tag['sex'] AS sex, tag['diagnosis'] AS diagnosis
+       if(tag['units'] IS NULL, units, NULL) AS units, if(tag['sig_name'] IS NULL, sig_name, NULL) AS sig_name,
+       tag['age'] AS age, tag['sex'] AS sex, tag['diagnosis'] AS diagnosis,
+       list_sort([k FOR k IN coalesce(map_keys(tag), []) IF k NOT IN {metadata.HEADER_FIELDS}]) AS tag_keys,
+       [tag[k] FOR k IN tag_keys] AS tag_values
 FROM record_headers LEFT JOIN tagged USING (signame)
 """
 
@@ -87,7 +91,7 @@ FROM record_headers LEFT JOIN tagged USING (signame)
 def write_record_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one flat JSON document per header; return the documents read back, key by key."""
     output = export.write_record_metadata(spark, data_dir, scratch_path(spark, "metadata"))
-    return metadata.list_document_entries(read_file_contents(spark, output))
+    return metadata.list_document_entries(read_file_contents(spark, output, with_empty=False))
 
 
 WRITE_RECORD_METADATA_SQL = f"""
@@ -114,7 +118,11 @@ FROM merged
 def read_record_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records' metadata files as typed columns; a broken file or field spoils no other."""
     parsed = dataset.read_record_metadata(spark, table_path(data_dir, "metadata_files"))
-    lists = {name: F.array_join(name, "|") for name in ("units", "sig_name")}
+    # Joining would skip a null item, and so move the later ones to the wrong channels.
+    lists = {
+        name: F.when(F.forall(name, lambda item: item.isNotNull()), F.array_join(name, "|"))
+        for name in ("units", "sig_name")
+    }
     return parsed.withColumns({**lists, "n_attributes": F.array_size(F.map_keys("attributes"))}).drop("attributes")
 
 
@@ -123,7 +131,7 @@ def _string(key: str) -> str:
 
 
 def _strings(key: str) -> str:
-    only_strings = f"list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.{key}[*]'))"
+    only_strings = f"list_has_all(['VARCHAR'], json_type(doc, '$.{key}[*]'))"
     joined = f"array_to_string(doc ->> '$.{key}[*]', '|')"
     return f"CASE WHEN json_type(doc, '$.{key}') = 'ARRAY' AND {only_strings} THEN coalesce({joined}, '') END AS {key}"
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwave.functions.columns import finite_or_null
+from wardwave.functions.sql import register_functions
 from wardwave.functions.vectors import total
 from wardwave.functions.waveform import QUIET_MV
 from wardwave.jobs.loading import backfill_heart_rates
@@ -19,14 +20,13 @@ from wardwave.sources.scratch import scratch_path
 
 @plan
 def bundle_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's minute of samples as one bundle, shown by its size and each lead's closing voltage."""
-    closing = [F.element_at(lead, -1).alias(f"last_{lead}") for lead in LEADS]
-    return _bundles(spark, data_dir).select("signame", "window_start", "n_samples", *closing)
+    """Each patient's minute of samples as one bundle, with each lead as an array in time order."""
+    return _bundles(spark, data_dir)
 
 
 BUNDLE_SAMPLES_SQL = """
-SELECT signame, date_trunc('minute', time) AS window_start, count(*) AS n_samples, arg_max(ecg1, time) AS last_ecg1,
-       arg_max(ecg2, time) AS last_ecg2, arg_max(ecg3, time) AS last_ecg3
+SELECT signame, date_trunc('minute', time) AS window_start, count(*) AS n_samples, list(ecg1 ORDER BY time) AS ecg1,
+       list(ecg2 ORDER BY time) AS ecg2, list(ecg3 ORDER BY time) AS ecg3
 FROM signal_samples GROUP BY ALL
 """
 
@@ -240,6 +240,21 @@ def lead_heart_rate_quiet_dropped(spark: SparkSession, data_dir: str) -> DataFra
     return segments.lead_heart_rate(intact, drop_below=QUIET_MV).select("segment_id", "hr", "whole_signal_hr")
 
 
+@plan
+def patient_rates_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's review strips summed up per lead, by an SQL statement that calls ``lead_heart_rate``."""
+    register_functions(spark)
+    statement = """
+        SELECT signame, lead, count(*) AS n_strips, count_if(NOT passes) AS n_gated, count_if(hr > 0) AS n_rated,
+               min(hr) FILTER (WHERE hr > 0) AS min_hr,
+               avg(hr) FILTER (WHERE hr > 0) AS mean_hr,
+               max(hr) FILTER (WHERE hr > 0) AS max_hr
+        FROM (SELECT signame, lead, passes, lead_heart_rate(signal, fs) AS hr FROM {strips})
+        GROUP BY signame, lead
+    """
+    return spark.sql(statement, strips=segments.amplitude_gate(load(spark, data_dir, "lead_segments")))
+
+
 @plan
 def heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill an empty heart-rate table from the stored samples, and return it."""

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardwave.jobs.loading import next_batchnum
 from wardwave.jobs.maintenance import maintenance_log
 from wardwave.jobs.monitor import read_snapshot
 from wardwave.plans import terms
-from wardwave.plans.base import plan, stored_copy
+from wardwave.plans.base import N_PIECES, plan, stored_copy
 from wardwave.schemas import LEADS, MESSAGES, RATES
 from wardwave.sources.chunked import heart_rate_table, sample_table
 from wardwave.sources.dataset import load, table_path
@@ -20,9 +21,9 @@ from wardwave.sources.parquet import read_parquet
 from wardwave.sources.scratch import scratch_path
 from wardwave.sources.topic import FolderFeed, FolderTopic, heart_rate_feed
 from wardwave.streaming import heart_rate, ingest, readings, traffic
-from wardwave.streaming.replay import cut_in_order, replay
+from wardwave.streaming.replay import replay, with_pieces
 
-_Recording = tuple[FolderFeed, list[DataFrame]]
+_Recording = tuple[FolderFeed, DataFrame]
 
 
 @plan
@@ -49,11 +50,9 @@ def resume_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest into the existing sample table across a restart; return the table with its new rows marked."""
     target = scratch_path(spark, "samples")
     table = stored_copy(spark, data_dir, target)
-    old = table.loads()
+    is_new = (F.col("batchnum") >= next_batchnum(table)).alias("is_new")
     _run(spark, ingest.ingest_stream, [_messages(spark, data_dir)], target, scratch_path(spark, "quarantine"))
-    new = {chunk: sorted(set(names) - set(old.get(chunk, ()))) for chunk, names in table.loads().items()}
-    marked = [table.read_loads(loads).withColumn("is_new", F.lit(loads is new)) for loads in (old, new)]
-    return marked[0].unionByName(marked[1]).select("signame", "time", *LEADS, "is_new", "batchnum")
+    return table.read().select("signame", "time", *LEADS, is_new, "batchnum")
 
 
 @plan
@@ -128,7 +127,7 @@ def topic_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's volume, rejects and lag per shard, every ten seconds."""
     target = scratch_path(spark, "health")
     _run(spark, traffic.topic_health_stream, [_messages(spark, data_dir)], target)
-    return read_parquet(spark, traffic.TOPIC_HEALTH, target).drop("day")
+    return traffic.topic_health(spark, target).read()
 
 
 TOPIC_HEALTH_STREAM_SQL = f"""
@@ -145,7 +144,7 @@ def signal_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each bedside device was sending, so that dropouts show."""
     target = scratch_path(spark, "sessions")
     _run(spark, traffic.signal_sessions_stream, [_messages(spark, data_dir)], target)
-    return read_parquet(spark, traffic.SESSIONS, target).drop("day")
+    return traffic.signal_sessions(spark, target).read()
 
 
 SIGNAL_SESSIONS_STREAM_SQL = f"""
@@ -196,7 +195,7 @@ def hr_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's five-minute heart-rate trend, advanced every minute."""
     target = scratch_path(spark, "trends")
     _run(spark, readings.hr_sliding_stream, [_rates(spark, data_dir)], target)
-    return read_parquet(spark, readings.TRENDS, target).drop("day")
+    return readings.hr_trends(spark, target).read()
 
 
 HR_SLIDING_STREAM_SQL = f"""
@@ -212,7 +211,7 @@ def live_trace_hr_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live signal joined with the heart-rate stream, showing no rate once the last is three minutes old."""
     target = scratch_path(spark, "live")
     _run(spark, readings.live_trace_hr_stream, [_messages(spark, data_dir), _rates(spark, data_dir)], target)
-    return readings.live_traces(spark, target).read()
+    return readings.live_traces(spark, target)
 
 
 LIVE_TRACE_HR_STREAM_SQL = f"""
@@ -227,19 +226,19 @@ QUALIFY row_number() OVER (PARTITION BY s.signame, batch_start ORDER BY time DES
 
 
 def _messages(spark: SparkSession, data_dir: str) -> _Recording:
-    pieces = cut_in_order(load(spark, data_dir, "ecg_messages"), F.unix_micros("arrived_at"))
+    pieces = with_pieces(load(spark, data_dir, "ecg_messages"), F.unix_micros("arrived_at"), N_PIECES)
     return FolderTopic(scratch_path(spark, "topic")), pieces
 
 
 def _rates(spark: SparkSession, data_dir: str, by_id: bool = False) -> _Recording:
-    pieces = cut_in_order(load(spark, data_dir, "inst_hr"), F.col("id") if by_id else F.unix_micros("time"))
+    pieces = with_pieces(load(spark, data_dir, "inst_hr"), F.col("id") if by_id else F.unix_micros("time"), N_PIECES)
     return heart_rate_feed(scratch_path(spark, "rate-feed")), pieces
 
 
 def _run(spark: SparkSession, job: Callable[..., StreamingQuery], inputs: list[_Recording], *locations: str) -> None:
     """Replay ``inputs`` through a job that takes its sources, these locations and its checkpoint, in that order."""
     sources, checkpoint = [feed.path for feed, _ in inputs], scratch_path(spark, "progress")
-    replay(lambda: job(spark, *sources, *locations, checkpoint, interval=None), *inputs)
+    replay(lambda: job(spark, *sources, *locations, checkpoint, interval=None), N_PIECES, *inputs)
 
 
 def _heart_rates(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> DataFrame:

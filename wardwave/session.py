@@ -26,6 +26,7 @@ def local_session(cores: int, memory: str = "8g", extra: Mapping[str, str] | Non
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # A micro-batch runs several queries, whose generated classes together overflow the default cache.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(extra or {}),
     }

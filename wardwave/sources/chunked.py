@@ -1,16 +1,13 @@
-"""A Parquet table partitioned by time, whose chunks can be read, rewritten and dropped alone.
+"""Plain Parquet partitioned by time, whose chunks can be read, merged and dropped alone.
 
-Rows lie in ``chunk_start=<seconds since 1970>/load=<name>/``. A load is written aside and then moved
-into its chunks, so it never changes once it is visible. Dropping or rewriting loads leaves a small
-``_retired-<name>`` note in the chunk that lists them. Maintenance can thus name exactly the rows that it
-has archived or merged, whatever is appended meanwhile. A load's name may end in its first and last time,
-so that a stream's next batch need not open the many small loads before it.
+Rows lie in ``chunk_start=<seconds since 1970>/*.parquet`` and nowhere else, so any Parquet reader sees the same table.
+Files are written aside and then moved in, which keeps concurrent and failed writes apart.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,17 +17,13 @@ from pyspark.sql.types import StructType
 from wardwave import schemas
 from wardwave.functions.times import DAY, MINUTE, SECOND, instant, micros, span_index, to_micros
 from wardwave.operators.ordering import first_per_key
-from wardwave.sources.files import Folder, OwnEntries, new_token, side_by_side
+from wardwave.sources.files import Folder, OwnEntries, side_by_side
 from wardwave.sources.parquet import no_rows, write_parquet
 
-# The names of some loads, by the start of their chunk.
-Loads = Mapping[int, Sequence[str]]
-
 CHUNK_WIDTH_NOTE = "_chunk_seconds"
 
-_CHUNK, _LOAD, _RETIRED = "chunk_start=", "load=", "_retired-"
-# A load whose name starts like this replaces others, and is hidden until the note that retires them exists.
-_REWRITE = "rewrite-"
+_CHUNK, _STAGING, _VERIFIED, _FINISHED = "chunk_start=", "_staging", "_verified", "_finished"
+_KEY_BUCKETS = 8
 _MOST_RANGES = 16
 
 
@@ -39,7 +32,7 @@ class VerificationError(RuntimeError):
 
 
 class ChunkedTable:
-    """One process at a time may append to a table, and one may maintain it; any number may read."""
+    """One process at a time may append to a table and maintain it; any number may read."""
 
     def __init__(
         self,
@@ -56,10 +49,10 @@ class ChunkedTable:
         if time not in keys:
             raise ValueError(f"the key must include {time!r}, so that equal keys share a chunk")
         self.spark, self.schema, self.keys, self.time = spark, schema, list(keys), time
+        self.folder = Folder(spark, path)
         self._fields = StructType.fromDDL(schema).fields
-        self._folder = Folder(spark, path)
-        self._own = OwnEntries(self._folder)
-        self._seconds = self._folder.read_note(CHUNK_WIDTH_NOTE) or chunk // SECOND
+        self._own = OwnEntries(self.folder)
+        self._seconds = self.folder.read_note(CHUNK_WIDTH_NOTE) or chunk // SECOND
 
     @property
     def chunk(self) -> timedelta:
@@ -70,48 +63,56 @@ class ChunkedTable:
         """The start, in seconds since 1970, of the chunk that holds ``time``."""
         return span_index(time, self.chunk) * self._seconds
 
-    def ends_by(self, chunk: int, moment: datetime) -> bool:
-        """Whether the chunk ends at or before ``moment``."""
-        return (chunk + self._seconds) * micros(SECOND) <= to_micros(moment)
+    def end_of(self, chunk: int) -> int:
+        """The end of a chunk in microseconds since 1970."""
+        return (chunk + self._seconds) * micros(SECOND)
+
+    def chunks(self) -> list[int]:
+        """The starts of all chunks in order, from one listing of the table's folder."""
+        return self._chunks_in("")
 
-    def loads(self, chunks: Iterable[int] | None = None) -> dict[int, list[str]]:
-        """The loads that make up the table, or some of its chunks, at this moment."""
-        chunks = self._chunks() if chunks is None else sorted(chunks)
-        return {chunk: names for chunk, names in zip(chunks, side_by_side(self._live, chunks)) if names}
+    def files(self, chunk: int) -> list[str]:
+        """The names, within the table's folder, of a chunk's data files."""
+        return self._files_in(f"{_CHUNK}{chunk}")
 
-    def read_loads(self, loads: Loads) -> DataFrame:
-        """The rows of exactly these loads."""
-        paths = [self._folder / _load_folder(chunk, name) for chunk, names in loads.items() for name in names]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self._read(*paths)
+    def changed_at(self, chunk: int) -> int:
+        """When a file was last added to the chunk or removed from it, by the file system's clock."""
+        return self.folder.changed_at(f"{_CHUNK}{chunk}")
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The rows from ``start`` up to but excluding ``end``. Other chunks are not even listed."""
-        rows = self._read_around(to_micros(start) if start else -math.inf, to_micros(end) - 1 if end else math.inf)
+        """The rows from ``start`` up to but excluding ``end``, as they are now. Other chunks are not even listed."""
+        if start is None and end is None:
+            return self.read_files([""] if self.chunks() else [])
+        first, stop = to_micros(start) if start else -math.inf, to_micros(end) if end else math.inf
+        rows = self.read_chunks(c for c in self.chunks() if self.end_of(c) > first and c * micros(SECOND) < stop)
         if start:
             rows = rows.where(F.col(self.time) >= instant(start))
         return rows.where(F.col(self.time) < instant(end)) if end else rows
 
-    def read_newest(self, trailing: timedelta) -> DataFrame:
-        """The newest loads: enough of them to hold everything within ``trailing`` of the newest row."""
-        for chunk in reversed(self._chunks()):
-            if names := self._live(chunk):
-                reached = max(self._times(chunk, name)[0] for name in names)
-                return self._read_around(reached - micros(trailing), math.inf)
+    def read_chunks(self, chunks: Iterable[int]) -> DataFrame:
+        """The rows of those of the chunks that exist."""
+        return self.read_files(filter(self.folder.exists, (f"{_CHUNK}{chunk}" for chunk in chunks)))
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The rows of some files or subfolders of the table's folder."""
+        if paths := [self.folder / name for name in names]:
+            return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
         return no_rows(self.spark, self.schema)
 
+    def read_newest(self, trailing: timedelta) -> DataFrame:
+        """The newest chunks: enough of them to hold everything within ``trailing`` of the newest row."""
+        chunks = self.chunks()
+        newest = next(filter(self.files, reversed(chunks)), math.inf)
+        return self.read_chunks(c for c in chunks if self.end_of(c) > newest * micros(SECOND) - micros(trailing))
+
     def stored_schema(self) -> StructType | None:
-        """The columns that the newest load was written with; None for an empty table."""
-        for chunk in reversed(self._chunks()):
-            if names := self._live(chunk):
-                return self.spark.read.parquet(self._folder / _load_folder(chunk, names[0])).schema
-        return None
+        """The columns that the newest chunk was written with; None for an empty table."""
+        files = next(filter(None, map(self.files, reversed(self.chunks()))), None)
+        return files and self.spark.read.parquet(self.folder / files[0]).schema
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all ``rows`` as one load."""
-        name = new_token()
-        self._publish(self._stage(rows), lambda _: name)
+    def append(self, rows: DataFrame, files_by: Column | None = None) -> None:
+        """Add all ``rows``. With ``files_by``, those that differ in it go to different files."""
+        self._publish(self._stage(rows, files_by))
 
     def append_new(self, rows: DataFrame, order: Sequence[str] = ()) -> list[int]:
         """Add each key's first row by ``order``, unless the key is stored; return the chunks that were offered rows.
@@ -122,112 +123,79 @@ class ChunkedTable:
         at = F.unix_micros(self.time)
         spans = rows.groupBy(self.chunk_of(self.time)).agg(F.min(at), F.max(at)).collect()
         offered = {chunk: (first, last) for chunk, first, last in spans}
-        if not offered:
-            return []
-        wanted = dict.fromkeys([*(field.name for field in self._fields), *order])
-        fresh = first_per_key(rows.select(*wanted), self.keys, order)
-        if stored := self._overlapping(offered):
-            nearby = self.read_loads(stored).where(_within(self.time, list(offered.values())))
-            fresh = fresh.join(nearby, self.keys, "left_anti")
-        token = new_token()
-        self._publish(self._stage(fresh), lambda chunk: "{}_{}_{}".format(token, *offered[chunk]))
+        if offered:
+            wanted = dict.fromkeys([*(field.name for field in self._fields), *order])
+            nearby = self.read_chunks(offered).where(_within(self.time, list(offered.values())))
+            self.append(first_per_key(rows.select(*wanted), self.keys, order).join(nearby, self.keys, "left_anti"))
         return sorted(offered)
 
-    def rewrite(self, loads: Loads, rows: DataFrame, expected_rows: int | None = None, small: bool = False) -> None:
-        """Put ``rows`` in the place of ``loads``. Each chunk switches in one step, so a stop leaves it whole.
-
-        Chunks that the caller knows to be ``small`` get exactly one file each.
-        """
-        name = _REWRITE + new_token()
-        stage = self._stage(rows, small)
-        if expected_rows is not None and (found := self._read(self._folder / stage).count()) != expected_rows:
-            self._own.discard(stage)
-            raise VerificationError(f"a rewrite of {expected_rows} rows in {self._folder.path} holds {found}")
-        changed = {*self._publish(stage, lambda _: name), *loads}
-        side_by_side(lambda chunk: self._retire(chunk, loads.get(chunk, []), name), changed)
-
-    def drop(self, loads: Loads) -> None:
-        """Take these loads out of the table."""
+    def is_own(self, file: str) -> bool:
+        """Whether this process wrote the file, and so may remove it."""
+        return file in self._own
 
-        def drop_from(chunk: int) -> None:
-            if foreign := [name for name in loads[chunk] if _load_folder(chunk, name) not in self._own]:
-                self._retire(chunk, foreign, new_token())
-            for name in loads[chunk]:
-                self._own.discard(_load_folder(chunk, name))
-            self._own.discard_if_empty(f"{_CHUNK}{chunk}")
+    def remove(self, files: Sequence[str]) -> list[str]:
+        """Delete those of the files that this process wrote, and return the others, which stay in the table."""
+        foreign = [file for file in files if not self.is_own(file)]
+        side_by_side(self._own.discard, files)
+        side_by_side(self._own.discard_if_empty, {file.partition("/")[0] for file in files})
+        return foreign
 
-        side_by_side(drop_from, loads)
+    def merge(self, files: Sequence[str], n_rows: int, files_by: Column) -> None:
+        """Replace files of this process, which hold ``n_rows``, by one file per chunk and value of ``files_by``.
 
-    def unused_paths(self) -> list[str]:
-        """Retired loads that are still on disk.
-
-        Space is freed at once for loads that were written through this object. Those of other runs are
-        left for the table's owner to delete.
+        The merged files are counted before the others go. No row is ever in the table twice, and rows that a stop
+        leaves out are put back by :meth:`finish_merges`.
         """
-        return [
-            self._folder / _load_folder(chunk, name)
-            for chunk in self._chunks()
-            for name in sorted(set.intersection(*self._contents(chunk)))
-        ]
-
-    def _chunks(self) -> list[int]:
-        return sorted(int(name) for name in _named(self._folder.names(), _CHUNK))
-
-    def _contents(self, chunk: int) -> tuple[set[str], set[str]]:
-        """The chunk's completed loads and its retired ones."""
-        entries = self._folder.names(f"{_CHUNK}{chunk}")
-        notes = _named(entries, _RETIRED)
-        completed = {name for name in _named(entries, _LOAD) if not name.startswith(_REWRITE) or name in notes}
-        retired = (self._folder.read_note(f"{_CHUNK}{chunk}/{_RETIRED}{note}") or [] for note in notes)
-        return completed, set().union(*retired)
-
-    def _live(self, chunk: int) -> list[str]:
-        return sorted(set.difference(*self._contents(chunk)))
-
-    def _times(self, chunk: int, name: str = "") -> tuple[int, int]:
-        """Bounds, in microseconds, on the times in a load: those that its name gives, else those of its chunk."""
-        stated = tuple(map(int, name.split("_")[1:]))
-        return stated or (chunk * micros(SECOND), (chunk + self._seconds) * micros(SECOND) - 1)
-
-    def _overlapping(self, wanted: Mapping[int, tuple[float, float]]) -> Loads:
-        """The loads that may hold times within the bounds that are wanted of their chunk."""
-        found = {
-            chunk: [name for name in names if _overlap(self._times(chunk, name), wanted[chunk])]
-            for chunk, names in self.loads(wanted).items()
-        }
-        return {chunk: names for chunk, names in found.items() if names}
-
-    def _read_around(self, first: float, last: float) -> DataFrame:
-        chunks = [chunk for chunk in self._chunks() if _overlap(self._times(chunk), (first, last))]
-        return self.read_loads(self._overlapping(dict.fromkeys(chunks, (first, last))))
-
-    def _read(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def _stage(self, rows: DataFrame, small: bool = False) -> str:
-        self._seconds = self._folder.remember(CHUNK_WIDTH_NOTE, lambda: self._seconds)
-        stage = self._own.claim(f"_staging/{new_token()}")
+        if not all(map(self.is_own, files)):
+            raise ValueError("only files that this process wrote can be merged in place")
+        stage = self._stage(self.read_files(files), files_by)
+        if (found := self.read_files([stage]).count()) != n_rows:
+            self._own.discard(stage)
+            raise VerificationError(f"a merge of {n_rows} rows in {self.folder.path} holds {found}")
+        self.folder.write_note(f"{stage}/{_VERIFIED}", True)
+        self.remove(files)
+        self._publish(stage)
+
+    def finish_merges(self) -> None:
+        """Add the rows of stopped merges that the table lacks."""
+        for stage in (f"{_STAGING}/{name}" for name in self.folder.names(_STAGING)):
+            if self.folder.exists(f"{stage}/{_VERIFIED}") and not self.folder.exists(f"{stage}/{_FINISHED}"):
+                self.append(self.read_files([stage]).exceptAll(self.read_chunks(self._chunks_in(stage))))
+                self.folder.write_note(f"{stage}/{_FINISHED}", True)
+                self._own.discard(stage)
+
+    def _chunks_in(self, subfolder: str) -> list[int]:
+        return sorted(int(name.removeprefix(_CHUNK)) for name in self.folder.names(subfolder) if name.startswith(_CHUNK))
+
+    def _files_in(self, subfolder: str) -> list[str]:
+        visible = [name for name in self.folder.names(subfolder) if not name.startswith(("_", "."))]
+        nested = (self._files_in(f"{subfolder}/{name}") if "=" in name else [f"{subfolder}/{name}"] for name in visible)
+        return [file for files in nested for file in files]
+
+    def _stage(self, rows: DataFrame, files_by: Column | None) -> str:
+        self._seconds = self.folder.remember(CHUNK_WIDTH_NOTE, lambda: self._seconds)
+        stage = self._own.new_name(_STAGING)
         typed = rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields])
         placed = typed.withColumn("chunk_start", self.chunk_of(self.time))
-        # Rebalancing gathers a chunk's rows in few files, yet splits a large chunk over as many tasks as it needs.
-        spread = placed.repartition("chunk_start") if small else placed.hint("rebalance", "chunk_start")
-        write_parquet(spread, self._folder / stage, ["chunk_start"])
+        if files_by is None:
+            # Small chunks are gathered in one file each. A large one is split by key, and a large key by size.
+            bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(_KEY_BUCKETS))
+            spread = placed.withColumn("_bucket", bucket).hint("rebalance", "chunk_start", "_bucket").drop("_bucket")
+            write_parquet(spread, self.folder / stage, ["chunk_start"])
+        else:
+            folders = ["chunk_start", "file"]
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            write_parquet(placed.withColumn("file", files_by).repartition(tasks, *folders), self.folder / stage, folders)
         return stage
 
-    def _publish(self, stage: str, name_in: Callable[[int], str]) -> list[int]:
-        def move_in(chunk: int) -> None:
-            self._own.claim(f"{_CHUNK}{chunk}")
-            self._folder.move(f"{stage}/{_CHUNK}{chunk}", self._own.claim(_load_folder(chunk, name_in(chunk))))
+    def _publish(self, stage: str) -> None:
+        def moves_of(chunk: int) -> list[tuple[str, str]]:
+            target = self._own.claim(f"{_CHUNK}{chunk}")
+            return [(file, f"{self._own.new_name(target)}.parquet") for file in self._files_in(f"{stage}/{target}")]
 
-        chunks = [int(start) for start in _named(self._folder.names(stage), _CHUNK)]
-        side_by_side(move_in, chunks)
+        moves = [move for of_chunk in side_by_side(moves_of, self._chunks_in(stage)) for move in of_chunk]
+        side_by_side(lambda move: self.folder.move(*move), moves)
         self._own.discard(stage)
-        return chunks
-
-    def _retire(self, chunk: int, names: Sequence[str], by: str) -> None:
-        self._folder.write_note(f"{_CHUNK}{chunk}/{_RETIRED}{by}", list(names))
-        for name in names:
-            self._own.discard(_load_folder(chunk, name))
 
 
 def sample_table(
@@ -247,20 +215,8 @@ def quarantine_table(spark: SparkSession, path: str) -> ChunkedTable:
     return ChunkedTable(spark, path, schemas.REJECTED_MESSAGES, ["arrived_at", "shard", "msg_id"], "arrived_at")
 
 
-def _overlap(one: tuple[float, float], other: tuple[float, float]) -> bool:
-    return one[0] <= other[1] and other[0] <= one[1]
-
-
 def _within(time: str, ranges: Sequence[tuple[int, int]]) -> Column:
     """A filter that covers the ranges of microseconds: each of them if they are few, else their hull."""
     if len(ranges) > _MOST_RANGES:
         ranges = [(min(first for first, _ in ranges), max(last for _, last in ranges))]
     return F.expr(" OR ".join(f"{time} BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for a, b in ranges))
-
-
-def _load_folder(chunk: int, name: str) -> str:
-    return f"{_CHUNK}{chunk}/{_LOAD}{name}"
-
-
-def _named(entries: Iterable[str], prefix: str) -> list[str]:
-    return [entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)]

@@ -42,4 +42,4 @@ def read_record_metadata(spark: SparkSession, metadata: str) -> DataFrame:
 
 def read_sampling_rates(spark: SparkSession, metadata: str) -> DataFrame:
     """Each record's stated sampling rate, from the metadata files under ``metadata``."""
-    return sampling_rates(read_file_contents(spark, metadata, METADATA_SUFFIX))
+    return sampling_rates(read_file_contents(spark, metadata, METADATA_SUFFIX, with_empty=False))

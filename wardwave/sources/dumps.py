@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwave.operators.archives import dump_fields
+from wardwave.operators.archives import dump_fields, parse_archive_lines
 from wardwave.operators.ordering import in_ordered_parts
-from wardwave.schemas import SAMPLES
-from wardwave.sources.text_files import with_file_positions
+from wardwave.schemas import FILE_LINES, SAMPLES
+from wardwave.sources.files import Folder, side_by_side
+from wardwave.sources.parquet import no_rows
+from wardwave.sources.text_files import read_file_lines, with_file_positions
 
 NUMBERED_DUMP = f"dump_name string, pos bigint, {SAMPLES}"
+# The note in a dump that was read back and found to equal its table.
+VERIFIED_NOTE = "_verified"
 
 _CSV = {
     "header": True,
@@ -21,20 +25,49 @@ _CSV = {
 }
 
 
-def write_dump(samples: DataFrame, path: str) -> None:
-    """Write samples ordered by time and id. Each task writes one range of that order."""
-    dump_fields(in_ordered_parts(samples, "time", "id")).write.options(**_CSV).csv(path)
+def in_dump_order(samples: DataFrame) -> DataFrame:
+    """Samples ordered by time and id, so that each task writes one range of that order."""
+    return in_ordered_parts(samples, "time", "id")
+
+
+def write_dump(ordered: DataFrame, path: str) -> None:
+    """Write the result of :func:`in_dump_order`."""
+    dump_fields(ordered).write.options(**_CSV).csv(path)
 
 
 def read_dump(spark: SparkSession, path: str, positions: bool = False) -> DataFrame:
     """The samples of one dump, NaN as null; with ``positions`` also ``dump_name`` and ``pos`` (from 1)."""
+    if not positions:
+        return _typed(_scan(spark, [path]))
+    name = F.lit(path.rstrip("/").rpartition("/")[2])
+    rows = with_file_positions(spark, lambda session: _scan(session, [path]), lambda _: name, lambda _: name)
+    numbered = rows.withColumn("line_no", F.col("line_no") + 1)
+    return _typed(numbered.withColumnsRenamed({"file_name": "dump_name", "line_no": "pos"}))
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The entries of all dumps under ``archive``, with the columns of :func:`parse_archive_lines`.
+
+    Verified dumps are read as CSV, in which a quoted name may span lines; their rows follow ``id`` and carry no line
+    number. Any other file may be damaged and is read line by line, so that a stray quote costs only its own line.
+    """
+    folder = Folder(spark, archive)
+    names = [] if folder.is_file() else [name for name in folder.names() if not name.startswith(("_", "."))]
+    is_verified = side_by_side(lambda name: folder.exists(f"{name}/{VERIFIED_NOTE}"), names)
+    if not any(is_verified):
+        return parse_archive_lines(read_file_lines(spark, archive, with_folder=True))
+    verified, others = ([folder / name for name, found in zip(names, is_verified) if found == v] for v in (True, False))
+    lines = read_file_lines(spark, *others, with_folder=True) if others else no_rows(spark, FILE_LINES)
+    whole = _typed(_scan(spark, verified).withColumn("file_name", F.substring_index("_metadata.file_path", "/", -2)))
+    return parse_archive_lines(lines).unionByName(whole, allowMissingColumns=True)
+
+
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
     as_written = SAMPLES.replace("time timestamp", "time string")
-    rows = spark.read.options(**_CSV, multiLine=True, mode="FAILFAST").schema(as_written).csv(path)
-    if positions:
-        name = F.lit(path.rstrip("/").rpartition("/")[2])
-        rows = with_file_positions(rows, lambda _: name, lambda _: name).select(
-            F.col("file_name").alias("dump_name"), (F.col("line_no") + 1).alias("pos"), *rows.columns
-        )
+    return spark.read.options(**_CSV, multiLine=True, mode="FAILFAST").schema(as_written).csv(paths)
+
+
+def _typed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"time": F.concat("time", F.lit("Z")).try_cast("timestamp"), "signame": F.coalesce("signame", F.lit(""))}
     )

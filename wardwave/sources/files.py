@@ -6,13 +6,27 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import dataclass, field
 from functools import cache
 from types import SimpleNamespace
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes that PyArrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def task_store(location: str) -> tuple[FileSystem, str]:
+    """For use inside a task, which has no JVM to ask: the file system and path of a fully qualified location."""
+    scheme, rest = location.split(":", 1)
+    if scheme == "file":
+        return LocalFileSystem(), "/" + rest.lstrip("/")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
 
 def new_token() -> str:
     """A name that no other run or attempt uses."""
@@ -69,9 +83,17 @@ class Folder:
         listing = self._java.ArrayUtils.toString(self._java.FileUtil.stat2Paths(self._fs.listStatus(parent)))
         return sorted(f",{listing[1:-1]}".split(f",{parent.toString().rstrip('/')}/")[1:])
 
+    def is_file(self) -> bool:
+        """Whether the location is in fact a single file."""
+        return self._fs.isFile(self._at(""))
+
+    def changed_at(self, name: str) -> int:
+        """The modification time of the entry ``name``, in milliseconds."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
     def holds_no_data(self) -> bool:
         """Whether the folder is missing or has only entries that Spark's readers skip."""
-        return not self._fs.isFile(self._at("")) and all(name.startswith(("_", ".")) for name in self.names())
+        return not self.is_file() and all(name.startswith(("_", ".")) for name in self.names())
 
     def make(self, name: str = "") -> None:
         """Create the folder, or its subfolder ``name``, with any missing parents."""
@@ -114,33 +136,49 @@ class Folder:
         return self._java.Path(self / name)
 
 
+@dataclass
+class Run:
+    """What this process has created: the paths that it claimed, and all entries whose names start with its token."""
+
+    token: str = field(default_factory=new_token)
+    claimed: set[str] = field(default_factory=set)
+
+
+THIS_RUN = Run()
+
+
 class OwnEntries:
-    """The entries of a folder that this object created, which are the only ones it can remove.
+    """The entries of a folder that this process created, which are the only ones it can remove.
 
     The library never deletes what it was handed or what another run wrote.
     """
 
     def __init__(self, folder: Folder):
-        self._folder = folder
-        self._names: set[str] = set()
+        self._folder, self._root = folder, folder.qualified()
 
     def __contains__(self, name: str) -> bool:
-        return name in self._names
+        return name.rpartition("/")[2].startswith(THIS_RUN.token) or f"{self._root}/{name}" in THIS_RUN.claimed
+
+    def new_name(self, subfolder: str) -> str:
+        """An unused name in ``subfolder`` that shows itself to be of this run, so that no list of them must be kept."""
+        return f"{subfolder}/{THIS_RUN.token}-{new_token()}"
 
     def claim(self, name: str) -> str:
         """Announce an entry that is about to be created. One that exists already stays foreign."""
-        if name not in self._names and not self._folder.exists(name):
-            self._names.add(name)
+        if name not in self and not self._folder.exists(name):
+            THIS_RUN.claimed.add(f"{self._root}/{name}")
         return name
 
     def discard(self, name: str) -> None:
         """Remove the entry with its content if it is one of our own; otherwise leave it."""
-        if name in self._names:
-            self._folder._fs.delete(self._folder._at(name), True)
-            self._names.remove(name)
+        if name in self:
+            self._delete(name, recursive=True)
 
     def discard_if_empty(self, name: str) -> None:
         """Remove a folder of our own unless something is in it."""
-        if name in self._names and not self._folder.names(name):
-            self._folder._fs.delete(self._folder._at(name), False)
-            self._names.remove(name)
+        if name in self and not self._folder.names(name):
+            self._delete(name, recursive=False)
+
+    def _delete(self, name: str, recursive: bool) -> None:
+        self._folder._fs.delete(self._folder._at(name), recursive)
+        THIS_RUN.claimed.discard(f"{self._root}/{name}")

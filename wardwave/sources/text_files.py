@@ -7,9 +7,13 @@ packed into a table, which spares a store millions of small files.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,8 @@ from wardwave.functions.columns import ColumnOrName
 from wardwave.operators.lookups import join_lookup
 from wardwave.operators.ordering import block_offsets, evaluated_once, in_ordered_parts
 from wardwave.session import unless_set
-from wardwave.sources.parquet import read_parquet
+from wardwave.sources.files import Folder, new_token, task_store
+from wardwave.sources.parquet import few_rows, read_parquet
 from wardwave.sources.scratch import checkpointed
 from wardwave.sources.versions import Versions
 
@@ -27,6 +32,7 @@ _LONGEST_ENCODED_NAME = 150
 # URL-encoded text never starts with this.
 _BASE64 = "~"
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_LOCATION = "location string"
 _PART_NUMBER = r"/part-([0-9]+)[^/]*\z"
 
 
@@ -46,35 +52,32 @@ def write_file_contents(files: DataFrame, path: str) -> None:
     _write(_with_folder(spread).select("file", "content"), path)
 
 
-def read_file_lines(spark: SparkSession, path: str, with_folder: bool = False) -> DataFrame:
-    """``file_name``, ``line_no`` (from 0) and ``line`` of every file under ``path``.
+def read_file_lines(spark: SparkSession, *paths: str, with_folder: bool = False) -> DataFrame:
+    """``file_name``, ``line_no`` (from 0) and ``line`` of every file under the ``paths``.
 
     With ``with_folder`` the name starts with that of the file's folder.
     """
-    if _is_packed(path):
-        return read_parquet(spark, schemas.FILE_LINES, path)
-    lines = with_file_positions(_scan(spark, path), _whole_file, lambda location: _name(location, with_folder))
+    if len(paths) == 1 and _is_packed(*paths):
+        return read_parquet(spark, schemas.FILE_LINES, *paths)
+    lines = with_file_positions(
+        spark, lambda session: _scan(session, *paths), _whole_file, lambda location: _name(location, with_folder)
+    )
     return lines.select("file_name", "line_no", F.col("value").alias("line"))
 
 
 def with_file_positions(
-    scan: DataFrame, whole_file: Callable[[Column], Column], name: Callable[[Column], Column]
+    spark: SparkSession,
+    scan: Callable[[SparkSession], DataFrame],
+    whole_file: Callable[[Column], Column],
+    name: Callable[[Column], Column],
 ) -> DataFrame:
     """Add ``file_name`` and ``line_no`` (from 0) to a file scan; ``whole_file`` says which parts form one file.
 
     Files are split over tasks as usual. A first pass counts the rows of each split, which gives every
     split its starting number, so the rows themselves are never sorted.
     """
-    # Both passes must cut the files alike, but by default the cut follows the number of live executors.
-    spark = scan.sparkSession
-    for key, value in unless_set(spark, {_LEAST_SPLITS: str(spark.sparkContext.defaultParallelism)}).items():
-        spark.conf.set(key, value)
-    scanned = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
+    located = _with_fixed_splits(spark, scan)
+    scanned = located.withColumn("_serial", F.monotonically_increasing_id())
     splits = (
         scanned.groupBy("_path", "_split")
         .agg(F.count("*").alias("count"), F.min("_serial").alias("_first"), F.max("_serial").alias("_last"))
@@ -88,26 +91,25 @@ def with_file_positions(
         F.raise_error("the files or the split size changed after the lines were counted")
     )
     placed = join_lookup(scanned, checkpointed(starts.drop("_file", "_part")), ["_path", "_split"])
-    return evaluated_once(placed.select("file_name", line_no.alias("line_no"), *scan.columns), ["file_name", "line_no"])
+    numbered = placed.select("file_name", line_no.alias("line_no"), *located.drop("_path", "_split").columns)
+    return evaluated_once(numbered, ["file_name", "line_no"])
 
 
-def read_file_contents(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
-    """``file_name`` and whole ``content`` of the small files under ``path`` whose names end in ``suffix``."""
+def read_file_contents(spark: SparkSession, path: str, suffix: str = "", with_empty: bool = True) -> DataFrame:
+    """``file_name`` and whole ``content`` of the small files under ``path`` whose names end in ``suffix``.
+
+    Spark's scan skips empty files. ``with_empty`` has tasks list the folders a second time to find them.
+    """
     if _is_packed(path):
         return read_parquet(spark, schemas.FILE_CONTENTS, path).where(F.col("file_name").endswith(suffix))
-
-    def named(located: DataFrame, location: str, content: Column) -> DataFrame:
-        name = _name(_whole_file(F.col(location)))
-        return located.where(name.endswith(suffix)).select(name.alias("file_name"), content.alias("content"))
-
-    scanned = _scan(spark, path, wholetext=True)
-    # A scan skips empty files, so the names come from the listing.
-    listed = spark.createDataFrame(pa.table({"location": pa.array(scanned.inputFiles(), pa.string())}))
+    scanned = _scan(spark, path, wholetext=True, pathGlobFilter=f"{{*{suffix},part-*}}")
+    files = scanned.select(F.col("_metadata.file_path").alias("location"), F.col("value").alias("content"))
+    if with_empty:
+        files = files.unionByName(_empty_files(spark, path).withColumn("content", F.lit("")))
     return (
-        named(scanned, "_metadata.file_path", F.col("value"))
-        .unionByName(named(listed, "location", F.lit("")))
-        .groupBy("file_name")
+        files.groupBy(_name(_whole_file(F.col("location"))).alias("file_name"))
         .agg(F.max("content").alias("content"))
+        .where(F.col("file_name").endswith(suffix))
     )
 
 
@@ -133,9 +135,46 @@ def _is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _scan(spark: SparkSession, path: str, wholetext: bool = False) -> DataFrame:
-    """Scan a folder of files, or the current version of an export."""
-    return spark.read.text(Versions.resolve(spark, path), wholetext=wholetext, recursiveFileLookup=True)
+def _scan(spark: SparkSession, *paths: str, **options) -> DataFrame:
+    """Scan folders of files, or the current version of an export."""
+    return spark.read.text([Versions.resolve(spark, path) for path in paths], recursiveFileLookup=True, **options)
+
+
+def _with_fixed_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """A scan with each row's ``_path`` and ``_split``, which cuts its files alike every time that it runs.
+
+    By default the cut follows the number of live executors. A scan takes that setting from the session that opened
+    it, so it is opened in a copy of the session with the number fixed, and handed over through a view.
+    """
+    fixed, view = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()), f"scan_{new_token()}"
+    for key, value in unless_set(fixed, {_LEAST_SPLITS: str(spark.sparkContext.defaultParallelism)}).items():
+        fixed.conf.set(key, value)
+    place = {"_path": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
+    scan(fixed).withColumns(place).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``location`` of each empty file under ``path``. Its subfolders are searched in parallel."""
+
+    def entries(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        store, top = task_store(root)
+        for below in (name for batch in batches for name in batch["location"].to_pylist()):
+            found = [store.get_file_info(top + below)]
+            if not found[0].is_file:
+                found = store.get_file_info(FileSelector(top + below, recursive=recursive))
+            wanted = (info for info in found if (info.size == 0 if info.is_file else not recursive))
+            names = [name for info in wanted if not re.search("/[_.]", name := info.path.removeprefix(top))]
+            locations = [quote(top + name, safe="/=") for name in names] if recursive else names
+            yield pa.record_batch({"location": pa.array(locations, pa.string())})
+
+    root = Folder(spark, Versions.resolve(spark, path)).qualified()
+    first_level = few_rows(spark, [("",)], _LOCATION).mapInArrow(partial(entries, recursive=False), _LOCATION)
+    spread = first_level.repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(partial(entries, recursive=True), _LOCATION)
 
 
 def _whole_file(location: Column) -> Column:

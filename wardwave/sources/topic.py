@@ -5,8 +5,9 @@ Both deliver ``msg_id``, ``shard``, ``arrived_at`` and ``value``, so every job r
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardwave import schemas
-from wardwave.sources.files import Folder, new_token
+from wardwave.sources.files import Folder, OwnEntries, new_token
 from wardwave.sources.parquet import write_parquet
 
 # The time of the record that ends a finite stream, in microseconds: later than any date in a message.
@@ -52,14 +53,28 @@ class FolderFeed:
 
     def deliver(self, rows: DataFrame, last: bool = False) -> None:
         """Add rows. The ``last`` delivery carries a record beyond all time, which closes every open window."""
+        self.hold_back(rows.withColumn("piece", F.lit(0)), 1, last)[0]()
+
+    def hold_back(self, rows: DataFrame, n_pieces: int, last: bool = True) -> list[Callable[[], None]]:
+        """Write all rows aside in one pass, by their column ``piece``; return for each piece a call that delivers it."""
         spark, fields = rows.sparkSession, StructType.fromDDL(self.schema)
         if last:
-            closing = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(END_OF_INPUT)).alias(self.time))
+            end = {self.time: F.timestamp_micros(F.lit(END_OF_INPUT)), "piece": F.lit(n_pieces - 1)}
+            closing = spark.range(1, numPartitions=1).withColumns(end).drop("id")
             rows = rows.unionByName(closing, allowMissingColumns=True)
         folder, name = Folder(spark, self.path), new_token()
+        own = OwnEntries(folder)
+        aside = own.claim(f"_{name}")
         typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in fields})
-        write_parquet(typed, folder / f"_{name}", group_rows=_GROUP_ROWS)
-        folder.move(f"_{name}", name)
+        write_parquet(typed, folder / aside, ["piece"], group_rows=_GROUP_ROWS)
+
+        def deliver(piece: int) -> None:
+            if folder.exists(f"{aside}/piece={piece}"):
+                folder.move(f"{aside}/piece={piece}", f"{name}-{piece}")
+            if piece == n_pieces - 1:
+                own.discard(aside)
+
+        return [partial(deliver, piece) for piece in range(n_pieces)]
 
     def _load(self, reader, schema: str) -> DataFrame:
         return reader.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
@@ -73,11 +88,10 @@ class FolderTopic(FolderFeed):
     time: str = "arrived_at"
 
     def publish(self, messages: DataFrame, last: bool = False) -> None:
-        """Send ``key``, ``sequence`` and ``value``; they arrive now, unless they bring their own ``arrived_at``."""
-        stamps = {} if "arrived_at" in messages.columns else {"arrived_at": F.current_timestamp()}
-        placed = _sendable(messages).withColumns(
-            {"msg_id": F.monotonically_increasing_id(), "shard": F.pmod(F.hash("key"), F.lit(SHARDS)), **stamps}
-        )
+        """Send ``key``, ``sequence`` and ``value``. Forwarded messages keep their ``arrived_at`` and ``msg_id``."""
+        arrival = {"arrived_at": F.current_timestamp(), "msg_id": F.monotonically_increasing_id()}
+        stamps = {name: value for name, value in arrival.items() if name not in messages.columns}
+        placed = _sendable(messages).withColumns({"shard": F.pmod(F.hash("key"), F.lit(SHARDS)), **stamps})
         self.deliver(placed.select(*StructType.fromDDL(_PUBLISHED).names), last)
 
     def contents(self, spark: SparkSession) -> DataFrame:

@@ -18,14 +18,13 @@ class Versions:
 
     A version is written to ``<number>/<attempt>`` and counts once ``<number>/_committed`` names that
     attempt. Readers therefore never see half a version, and a failed write never harms the one before.
-    Of the versions written through this object only the newest ``keep`` stay on disk.
+    Of the versions that this process wrote, only the newest ``keep`` stay on disk.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 30):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._own = OwnEntries(self._folder)
-        self._written: list[str] = []
         self._keep = keep
 
     @classmethod
@@ -52,13 +51,13 @@ class Versions:
     def publishing(self, number: int | None = None) -> Iterator[str]:
         """Give a location to fill. If the block succeeds, it becomes version ``number``, by default the next."""
         self._folder.remember(_MARK, lambda: True)
-        name = self._own.claim(_name(max(self._numbers(), default=0) + 1 if number is None else number))
+        earlier = self._numbers()
+        name = self._own.claim(_name(max(earlier, default=0) + 1 if number is None else number))
         attempt = new_token()
         yield self._folder / f"{name}/{attempt}"
         self._folder.write_note(f"{name}/{_COMMIT}", attempt)
-        self._written.append(name)
-        while len(self._written) > self._keep:
-            self._own.discard(self._written.pop(0))
+        for outdated in sorted({*map(_name, earlier), name})[: -self._keep]:
+            self._own.discard(outdated)
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         """Publish ``rows`` as a Parquet version."""

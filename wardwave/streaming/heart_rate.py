@@ -1,8 +1,8 @@
 """Heart rates from the live topic.
 
-State holds the first delivery of each sample until its window closes, so a batch writes only what it
-brought and resends take no room. A closed window then goes through the same operator as a backfill.
-The watermark follows the broker's clock: no sender, however wrong its own clock, can close a window.
+Valid samples are appended to a buffer that is partitioned by window, so the stream keeps no state per sample. Once a
+window has closed, its partition goes through the same operators as a backfill and is dropped. Windows close by the
+broker's clock: no sender, however wrong its own clock, can close one.
 """
 
 from __future__ import annotations
@@ -10,21 +10,25 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardwave.functions import times
-from wardwave.functions.times import MICROSECOND, MINUTE, SECOND, micros_between, shifted, span_index, span_start
-from wardwave.operators.messages import valid_samples, validate_samples
-from wardwave.operators.segments import heart_rate
-from wardwave.schemas import ARRIVAL_ORDER, LEADS, PATIENT_INSTANT
+from wardwave.functions.times import MICROSECOND, MINUTE, SECOND, micros, span_index, span_start
+from wardwave.operators.messages import validate_samples
+from wardwave.operators.ordering import first_per_key
+from wardwave.operators.segments import heart_rate, heart_rate_in_blocks
+from wardwave.schemas import ARRIVAL_ORDER, PATIENT_INSTANT
+from wardwave.sources.chunked import ChunkedTable
 from wardwave.sources.dataset import read_sampling_rates
 from wardwave.sources.files import Folder
 from wardwave.sources.scratch import cached
 from wardwave.sources.stored import open_heart_rates
 from wardwave.sources.topic import open_topic
-from wardwave.streaming.runner import SHARD_LAG, BatchHandler, for_each_batch
+from wardwave.streaming.clock import SHARD_LAG, TOPIC, ShardClock
+from wardwave.streaming.runner import for_each_batch
+
+_BUFFERED = "signame string, time timestamp, arrived_at timestamp, msg_id bigint, ecg1 float, ecg2 float, ecg3 float"
 
 
 def heart_rate_stream(
@@ -39,14 +43,12 @@ def heart_rate_stream(
     shard_lag: timedelta = SHARD_LAG,
 ) -> StreamingQuery:
     """Store a rate per patient, lead and window of sample time, from what arrives by ``lateness`` after its end."""
-    samples = valid_samples(_watermarked(spark, source, shard_lag))
-    # A session that lasts from a sample's arrival to its deadline holds it for just that long. A sample
-    # that comes after its deadline has no session.
-    deadline = shifted(span_start("time", window), window + lateness + MICROSECOND)
-    time_left = (micros_between("arrived_at", deadline).cast("decimal(24, 0)") / 1_000_000).cast("decimal(18, 6)")
-    closed = _first_deliveries(samples, F.session_window("arrived_at", F.make_interval(secs=time_left)))
-    handle = _store_rates(spark, metadata, target, lambda kept, rates: heart_rate(kept, rates, window))
-    return for_each_batch(closed, handle, checkpoint, interval)
+    windows = _Windows(spark, metadata, target, checkpoint, "time", window, lateness + MICROSECOND, shard_lag)
+
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        windows.take(messages, batch_id, lambda kept, rates: heart_rate(kept, rates, window))
+
+    return for_each_batch(open_topic(source).stream(spark), handle, checkpoint, interval)
 
 
 def heart_rate_arrival_stream(
@@ -59,43 +61,66 @@ def heart_rate_arrival_stream(
     window: timedelta = MINUTE,
     shard_lag: timedelta = SHARD_LAG,
 ) -> StreamingQuery:
-    """Store a rate per patient, lead and window of arrival time, whenever the samples were taken.
+    """Store a rate per patient, lead and window of arrival time, whenever the samples were taken and however many.
 
     ``batchnum`` counts the windows from 1 at the first message, and goes on after a restart.
     """
-    judged = validate_samples(_watermarked(spark, source, shard_lag))
-    # Invalid messages shrink to one keyless row per window, since the first of them may start the count.
-    keyed = judged.withColumns({key: F.when(F.col("reject_reason").isNull(), F.col(key)) for key in PATIENT_INSTANT})
-    closed = _first_deliveries(keyed, F.window("arrived_at", times.interval(window)))
+    windows = _Windows(spark, metadata, target, checkpoint, "arrived_at", window, timedelta(0), shard_lag)
     notes = Folder(spark, checkpoint)
 
-    def compute(kept: DataFrame, rates: DataFrame) -> DataFrame:
-        first = notes.remember("first_window", lambda: kept.agg(F.min(span_index("arrived_at", window))).first()[0])
-        computed = heart_rate(kept.where(F.col("signame").isNotNull()), rates, window, by="arrived_at")
-        return computed.withColumn("batchnum", F.col("batchnum") - first + 1)
-
-    return for_each_batch(closed, _store_rates(spark, metadata, target, compute), checkpoint, interval)
-
-
-def _watermarked(spark: SparkSession, source: str, shard_lag: timedelta) -> DataFrame:
-    return open_topic(source).stream(spark).withWatermark("arrived_at", times.interval(shard_lag))
-
-
-def _first_deliveries(samples: DataFrame, window: Column) -> DataFrame:
-    first = F.min(F.struct(*ARRIVAL_ORDER, *LEADS)).alias("first")
-    return samples.groupBy("time", "signame", window).agg(first).select(*PATIENT_INSTANT, "first.*")
-
-
-def _store_rates(
-    spark: SparkSession, metadata: str, target: str, compute: Callable[[DataFrame, DataFrame], DataFrame]
-) -> BatchHandler:
-    table = open_heart_rates(spark, target)
-
-    def handle(closed: DataFrame, _: int) -> None:
-        with cached(closed) as kept:
-            if kept.count():
-                # Rates are read anew, so that patients admitted since the start get their own.
-                with cached(compute(kept, read_sampling_rates(spark, metadata))) as computed:
-                    table.append_new(computed)
-
-    return handle
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        first = notes.remember("first_window", lambda: messages.agg(F.min(span_index("arrived_at", window))).first()[0])
+
+        def compute(kept: DataFrame, rates: DataFrame) -> DataFrame:
+            computed = heart_rate_in_blocks(kept, rates, window, by="arrived_at")
+            return computed.withColumn("batchnum", F.col("batchnum") - first + 1)
+
+        windows.take(messages, batch_id, compute)
+
+    return for_each_batch(open_topic(source).stream(spark), handle, checkpoint, interval)
+
+
+class _Windows:
+    """The samples of open windows of the column ``by``. A window takes what arrives until ``wait`` after its end."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        metadata: str,
+        target: str,
+        checkpoint: str,
+        by: str,
+        window: timedelta,
+        wait: timedelta,
+        shard_lag: timedelta,
+    ):
+        self._spark, self._metadata, self._table = spark, metadata, open_heart_rates(spark, target)
+        self._buffer = ChunkedTable(spark, f"{checkpoint}/samples", _BUFFERED, ["signame", by], by, window)
+        if self._buffer.chunk != window:
+            raise ValueError(f"{checkpoint} belongs to a job with windows of {self._buffer.chunk}")
+        self._clock = ShardClock(spark, checkpoint, TOPIC, shard_lag)
+        self._wait = micros(wait)
+        self._closes_at = F.unix_micros(span_start(by, window)) + micros(window + wait)
+
+    def take(self, messages: DataFrame, batch_id: int, compute: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Buffer a batch, and store the rates of the windows that close with it.
+
+        A replayed batch is buffered again, which does no harm, since only a sample's first delivery counts.
+        """
+        buffer, closes_at = self._buffer, self._closes_at
+        progress = self._clock.advance(messages, batch_id, lambda rows, by: self._in_time(rows).where(closes_at <= by))
+        buffer.append(self._in_time(messages).where(closes_at > progress.before))
+        closed = [c for c in buffer.chunks() if progress.before < buffer.end_of(c) + self._wait <= progress.now]
+        if not closed:
+            return
+        samples = buffer.read_chunks(closed).withColumn("window", buffer.chunk_of(buffer.time))
+        # Rates are read anew, so that patients admitted since the start get their own.
+        rates = read_sampling_rates(self._spark, self._metadata)
+        with cached(compute(first_per_key(samples, [*PATIENT_INSTANT, "window"], ARRIVAL_ORDER), rates)) as computed:
+            self._table.append_new(computed)
+        buffer.remove([file for chunk in closed for file in buffer.files(chunk)])
+
+    def _in_time(self, messages: DataFrame) -> DataFrame:
+        """The valid messages that reached the broker before their window closed."""
+        is_valid = F.col("reject_reason").isNull()
+        return validate_samples(messages).where(is_valid & (F.unix_micros("arrived_at") < self._closes_at))

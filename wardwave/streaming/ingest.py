@@ -11,15 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wardwave.functions.times import MINUTE, from_micros, micros
 from wardwave.jobs.loading import next_batchnum, store_messages
 from wardwave.jobs.maintenance import RETENTION, archive_and_expire
+from wardwave.jobs.monitor import publish_snapshot
 from wardwave.operators.messages import judge_messages
-from wardwave.operators.monitor import TRAILING, monitor_snapshot
-from wardwave.schemas import HEART_RATES
+from wardwave.operators.monitor import TRAILING
 from wardwave.sources.chunked import quarantine_table
 from wardwave.sources.files import Folder
 from wardwave.sources.scratch import cached
-from wardwave.sources.stored import in_database, open_samples, read_table
+from wardwave.sources.stored import in_database, open_samples
 from wardwave.sources.topic import before_end, open_topic
-from wardwave.sources.versions import Versions
 from wardwave.streaming.runner import BATCH_INTERVAL, for_each_batch
 
 MAINTENANCE_PERIOD = 5 * MINUTE
@@ -53,13 +52,11 @@ def monitor_stream(
     trailing: timedelta = TRAILING,
 ) -> StreamingQuery:
     """Ingest, and after each batch publish the monitor's view of the newest chunks and the current rates."""
-    ingest, versions = _Ingest(spark, target, quarantine, checkpoint), Versions(spark, snapshots)
+    ingest = _Ingest(spark, target, quarantine, checkpoint)
 
     def refresh(messages: DataFrame, batch_id: int) -> None:
         ingest(messages, batch_id)
-        # The heart-rate job creates its table a minute after the first samples arrive.
-        rates = read_table(spark, heart_rates, HEART_RATES, may_be_absent=True)
-        versions.write(monitor_snapshot(ingest.table.read_newest(trailing), rates, trailing))
+        publish_snapshot(ingest.table.read_newest(trailing), heart_rates, snapshots, trailing)
 
     return for_each_batch(_judged(spark, source), refresh, checkpoint, interval)
 

@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardwave.functions import times
-from wardwave.functions.rates import working_mean
-from wardwave.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND, from_micros, instant, shifted
+from wardwave.functions.times import DAY, HOUR, MINUTE, SECOND, from_micros, micros, shifted, span_start
 from wardwave.operators.alarms import ALARM_STATE, alarm_transitions, next_alarm_state
 from wardwave.operators.messages import valid_samples
 from wardwave.operators.monitor import latest_hr, with_hr_as_of
-from wardwave.operators.readings import rate_summary, readings
-from wardwave.schemas import HEART_RATES, RATES, READING_ORDER
+from wardwave.operators.ordering import last_per_key
+from wardwave.operators.readings import first_writes, rate_summary, readings
+from wardwave.schemas import HEART_RATES
 from wardwave.sources.chunked import ChunkedTable
 from wardwave.sources.scratch import cached
 from wardwave.sources.topic import before_end, heart_rate_feed, open_topic
 from wardwave.sources.versions import Versions
-from wardwave.streaming.runner import BATCH_INTERVAL, SHARD_LAG, for_each_batch, to_parquet
-
-TRENDS = "signame string, window_start timestamp, n_readings bigint, min_hr double, mean_hr double, max_hr double"
+from wardwave.streaming.clock import RATE_FEED, SHARD_LAG, TOPIC, Progress, ShardClock, carrying, closing_at
+from wardwave.streaming.runner import BATCH_INTERVAL, for_each_batch
 
+_SPAN = ["signame", "batch_start"]
+_SPAN_COUNTS = "signame string, batch_start timestamp, n_messages bigint"
+_SHOWN_READING = ["hr_time", "hr_batchnum", "hr_id", "avg_hr"]
 _READING_INTERVAL = 10 * SECOND
 
 
@@ -78,6 +80,12 @@ def hr_alarm_stream(
     return for_each_batch(heart_rate_feed(source).stream(spark).where(before_end("time")), update, checkpoint, interval)
 
 
+def hr_trends(spark: SparkSession, path: str) -> ChunkedTable:
+    """The table that :func:`hr_sliding_stream` fills."""
+    schema = "signame string, window_start timestamp, n_readings bigint, min_hr double, mean_hr double, max_hr double"
+    return ChunkedTable(spark, path, schema, ["signame", "window_start"], "window_start", DAY)
+
+
 def hr_sliding_stream(
     spark: SparkSession,
     source: str,
@@ -86,31 +94,28 @@ def hr_sliding_stream(
     interval: timedelta | None = _READING_INTERVAL,
     window: timedelta = 5 * MINUTE,
     slide: timedelta = MINUTE,
-    shard_lag: timedelta = SHARD_LAG,
+    lateness: timedelta = MINUTE,
 ) -> StreamingQuery:
-    """Write each patient's rate summary over ``window``, every ``slide``, once the window has closed."""
+    """Write each patient's rate summary over ``window``, every ``slide``, once the feed is ``lateness`` past its end."""
     if window % slide:
         raise ValueError(f"a window of {window} is not a multiple of its slide of {slide}")
-    # dropDuplicates would keep any one of a batch's retries; the first aggregation keeps the lowest id.
-    trends = (
-        heart_rate_feed(source)
-        .stream(spark)
-        .withWatermark("time", times.interval(shard_lag))
-        .groupBy("signame", F.unix_micros("time").alias("at"), F.window("time", times.interval(slide)).alias("step"))
-        .agg(F.min_by(working_mean(), "id").alias("hr"))
-        .where(F.col("hr").isNotNull())
-        .groupBy("signame", F.window("step", times.interval(window), times.interval(slide)))
-        .agg(*rate_summary())
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-    return to_parquet(trends, target, "window_start", checkpoint, interval)
+    table, step = hr_trends(spark, target), F.unix_micros(span_start("time", slide))
+
+    def settle(rows: DataFrame, progress: Progress) -> DataFrame:
+        windows = readings(rows).groupBy("signame", F.window("time", times.interval(window), times.interval(slide)))
+        closed = windows.agg(*rate_summary()).where(progress.closes(F.unix_micros("window.end")))
+        with cached(closed.withColumn("window_start", F.col("window.start"))) as trends:
+            table.append_new(trends)
+        return rows.where(step + micros(window) > progress.now)
+
+    clock = ShardClock(spark, checkpoint, RATE_FEED, lateness)
+    handle = carrying(spark, checkpoint, clock, step + micros(slide), lambda rows: rows, first_writes, settle)
+    return for_each_batch(heart_rate_feed(source).stream(spark), handle, checkpoint, interval)
 
 
-def live_traces(spark: SparkSession, path: str) -> ChunkedTable:
-    """The table that :func:`live_trace_hr_stream` fills."""
-    schema = "signame string, batch_start timestamp, n_messages bigint, hr_time timestamp, avg_hr int"
-    return ChunkedTable(spark, path, schema, ["signame", "batch_start"], "batch_start")
+def live_traces(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`live_trace_hr_stream` has written: each span with the newest reading known for it."""
+    return last_per_key(_revisions(spark, path).read(), _SPAN, _SHOWN_READING).drop("hr_batchnum", "hr_id", "revision")
 
 
 def live_trace_hr_stream(
@@ -126,51 +131,53 @@ def live_trace_hr_stream(
 ) -> StreamingQuery:
     """Per patient and span of arrival time: the messages received and the rate in force, unless it is stale.
 
-    Both streams go through one windowed aggregation, which releases a span only when both have passed it.
-    So it does not matter how they interleave, and no message is ever paired with a reading.
+    A span is written as soon as the topic has passed it, so a silent rate feed shows as no rate and holds nothing up.
+    A reading that comes later revises the spans that it covers. So it does not matter how the streams interleave.
     """
-    lag = times.interval(shard_lag)
-    messages = valid_samples(open_topic(source).stream(spark).withWatermark("arrived_at", lag))
-    # A reading is filed under the first span that starts at or after it.
-    rates = (
-        heart_rate_feed(rate_source)
-        .stream(spark)
-        .select(
-            "signame",
-            shifted("time", span - MICROSECOND).alias("arrived_at"),
-            F.struct(*READING_ORDER, *RATES).alias("reading"),
-        )
-        .withWatermark("arrived_at", lag)
-    )
-    spans = (
-        messages.select("signame", "arrived_at")
-        .unionByName(rates, allowMissingColumns=True)
-        .groupBy("signame", F.window("arrived_at", times.interval(span)))
-        .agg(F.count_if(F.col("reading").isNull()).alias("n_messages"), F.max("reading").alias("reading"))
-    )
-    table, carried = live_traces(spark, target), Versions(spark, f"{checkpoint}/readings")
-
-    def join(closed: DataFrame, batch_id: int) -> None:
-        start, is_active = F.col("window.start"), F.col("n_messages") > 0
-        with cached(closed):
-            bounds = closed.agg(F.unix_micros(F.min(F.when(is_active, start))), F.unix_micros(F.max(start))).first()
-            first_active, newest = map(from_micros, bounds)
-            if newest is None or carried.has(batch_id):
-                return
-            arrived = closed.where(F.col("reading").isNotNull()).select("signame", "reading.*")
-            known = arrived.unionByName(carried.read(HEART_RATES, before=batch_id))
-            if first_active:
-                active = closed.where(is_active).select("signame", start.alias("time"), "n_messages")
-                relevant = known.where(F.col("time") >= instant(first_active - stale_after))
-                with cached(_with_fresh_rate(active, relevant, stale_after)) as joined:
-                    table.append_new(joined)
-            unexpired = known.where(F.col("time") >= instant(newest - stale_after))
-            carried.write(latest_hr(unexpired).drop("avg_hr"), batch_id)
-
-    return for_each_batch(spans, join, checkpoint, interval)
+    messages = open_topic(source).stream(spark)
+    rates = heart_rate_feed(rate_source).stream(spark).where(before_end("time")).select(F.struct("*").alias("reading"))
+    table, clock = _revisions(spark, target), ShardClock(spark, checkpoint, TOPIC, shard_lag)
+    open_spans, recent_rates = (Versions(spark, f"{checkpoint}/{name}", keep=3) for name in ("spans", "readings"))
+    start, span_end = span_start("arrived_at", span), F.unix_micros("batch_start") + micros(span)
+
+    def revised_by(arrived: DataFrame, closed_before: int) -> DataFrame | None:
+        at = F.unix_micros("time")
+        first, last = map(from_micros, arrived.where(at < closed_before).agg(F.min(at), F.max(at)).first())
+        if first is None:
+            return None
+        written = table.read(first, last + stale_after + span).select(*_SPAN, "n_messages").distinct()
+        return _with_fresh_rate(written, arrived, stale_after).where(F.col("hr_time").isNotNull())
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        sent = batch.where(F.col("reading").isNull()).drop("reading")
+        arrived = batch.where(F.col("reading").isNotNull()).select("reading.*")
+        progress = clock.advance(sent, batch_id, closing_at(F.unix_micros(start) + micros(span)))
+        if open_spans.has(batch_id):
+            return
+        counted = valid_samples(sent).select("signame", start.alias("batch_start"), F.lit(1).alias("n_messages"))
+        parts = counted.where(span_end > progress.before).unionByName(open_spans.read(_SPAN_COUNTS, before=batch_id))
+        needed_until = F.unix_micros("time") + micros(stale_after + span)
+        known = arrived.unionByName(recent_rates.read(HEART_RATES, before=batch_id)).where(needed_until > progress.before)
+        with cached(parts.groupBy(*_SPAN).agg(F.sum("n_messages").alias("n_messages"))) as spans:
+            rows = _with_fresh_rate(spans.where(span_end <= progress.now), known, stale_after)
+            if (revised := revised_by(arrived, progress.before)) is not None:
+                rows = rows.unionByName(revised)
+            with cached(rows.withColumn("revision", F.lit(batch_id))) as joined:
+                table.append_new(joined)
+            if not recent_rates.has(batch_id):
+                recent_rates.write(known.where(needed_until > progress.now), batch_id)
+            open_spans.write(spans.where(span_end > progress.now), batch_id)
+
+    return for_each_batch(messages.unionByName(rates, allowMissingColumns=True), join, checkpoint, interval)
+
+
+def _revisions(spark: SparkSession, path: str) -> ChunkedTable:
+    schema = f"{_SPAN_COUNTS}, hr_time timestamp, hr_batchnum bigint, hr_id bigint, avg_hr int, revision bigint"
+    return ChunkedTable(spark, path, schema, [*_SPAN, "revision"], "batch_start")
 
 
 def _with_fresh_rate(spans: DataFrame, heart_rates: DataFrame, stale_after: timedelta) -> DataFrame:
+    rated = with_hr_as_of(spans.withColumnRenamed("batch_start", "time"), heart_rates, HOUR)
     fresh = F.col("hr_time") >= shifted("time", -stale_after)
-    shown = {name: F.when(fresh, F.col(name)) for name in ("hr_time", "avg_hr")}
-    return with_hr_as_of(spans, heart_rates, HOUR).withColumns(shown).withColumnRenamed("time", "batch_start")
+    shown = rated.withColumns({name: F.when(fresh, F.col(name)) for name in _SHOWN_READING})
+    return shown.withColumnRenamed("time", "batch_start")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +12,20 @@ from wardwave.sources.topic import FolderFeed
 from wardwave.streaming.runner import run_to_end
 
 
-def cut_in_order(rows: DataFrame, position: Column, rows_per_core: int = 2_000_000) -> list[DataFrame]:
-    """Cut rows into two or more similar pieces of rising ``position``, each about a batch for this cluster."""
-    capacity = rows_per_core * rows.sparkSession.sparkContext.defaultParallelism
-    n = max(2, math.ceil(rows.count() / capacity))
-    cuts = rows.select(F.percentile_approx(position, [i / n for i in range(1, n)], 20 * n)).first()[0]
-    if not cuts:
-        return [rows]
-    middle = [rows.where((position >= low) & (position < high)) for low, high in zip(cuts, cuts[1:])]
-    return [rows.where(position < cuts[0]), *middle, rows.where(position >= cuts[-1])]
+def with_pieces(rows: DataFrame, position: Column, n_pieces: int) -> DataFrame:
+    """Add ``piece``, which cuts the rows into ``n_pieces`` of similar size, numbered from 0 by rising ``position``."""
+    shares = [number / n_pieces for number in range(1, n_pieces)]
+    cuts = shares and rows.select(F.percentile_approx(position, shares, 20 * n_pieces)).first()[0]
+    return rows.withColumn("piece", sum(((position >= cut).cast("int") for cut in cuts or ()), F.lit(0)))
 
 
-def replay(start: Callable[[], StreamingQuery], *inputs: tuple[FolderFeed, Sequence[DataFrame]]) -> None:
-    """Deliver each input piece by piece, and after each piece run the job until it has caught up.
+def replay(start: Callable[[], StreamingQuery], n_pieces: int, *inputs: tuple[FolderFeed, DataFrame]) -> None:
+    """Deliver each input by its column ``piece``, and after each piece run the job until it has caught up.
 
-    ``start`` must start the job without an interval. Every piece after the first is thus handled by a
-    new query that resumes from the checkpoint. All inputs end in the last step, because a resumed query
-    learns how far an input has come only from what it delivers next.
+    An input is read and written once, however many pieces it has, and it ends with its last piece. ``start`` must
+    start the job without an interval, so every piece after the first meets a query that resumes from its checkpoint.
     """
-    n_steps = max(len(pieces) for _, pieces in inputs)
-    for step in range(n_steps):
-        last = step == n_steps - 1
-        for feed, pieces in inputs:
-            if step < len(pieces) or last:
-                feed.deliver(pieces[step] if step < len(pieces) else pieces[0].limit(0), last)
+    for deliveries in zip(*[feed.hold_back(rows, n_pieces) for feed, rows in inputs]):
+        for deliver in deliveries:
+            deliver()
         run_to_end(start)

@@ -16,19 +16,6 @@ from wardwave.sources.parquet import MICROSECOND_TIMES
 
 # The length of a batch for ingestion and for the monitor.
 BATCH_INTERVAL = 2 * times.SECOND
-# How far one shard of an input may trail the others before a window closes without it.
-SHARD_LAG = 2 * times.SECOND
-
-_STATE_DEFAULTS = {
-    # State outgrows the heap with many patients, and a changelog uploads only what a batch changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A busy patient's messages are merged into sessions before the shuffle.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -70,6 +57,6 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: timedelta | None
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": times.interval(interval)}
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with settings(spark, {**unless_set(spark, defaults), **MICROSECOND_TIMES}):
         return writer.outputMode("append").option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -3,32 +3,27 @@
 from __future__ import annotations
 
 import logging
+import sys
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardwave.functions import times
-from wardwave.functions.times import HOUR, SECOND, from_micros, micros_between, span_index, span_start, utc_text
+from wardwave.functions.times import HOUR, SECOND, from_micros, micros, micros_between, span_index, span_start, utc_text
 from wardwave.operators.messages import valid_samples, validate_samples
 from wardwave.schemas import ARRIVAL_ORDER, MESSAGES
 from wardwave.sources.chunked import ChunkedTable
 from wardwave.sources.files import Folder
 from wardwave.sources.scratch import cached
 from wardwave.sources.topic import before_end, open_topic
-from wardwave.streaming.runner import BATCH_INTERVAL, SHARD_LAG, for_each_batch, to_parquet
+from wardwave.streaming.clock import SHARD_LAG, TOPIC, Progress, ShardClock, carrying
+from wardwave.streaming.runner import BATCH_INTERVAL, for_each_batch, to_parquet
 
 log = logging.getLogger(__name__)
 
-TOPIC_HEALTH = (
-    "shard int, window_start timestamp, n_messages bigint, n_bytes bigint, n_invalid bigint, max_lag_us bigint"
-)
-SESSIONS = (
-    "signame string, session_start timestamp, session_end timestamp, "
-    "n_messages bigint, first_time timestamp, last_time timestamp"
-)
-
 
 def record_topic(
     spark: SparkSession, source: str, target: str, checkpoint: str, interval: timedelta | None = BATCH_INTERVAL
@@ -83,7 +78,10 @@ def preview_stream(
     span: timedelta = BATCH_INTERVAL,
     n: int = 10,
 ) -> StreamingQuery:
-    """Log and keep the first ``n`` raw messages of each span of arrival time, as soon as they arrive."""
+    """Log and keep the first ``n`` raw messages of each span of arrival time, as soon as they arrive.
+
+    Where logging is not set up to show them, they are printed to the standard error stream instead.
+    """
     table = previews(spark, target)
 
     def first(rows: DataFrame) -> DataFrame:
@@ -104,14 +102,20 @@ def preview_stream(
                 .where(F.col("pos") <= n)
             )
             table.append_new(fresh)
-            if log.isEnabledFor(logging.INFO):
-                lines = fresh.orderBy("batch_start", "pos").select(utc_text("batch_start"), "pos", "value")
-                for line in lines.toLocalIterator():
-                    log.info("%s #%d %r", *line)
+            say = log.info if log.isEnabledFor(logging.INFO) else partial(print, file=sys.stderr)
+            lines = fresh.orderBy("batch_start", "pos").select(utc_text("batch_start"), "pos", "value")
+            for batch_start, pos, value in lines.toLocalIterator():
+                say(f"{batch_start} #{pos} {value!r}")
 
     return for_each_batch(open_topic(source).stream(spark).where(before_end("arrived_at")), show, checkpoint, interval)
 
 
+def topic_health(spark: SparkSession, path: str) -> ChunkedTable:
+    """The table that :func:`topic_health_stream` fills."""
+    schema = "shard int, window_start timestamp, n_messages bigint, n_bytes bigint, n_invalid bigint, max_lag_us bigint"
+    return ChunkedTable(spark, path, schema, ["shard", "window_start"], "window_start", HOUR)
+
+
 def topic_health_stream(
     spark: SparkSession,
     source: str,
@@ -122,20 +126,36 @@ def topic_health_stream(
     shard_lag: timedelta = SHARD_LAG,
 ) -> StreamingQuery:
     """Write each shard's volume, rejects and greatest delivery lag per window of arrival time."""
-    messages = open_topic(source).stream(spark).withWatermark("arrived_at", times.interval(shard_lag))
-    metrics = (
-        validate_samples(messages)
-        .groupBy("shard", F.window("arrived_at", times.interval(window)))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("n_bytes"),
-            F.count("reject_reason").alias("n_invalid"),
-            F.max(F.when(F.col("reject_reason").isNull(), micros_between("time", "arrived_at"))).alias("max_lag_us"),
+    table, start = topic_health(spark, target), span_start("arrived_at", window)
+
+    def summarize(messages: DataFrame) -> DataFrame:
+        lag = F.when(F.col("reject_reason").isNull(), micros_between("time", "arrived_at"))
+        return validate_samples(messages).select(
+            "shard",
+            start.alias("window_start"),
+            F.lit(1).cast("long").alias("n_messages"),
+            F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("n_bytes"),
+            F.col("reject_reason").isNotNull().cast("long").alias("n_invalid"),
+            lag.alias("max_lag_us"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
+
+    def merge(parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("n_messages", "n_bytes", "n_invalid")]
+        return parts.groupBy(*table.keys).agg(*sums, F.max("max_lag_us").alias("max_lag_us"))
+
+    settle = _once_closed(table, F.unix_micros("window_start") + micros(window))
+    clock, closes_at = ShardClock(spark, checkpoint, TOPIC, shard_lag), F.unix_micros(start) + micros(window)
+    handle = carrying(spark, checkpoint, clock, closes_at, summarize, merge, settle)
+    return for_each_batch(open_topic(source).stream(spark), handle, checkpoint, interval)
+
+
+def signal_sessions(spark: SparkSession, path: str) -> ChunkedTable:
+    """The table that :func:`signal_sessions_stream` fills."""
+    schema = (
+        "signame string, session_start timestamp, session_end timestamp, "
+        "n_messages bigint, first_time timestamp, last_time timestamp"
     )
-    return to_parquet(metrics, target, "window_start", checkpoint, interval)
+    return ChunkedTable(spark, path, schema, ["signame", "session_end"], "session_end", HOUR)
 
 
 def signal_sessions_stream(
@@ -148,17 +168,39 @@ def signal_sessions_stream(
     shard_lag: timedelta = SHARD_LAG,
 ) -> StreamingQuery:
     """Write each stretch in which a patient's valid messages arrive at most ``max_pause`` apart, once it ends."""
-    messages = open_topic(source).stream(spark).withWatermark("arrived_at", times.interval(shard_lag))
-    sessions = (
-        valid_samples(messages)
-        .groupBy("signame", F.session_window("arrived_at", times.interval(max_pause)))
-        .agg(
-            F.min("arrived_at").alias("session_start"),
-            F.max("arrived_at").alias("session_end"),
-            F.count("*").alias("n_messages"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
+
+    def summarize(messages: DataFrame) -> DataFrame:
+        return valid_samples(messages).select(
+            "signame",
+            *[F.col("arrived_at").alias(name) for name in ("session_start", "session_end")],
+            F.lit(1).cast("long").alias("n_messages"),
+            *[F.col("time").alias(name) for name in ("first_time", "last_time")],
         )
-        .drop("session_window")
-    )
-    return to_parquet(sessions, target, "session_start", checkpoint, interval)
+
+    def merge(parts: DataFrame) -> DataFrame:
+        reach = (micros_between("session_start", "session_end") + micros(max_pause)).cast("decimal(24, 0)")
+        gap = F.make_interval(secs=(reach / micros(SECOND)).cast("decimal(18, 6)"))
+        return (
+            parts.groupBy("signame", F.session_window("session_start", gap))
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                F.sum("n_messages").alias("n_messages"),
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+            )
+            .drop("session_window")
+        )
+
+    settle = _once_closed(signal_sessions(spark, target), F.unix_micros("session_end") + micros(max_pause) + 1)
+    clock = ShardClock(spark, checkpoint, TOPIC, shard_lag)
+    handle = carrying(spark, checkpoint, clock, F.unix_micros("arrived_at") + 1, summarize, merge, settle)
+    return for_each_batch(open_topic(source).stream(spark), handle, checkpoint, interval)
+
+
+def _once_closed(table: ChunkedTable, closes_at: Column) -> Callable[[DataFrame, Progress], DataFrame]:
+    def settle(summaries: DataFrame, progress: Progress) -> DataFrame:
+        table.append_new(summaries.where(closes_at <= progress.now))
+        return summaries.where(closes_at > progress.now)
+
+    return settle
