@@ -56,8 +56,9 @@ def test_forwarded_messages_keep_their_order_of_arrival(spark, folder):
 
 
 def test_excerpts_around_events(spark, folder, tmp_path):
+    charted_twice = [(5, "p", clock(0), "arrest"), (3, "p", clock(0), None)]
     data = folder(
-        adverse_events=[(5, "p", clock(0), "arrest"), (3, "p", clock(0), None), (7, "p", None, "x"), (8, "P", clock(0), "x")],
+        adverse_events=[*charted_twice, (7, "p", None, "arrest"), (8, "P", clock(0), "arrest")],
         signal_samples=samples("p", 0, 1799.5, 1800),
         archive_lines=[(DUMP, 0, "header"), dump_line(1, "p", -1801), dump_line(2, "p", -1800), dump_line(3, "p", 0)],
     )
@@ -95,4 +96,5 @@ def test_alarms_are_judged_from_their_third_reading_until_ten_minutes_after_thei
         inst_hr=rates("p", *fast, *slow, *unfounded) + rates("calm", (0, 70), first_id=99),
         adverse_events=[(i, name, clock(t), None) for i, (name, t) in enumerate(onsets)],
     )
-    assert rows_of(trends.alarm_outcomes(spark, data)) == [("p", 3, 1, 5, 2, (0 + 660 + 421) / 3), ("q", 0, 0, 1, 1, None)]
+    mean_warning = (0 + 660 + 421) / 3
+    assert rows_of(trends.alarm_outcomes(spark, data)) == [("p", 3, 1, 5, 2, mean_warning), ("q", 0, 0, 1, 1, None)]

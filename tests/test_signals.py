@@ -110,8 +110,8 @@ def test_the_summary_in_sql_is_that_of_the_strip_rates(spark, request, folder):
     connection.register("rates", signals.lead_heart_rate(spark, data_dir).toArrow())
     statement = """
     SELECT signame, lead, count(*) AS n_strips,
-           count(*) FILTER (len(signal) = 0 OR len([x FOR x IN signal IF NOT isfinite(x)]) > 0 OR list_max(signal) < 0.2)
-               AS n_gated,
+           count(*) FILTER (len(signal) = 0 OR len([x FOR x IN signal IF NOT isfinite(x)]) > 0
+                            OR list_max(signal) < 0.2) AS n_gated,
            count(rate) AS n_rated, min(rate) AS min_hr, avg(rate) AS mean_hr, max(rate) AS max_hr
     FROM lead_segments JOIN (SELECT segment_id, nullif(hr, -1) AS rate FROM rates) USING (segment_id) GROUP BY ALL
     """
@@ -129,7 +129,8 @@ def test_deleting_quiet_samples_never_slows_the_given_strips(spark, large_dir):
 def test_beats_at_the_edges_of_a_minute_do_not_count(spark):
     mv = ecg([0.1, 0.6, 1.6, 2.6, 3.6, 4.1], 4.4, 360)
     samples = frame(spark, [("p", at(i / 360), value, value, 0) for i, value in enumerate(mv.tolist())], SAMPLE)
-    assert rows_of(segments.heart_rate(samples, frame(spark, [], "signame string, fs double")), *RATES) == [(60, 60, -1)]
+    found = segments.heart_rate(samples, frame(spark, [], "signame string, fs double"))
+    assert rows_of(found, *RATES) == [(60, 60, -1)]
 
 
 def test_rates_found_in_blocks_are_those_of_the_whole_signal(spark):

@@ -83,7 +83,9 @@ def bulk_load_recordings(
         Versions(spark, quarantine).write(judged.where(~accepted).select(*place, "line", "reject_reason"))
 
 
-def read_history(spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+def read_history(
+    spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """The restored sample history, with each row's ``origin`` and the number of dump lines that hold it."""
     return ChunkedTable(spark, Versions.resolve(spark, path), _HISTORY).read(start, end)
 

@@ -118,8 +118,8 @@ def compact_chunks(table: ChunkedTable, rows_per_file: int = 1_000_000) -> list[
     listed = [(chunk, files) for chunk, files in zip(chunks, side_by_side(table.files, chunks)) if files][:-1]
     own = {chunk: list(filter(table.is_own, files)) for chunk, files in listed}
     scattered = table.read_files(file for files in own.values() if len(files) > 1 for file in files)
-    sizes = {chunk: n for chunk, n in _sizes(table, scattered).items() if len(own[chunk]) > math.ceil(n / rows_per_file)}
-    if sizes:
+    counted = _sizes(table, scattered)
+    if sizes := {chunk: n for chunk, n in counted.items() if len(own[chunk]) > math.ceil(n / rows_per_file)}:
         files = [file for chunk in sizes for file in own[chunk]]
         table.merge(files, sum(sizes.values()), _file_number(table, sizes, rows_per_file))
     return list(own)

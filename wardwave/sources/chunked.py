@@ -165,7 +165,8 @@ class ChunkedTable:
                 self._own.discard(stage)
 
     def _chunks_in(self, subfolder: str) -> list[int]:
-        return sorted(int(name.removeprefix(_CHUNK)) for name in self.folder.names(subfolder) if name.startswith(_CHUNK))
+        names = self.folder.names(subfolder)
+        return sorted(int(name.removeprefix(_CHUNK)) for name in names if name.startswith(_CHUNK))
 
     def _files_in(self, subfolder: str) -> list[str]:
         visible = [name for name in self.folder.names(subfolder) if not name.startswith(("_", "."))]
@@ -181,11 +182,10 @@ class ChunkedTable:
             # Small chunks are gathered in one file each. A large one is split by key, and a large key by size.
             bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(_KEY_BUCKETS))
             spread = placed.withColumn("_bucket", bucket).hint("rebalance", "chunk_start", "_bucket").drop("_bucket")
-            write_parquet(spread, self.folder / stage, ["chunk_start"])
         else:
-            folders = ["chunk_start", "file"]
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            write_parquet(placed.withColumn("file", files_by).repartition(tasks, *folders), self.folder / stage, folders)
+            spread = placed.withColumn("file", files_by).repartition(tasks, "chunk_start", "file")
+        write_parquet(spread, self.folder / stage, spread.columns[len(self._fields) :])
         return stage
 
     def _publish(self, stage: str) -> None:

@@ -56,7 +56,7 @@ class FolderFeed:
         self.hold_back(rows.withColumn("piece", F.lit(0)), 1, last)[0]()
 
     def hold_back(self, rows: DataFrame, n_pieces: int, last: bool = True) -> list[Callable[[], None]]:
-        """Write all rows aside in one pass, by their column ``piece``; return for each piece a call that delivers it."""
+        """Write all rows aside in one pass, by their column ``piece``; return a call per piece that delivers it."""
         spark, fields = rows.sparkSession, StructType.fromDDL(self.schema)
         if last:
             end = {self.time: F.timestamp_micros(F.lit(END_OF_INPUT)), "piece": F.lit(n_pieces - 1)}

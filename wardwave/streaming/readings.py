@@ -96,7 +96,7 @@ def hr_sliding_stream(
     slide: timedelta = MINUTE,
     lateness: timedelta = MINUTE,
 ) -> StreamingQuery:
-    """Write each patient's rate summary over ``window``, every ``slide``, once the feed is ``lateness`` past its end."""
+    """Write each patient's rate summary over ``window``, every ``slide``, once the feed is ``lateness`` past it."""
     if window % slide:
         raise ValueError(f"a window of {window} is not a multiple of its slide of {slide}")
     table, step = hr_trends(spark, target), F.unix_micros(span_start("time", slide))
@@ -157,7 +157,8 @@ def live_trace_hr_stream(
         counted = valid_samples(sent).select("signame", start.alias("batch_start"), F.lit(1).alias("n_messages"))
         parts = counted.where(span_end > progress.before).unionByName(open_spans.read(_SPAN_COUNTS, before=batch_id))
         needed_until = F.unix_micros("time") + micros(stale_after + span)
-        known = arrived.unionByName(recent_rates.read(HEART_RATES, before=batch_id)).where(needed_until > progress.before)
+        carried = recent_rates.read(HEART_RATES, before=batch_id)
+        known = arrived.unionByName(carried).where(needed_until > progress.before)
         with cached(parts.groupBy(*_SPAN).agg(F.sum("n_messages").alias("n_messages"))) as spans:
             rows = _with_fresh_rate(spans.where(span_end <= progress.now), known, stale_after)
             if (revised := revised_by(arrived, progress.before)) is not None:
