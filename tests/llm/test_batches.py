@@ -31,7 +31,7 @@ def encoded(by, texts):
 @given(tricky_texts)
 @settings(deadline=None)
 def test_pieces_join_up_to_their_texts(texts):
-    pieces = cut_at_spaces(pa.array(["skipped", *texts])[1:])
+    pieces = cut_at_spaces(pa.array(["skipped", *texts])[1:], b".!")
     strings = pieces.distinct.take(pieces.codes).to_pylist()
     assert ["".join(strings[start:stop]) for start, stop in pairwise(pieces.bounds)] == texts
 
@@ -61,6 +61,6 @@ def test_slices_keep_texts_whole_and_in_order():
 def test_the_memo_is_bounded_and_stays_right():
     asked = []
     memo = Memo(lambda keys: asked.extend(keys) or [len(key) for key in keys], capacity=2, longest=3)
-    assert memo(["", "long one"]) == memo(["", "long one"]) == [0, 8]
-    assert memo(["a", "bb"]) == [1, 2] and memo(["a"]) == [1]
+    for keys in (["", "long one"], ["", "long one"], ["a", "bb"], ["", "a"]):
+        assert memo(pa.array(keys)) == list(map(len, keys))
     assert asked == ["", "long one", "long one", "a", "bb", "a"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,8 +93,11 @@ class Pieces:
     bounds: np.ndarray
 
 
-def cut_at_spaces(texts: pa.Array) -> Pieces:
-    """Cut texts before each space or line feed that follows a character which is surely not white space."""
+def cut_at_spaces(texts: pa.Array, marks: bytes = b"") -> Pieces:
+    """Cut texts before each space or line feed that follows a character which is surely not white space.
+
+    They are also cut before each of the ASCII ``marks`` that follows a letter from A to Z, in either case.
+    """
     data, bounds = flat_bytes(texts)
     blanks = np.flatnonzero((data == 0x20) | (data == 0x0A))
     last, second_last, third_last = (data[np.maximum(blanks - back, 0)] for back in (1, 2, 3))
@@ -102,21 +105,29 @@ def cut_at_spaces(texts: pa.Array) -> Pieces:
     after_visible = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[blanks[after_visible]] = is_edge[bounds] = True
+    for mark in marks:
+        found = np.flatnonzero(data[1:] == mark)
+        in_lower_case = data[found] | 0x20
+        is_edge[found[(in_lower_case >= ord("a")) & (in_lower_case <= ord("z"))] + 1] = True
     edges = np.flatnonzero(is_edge)
     encoded = binary_array(data, edges).view(pa.string()).dictionary_encode()
     return Pieces(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(edges, bounds))
 
 
 class Memo:
-    """Results of a batch function for short strings. It starts afresh once it holds ``capacity`` of them."""
+    """Results of a batch function for up to about ``capacity`` short strings.
+
+    When it is full it keeps the half that it met first, where the frequent words are.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 400_000, longest: int = 48):
+    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 1_000_000, longest: int = 48):
         self._compute, self._capacity, self._longest = compute, capacity, longest
         self._known: dict = {}
 
-    def __call__(self, keys: list[str]) -> list:
+    def __call__(self, strings: pa.Array) -> list:
         if len(self._known) > self._capacity:
-            self._known.clear()
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
+        keys = strings.to_numpy(zero_copy_only=False).tolist()
         results = list(map(self._known.get, keys))
         missing = [at for at, result in enumerate(results) if result is None]
         for at, result in zip(missing, self._compute([keys[at] for at in missing])):

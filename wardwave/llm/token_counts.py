@@ -86,7 +86,7 @@ class _Counter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         pieces = independent_pieces(texts, self._word_by_word)
-        counts = np.array(self._counts_of(pieces.distinct.to_pylist()), np.int64)
+        counts = np.array(self._counts_of(pieces.distinct), np.int64)
         return sums_between(counts[pieces.codes], pieces.bounds)
 
     def _count_piece(self, piece: str) -> int:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,10 @@ from wardwave.llm.batches import SLICE_BYTES, Memo, Pieces, cut_at_spaces, flat_
 ID_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
 
+# Punctuation that is cut off the word before it, so that the word is not new with every mark.
+_MARKS = ".,;:!?"
+_CUT_AT = rf"[\s{_MARKS}]"
+
 # Steps of a tokenizer file that are known never to look across the end of a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = (
@@ -55,13 +61,15 @@ def works_word_by_word(definition: dict) -> bool:
     return (
         all(among(step, _WORD_LOCAL_STEPS) for step in steps)
         and any(among(step, _WORD_SPLITTERS) for step in steps)
-        and all(t["content"].split() == [t["content"]] and not t["rstrip"] for t in definition["added_tokens"])
+        and not any(token["rstrip"] or re.search(_CUT_AT, token["content"]) for token in definition["added_tokens"])
     )
 
 
 def independent_pieces(texts: pa.Array, word_by_word: bool) -> Pieces:
     """The smallest parts that can be tokenized on their own: words where that is safe, else whole texts."""
-    return cut_at_spaces(texts) if word_by_word else Pieces(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
+    if word_by_word:
+        return cut_at_spaces(texts, _MARKS.encode())
+    return Pieces(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
 
 
 class Encoder:
@@ -83,12 +91,13 @@ class Encoder:
         for batch in batches:
             for first, stop in runs_of_size(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 pieces = independent_pieces(batch["text"][first:stop], self._word_by_word)
-                packed = pa.array(self._ids_of(pieces.distinct.to_pylist()), pa.large_binary())
+                packed = pa.array(self._ids_of(pieces.distinct), pa.large_binary())
                 data, byte_bounds = flat_bytes(packed.take(pieces.codes))
                 bounds = byte_bounds[pieces.bounds] // ID_TYPE.itemsize
                 ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
                 yield batch["doc_id"][first:stop], ids, bounds + np.arange(len(bounds))
 
     def _ask_library(self, pieces: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(piece, add_special_tokens=False) for piece in pieces)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        # An encoding takes about a kilobyte, so only a few are held at once.
+        groups = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in batched(pieces, 512))
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encodings in groups for encoding in encodings]
