@@ -51,7 +51,7 @@ def pack_documents(
         documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         .mapInArrow(cut, _PIECES)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards)))
-        .repartition(shards, "shard")
+        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
         .mapInArrow(lambda batches: _place(batches, window), f"{_PIECES}, sequence_id long, offset long")
     )
