@@ -12,20 +12,16 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwave.sources.files import Folder
+from wardwave.sources.files import Folder, task_store
 
 MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "name string, size long, n_items long"
-# Hadoop's URI schemes that PyArrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_files[Item](
@@ -47,7 +43,7 @@ def write_files[Item](
     location = folder.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store_of(location)
+        store, root = task_store(location)
         items, attempt = iter(prepare(batches)), uuid.uuid4().hex[:12]
         for number, first in enumerate(items):
             name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}-{attempt}{suffix}"
@@ -80,12 +76,5 @@ def spread(parts: DataFrame, task_bytes: int) -> DataFrame:
 
 def open_file(location: str) -> io.BufferedReader:
     """A seekable reader of the file at a fully qualified location."""
-    store, path = _store_of(location)
+    store, path = task_store(location)
     return io.BufferedReader(store.open_input_file(path), 1 << 20)
-
-
-def _store_of(location: str) -> tuple[FileSystem, str]:
-    scheme, rest = location.split(":", 1)
-    if scheme == "file":
-        return LocalFileSystem(), "/" + rest.lstrip("/")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
