@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import BYTE_BPE, ODD_TEXTS, WORD_BPE, library_ids
+from tests.llm.support import BYTE_BPE, ODD_TEXTS, WORD_BPE, library, library_ids
 from wardwave.llm.batches import Memo, cut_at_spaces, text_slices
-from wardwave.llm.vocabulary import Encoder, read_definition, tokenizer_file, works_word_by_word
+from wardwave.llm.vocabulary import Encoder, Splitter, read_definition, tokenizer_file, works_word_by_word
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0   　'sAé́ΣİẞЖ漢7²!.<|🙂", "'ll", "  ", "<|endoftext|>"]
 tricky_texts = st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(), min_size=1, max_size=5)
@@ -23,6 +23,11 @@ def encoder(name):
     return Encoder(read_definition(tokenizer_file(name)))
 
 
+@cache
+def splitter(name):
+    return Splitter(library(name), json.loads(read_definition(tokenizer_file(name))))
+
+
 def encoded(by, texts):
     runs = by.documents([pa.record_batch({"doc_id": range(len(texts)), "text": texts})], 7)
     return [ids[start:stop].tolist() for _, ids, bounds in runs for start, stop in pairwise(bounds)]
@@ -43,6 +48,16 @@ def test_ids_by_piece_are_those_of_the_whole_text(name, texts):
     assert encoded(encoder(name), texts) == [[*library_ids(name, text), 7] for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+@given(piece=st.text(st.characters(max_codepoint=0x2FF, categories=["L", "Zs"]), max_size=6))
+@settings(deadline=None, max_examples=400)
+def test_plain_words_are_spelled_as_by_the_library(name, piece):
+    for text in (piece, f" {piece}", " Straße"):
+        word = splitter(name).plain_word(text)
+        assert word is None or [word] == splitter(name).words(text)
+    assert word is not None
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(read_definition(tokenizer_file(BYTE_BPE)))
     assert works_word_by_word(definition) and works_word_by_word(json.loads(read_definition(tokenizer_file(WORD_BPE))))

@@ -105,10 +105,10 @@ def cut_at_spaces(texts: pa.Array, marks: bytes = b"") -> Pieces:
     after_visible = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[blanks[after_visible]] = is_edge[bounds] = True
-    for mark in marks:
-        found = np.flatnonzero(data[1:] == mark)
-        in_lower_case = data[found] | 0x20
-        is_edge[found[(in_lower_case >= ord("a")) & (in_lower_case <= ord("z"))] + 1] = True
+    if marks:
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~is_edge[1:-1]) + 1
+        is_edge[after_letters[np.isin(data[after_letters], list(marks))]] = True
     edges = np.flatnonzero(is_edge)
     encoded = binary_array(data, edges).view(pa.string()).dictionary_encode()
     return Pieces(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(edges, bounds))

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from wardwave.llm.batches import Memo, per_worker, sums_between, text_slices
 from wardwave.llm.text import text_or_empty
-from wardwave.llm.vocabulary import independent_pieces, read_definition, works_word_by_word
+from wardwave.llm.vocabulary import Splitter, read_definition
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -73,10 +73,8 @@ class _Counter:
     """Normalizes and splits text as the tokenizer file prescribes, and counts what merging leaves of each word."""
 
     def __init__(self, definition: str):
-        parsed, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._word_by_word = works_word_by_word(parsed)
+        parsed = json.loads(definition)
+        self._splitter = Splitter(Tokenizer.from_str(definition), parsed)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in parsed["model"]["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self._word_end = parsed["model"].get("end_of_word_suffix") or ""
@@ -85,17 +83,18 @@ class _Counter:
         self._counts_of = Memo(lambda pieces: [self._count_piece(piece) for piece in pieces])
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        pieces = independent_pieces(texts, self._word_by_word)
+        pieces = self._splitter.pieces(texts)
         counts = np.array(self._counts_of(pieces.distinct), np.int64)
         return sums_between(counts[pieces.codes], pieces.bounds)
 
     def _count_piece(self, piece: str) -> int:
-        between_specials = self._special.split(piece)
-        total = len(between_specials) - 1
-        for part in between_specials:
-            for word, _ in self._split(self._normalize(part)):
-                total += len(word) - count_merges([*word[:-1], word[-1] + self._word_end], self._ranks)
-        return total
+        if word := self._splitter.plain_word(piece):
+            return self._count_word(word)
+        parts = self._special.split(piece)
+        return len(parts) - 1 + sum(self._count_word(word) for part in parts for word in self._splitter.words(part))
+
+    def _count_word(self, word: str) -> int:
+        return len(word) - count_merges([*word[:-1], word[-1] + self._word_end], self._ranks)
 
 
 def _require_plain_bpe(definition: dict) -> None:

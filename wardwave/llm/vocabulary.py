@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from pathlib import Path
@@ -19,9 +20,8 @@ from wardwave.llm.batches import SLICE_BYTES, Memo, Pieces, cut_at_spaces, flat_
 ID_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
 
-# Punctuation that is cut off the word before it, so that the word is not new with every mark.
-_MARKS = ".,;:!?"
-_CUT_AT = rf"[\s{_MARKS}]"
+# The Latin letters end here. No run of them is changed by composition.
+_END_OF_LATIN = 0x250
 
 # Steps of a tokenizer file that are known never to look across the end of a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -61,15 +61,39 @@ def works_word_by_word(definition: dict) -> bool:
     return (
         all(among(step, _WORD_LOCAL_STEPS) for step in steps)
         and any(among(step, _WORD_SPLITTERS) for step in steps)
-        and not any(token["rstrip"] or re.search(_CUT_AT, token["content"]) for token in definition["added_tokens"])
+        and not any(token["rstrip"] or re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     )
 
 
-def independent_pieces(texts: pa.Array, word_by_word: bool) -> Pieces:
-    """The smallest parts that can be tokenized on their own: words where that is safe, else whole texts."""
-    if word_by_word:
-        return cut_at_spaces(texts, _MARKS.encode())
-    return Pieces(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
+class Splitter:
+    """Cuts texts into pieces that can be tokenized alone, and pieces into the words that the tokenizer's model sees."""
+
+    def __init__(self, tokenizer: Tokenizer, definition: dict):
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._word_by_word = works_word_by_word(definition)
+        added = [token["content"] for token in definition["added_tokens"]]
+        self._marks = bytes(ord(mark) for mark in string.punctuation if not any(mark in token for token in added))
+        self._spelling, self._is_plain = {}, re.compile("(?!)").fullmatch
+        if self._word_by_word and not any(map(str.isalpha, added)):
+            letters = [c for c in map(chr, range(_END_OF_LATIN)) if c.isalpha() and len(self.words(c)) == 1]
+            self._spelling = {ord(letter): self.words(letter)[0] for letter in letters}
+            self._spelling[ord(" ")] = self.words(" a")[0].removesuffix("a")
+            self._is_plain = re.compile(f" ?[{''.join(letters)}]+").fullmatch
+
+    def pieces(self, texts: pa.Array) -> Pieces:
+        """Words and their trailing punctuation where that is safe, else whole texts."""
+        if self._word_by_word:
+            return cut_at_spaces(texts, self._marks)
+        return Pieces(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
+
+    def plain_word(self, piece: str) -> str | None:
+        """The one word of a piece of Latin letters, spelled letter by letter as the library does; else None."""
+        return piece.translate(self._spelling) if self._is_plain(piece) else None
+
+    def words(self, piece: str) -> list[str]:
+        """The normalized words of any piece without special tokens."""
+        normal = piece if self._normalizer is None else self._normalizer.normalize_str(piece)
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
 
 class Encoder:
@@ -81,16 +105,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = works_word_by_word(json.loads(definition))
+        self._splitter = Splitter(self._tokenizer, json.loads(definition))
         self._ids_of = Memo(self._ask_library)
 
     def documents(
         self, batches: Iterable[pa.RecordBatch], end_id: int
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For runs of ``(doc_id, text)`` rows: their doc ids, their token ids with ``end_id`` after each, and bounds."""
+        """For runs of ``(doc_id, text)`` rows: the doc ids, the token ids with ``end_id`` after each, and bounds."""
         for batch in batches:
             for first, stop in runs_of_size(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-                pieces = independent_pieces(batch["text"][first:stop], self._word_by_word)
+                pieces = self._splitter.pieces(batch["text"][first:stop])
                 packed = pa.array(self._ids_of(pieces.distinct), pa.large_binary())
                 data, byte_bounds = flat_bytes(packed.take(pieces.codes))
                 bounds = byte_bounds[pieces.bounds] // ID_TYPE.itemsize
