@@ -23,7 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, once. Null and blank texts are one group; null ids stay."""
+    """Keep each group's smallest id, once. Null and blank texts are one group, and rows without an id stay."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 

@@ -46,7 +46,8 @@ CLASHING = """score keep label content metadata lot has_text n_bytes n_tokens ov
 
 def documents(spark, texts, ids=None):
     ids = range(len(texts)) if ids is None else ids
-    return frame(spark, [(i, text, "en", "web", len(text or "")) for i, text in zip(ids, texts, strict=True)], DOCUMENTS)
+    rows = [(i, text, "en", "web", len(text or "")) for i, text in zip(ids, texts, strict=True)]
+    return frame(spark, rows, DOCUMENTS)
 
 
 def with_clashing_columns(rows):

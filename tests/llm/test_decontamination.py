@@ -51,7 +51,8 @@ def test_texts_of_few_distinct_words_match_brute_force(spark, rule, threshold):
         return " ".join(chance.choices("abc", weights=[8, 4, 1], k=n_words))
 
     items = [(number, babble(size)) for number, size in enumerate([4, 5, 6, 9, 12, 13, 13, 14, 30, 60, 60])]
-    texts = [f"{babble(chance.randrange(40))} {chance.choice(items)[1][2 * cut :]} {babble(cut)}" for cut in [0, 1, 5] * 30]
+    cuts = [0, 1, 5] * 30
+    texts = [f"{babble(chance.randrange(40))} {chance.choice(items)[1][2 * cut :]} {babble(cut)}" for cut in cuts]
     texts += ODD_TEXTS
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         found = rows_of(measure_contamination(documents(spark, texts), benchmark(spark, items), rule))

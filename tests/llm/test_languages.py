@@ -48,7 +48,8 @@ def test_mixed_text_is_labelled_span_by_span(spark, model):
     text = f"🙂 İ {ENGLISH}. ({GERMAN}),{RUSSIAN}{JAPANESE}\n{ENGLISH.upper()}!"
     (verdict,) = identify(spark, model, [text])
     spans = [(span.lang, text[span.start : span.end]) for span in verdict.spans]
-    assert spans == [("en", f"İ {ENGLISH}"), ("de", GERMAN), ("ru", RUSSIAN), ("ja", JAPANESE), ("en", ENGLISH.upper())]
+    parts = [f"İ {ENGLISH}", GERMAN, RUSSIAN, JAPANESE, ENGLISH.upper()]
+    assert spans == list(zip(["en", "de", "ru", "ja", "en"], parts))
     assert verdict.lang == "en" and 0.4 < verdict.score < 0.6
 
 
@@ -75,7 +76,8 @@ def test_odd_texts(spark, model):
 
 def test_odd_ids_and_empty_tables(spark, model):
     rows = documents(spark, [RUSSIAN, GERMAN, GERMAN, None], ids=[None, 1, 1, 2])
-    assert rows_of(identify_languages(rows, model), "doc_id", "lang") == [(None, "ru"), (1, "de"), (1, "de"), (2, "und")]
+    found = rows_of(identify_languages(rows, model), "doc_id", "lang")
+    assert found == [(None, "ru"), (1, "de"), (1, "de"), (2, "und")]
     assert identify(spark, model, []) == []
     assert identify(spark, fit_language_model(frame(spark, [], EXAMPLES)), [ENGLISH]) == [(0, "und", 0.0, [])]
 

@@ -1,8 +1,16 @@
 """The corpus pipeline from end to end. The planted texts and the password are made up for the tests."""
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, assert_packed, plain_classes, plain_overlap, plain_simhash, prose, table
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    assert_packed,
+    plain_classes,
+    plain_overlap,
+    plain_simhash,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from tests.support import frame
 from wardwave.llm.secret_scan import spans_in
 from wardwave.llm.tables import load, stored
@@ -22,7 +30,7 @@ def test_each_planted_flaw_meets_its_stage(spark, tmp_path):
     question, leaky = prose(99, 30), f"{prose(98, 300)} password: hunter2hunter2 {prose(97, 50)}"
     flawed = {80: clean[3], 81: clean[4].replace(". ", ".\n", 1), 82: f"{prose(96, 200)} {question}", 83: leaky}
     texts = clean | junk | flawed | {90: None, 91: ""}
-    rows = [(i, text, None if i % 5 else "en", None if i % 7 else "web", None) for i, text in [*texts.items(), (5, clean[5])]]
+    rows = [(i, texts[i], None if i % 5 else "en", None if i % 7 else "web", None) for i in [*texts, 5]]
     labels = [(i, int(i in clean)) for i in [*clean, *junk] if i % 2 == 0]
 
     pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows, labels, [(1, question)])).collect()

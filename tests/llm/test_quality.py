@@ -16,8 +16,12 @@ from wardwave.llm.tables import load
 LABELS = "doc_id long, quality int"
 
 
+def fluent(seed):
+    return prose(seed, 60)
+
+
 def shouted(seed):
-    return prose(seed, 60).upper().replace(" ", "!! ")
+    return fluent(seed).upper().replace(" ", "!! ")
 
 
 def stuttered(seed):
@@ -37,19 +41,15 @@ def test_calibration_recovers_true_probabilities_and_silences_noise():
 
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     groups = [
-        (prose, "journal", 200, 1),
+        (fluent, "journal", 200, 1),
         (shouted, "farm", 200, 0),
-        (prose, "journal", 100, None),
+        (fluent, "journal", 100, None),
         (stuttered, "farm", 100, None),
         (shouted, "new farm", 100, None),
         (stuttered, "unknown", 10, None),
     ]
     made = [(write, source, label) for write, source, count, label in groups for _ in range(count)]
-    rows = frame(
-        spark,
-        [(i, prose(i, 60) if write is prose else write(i), "en", source, 1) for i, (write, source, _) in enumerate(made)],
-        DOCUMENTS,
-    )
+    rows = frame(spark, [(i, write(i), "en", source, 1) for i, (write, source, _) in enumerate(made)], DOCUMENTS)
     described = describe(rows, frame(spark, [(i, row[2]) for i, row in enumerate(made)], LABELS), CoTraining())
 
     def mean_score(model, view, first, last):
@@ -65,8 +65,10 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
 def test_odd_rows_and_labels(spark):
     taught = [(i, shouted(i) if i % 4 == 0 else prose(i, 60), "en", "web", 400) for i in range(100, 180)]
     odd = [(i, text, None, None, None if i % 2 else -(2**63)) for i, text in enumerate(ODD_TEXTS)]
-    repeated = [(None, prose(1, 70), "en", None, 0), *[(50, prose(2, 70), "en", "web", 9)] * 2, (50, shouted(3), None, "", 9)]
-    labels = [*((i, int(i % 4 > 0)) for i in range(100, 180)), (101, 1), (102, 0), (103, None), (None, 1), (999, 0), (4, 7)]
+    repeated = [(None, prose(1, 70), "en", None, 0), (50, shouted(3), None, "", 9)]
+    repeated += [(50, prose(2, 70), "en", "web", 9)] * 2
+    labels = [(i, int(i % 4 > 0)) for i in range(100, 180)]
+    labels += [(101, 1), (102, 0), (103, None), (None, 1), (999, 0), (4, 7)]
     rows, labels = with_clashing_columns(frame(spark, taught + odd + repeated, DOCUMENTS)), frame(spark, labels, LABELS)
     settings = CoTraining(exchanges=1, max_labelled=60)
 

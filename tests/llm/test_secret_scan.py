@@ -64,8 +64,8 @@ KEYS = {
 }
 TOKEN = signed({"alg": "HS256", "typ": "JWT"}, 32)
 ACCESS, HEX = "AKIA" + "MADEUP0123456789", "0123456789abcdef01234567"
-FRAGMENTS = ["token", "PassWD", "api_key", "apiKey", "ſecret", "toKen", "=", ":", " ", '"', "'", "\n", "abc", "x", "🙂"]
-FRAGMENTS += ["AKIA", "A1B2C3D4", "0123456789ab", ".", "-"]
+FRAGMENTS = ["token", "PassWD", "api_key", "apiKey", "ſecret", "toKen", "=", ":", " ", '"', "'", "\n"]
+FRAGMENTS += ["abc", "x", "🙂", "AKIA", "A1B2C3D4", "0123456789ab", ".", "-"]
 
 
 def plain_spans(text):
@@ -94,7 +94,8 @@ def test_patterns_match_their_plain_definition(text):
 def test_keys_are_confirmed_in_every_wrapping(name):
     key = KEYS[name]
     in_json, in_base64 = armoured(key).replace("\n", "\\n"), b64(armoured(key).encode())
-    for form in (armoured(key), in_json, in_base64, b64(key), base64.urlsafe_b64encode(key).decode(), key.hex().upper()):
+    bare = b64(key), base64.urlsafe_b64encode(key).decode(), key.hex().upper()
+    for form in (armoured(key), in_json, in_base64, *bare):
         assert confirmed(f'é🙂 value="{form}" and more') == [("key", form, name)]
 
 
@@ -114,7 +115,8 @@ def test_corrupted_keys_never_raise(key, at, noise):
 def test_harmless_encodings_are_left_alone():
     public_key = der(0x30, algorithm("2b6570"), der(3, b"\0", FILLER))
     wrong_product = der(0x30, integers(0, P * Q + 2, 65537, 5, P, Q, 7, 11, 13))
-    for text in (armoured(public_key, "PUBLIC KEY"), armoured(wrong_product), armoured(b"your key here" * 9), b64(FILLER * 9)):
+    placeholder = armoured(b"your key here" * 9)
+    for text in (armoured(public_key, "PUBLIC KEY"), armoured(wrong_product), placeholder, b64(FILLER * 9)):
         assert spans_in(text) == []
 
 
@@ -147,7 +149,8 @@ def test_finding_in_odd_rows(spark):
 
 def test_redaction_changes_only_the_secrets(spark):
     clean = [text for text in ODD_TEXTS if not plain_spans(text or "")]
-    rows = with_clashing_columns(documents(spark, [f"🙂 token={HEX}XY and {ACCESS}", f"{armoured(RSA)}\nend", *clean]))
+    leaky = [f"🙂 token={HEX}XY and {ACCESS}", f"{armoured(RSA)}\nend"]
+    rows = with_clashing_columns(documents(spark, leaky + clean))
     redacted = redact_secrets(rows)
     assert redacted.dtypes == rows.dtypes and rows_of(redacted)[2:] == rows_of(rows)[2:]
     changed = rows_of(redacted, "doc_id", "text", "n_chars")[:2]

@@ -64,7 +64,8 @@ def test_components_that_span_many_tasks(spark):
 
 def test_odd_texts_and_copies_match_brute_force(spark):
     base = prose(0, 3000)
-    texts = [*ODD_TEXTS, "a b c d", "A\tB\x0bc\r\nD", "É", "é", *[base] * 20, *(f"{base} {prose(n, n)}" for n in range(40))]
+    texts = [*ODD_TEXTS, "a b c d", "A\tB\x0bc\r\nD", "É", "é", *[base] * 20]
+    texts += [f"{base} {prose(n, n)}" for n in range(40)]
     prints = dict(enumerate(map(plain_simhash, texts)))
     classes = plain_classes(prints)
     found = near_duplicate_classes(with_clashing_columns(documents(spark, texts)))

@@ -30,14 +30,16 @@ def read_in_ranges(data, split):
 
 @pytest.mark.parametrize("split", [1, 2, 3, 7, 64, 150, 10**6])
 def test_every_record_has_one_owner_and_decoys_are_no_records(split):
-    blocks = [b"first", GZIP_MAGIC * 3 + gzip.compress(b"not a record") + gzip.compress(b"WARC/1.1\r\n\r\n"), b"", b"last"]
+    decoys = GZIP_MAGIC * 3 + gzip.compress(b"not a record") + gzip.compress(b"WARC/1.1\r\n\r\n")
+    blocks = [b"first", decoys, b"", b"last"]
     assert read_in_ranges(b"".join(member(block, level=0) for block in blocks), split) == blocks
 
 
 @pytest.mark.parametrize("split", [1, 5, 100, 10**6])
 def test_damage_is_reported_once_and_reading_goes_on(split):
     wrong_checksum = member(b"lost")[:-6] + b"\xff" * 6
-    parts = [b"junk", member(b"a"), wrong_checksum, member(b"b"), member(b"short", stated=9), member(b"c"), member(b"d")[:-9]]
+    wrong_length, cut_off = member(b"short", stated=9), member(b"d")[:-9]
+    parts = [b"junk", member(b"a"), wrong_checksum, member(b"b"), wrong_length, member(b"c"), cut_off]
     assert read_in_ranges(b"".join(parts), split) == [None, b"a", None, b"b", None, b"c", None]
 
 

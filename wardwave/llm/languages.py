@@ -166,7 +166,7 @@ def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
     """The log-likelihood of each word in each language, relative to its best one."""
     grams, whole, firsts = _features(words.grams), _features(words.whole), bounds_of(words.length)[:-1]
     # The n-grams at one character overlap, so they count as one observation together.
-    scores = np.stack([np.add.reduceat(row[grams].mean(axis=0), firsts) + row[whole] for row in model.log_probabilities])
+    scores = [np.add.reduceat(row[grams].mean(axis=0), firsts) + row[whole] for row in model.log_probabilities]
     is_candidate = (model.uses_script | ~model.uses_script.any(axis=0))[:, words.script]
     scores = np.where(is_candidate, scores, -np.inf)
     return np.maximum(scores - scores.max(axis=0), _RULED_OUT)

@@ -34,6 +34,7 @@ from wardwave.llm.style import N_MEASURES, style_measures
 from wardwave.llm.tables import stored
 
 _CLASSIFIERS = {"content": LogisticModel, "metadata": NaiveBayesModel}
+_UNTAUGHT = {"content": LogisticModel(np.zeros(N_MEASURES), 0.0), "metadata": NaiveBayesModel(np.zeros(N_SLOTS), 0.0)}
 _TEACHER = {"content": "metadata", "metadata": "content"}
 
 
@@ -98,7 +99,7 @@ def drop_low_quality(documents: DataFrame, labels: DataFrame, settings: CoTraini
 
 
 def describe(documents: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
-    """A stored table of ``doc_id, has_text, content, metadata, label``: both views of each row, and its label if any."""
+    """A stored table of ``doc_id, has_text, content, metadata, label``: both views of each row, and any label."""
     quality = F.col("quality").cast("int")
     agreed = (
         labels.where(quality.isin(0, 1))
@@ -115,8 +116,7 @@ def co_train(described: DataFrame, settings: CoTraining) -> QualityModel:
     usable = described.where("has_text").withColumn("lot", F.xxhash64("doc_id", "content", "metadata"))
     sample = usable.where(F.col("label").isNotNull()).orderBy("lot").limit(settings.max_labelled).toArrow()
     if len(sample["label"].unique()) < 2:
-        blind = {"content": LogisticModel(np.zeros(N_MEASURES), 0.0), "metadata": NaiveBayesModel(np.zeros(N_SLOTS), 0.0)}
-        return QualityModel(blind, 0.0, dict.fromkeys(blind, 0))
+        return QualityModel(_UNTAUGHT, 0.0, dict.fromkeys(_UNTAUGHT, 0))
     widths = {"content": N_MEASURES, "metadata": len(settings.metadata_columns)}
 
     def examples(rows: pa.Table, view: str) -> Examples:

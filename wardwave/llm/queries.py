@@ -162,7 +162,8 @@ BENCHMARK_OVERLAP_SQL = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS size FROM benchmark),
 windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
+    SELECT item_id,
+           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
     FROM items WHERE size > 0
 ), places AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,

@@ -15,7 +15,13 @@ from wardwave.llm.text import text_or_empty
 _SYMBOL, _SMALL, _CAPITAL, _DIGIT, _BLANK, _LINE_FEED, _STOP, _PAUSE, _EXCLAMATION = range(9)
 _N_CLASSES = 9
 _CLASS_OF_CATEGORIES = {_SMALL: "Ll Lm Lo Mn Mc", _CAPITAL: "Lu Lt", _DIGIT: "Nd Nl No", _BLANK: "Zs Zl Zp"}
-_CLASS_OF_CHARACTERS = {_BLANK: "\t\r", _LINE_FEED: "\n", _STOP: ".。।", _PAUSE: ",;:，、", _EXCLAMATION: "!?！？"}
+_CLASS_OF_CHARACTERS = {
+    _BLANK: "\t\r",
+    _LINE_FEED: "\n",
+    _STOP: ".。।",
+    _PAUSE: ",;:，、",
+    _EXCLAMATION: "!?！？",
+}
 
 N_MEASURES = 2 + 2 * (_N_CLASSES + 9)
 
@@ -73,7 +79,7 @@ def _measure(texts: pa.Array, classes: np.ndarray) -> np.ndarray:
 
 
 def _repetitions(codes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """Per text, the words that equal the last, that equal the last but one, that recur, and that end a recurring triple."""
+    """Per text, the words that equal the last or the last but one, that recur, and that end a recurring triple."""
     lengths = np.diff(bounds)
     text, position = np.repeat(np.arange(len(lengths)), lengths), positions_within(lengths)
     last, last_but_one = np.roll(codes, 1), np.roll(codes, 2)
