@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 
 from tests.streaming import deliveries, fail_after, rate_rows, replay
-from tests.support import assert_rates_agree, assert_same, at, clock, duck, ecg, frame, message, rows_of, sql
+from tests.support import assert_rates_agree, assert_same, clock, duck, ecg, frame, message, rows_of, sql
 from wardwave.jobs import maintenance
 from wardwave.jobs.loading import write_heart_rates
 from wardwave.jobs.monitor import current_snapshot, read_snapshot
 from wardwave.operators.messages import valid_samples
 from wardwave.operators.metadata import attach_sampling_rate
 from wardwave.plans import recordings, streams, terms
-from wardwave.schemas import HEART_RATES, MESSAGES, SAMPLES
+from wardwave.schemas import HEART_RATES, SAMPLES
 from wardwave.session import settings
 from wardwave.sources.chunked import ChunkedTable, heart_rate_table, quarantine_table, sample_table
 from wardwave.sources.dataset import table_path

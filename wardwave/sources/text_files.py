@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from wardwave.operators.lookups import join_lookup
 from wardwave.operators.ordering import block_offsets, evaluated_once, in_ordered_parts
 from wardwave.session import unless_set
 from wardwave.sources.files import Folder, new_token, task_store
-from wardwave.sources.parquet import few_rows, read_parquet
+from wardwave.sources.parquet import read_parquet
 from wardwave.sources.scratch import checkpointed
 from wardwave.sources.versions import Versions
 
@@ -32,7 +31,6 @@ _LONGEST_ENCODED_NAME = 150
 # URL-encoded text never starts with this.
 _BASE64 = "~"
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
-_LOCATION = "location string"
 _PART_NUMBER = r"/part-([0-9]+)[^/]*\z"
 
 
@@ -159,22 +157,28 @@ def _with_fixed_splits(spark: SparkSession, scan: Callable[[SparkSession], DataF
 
 def _empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``location`` of each empty file under ``path``. Its subfolders are searched in parallel."""
+    root = Folder(spark, Versions.resolve(spark, path)).qualified()
 
-    def entries(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    def first_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = task_store(root)
-        for below in (name for batch in batches for name in batch["location"].to_pylist()):
-            found = [store.get_file_info(top + below)]
-            if not found[0].is_file:
-                found = store.get_file_info(FileSelector(top + below, recursive=recursive))
-            wanted = (info for info in found if (info.size == 0 if info.is_file else not recursive))
-            names = [name for info in wanted if not re.search("/[_.]", name := info.path.removeprefix(top))]
-            locations = [quote(top + name, safe="/=") for name in names] if recursive else names
-            yield pa.record_batch({"location": pa.array(locations, pa.string())})
+        paths = [info.path for info in _entries(store, top, recursive=False) if not info.is_file or info.size == 0]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
-    root = Folder(spark, Versions.resolve(spark, path)).qualified()
-    first_level = few_rows(spark, [("",)], _LOCATION).mapInArrow(partial(entries, recursive=False), _LOCATION)
-    spread = first_level.repartition(spark.sparkContext.defaultParallelism)
-    return spread.mapInArrow(partial(entries, recursive=True), _LOCATION)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = task_store(root)
+        for start in (start for batch in batches for start in batch["path"].to_pylist()):
+            empty = (info.path for info in _entries(store, start, recursive=True) if info.is_file and info.size == 0)
+            visible = [quote(file, safe="/=") for file in empty if not re.search("/[_.]", file.removeprefix(top))]
+            yield pa.record_batch({"location": pa.array(visible, pa.string())})
+
+    starts = spark.range(1, numPartitions=1).mapInArrow(first_level, "path string")
+    return starts.repartition(spark.sparkContext.defaultParallelism).mapInArrow(search, "location string")
+
+
+def _entries(store: FileSystem, path: str, recursive: bool) -> list[FileInfo]:
+    """The file at ``path``, or the entries of the folder there."""
+    info = store.get_file_info(path)
+    return [info] if info.is_file else store.get_file_info(FileSelector(path, recursive=recursive))
 
 
 def _whole_file(location: Column) -> Column:
