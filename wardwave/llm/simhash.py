@@ -46,7 +46,7 @@ def near_duplicate_classes(
     """``doc_id, fingerprint, component_id`` for each document.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the smallest
-    ``doc_id`` that links lead to. ``bucket_size`` bounds the fingerprints compared at once and never changes the result.
+    ``doc_id`` that links lead to. ``bucket_size`` bounds the fingerprints compared at once and changes no result.
 
     Null and blank texts have the fingerprint 0, which links like any other. Rows that share an id are one document,
     with the least of their fingerprints; rows without an id are no documents. No rows give no rows. Other columns
@@ -160,7 +160,9 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
     return pa.array(np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<i8").ravel())
 
 
-def _link_buckets(batches: Iterator[pa.RecordBatch], chains: list[Chain], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _link_buckets(
+    batches: Iterator[pa.RecordBatch], chains: list[Chain], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     """Link entries that arrive sorted by bucket. A batch's last bucket is carried into the next, where it may go on."""
     entries = np.empty((4, 0), np.int64)
     for batch in batches:
