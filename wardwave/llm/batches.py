@@ -7,7 +7,7 @@ with array operations. Ragged data is held as flat values with *bounds*: item ``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
@@ -120,7 +120,7 @@ class Memo:
     When it is full it keeps the half that it met first, where the frequent words are.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 1_000_000, longest: int = 48):
+    def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = 1_000_000, longest: int = 48):
         self._compute, self._capacity, self._longest = compute, capacity, longest
         self._known: dict = {}
 

@@ -6,8 +6,8 @@ import json
 import os
 import re
 import string
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -121,7 +121,11 @@ class Encoder:
                 ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
                 yield batch["doc_id"][first:stop], ids, bounds + np.arange(len(bounds))
 
-    def _ask_library(self, pieces: list[str]) -> list[bytes]:
-        # An encoding takes about a kilobyte, so only a few are held at once.
-        groups = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in batched(pieces, 512))
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encodings in groups for encoding in encodings]
+    def _ask_library(self, pieces: list[str]) -> Iterator[bytes]:
+        plain_word, tokenize = self._splitter.plain_word, self._tokenizer.model.tokenize
+        for piece in pieces:
+            if word := plain_word(piece):
+                ids = [token.id for token in tokenize(word)]
+            else:
+                ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+            yield struct.pack(f"<{len(ids)}I", *ids)
