@@ -5,8 +5,8 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, WORD_BPE, assert_packed, documents, prose, table, with_clashing_columns
 from tests.support import rows_of
-from wardwave.llm import queries
-from wardwave.llm.packing import OpenSequences, pack_documents
+from wardwave.llm import packing, queries
+from wardwave.llm.packing import OpenSequences, pack_documents, tasks_for
 from wardwave.llm.tables import load
 from wardwave.llm.vocabulary import tokenizer_file
 
@@ -49,6 +49,16 @@ def test_odd_texts_are_packed_whole_whatever_the_partitioning(spark):
     assert sorted(pieces) == sorted(pack(rows.repartition(2), window=64, shard_documents=20).collect())
 
 
+def test_tasks_take_several_shards_of_a_large_corpus_and_pack_them_alike(spark, monkeypatch):
+    assert [tasks_for(shards) for shards in (1, 500, 100_000, 12_000_000)] == [1, 500, 8192, 375_000]
+    rows = documents(spark, [prose(seed, seed) for seed in range(60)])
+    apart = pack(rows, window=64, shard_documents=10).collect()
+    monkeypatch.setattr(packing, "_PLENTY_OF_TASKS", 2)
+    together = pack(rows, window=64, shard_documents=10).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {piece.task for piece in together} == {0, 1}
+    assert sorted(piece[:-1] for piece in together) == sorted(map(tuple, apart))
+
+
 def test_rows_with_null_or_repeated_ids_are_all_packed(spark):
     pieces = pack(documents(spark, ["a a", "a", "a", None], ids=[None, 5, 5, None]))
     assert rows_of(pieces, "offset", "doc_id", "length") == [(0, None, 3), (3, 5, 2), (5, 5, 2), (7, None, 1)]

@@ -51,6 +51,14 @@ def test_null_ids_come_first_and_repeated_ids_by_text(spark, tmp_path):
     assert read(spark, tmp_path) == list(laid_out([(None, "z"), (4, "a"), (4, "a"), (4, "b")]))
 
 
+def test_a_very_frequent_id_is_spread_over_the_tasks_in_order(spark, tmp_path):
+    texts = [prose(seed, 12) for seed in range(300)]
+    with settings(spark, SMALL_BATCHES):
+        sizes = [row.n_items for row in write(documents(spark, texts, [None] * len(texts)), tmp_path).collect()]
+    assert max(sizes) < sum(sizes) / 2
+    assert read(spark, tmp_path) == list(laid_out((None, text) for text in sorted(texts)))
+
+
 def test_no_documents(spark, tmp_path):
     assert write(documents(spark, []), tmp_path).collect() == [] == read(spark, tmp_path)
 

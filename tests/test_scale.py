@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame
-from wardwave.functions.times import DAY
+from wardwave.functions.times import DAY, MINUTE
 from wardwave.operators import continuity, monitor, readings, segments
 from wardwave.operators.lookups import join_lookup
 from wardwave.plans import monitor as monitor_plans
@@ -48,6 +48,11 @@ def test_heart_rates_shuffle_the_samples_once_and_visit_python_once(spark, small
     assert (text.count("Exchange"), text.count("ArrowEvalPython")) == (1, 1)
 
 
+def test_the_as_of_join_does_not_compute_its_block_summary_again(spark, small_dir):
+    with settings(spark, LARGE):
+        assert physical_plan(monitor_plans.samples_with_hr(spark, small_dir)).count("FileScan") == 2
+
+
 def test_scans_read_only_the_columns_that_are_used(spark, small_dir):
     with settings(spark, LARGE):
         text = physical_plan(monitor_plans.sample_counts(spark, small_dir))
@@ -104,6 +109,47 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, how):
     assert found["task"].to_pandas().value_counts(normalize=True).max() < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_between_two_aggregations_is_split_without_a_second_pass(spark, how):
+    rows = spark.range(30_000, numPartitions=12).select(
+        F.xxhash64("id").alias("value"), F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("key")
+    )
+    lookup = spark.range(6000).groupBy((F.col("id") % 3000).alias("key")).count()
+
+    def summary(joined):
+        return joined.groupBy("key").agg(F.bit_xor("value").alias("value"))
+
+    adaptive = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, adaptive):
+        join_lookup(rows.where(F.assert_true(F.col("key") < 0, "read too early").isNull()), lookup, ["key"], how)
+        result = summary(join_lookup(rows, lookup, ["key"], how))
+        found = result.collect()
+    assert "skew=true" in physical_plan(result)
+    assert sorted(found) == sorted(summary(rows.join(lookup, "key", how)).collect())
+
+
+def test_millions_of_samples_in_one_arrival_minute_are_spread_and_all_counted(spark):
+    n_samples, position = 3_000_000, F.col("id")
+    samples = spark.range(n_samples).select(
+        F.when(position >= 0, "long-term").alias("signame"),
+        F.timestamp_micros((position * 1e6 / 360).cast("long")).alias("time"),
+        F.timestamp_micros(position).alias("arrived_at"),
+        *[(position % step == 0).cast("float").alias(lead) for lead, step in zip(LEADS, (360, 300, 240))],
+    )
+    no_rates = frame(spark, [], "signame string, fs double")
+    with settings(spark, {**LARGE, "spark.sql.shuffle.partitions": "16"}):
+        blocks = segments.signal_blocks(samples, MINUTE, "arrived_at", 1 << 18, 1 << 14)
+        per_task = [row[1] for row in blocks.groupBy(F.spark_partition_id()).sum("n_own").collect()]
+        [rates] = segments.heart_rate_in_blocks(samples, no_rates, MINUTE, "arrived_at").collect()
+    assert sum(per_task) == rates.n_samples == n_samples and max(per_task) < 0.3 * n_samples
+    assert [rates[name] for name in RATES] == pytest.approx([60, 72, 90])
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_path(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir") + "/work-")
 

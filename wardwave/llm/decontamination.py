@@ -20,7 +20,7 @@ from wardwave.llm.tables import stored
 from wardwave.llm.text import folded_words
 
 # Words are runs of digits, letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def measure_contamination(documents: DataFrame, benchmark: DataFrame, rule: Over
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    n_words = F.size(folded_words("text", WORD)).cast("long")
+    n_words = F.size(folded_words("text", SEPARATORS)).cast("long")
     return (
         documents.select("doc_id", _row_key().alias("row_key"), n_words.alias("n_words"))
         .join(stored(_coverage(hits).drop("n_words").join(items, "row_key"), "overlaps"), "row_key", "left")
@@ -94,7 +94,7 @@ def _windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     length = F.least(F.size("words"), F.lit(rule.window_words))
     passage = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ")
     windows = (
-        benchmark.select("item_id", folded_words("text", WORD).alias("words"))
+        benchmark.select("item_id", folded_words("text", SEPARATORS).alias("words"))
         .select("*", length.alias("length"), _starts(length).alias("start"))
         .select("item_id", passage.alias("passage"), "length")
     )
@@ -136,7 +136,7 @@ def _occurrences(documents: DataFrame, windows: DataFrame, rule: OverlapRule) ->
     # There are at most ``shingle_words`` widths, and more than one only if some item is shorter than a shingle.
     widths = [row.width for row in passages.select("width").distinct().collect()]
     corpus_shingles = _shingled(
-        documents.select(_row_key().alias("row_key"), folded_words("text", WORD).alias("words")).withColumn(
+        documents.select(_row_key().alias("row_key"), folded_words("text", SEPARATORS).alias("words")).withColumn(
             "width", F.explode(F.lit(widths).cast("array<int>"))
         )
     )

@@ -21,6 +21,8 @@ from wardwave.llm.vocabulary import Encoder, read_definition
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEQUENCES_PER_SHARD = 1 << 32
+# A shard is a few megabytes. Beyond so many tasks, each takes several shards, or a large corpus would need millions.
+_PLENTY_OF_TASKS, _SHARDS_PER_TASK = 8192, 32
 
 
 def pack_documents(
@@ -51,12 +53,17 @@ def pack_documents(
         documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         .mapInArrow(cut, _PIECES)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards)))
-        .repartitionById(shards, F.col("shard").cast("int"))
+        .repartitionById(tasks_for(shards), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
         .mapInArrow(lambda batches: _place(batches, window), f"{_PIECES}, sequence_id long, offset long")
     )
 
 
+def tasks_for(shards: int) -> int:
+    """How many tasks pack so many shards. Shards are dealt to them in turn, and the number changes no result."""
+    return max(min(shards, _PLENTY_OF_TASKS), math.ceil(shards / _SHARDS_PER_TASK))
+
+
 class OpenSequences:
     """Sequences by remaining capacity, under a segment tree whose nodes hold the largest capacity in use below."""
 

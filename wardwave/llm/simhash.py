@@ -11,6 +11,7 @@ again to the bits in which its members may differ, so buckets are bounded and no
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -28,7 +29,7 @@ from wardwave.llm.tables import stored
 from wardwave.llm.text import folded_words
 
 # Words are separated by ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+SEPARATORS = string.whitespace
 _HASHES_AT_ONCE = 1 << 15
 
 
@@ -94,7 +95,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": _majority_bits(batch["hashes"])})
 
-    hashes = bind(folded_words("text", WORD), shingle_hashes)
+    hashes = bind(folded_words("text", SEPARATORS), shingle_hashes)
     hashed = documents.select(F.col("doc_id").cast("long"), hashes.alias("hashes"))
     return hashed.mapInArrow(vote, "doc_id long, fingerprint long")
 

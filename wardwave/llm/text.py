@@ -15,10 +15,12 @@ def text_or_empty(text: ColumnOrName = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column(text).cast("string"), F.lit("")))
 
 
-def folded_words(text: ColumnOrName, pattern: str) -> Column:
-    """The matches of ``pattern`` once A to Z, and no other letters, are in lower case. Null has no words."""
-    text = F.coalesce(column(text).cast("string"), F.lit(""))
-    # On pure ASCII, lower() does the same as translate() at a fraction of its cost.
-    is_ascii = F.octet_length(text) == F.length(text)
-    folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    return F.regexp_extract_all(folded, F.lit(pattern), 0)
+def folded_words(text: ColumnOrName, separators: str) -> Column:
+    """The runs between spaces and ``separators``, with A to Z and no other letters in lower case. Null has no words."""
+    # Mapping characters and splitting at a plain space costs far less than matching a pattern for every word.
+    spaced = F.translate(
+        F.coalesce(column(text).cast("string"), F.lit("")),
+        ascii_uppercase + separators,
+        ascii_lowercase + " " * len(separators),
+    )
+    return F.array_remove(F.split(spaced, " "), "")

@@ -34,6 +34,7 @@ _MARK = b"WWPLANE1"
 _TRAILER = "<QQQII8s"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _IDS_PER_BATCH = 1 << 20
+_RANGE_KEY_CHARACTERS = 32
 
 
 def write_token_files(
@@ -58,8 +59,10 @@ def write_token_files(
         raise ValueError("plane_bits must be 1 or 8, and chunk_ids positive")
     encoder = per_worker(documents.sparkSession, Encoder, read_definition(tokenizer_path))
     rows = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    # Ranges also cut through a very frequent id, such as null, by a short key that sorts as the whole texts do.
+    ranges = rows.repartitionByRange("doc_id", F.left("text", F.lit(_RANGE_KEY_CHARACTERS)))
     return write_files(
-        rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"),
+        ranges.sortWithinPartitions("doc_id", "text"),
         path,
         ".planes",
         lambda batches: encoder().documents(batches, end_id),

@@ -13,19 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 1000
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str] = ("signame",), how: str = "left") -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that no frequent value of ``on[0]`` can skew.
 
     The lookup is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-    that it is shuffled, and the rows of the frequent keys, of which there are at most ``_SALTS``, are salted.
+    that both sides are shuffled in a form that adaptive execution can split. Only where that is switched off are the
+    rows read once more, to find the frequent keys, of which there are at most ``_SALTS``, and to salt them.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit >= 0 and _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
     if rows.isStreaming:
         return rows.join(lookup, list(on), how)
+    if all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_SETTINGS):
+        # With a key of its own the join shares no shuffle with an aggregation, which would forbid the split.
+        key = F.hash(F.col(on[0]).cast("string"))
+        return rows.withColumn("_key", key).join(lookup.withColumn("_key", key), [*on, "_key"], how).drop("_key")
     frequent = F.col(on[0]).isin(rows.freqItems([on[0]], 1 / _SALTS).first()[0])
     salted = rows.withColumn("_salt", F.when(frequent, F.spark_partition_id() % _SALTS).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(frequent, _SALTS - 1).otherwise(0))))

@@ -14,6 +14,7 @@ from wardwave.operators.leads import SAMPLE_BLOCK, aggregate_per_lead
 from wardwave.operators.lookups import join_lookup
 from wardwave.operators.ordering import last_per_key, numbered, numbered_by_range, with_earlier_max
 from wardwave.schemas import LEADS, PATIENT_INSTANT, RATES, READING_ORDER
+from wardwave.sources.scratch import checkpointed
 
 # How much signal the monitor shows.
 TRAILING = 10 * SECOND
@@ -111,11 +112,14 @@ def trace_envelope(samples: DataFrame, bucket: timedelta = SECOND / 4) -> DataFr
     return aggregate_per_lead(bucketed, ["signame", "bucket_start"], envelope).where(F.col("n_values") > 0)
 
 
-def with_hr_as_of(rows: DataFrame, heart_rates: DataFrame, block: timedelta = SAMPLE_BLOCK) -> DataFrame:
+def with_hr_as_of(
+    rows: DataFrame, heart_rates: DataFrame, block: timedelta = SAMPLE_BLOCK, store_summary: bool = True
+) -> DataFrame:
     """Add ``hr_id``, ``hr_batchnum``, ``hr_time`` and ``avg_hr`` of the patient's newest rate at or before ``time``.
 
     Rows and readings are merged by time inside each block. The reading in force at a block's start comes
     from a pass over one summary row per block, so no pairs are formed and no patient fills a task.
+    Storing that summary in the shared folder saves a scan of both inputs; a stream's small batches do without.
     """
     reading = F.struct(*[F.col(name).alias(f"hr_{name}") for name in READING_ORDER], average_hr().alias("avg_hr"))
     in_block = span_index("time", block).alias("_span")
@@ -126,6 +130,8 @@ def with_hr_as_of(rows: DataFrame, heart_rates: DataFrame, block: timedelta = SA
 
     closing = readings.groupBy("signame", "_span").agg(F.max("_reading").alias("_closing"))
     blocks = closing.unionByName(blocked.select("signame", "_span").distinct(), allowMissingColumns=True)
+    if store_summary:
+        blocks = checkpointed(blocks)
     opening = (
         with_earlier_max(blocks, ["signame"], ["_span", "_closing"], floor_div("_span", 1000), "_closing", "_reading")
         .where(F.col("_closing").isNull() & F.col("_reading").isNotNull())

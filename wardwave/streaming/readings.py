@@ -178,7 +178,7 @@ def _revisions(spark: SparkSession, path: str) -> ChunkedTable:
 
 
 def _with_fresh_rate(spans: DataFrame, heart_rates: DataFrame, stale_after: timedelta) -> DataFrame:
-    rated = with_hr_as_of(spans.withColumnRenamed("batch_start", "time"), heart_rates, HOUR)
+    rated = with_hr_as_of(spans.withColumnRenamed("batch_start", "time"), heart_rates, HOUR, store_summary=False)
     fresh = F.col("hr_time") >= shifted("time", -stale_after)
     shown = rated.withColumns({name: F.when(fresh, F.col(name)) for name in _SHOWN_READING})
     return shown.withColumnRenamed("time", "batch_start")
