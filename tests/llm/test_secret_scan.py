@@ -72,7 +72,7 @@ def plain_spans(text):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -140,7 +140,7 @@ def test_finding_in_odd_rows(spark):
     found = [(doc_id, list(map(tuple, spans))) for doc_id, spans in rows_of(find_secrets(with_clashing_columns(rows)))]
     assert found == [
         *[(None, [("access", 0, 20, None)])] * 2,
-        (0, [("assign", 11, 35, None), ("hex", 11, 35, None), ("access", 37, 57, None)]),
+        (0, [("assign", 2, 35, None), ("hex", 11, 35, None), ("access", 37, 57, None)]),
         (1, [("token", 400_000, 400_000 + len(TOKEN), "HS256")]),
         (2, [("key", 0, len(texts[2]), "pkcs1")]),
         *((at, [(*span, None) for span in plain_spans(texts[at] or "")]) for at in range(3, len(texts))),

@@ -1,6 +1,6 @@
 """Finding credentials in texts, by pattern and by decoding candidates to confirm their structure.
 
-Three kinds are reported on their pattern alone: ``assign``, the value given to a name such as ``password``;
+Three kinds are reported on their pattern alone: ``assign``, a name such as ``password`` with its value;
 ``access``, a cloud access key id; and ``hex``, a long hexadecimal string. Two more are reported only once decoded:
 ``key``, a private key, and ``token``, a signed token. So images, certificates and other harmless base64 stay.
 """
@@ -49,6 +49,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     Positions count code points, the end excluded. Spans are ordered by start, then as in ``KINDS``; those of
     different kinds may overlap. ``structure`` names the key encoding or signing algorithm that decoding confirmed.
+    An ``assign`` span reaches from the name to the end of its value.
 
     A null or empty text has no secrets, and a long one is scanned whole. Rows are independent: null and repeated ids
     are passed on, and an empty table gives an empty result. Other columns are ignored.
@@ -64,8 +65,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 def redact_secrets(documents: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
     """The same rows and columns, with every secret in ``text`` replaced; overlapping ones share a placeholder.
 
-    ``n_chars``, if there is such a column, follows a changed text. Rows without a secret, null texts among them,
-    stay exactly as they are.
+    An assignment keeps its name and loses its value. ``n_chars``, if there is such a column, follows a changed text.
+    Rows without a secret, null texts among them, stay exactly as they are.
     """
 
     @F.arrow_udf("string")
@@ -79,10 +80,10 @@ def redact_secrets(documents: DataFrame, placeholder: str = "[SECRET]") -> DataF
     return documents.withColumns(columns)
 
 
-def spans_in(text: str) -> list[Span]:
-    """The secrets of one text, in order."""
+def spans_in(text: str, values_only: bool = False) -> list[Span]:
+    """The secrets of one text, in order. With ``values_only`` an assignment starts at its value, not at its name."""
     spans = [
-        (kind, *match.span(1), None)
+        (kind, *match.span(1 if values_only else 0), None)
         for kind, (pattern, shortest) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
@@ -114,7 +115,7 @@ def _confirmed(text: str, wrappings: int) -> Iterator[Span]:
 
 def _redacted(text: str, placeholder: str) -> str | None:
     kept, covered = [], 0
-    for _, start, end, _ in spans_in(text):
+    for _, start, end, _ in spans_in(text, values_only=True):
         if start >= covered:
             kept.append(text[covered:start])
         covered = max(covered, end)
