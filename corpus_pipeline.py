@@ -3,18 +3,26 @@
 Each stage is a function of ``(spark, docs, sf_dir)``: it gets all the documents that the stage before it kept, and
 the data folder, which holds ``labels`` and ``benchmark``. All but the last return the columns that they were given,
 whatever those are named, and every stage turns no rows into no rows. Texts are always processed whole.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_DIR TARGET``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwave.llm.decontamination import drop_contaminated
+from wardwave.llm.packing import assemble_sequences
 from wardwave.llm.quality import drop_low_quality
 from wardwave.llm.queries import training_pieces
 from wardwave.llm.secret_scan import redact_secrets
 from wardwave.llm.simhash import drop_near_duplicates
 from wardwave.llm.tables import load, stored
+from wardwave.session import job_session
+from wardwave.sources.files import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +65,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages over a data folder and write the padded training sequences to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="where to write the sequences; it must not exist yet")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up a sequence (default: 0)")
+    options = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or job_session()
+    if Folder(spark, options.target).exists():
+        parser.error(f"{options.target} exists already")
+    assemble_sequences(run(spark, options.data_dir), options.pad_id).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()

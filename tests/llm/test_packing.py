@@ -1,12 +1,14 @@
 import zlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.support import ODD_TEXTS, WORD_BPE, assert_packed, documents, prose, table, with_clashing_columns
 from tests.support import rows_of
 from wardwave.llm import packing, queries
-from wardwave.llm.packing import OpenSequences, pack_documents, tasks_for
+from wardwave.llm.packing import OpenSequences, assemble_sequences, pack_documents, tasks_for
 from wardwave.llm.tables import load
 from wardwave.llm.vocabulary import tokenizer_file
 
@@ -59,6 +61,23 @@ def test_tasks_take_several_shards_of_a_large_corpus_and_pack_them_alike(spark,
     assert sorted(piece[:-1] for piece in together) == sorted(map(tuple, apart))
 
 
+def test_sequences_are_joined_in_order_and_padded_except_at_a_power_of_two(spark):
+    texts = ["a b c d e f g h i j k l", "m", "n o p q r", "s t u"]
+    pieces = pack(documents(spark, texts, ids=[1, None, 3, 4]), window=8)
+    ids_of = {(piece.doc_id, piece.start): piece.ids for piece in pieces.collect()}
+    sequences = sorted(assemble_sequences(pieces.repartition(3), pad_id=70_000, window=8).collect())
+    pad = (70_000).to_bytes(4, "little")
+    assert [(row.n_tokens, row.ids, list(map(tuple, row.pieces))) for row in sequences] == [
+        (8, ids_of[1, 0], [(0, 1, 0, 8)]),
+        (8, ids_of[3, 0] + ids_of[None, 0], [(0, 3, 0, 6), (6, None, 0, 2)]),
+        (5, ids_of[1, 8] + 3 * pad, [(0, 1, 8, 5)]),
+        (4, ids_of[4, 0], [(0, 4, 0, 4)]),
+    ]
+    assert assemble_sequences(pieces.limit(0), pad_id=0).collect() == []
+    with pytest.raises(SparkRuntimeException, match="longer than the window"):
+        assemble_sequences(pieces, pad_id=0, window=4).collect()
+
+
 def test_rows_with_null_or_repeated_ids_are_all_packed(spark):
     pieces = pack(documents(spark, ["a a", "a", "a", None], ids=[None, 5, 5, None]))
     assert rows_of(pieces, "offset", "doc_id", "length") == [(0, None, 3), (3, 5, 2), (5, 5, 2), (7, None, 1)]

@@ -1,5 +1,7 @@
 """The corpus pipeline from end to end. The planted texts and the password are made up for the tests."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import (
     DOCUMENTS,
@@ -41,6 +43,17 @@ def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []
 
 
+def test_the_job_writes_padded_sequences_and_never_overwrites(spark, tmp_path):
+    rows = [(1, "a b c", "en", "web", 5), (2, "A b c", "en", "web", 5), (3, "d e", "en", "web", 3)]
+    arguments = [write_folder(spark, tmp_path, rows, [], []), str(tmp_path / "sequences"), "--pad-id", "7"]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    [sequence] = spark.read.parquet(arguments[1]).collect()
+    assert list(map(tuple, sequence.pieces)) == [(0, 1, 0, 4), (4, 3, 0, 3)]
+    assert sequence.ids[4 * sequence.n_tokens :] == (7).to_bytes(4, "little") * 2041
+
+
 def test_each_stage_does_exactly_its_part_on_the_corpus(spark, ward_dir):
     docs, texts = load(spark, ward_dir, "documents"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardwave.llm.batches import binary_array, bounds_of, per_worker, positions_within
 from wardwave.llm.text import text_or_empty
-from wardwave.llm.vocabulary import Encoder, read_definition
+from wardwave.llm.vocabulary import ID_TYPE, Encoder, read_definition
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEQUENCES_PER_SHARD = 1 << 32
@@ -59,6 +59,28 @@ def pack_documents(
     )
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
+    """Join the pieces of ``pack_documents`` into what a trainer reads: ``sequence_id, n_tokens, ids, pieces``.
+
+    ``ids`` holds the ``n_tokens`` real ids and then ``pad_id`` up to ``window``. A sequence whose length is a power of
+    two is not padded, since it batches well as it is. ``pieces`` lists ``(offset, doc_id, start, length)`` in order,
+    for masking attention between documents. A group has at most ``window`` rows.
+
+    No pieces give no rows, and a sequence that exceeds ``window`` raises an error. Other columns are ignored.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
+    width = (
+        F.when(F.col("n_tokens") > window, F.raise_error(f"a sequence is longer than the window of {window}"))
+        .when(F.bit_count("n_tokens") == 1, F.col("n_tokens"))
+        .otherwise(window)
+    )
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
+    padded = F.rpad(ids, (width * ID_TYPE.itemsize).cast("int"), F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    places = F.transform("pieces", lambda piece: piece.dropFields("ids"))
+    return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), places.alias("pieces"))
+
+
 def tasks_for(shards: int) -> int:
     """How many tasks pack so many shards. Shards are dealt to them in turn, and the number changes no result."""
     return max(min(shards, _PLENTY_OF_TASKS), math.ceil(shards / _SHARDS_PER_TASK))
