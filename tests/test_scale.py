@@ -117,7 +117,8 @@ def test_a_large_lookup_between_two_aggregations_is_split_without_a_second_pass(
     lookup = spark.range(6000).groupBy((F.col("id") % 3000).alias("key")).count()
 
     def summary(joined):
-        return joined.groupBy("key").agg(F.bit_xor("value").alias("value"))
+        # Every column counts, since Spark drops a left join to unique keys if nothing of the lookup is used.
+        return joined.groupBy("key").agg(F.bit_xor(F.xxhash64(*joined.columns)).alias("checksum"))
 
     adaptive = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
