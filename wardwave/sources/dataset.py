@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardwave import schemas
 from wardwave.operators.metadata import METADATA_SUFFIX, parse_record_metadata, sampling_rates
@@ -40,6 +41,13 @@ def read_record_metadata(spark: SparkSession, metadata: str) -> DataFrame:
     return parse_record_metadata(read_file_contents(spark, metadata, METADATA_SUFFIX))
 
 
-def read_sampling_rates(spark: SparkSession, metadata: str) -> DataFrame:
-    """Each record's stated sampling rate, from the metadata files under ``metadata``."""
-    return sampling_rates(read_file_contents(spark, metadata, METADATA_SUFFIX, with_empty=False))
+def read_sampling_rates(spark: SparkSession, metadata: str, patients: DataFrame | None = None) -> DataFrame:
+    """Each record's stated sampling rate, from the metadata files under ``metadata``.
+
+    Given ``patients``, rows with a ``signame``, only their files are parsed, however many past records there are.
+    """
+    files = read_file_contents(spark, metadata, METADATA_SUFFIX, with_empty=False)
+    if patients is not None:
+        names = patients.select("signame").distinct()
+        files = files.join(names, F.col("file_name") == F.concat("signame", F.lit(METADATA_SUFFIX)), "left_semi")
+    return sampling_rates(files)

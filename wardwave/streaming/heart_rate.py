@@ -115,7 +115,7 @@ class _Windows:
             return
         samples = buffer.read_chunks(closed).withColumn("window", buffer.chunk_of(buffer.time))
         # Rates are read anew, so that patients admitted since the start get their own.
-        rates = read_sampling_rates(self._spark, self._metadata)
+        rates = read_sampling_rates(self._spark, self._metadata, patients=samples)
         with cached(compute(first_per_key(samples, [*PATIENT_INSTANT, "window"], ARRIVAL_ORDER), rates)) as computed:
             self._table.append_new(computed)
         buffer.remove([file for chunk in closed for file in buffer.files(chunk)])
