@@ -50,7 +50,9 @@ def algorithm(hex_id):
 
 P, Q, FILLER = 2**521 - 1, 2**607 - 1, bytes(range(200, 232))
 RSA = der(0x30, integers(0, P * Q, 65537, 5, P, Q, 7, 11, 13))
+PACKET_BODY = b"\x04" + bytes(4) + b"\x1b" + FILLER + b"\0" + FILLER + b"\x1a\xf0"
 KEYS = {
+    "openpgp": b"\xc5" + bytes([len(PACKET_BODY)]) + PACKET_BODY,
     "pkcs1": RSA,
     "dsa": der(0x30, integers(0, 2 * P + 1, P, 2, 3, 4)),
     "sec1": der(0x30, integers(1), der(4, FILLER), der(0xA0, der(6, b"\x2a\x03"))),
@@ -99,6 +101,38 @@ def test_keys_are_confirmed_in_every_wrapping(name):
         assert confirmed(f'é🙂 value="{form}" and more') == [("key", form, name)]
 
 
+@pytest.mark.parametrize("name", KEYS)
+@pytest.mark.parametrize("line_break", ["\n", "\r\n    ", " ", "\\n"])
+def test_keys_wrapped_over_lines_need_no_armour(name, line_break):
+    for encoded in (b64(KEYS[name]), KEYS[name].hex().upper(), b64(armoured(KEYS[name]).encode())):
+        for width in (60, 64, 76):
+            form = line_break.join(textwrap.wrap(encoded, width))
+            assert confirmed(f"the key:{line_break}{form}{line_break}and more") == [("key", form, name)]
+
+
+@pytest.mark.parametrize("head", [b"\x95\x01\x2c", b"\xc5\xc0\x6c", b"\xc5\xff\0\0\x01\x2c"])
+def test_a_key_ring_is_confirmed_packet_by_packet(head):
+    def block(data):
+        lines = armoured(data, "PGP PRIVATE KEY BLOCK").split("\n")
+        return "\n".join([lines[0], "Comment: made-up key", "", *lines[1:-1], "=AbCd", lines[-1]])
+
+    body, user = PACKET_BODY.ljust(300, b"\x99"), b"\xb4\x06nobody"
+    for form in (block(head + body + user), block(head + body + user).replace("\n", "\\r\\n")):
+        assert confirmed(form) == [("key", form, "openpgp")]
+    public, cut_off, unsized = b"\x99\x01\x2c" + body + user, head + body + user[:-1], head + body + b"\xcd\xe1ab"
+    assert confirmed(block(public)) == confirmed(block(cut_off)) == confirmed(block(unsized)) == []
+
+
+@pytest.mark.parametrize(("cipher", "block"), [("AES-256-CBC", 16), ("DES-EDE3-CBC", 8)])
+def test_encrypted_armour_needs_whole_cipher_blocks(cipher, block):
+    headers = f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{FILLER[:block].hex().upper()}\n\n"
+    whole, ragged, tiny = (
+        armoured((FILLER * 9)[:size], "RSA PRIVATE KEY").replace("\n", headers, 1)
+        for size in (11 * block, 11 * block + block // 2, block)
+    )
+    assert confirmed(whole) == [("key", whole, "pem-encrypted")] and confirmed(ragged) == confirmed(tiny) == []
+
+
 @pytest.mark.parametrize("name", KEYS)
 def test_lengths_that_do_not_add_up_are_no_key(name):
     key = KEYS[name]
@@ -131,6 +165,8 @@ def test_hostile_texts_take_linear_time():
     began = time.process_time()
     for unit in ("A", "a" * 17 + ".", "token ", "-----BEGIN A-----", "token" + " " * 999, "0" * 23 + " "):
         spans_in(unit * (500_000 // len(unit)))
+    for unit in ("Z" * 64 + "\n", "Z" * 40 + " " * 999, "\\n", "=AAAA ", "a-", "x:", "DEK-Info: A-CBC,"):
+        spans_in(f"-----BEGIN A-----{unit * (500_000 // len(unit))}.-----END A-----")
     assert time.process_time() - began < 10
 
 

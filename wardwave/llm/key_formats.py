@@ -14,6 +14,18 @@ _CONTENT_TYPES = (bytes.fromhex("2a864886f70d0107"),)
 _OPENSSH_MARK = b"openssh-key-v1\0"
 _OPENSSH_KEY_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
 
+# The tag of an OpenPGP secret-key packet, its versions, and the numbers of the public-key algorithms (RFC 9580).
+_SECRET_KEY_PACKET = 5
+_PACKET_VERSIONS = (4, 5, 6)
+_PACKET_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+
+# Within armour: the header that names a block cipher and its initialisation vector (RFC 1421), then any other
+# header line or the closing checksum.
+_CIPHER_HEADER = re.compile(r"DEK-Info: [A-Z0-9-]{1,20}-CBC,((?:[0-9A-Fa-f]{16}){1,2})\s")
+_ARMOUR_EXTRAS = re.compile(r"^[^\n:]*+:.*|=[A-Za-z0-9+/]{4}\s*+\Z", re.MULTILINE)
+_ESCAPED_BREAK = re.compile(r"\\[rn]")
+_SMALLEST_KEY_BYTES = 48
+
 # The signature sizes in bytes that each JSON Web Signature algorithm can produce (RFC 7518 and 8037).
 _SIGNATURE_SIZES = {
     "HS256": (32,),
@@ -38,15 +50,28 @@ def from_base64(text: str) -> bytes:
 
 
 def from_hex_or_base64(text: str) -> bytes:
-    """The bytes of hexadecimal text, else of base64; empty if it is neither."""
-    digits = text.removeprefix("0x")
-    return bytes.fromhex(digits) if len(digits) % 2 == 0 and re.fullmatch("[0-9a-fA-F]*", digits) else from_base64(text)
+    """The bytes of hexadecimal text, else of base64, on any number of lines; empty if it is neither."""
+    line = "".join(_ESCAPED_BREAK.sub("", text).split())
+    digits = line.removeprefix("0x")
+    return bytes.fromhex(digits) if len(digits) % 2 == 0 and re.fullmatch("[0-9a-fA-F]*", digits) else from_base64(line)
+
+
+def armoured_key_format(body: str) -> str | None:
+    """The encoding of the private key between a BEGIN and an END line, or None. Line breaks may be escaped."""
+    lines = _ESCAPED_BREAK.sub("\n", body)
+    if cipher := _CIPHER_HEADER.search(lines):
+        # Encryption leaves only the framing to check: whole blocks, each as long as the initialisation vector.
+        size, block = len(from_hex_or_base64(lines[cipher.end() :])), len(cipher[1]) // 2
+        return "pem-encrypted" if size >= _SMALLEST_KEY_BYTES and size % block == 0 else None
+    return private_key_format(from_hex_or_base64(_ARMOUR_EXTRAS.sub("", lines)))
 
 
 def private_key_format(data: bytes) -> str | None:
     """The encoding in which ``data`` is exactly one private key, or None. Public keys and certificates give None."""
     if data.startswith(_OPENSSH_MARK):
         return "openssh" if _is_openssh_key(data.removeprefix(_OPENSSH_MARK)) else None
+    if _is_openpgp_key(data):
+        return "openpgp"
     outer_tags, outer = _der_items(data)
     if outer_tags != [_SEQUENCE]:
         return None
@@ -109,3 +134,31 @@ def _is_openssh_key(data: bytes) -> bool:
         at += 0 if is_count else number
     *_, count, public, private = fields
     return at == len(data) and count == 1 and public[4:].startswith(_OPENSSH_KEY_TYPES) and len(private) > 0
+
+
+def _is_openpgp_key(data: bytes) -> bool:
+    """A secret-key packet of a known version and algorithm, and further packets that fill the rest exactly."""
+    tag, start, end = _openpgp_packet(data, 0)
+    if tag != _SECRET_KEY_PACKET or end - start < _SMALLEST_KEY_BYTES:
+        return False
+    version, algorithm = data[start], data[start + 5]
+    while tag is not None and end < len(data):
+        tag, _, end = _openpgp_packet(data, end)
+    return tag is not None and version in _PACKET_VERSIONS and algorithm in _PACKET_ALGORITHMS
+
+
+def _openpgp_packet(data: bytes, at: int) -> tuple[int | None, int, int]:
+    """The tag of the packet at ``at`` and the bounds of its body. The tag is None unless it is whole and sized."""
+    mark, first, second = data[at : at + 3].ljust(3, b"\0")
+    tag, is_sized = mark & 0x3F, True
+    if not mark & 0x40:
+        tag, is_sized, start = mark >> 2 & 0x0F, mark & 3 != 3, at + 1 + (1 << (mark & 3))
+        length = int.from_bytes(data[at + 1 : start])
+    elif first < 192:
+        start, length = at + 2, first
+    elif first < 224:
+        start, length = at + 3, (first - 192) * 256 + second + 192
+    else:
+        is_sized, start, length = first == 255, at + 6, int.from_bytes(data[at + 2 : at + 6])
+    is_packet = mark & 0x80 and is_sized and start + length <= len(data)
+    return tag if is_packet else None, start, start + length

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardwave.llm.key_formats import from_base64, from_hex_or_base64, private_key_format, token_algorithm
+from wardwave.llm.key_formats import armoured_key_format, from_hex_or_base64, private_key_format, token_algorithm
 from wardwave.llm.text import text_or_empty
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -31,10 +31,14 @@ _PATTERNS = {
 }
 
 # Candidates for decoding. Each can start only where a run starts, which keeps the search linear.
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----([A-Za-z0-9+/=\s\\]++)-----END [A-Z0-9 ]{1,40}-----")
+_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----((?:[^-]++|-(?!----))++)-----END [A-Z0-9 ]{1,40}-----")
 _SIGNED = re.compile(r"(?<![\w-])(?=([\w-]{16,}+\.[\w-]++\.[\w-]{40,}+))", re.ASCII)
 _ENCODED = re.compile(r"(?<![\w+/-])[\w+/-]{40,}+={0,2}", re.ASCII)
-_LINE_BREAKS = re.compile(r"\s|\\[rn]")
+_BREAK, _LONG_LINE, _SHORT_LINE = r"(?:\s|\\[rn])++", r"[\w+/]{40,}+", r"(?:[\w+/=]{2}){1,20}+(?![\w+/=])"
+_WRAPPED = re.compile(
+    rf"(?:(?<![\w+/\\])|(?<=\\n))({_LONG_LINE}(?:{_BREAK}{_LONG_LINE})*+={{0,2}}+)(?:(?<!=){_BREAK}{_SHORT_LINE})?",
+    re.ASCII,
+)
 _MAX_WRAPPINGS = 2
 
 # Matches in every text that any of the above could match in, and runs over a whole batch without Python.
@@ -95,24 +99,33 @@ def _confirmed(text: str, wrappings: int) -> Iterator[Span]:
     """The outermost candidates that decode to a key or token, or to text that holds one."""
     found = []
     for match in _ARMOURED.finditer(text):
-        if structure := private_key_format(from_base64(_LINE_BREAKS.sub("", match[1]))):
+        if structure := armoured_key_format(match[1]):
             found.append(("key", *match.span(), structure))
     for match in _SIGNED.finditer(text):
         if structure := token_algorithm(match[1]):
             found.append(("token", *match.span(1), structure))
-    for match in _ENCODED.finditer(text):
-        data = from_hex_or_base64(match[0])
-        if structure := private_key_format(data):
-            found.append(("key", *match.span(), structure))
-        elif wrappings and (inner := next(_confirmed(data.decode("latin-1"), wrappings - 1), None)):
-            found.append((inner[0], *match.span(), inner[3]))
+    found += [_decoded(match, 0, wrappings) for match in _ENCODED.finditer(text)]
+    for match in _WRAPPED.finditer(text):
+        # A short line belongs to the candidate only after full lines, and even then it may be just the next word.
+        all_full = len(set(map(len, re.split(_BREAK, match[1])))) == 1
+        found.append((all_full and _decoded(match, 0, wrappings)) or _decoded(match, 1, wrappings))
     covered = 0
-    for span in sorted(found, key=lambda span: (span[1], -span[2])):
+    for span in sorted(filter(None, found), key=lambda span: (span[1], -span[2])):
         if span[2] > covered:
             covered = span[2]
             yield span
 
 
+def _decoded(match: re.Match, group: int, wrappings: int) -> Span | None:
+    """The span of a hexadecimal or base64 group, if it holds a secret."""
+    data = from_hex_or_base64(match[group])
+    if structure := private_key_format(data):
+        return "key", *match.span(group), structure
+    if wrappings and (inner := next(_confirmed(data.decode("latin-1"), wrappings - 1), None)):
+        return inner[0], *match.span(group), inner[3]
+    return None
+
+
 def _redacted(text: str, placeholder: str) -> str | None:
     kept, covered = [], 0
     for _, start, end, _ in spans_in(text, values_only=True):
