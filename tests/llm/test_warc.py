@@ -7,11 +7,13 @@ import shutil
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import corpus_sql, prose, with_clashing_columns
 from tests.support import assert_same, frame, rows_of
 from wardwave.llm import queries
-from wardwave.llm.warc import read_warc, records_in_range, write_warc
+from wardwave.llm.tables import stored
+from wardwave.llm.warc import read_warc, records_in_range, restore_pages, write_warc
 from wardwave.llm.warc_format import GZIP_MAGIC
 from wardwave.session import settings
 
@@ -62,7 +64,7 @@ def test_a_round_trip_of_odd_pages(spark, tmp_path, threshold):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         files = write_warc(with_clashing_columns(frame(spark, pages, PAGES)), str(tmp_path), file_bytes=600)
     assert sum(row.n_items for row in files.collect()) == len(pages)
-    records = read_warc(spark, str(tmp_path), split_bytes=500)
+    records = stored(read_warc(spark, str(tmp_path), split_bytes=500), "records")
     assert rows_of(records, "page_id", "record_type", "refers_to_page", "payload_bytes", "payload") == [
         (None, "revisit", -3, 100, None),
         (-3, "response", None, 100, just_enough.encode()),
@@ -80,6 +82,29 @@ def test_a_round_trip_of_odd_pages(spark, tmp_path, threshold):
     assert by_page[1].url == by_page[2].url == "about:blank"
     assert by_page[9].refers_to_record == by_page[-3].record_id != by_page[9].record_id
     assert by_page[9].stated_digest == f"sha256:{hashlib.sha256(just_enough.encode()).hexdigest()}"
+    expected = frame(spark, [(page_id, html or "") for page_id, _, html in pages], "page_id long, html string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert rows_of(restore_pages(records), "page_id", "html") == rows_of(expected)
+
+
+def test_a_revisit_without_its_response_has_no_html_and_pages_without_ids_are_not_revisited(spark, tmp_path):
+    pages = [(1, "a", "x" * 100), (2, "b", "x" * 100), (None, "c", "y" * 100), (None, "d", "y" * 100)]
+    write_warc(frame(spark, pages, PAGES), str(tmp_path))
+    records = read_warc(spark, str(tmp_path)).where("url <> 'a'").withColumn("html", F.lit("extra"))
+    assert rows_of(restore_pages(records)) == [*pages[2:], (2, "b", None)]
+
+
+def test_a_dominant_payload_is_spread_over_the_archives(spark, tmp_path):
+    html = F.rpad(F.when(F.col("id") % 2 == 0, "same").otherwise(F.col("id").cast("string")), 100, ".")
+    pages = spark.range(4000, numPartitions=16).withColumns({"page_id": F.col("id"), "url": F.lit("a"), "html": html})
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with settings(spark, as_on_a_cluster):
+        counts = [row.n_items for row in write_warc(pages, str(tmp_path)).collect()]
+    assert sum(counts) == 4000 and max(counts) < 1000
 
 
 def test_archives_are_ordinary_gzip_and_lost_attempts_are_not_read(spark, tmp_path):
@@ -104,7 +129,8 @@ def test_archives_of_other_tools_are_found_by_name(spark, tmp_path):
 
 def test_no_pages(spark, tmp_path):
     write_warc(frame(spark, [], PAGES), str(tmp_path))
-    assert read_warc(spark, str(tmp_path)).collect() == []
+    records = read_warc(spark, str(tmp_path))
+    assert records.collect() == [] == restore_pages(records).collect()
 
 
 def test_the_report_matches_its_statement(spark, ward_dir):

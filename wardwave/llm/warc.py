@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardwave.llm.blobs import MANIFEST, open_file, read_manifest, spread, write_files
 from wardwave.llm.tables import stored
 from wardwave.llm.warc_format import GZIP_MAGIC, Member, decode_member, describe, encode_record
+from wardwave.operators.lookups import join_lookup
 from wardwave.sources.files import Folder
 
 DAMAGED = "damaged"
@@ -65,11 +66,14 @@ def write_warc(
         .groupBy("digest")
         .agg(F.min(identified).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .drop("copies")
+        .select("digest", F.col("original.page_id").alias("first_id"), F.col("original.url").alias("first_url"))
     )
+    is_revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
+    original = F.struct(F.col("first_id").alias("page_id"), F.col("first_url").alias("url"))
     records = (
-        hashed.join(stored(repeated, "repeated-payloads"), "digest", "left")
-        .withColumn("original", F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original")))
+        join_lookup(hashed, stored(repeated, "repeated-payloads"), ["digest"])
+        .withColumn("original", F.when(is_revisit, original))
+        .drop("first_id", "first_url")
         .withColumn("payload", F.when(F.col("original").isNull(), F.col("payload")))
     )
 
@@ -112,6 +116,25 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
     return spread(ranges, split_bytes).mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """``page_id, url, html`` for each response and revisit of ``read_warc``; a revisit gets its response's payload.
+
+    Only payloads that are revisited are joined, however often. The records are read three times, so store them first
+    if the archives are slow to reach.
+
+    A revisit whose response is not among the records has a null html. Responses that share a record id lend the least
+    of their payloads. Other types of record and other columns are ignored, and no records give no rows.
+    """
+    responses = records.where(F.col("record_type") == "response").select(
+        "page_id", "url", "record_id", F.col("payload").cast("string").alias("html")
+    )
+    revisits = records.where(F.col("record_type") == "revisit")
+    revisits = stored(revisits.select("page_id", "url", F.col("refers_to_record").alias("record_id")), "revisits")
+    revisited = join_lookup(responses, revisits.select("record_id").distinct(), ["record_id"], "left_semi")
+    payloads = stored(revisited.groupBy("record_id").agg(F.min("html").alias("html")), "revisited-payloads")
+    return responses.unionByName(join_lookup(revisits, payloads, ["record_id"])).drop("record_id")
+
+
 def records_in_range(stream: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, Member | None]]:
     """The records that start in ``[start, stop)`` with their offsets, and None where damage begins.
 
