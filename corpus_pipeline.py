@@ -4,7 +4,7 @@ Each stage is a function of ``(spark, docs, sf_dir)``: it gets all the documents
 the data folder, which holds ``labels`` and ``benchmark``. All but the last return the columns that they were given,
 whatever those are named, and every stage turns no rows into no rows. Texts are always processed whole.
 
-As a job: ``spark-submit corpus_pipeline.py DATA_DIR TARGET``.
+As a job: ``spark-submit corpus_pipeline.py DATA_DIR TARGET [--work-dir FOLDER]``.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from wardwave.llm.simhash import drop_near_duplicates
 from wardwave.llm.tables import load, stored
 from wardwave.session import job_session
 from wardwave.sources.files import Folder
+from wardwave.sources.versions import Versions
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,17 +68,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir`` and skip the stages that are complete there.
+
+    A job that was stopped loses only the stage that it was in. A working folder serves one data folder, whose tables
+    must not change between the attempts; another data folder is refused.
+    """
+    work, source = Folder(spark, work_dir), Folder(spark, sf_dir).qualified()
+    if (owner := work.remember("_source", lambda: source)) != source:
+        raise ValueError(f"{work_dir} holds the stages of {owner}")
+    docs = load(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = Versions(spark, work / name)
+        if result.current() is None:
+            result.write(stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(result.current())
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the stages over a data folder and write the padded training sequences to a new Parquet folder."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("target", help="where to write the sequences; it must not exist yet")
     parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up a sequence (default: 0)")
+    parser.add_argument("--work-dir", help="a shared folder for the stages' results, from which a stopped job resumes")
     options = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or job_session()
     if Folder(spark, options.target).exists():
         parser.error(f"{options.target} exists already")
-    assemble_sequences(run(spark, options.data_dir), options.pad_id).write.parquet(options.target)
+    pieces = resume(spark, options.data_dir, options.work_dir) if options.work_dir else run(spark, options.data_dir)
+    assemble_sequences(pieces, options.pad_id).write.parquet(options.target)
 
 
 if __name__ == "__main__":

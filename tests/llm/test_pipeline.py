@@ -54,6 +54,29 @@ def test_the_job_writes_padded_sequences_and_never_overwrites(spark, tmp_path):
     assert sequence.ids[4 * sequence.n_tokens :] == (7).to_bytes(4, "little") * 2041
 
 
+def test_a_stopped_job_resumes_at_the_stage_that_it_was_in(spark, tmp_path, monkeypatch):
+    rows = [(1, "a b c", "en", "web", 5), (2, "A b c", "en", "web", 5), (3, "d e", "en", "web", 3)]
+    data, work = write_folder(spark, tmp_path / "data", rows, [], []), str(tmp_path / "work")
+    stages = corpus_pipeline.STAGES
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 0, 'stopped') IS NULL")
+
+    def break_stages(numbers):
+        changed = [(name, fail_while_writing if at in numbers else stage) for at, (name, stage) in enumerate(stages)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", changed)
+
+    break_stages({3})
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.resume(spark, data, work)
+    break_stages({0, 1, 2})
+    assert_packed(corpus_pipeline.resume(spark, data, work).collect(), {1: "a b c", 3: "d e"}, 2048)
+    corpus_pipeline.main([data, str(tmp_path / "sequences"), "--work-dir", work])
+    assert spark.read.parquet(str(tmp_path / "sequences")).first().n_tokens == 7
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.resume(spark, str(tmp_path / "other"), work)
+
+
 def test_each_stage_does_exactly_its_part_on_the_corpus(spark, ward_dir):
     docs, texts = load(spark, ward_dir, "documents"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
