@@ -2,6 +2,7 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     ODD_TEXTS,
@@ -17,6 +18,7 @@ from tests.support import frame, rows_of
 from wardwave.llm import queries
 from wardwave.llm.components import LINKS, connected_components
 from wardwave.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_classes, ring_chains
+from wardwave.llm.tables import stored
 from wardwave.session import settings
 
 
@@ -80,6 +82,33 @@ def test_one_row_of_each_class_stays(spark):
     assert rows_of(kept, "doc_id", "text") == [(None, "a b c"), (2, "a b c"), (3, "other"), (4, " ")]
 
 
+def test_a_repeated_id_keeps_its_first_text_unless_it_is_a_copy(spark):
+    rows = documents(spark, ["x y z", "b", "a", "x y z", "X Y Z"], ids=[1, 2, 2, 3, 3]).select("text", "doc_id")
+    assert rows_of(drop_near_duplicates(rows)) == [("a", 2), ("x y z", 1)]
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_near_duplicates(stored(documents(spark, [prose(n % 30, 40) for n in range(40)]), "documents"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(30))
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "hashpartitioning" not in final_plan and "Sort" not in final_plan
+
+
+def test_a_dominant_group_of_copies_is_spread_over_the_tasks(spark):
+    text = F.when(F.col("id") % 2 == 0, "the same words").otherwise(F.col("id").cast("string"))
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.files.minPartitionNum": "16",
+    }
+    with settings(spark, as_on_a_cluster):
+        found = near_duplicate_classes(rows).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(found) == 6000 and (found["component_id"] == 0).sum() == 3000
+    assert found["task"].value_counts(normalize=True).max() < 0.25
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 

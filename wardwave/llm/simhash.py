@@ -27,6 +27,7 @@ from wardwave.llm.batches import bounds_of, runs_of_size
 from wardwave.llm.components import LINKS, connected_components, star_forest
 from wardwave.llm.tables import stored
 from wardwave.llm.text import folded_words
+from wardwave.operators.lookups import join_lookup
 
 # Words are separated by ASCII white space.
 SEPARATORS = string.whitespace
@@ -53,31 +54,31 @@ def near_duplicate_classes(
     with the least of their fingerprints; rows without an id are no documents. No rows give no rows. Other columns
     are ignored.
     """
-    identified = fingerprints(documents.where(F.col("doc_id").isNotNull()), shingle_words)
-    prints = stored(identified.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    components = connected_components(link_fingerprints(distinct, max_distance, bucket_size))
-    classes = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("parent", "node").alias("component_id")
-    )
-    return prints.join(stored(classes, "classes"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _classified(documents, shingle_words, max_distance, bucket_size).drop("n_rows")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, bucket_size: int = 2048
+) -> DataFrame:
     """One row, with all its columns, for each class of ``near_duplicate_classes``: that with the smallest id.
 
-    Of rows that share this id, the one whose text sorts first stays. Rows without an id are in no class and all stay.
+    Of rows that share this id, the one whose text sorts first stays; no other texts are sorted. Rows without an id are
+    in no class and all stay.
     """
-    classes = near_duplicate_classes(documents, shingle_words, max_distance)
-    copies = stored(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "copies")
+    classes = _classified(documents, shingle_words, max_distance, bucket_size)
+    is_copy = F.col("doc_id") != F.col("component_id")
+    affected = stored(classes.where(is_copy | (F.col("n_rows") > 1)).select("doc_id", "component_id"), "copies")
+    identified, repeated = documents.where(F.col("doc_id").isNotNull()), affected.where(~is_copy)
+    kept = documents.where(F.col("doc_id").isNull()).unionByName(identified.join(affected, "doc_id", "left_anti"))
+    if repeated.isEmpty():
+        return kept
     rank = "_" * (1 + max(map(len, documents.columns)))
-    identified = (
-        documents.where(F.col("doc_id").isNotNull())
+    return kept.unionByName(
+        identified.join(stored(repeated, "repeated-ids"), "doc_id", "left_semi")
         .withColumn(rank, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
         .where(F.col(rank) == 1)
         .drop(rank)
     )
-    return documents.where(F.col("doc_id").isNull()).unionByName(identified.join(copies, "doc_id", "left_anti"))
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -135,6 +136,21 @@ def ring_chains(equal: int, max_distance: int) -> Iterator[Chain]:
         yield Chain(equal | without_budget, tuple(step for step in steps if 0 < step[1] < max_distance))
 
 
+def _classified(documents: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` and ``n_rows``, the number of rows with that id."""
+    identified = fingerprints(documents.where(F.col("doc_id").isNotNull()), shingle_words)
+    per_id = identified.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("n_rows"))
+    prints = stored(per_id, "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    components = connected_components(link_fingerprints(distinct, max_distance, bucket_size))
+    classes = distinct.join(components, "node", "left").select(
+        "fingerprint", F.coalesce("parent", "node").alias("component_id")
+    )
+    # One fingerprint may stand for a large share of the corpus.
+    classified = join_lookup(prints, stored(classes, "classes"), ["fingerprint"], "inner")
+    return classified.select("doc_id", "fingerprint", "component_id", "n_rows")
+
+
 def _bucket_entries(members: DataFrame, parents: list[int], chains: list[Chain], max_distance: int) -> DataFrame:
     """Enter each member in one bucket per chain that refines its own. The new chains are added to ``chains``."""
     cases = []
