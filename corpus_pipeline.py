@@ -4,6 +4,9 @@ Each stage is a function of ``(spark, docs, sf_dir)``: it gets all the documents
 the data folder, which holds ``labels`` and ``benchmark``. All but the last return the columns that they were given,
 whatever those are named, and every stage turns no rows into no rows. Texts are always processed whole.
 
+Texts reach Python in small batches, unless the session has chosen a size. ``run`` and ``resume`` restore that setting
+afterwards. A stage that is called on its own leaves it in place, since its result is computed only later.
+
 As a job: ``spark-submit corpus_pipeline.py DATA_DIR TARGET [--work-dir FOLDER]``.
 """
 
@@ -14,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardwave.llm.batches import SMALL_BATCHES
 from wardwave.llm.decontamination import drop_contaminated
 from wardwave.llm.packing import assemble_sequences
 from wardwave.llm.quality import drop_low_quality
@@ -21,13 +25,17 @@ from wardwave.llm.queries import training_pieces
 from wardwave.llm.secret_scan import redact_secrets
 from wardwave.llm.simhash import drop_near_duplicates
 from wardwave.llm.tables import load, stored
-from wardwave.session import job_session
+from wardwave.session import job_session, settings, unless_set
 from wardwave.sources.files import Folder
 from wardwave.sources.versions import Versions
 
+# Packing runs on executors whose heaps the earlier stages have grown in full, which leaves less room for Python.
+_CACHED_WORDS = 300_000
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifier rejects, null and blank texts included. Repeated rows share one fate."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, load(spark, sf_dir, "labels"))
 
 
@@ -43,12 +51,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder and update ``n_chars``. All rows stay, and null texts stay null."""
+    _use_small_batches(spark)
     return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens, one result row per piece. A null text is the end id alone."""
-    return training_pieces(docs)
+    _use_small_batches(spark)
+    return training_pieces(docs, _CACHED_WORDS)
 
 
 STAGES = [
@@ -63,8 +73,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
     docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with settings(spark, unless_set(spark, SMALL_BATCHES)):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
 
@@ -81,7 +92,8 @@ def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
     for name, stage in STAGES:
         result = Versions(spark, work / name)
         if result.current() is None:
-            result.write(stage(spark, docs, sf_dir))
+            with settings(spark, unless_set(spark, SMALL_BATCHES)):
+                result.write(stage(spark, docs, sf_dir))
         docs = spark.read.parquet(result.current())
     return docs
 
@@ -101,5 +113,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     assemble_sequences(pieces, options.pad_id).write.parquet(options.target)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    for key, value in unless_set(spark, SMALL_BATCHES).items():
+        spark.conf.set(key, value)
+
+
 if __name__ == "__main__":
     main()

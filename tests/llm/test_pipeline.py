@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end. The planted texts and the password are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -14,10 +15,19 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import frame
+from wardwave.llm.batches import SMALL_BATCHES
 from wardwave.llm.secret_scan import spans_in
 from wardwave.llm.tables import load, stored
 from wardwave.sources.dataset import table_path
 
+[BATCH_SETTING] = SMALL_BATCHES
+
+
+@pytest.fixture(autouse=True)
+def default_batches_afterwards(spark):
+    yield
+    spark.conf.unset(BATCH_SETTING)
+
 
 def write_folder(spark, path, documents, labels, items):
     with_clashing_columns(frame(spark, documents, DOCUMENTS)).write.parquet(table_path(path, "documents"))
@@ -41,6 +51,19 @@ def test_each_planted_flaw_meets_its_stage(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []
+    assert spark.conf.get(BATCH_SETTING, None) is None
+
+
+@pytest.mark.parametrize(("chosen", "megabytes"), [(None, 1), ("9m", 9)])
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark, chosen, megabytes):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    if chosen:
+        spark.conf.set(BATCH_SETTING, chosen)
+    docs = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) || id AS text")
+    seen = corpus_pipeline.scrub_secrets(spark, docs, "").mapInArrow(sizes, "size long").collect()
+    assert max(row.size for row in seen) == pytest.approx(megabytes << 20, rel=0.02)
 
 
 def test_the_job_writes_padded_sequences_and_never_overwrites(spark, tmp_path):

@@ -17,6 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
+CACHED_WORDS = 1_000_000
+
+# A task holds several copies of an Arrow batch outside the JVM's heap, and Spark's default lets one reach 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its tasks, and would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_worker[Built](spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
@@ -30,6 +40,7 @@ def per_worker[Built](spark: SparkSession, build: Callable[..., Built], *argumen
         state = shared.value
         if "built" not in state:
             state["built"] = build(*state["arguments"])
+            release_memory()
         return state["built"]
 
     return built
@@ -120,7 +131,7 @@ class Memo:
     When it is full it keeps the half that it met first, where the frequent words are.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = 1_000_000, longest: int = 48):
+    def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = CACHED_WORDS, longest: int = 48):
         self._compute, self._capacity, self._longest = compute, capacity, longest
         self._known: dict = {}
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwave.llm.batches import binary_array, bounds_of, per_worker, positions_within
+from wardwave.llm.batches import CACHED_WORDS, binary_array, bounds_of, per_worker, positions_within
 from wardwave.llm.text import text_or_empty
 from wardwave.llm.vocabulary import ID_TYPE, Encoder, read_definition
 
@@ -26,7 +26,12 @@ _PLENTY_OF_TASKS, _SHARDS_PER_TASK = 8192, 32
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, shard_documents: int = 4096
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    window: int = 2048,
+    shard_documents: int = 4096,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """One row per piece: ``doc_id, start, length, doc_tokens, ids, sequence_id, offset``.
 
@@ -36,13 +41,14 @@ def pack_documents(
 
     Pieces are hashed into one shard per ``shard_documents`` documents, and each shard is packed on its own. So the
     single shuffle is even whatever the sources and copies, and the result does not depend on the partitioning.
+    Each Python worker remembers the ids of ``cached_words`` words, which trades memory for speed and changes no result.
 
     A null or empty text is the end id alone. Pieces of equal length are placed in order of ``doc_id`` and ``start``.
     Every row is packed, also with a null or repeated id. No rows give no pieces. Other columns are ignored.
     """
     if window < 1 or shard_documents < 1:
         raise ValueError("window and shard_documents must be positive")
-    encoder = per_worker(documents.sparkSession, Encoder, read_definition(tokenizer_path))
+    encoder = per_worker(documents.sparkSession, Encoder, read_definition(tokenizer_path), cached_words)
     shards = max(1, math.ceil(documents.count() / shard_documents))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

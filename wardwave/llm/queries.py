@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwave.llm.batches import CACHED_WORDS
 from wardwave.llm.decontamination import measure_contamination
 from wardwave.llm.languages import fit_language_model, identify_languages
 from wardwave.llm.packing import pack_documents
@@ -55,9 +56,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_pieces(load(spark, data_dir, "documents")).drop("ids")
 
 
-def training_pieces(documents: DataFrame) -> DataFrame:
+def training_pieces(documents: DataFrame, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pack documents into sequences of 2,048 tokens, and list the pieces with their ids and a checksum of those."""
-    pieces = pack_documents(documents, tokenizer_file(WORD_TOKENIZER), WORD_END_ID, window=2048)
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    pieces = pack_documents(documents, tokenizer, WORD_END_ID, window=2048, cached_words=cached_words)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

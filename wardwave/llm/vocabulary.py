@@ -15,7 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardwave.llm.batches import SLICE_BYTES, Memo, Pieces, cut_at_spaces, flat_bytes, runs_of_size
+from wardwave.llm.batches import (
+    CACHED_WORDS,
+    SLICE_BYTES,
+    Memo,
+    Pieces,
+    cut_at_spaces,
+    flat_bytes,
+    release_memory,
+    runs_of_size,
+)
 
 ID_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
@@ -99,14 +108,14 @@ class Splitter:
 class Encoder:
     """Gives the ids that the library gives a whole text, but asks it about each distinct word only once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         # Spark gives a task one core, so the library must not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splitter = Splitter(self._tokenizer, json.loads(definition))
-        self._ids_of = Memo(self._ask_library)
+        self._ids_of = Memo(self._ask_library, cached_words)
 
     def documents(
         self, batches: Iterable[pa.RecordBatch], end_id: int
@@ -120,6 +129,7 @@ class Encoder:
                 bounds = byte_bounds[pieces.bounds] // ID_TYPE.itemsize
                 ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
                 yield batch["doc_id"][first:stop], ids, bounds + np.arange(len(bounds))
+            release_memory()
 
     def _ask_library(self, pieces: list[str]) -> Iterator[bytes]:
         plain_word, tokenize = self._splitter.plain_word, self._tokenizer.model.tokenize
