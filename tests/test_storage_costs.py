@@ -1,5 +1,6 @@
 """What storing, archiving and exporting cost in shuffled rows, bytes, tasks and file operations."""
 
+import gzip
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, at, rows_of
 from wardwave.functions.times import to_micros
+from wardwave.jobs import loading, maintenance
 from wardwave.plans.base import stored_copy
 from wardwave.schemas import LEADS
 from wardwave.session import settings
@@ -78,3 +80,19 @@ def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, tmp_path):
     assert codec_of("default") == "ZSTD"
     with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert codec_of("chosen") == "SNAPPY"
+
+
+def test_a_large_dump_is_compressed_and_restores_beside_a_plain_one(spark, tmp_path):
+    table, rows = sample_table(spark, f"{tmp_path}/table"), made_up_samples(spark, 120_000, seconds=240)
+    table.append(rows)
+    large, small = (maintenance.archive_and_expire(table, f"{tmp_path}/dumps", at(now)) for now in (240, 600))
+    assert table.read().isEmpty() and list(Path(small.path).glob("*.csv"))
+    packed = [part.read_bytes() for part in sorted(Path(large.path).glob("part-*"))]
+    texts = [gzip.decompress(part).decode() for part in packed]
+    assert 3 * sum(map(len, packed)) < sum(map(len, texts))
+    assert {text.partition("\n")[0] for text in texts} == {"id,batchnum,signame,time,ecg1,ecg2,ecg3"}
+    lines = [line for text in texts for line in text.splitlines()[1:]]
+    assert lines[1] == '1,1,"bed ""é"" 1",2024-11-03 06:00:00.002000,0.005,0.005,0.005'
+    assert [int(line.partition(",")[0]) for line in lines] == list(range(120_000))
+    loading.restore_archives(spark, *(f"{tmp_path}/{name}" for name in ("dumps", "table", "history", "bad")))
+    assert_same(loading.read_history(spark, f"{tmp_path}/history").select(*rows.columns).toArrow(), rows.toArrow())

@@ -22,7 +22,14 @@ from wardwave.functions.times import DAY, MINUTE, from_micros, instant, span_sta
 from wardwave.operators.archives import DUMP_COLUMNS, without_nan
 from wardwave.schemas import SAMPLES
 from wardwave.sources.chunked import ChunkedTable, VerificationError
-from wardwave.sources.dumps import VERIFIED_NOTE, in_dump_order, read_dump, write_dump
+from wardwave.sources.dumps import (
+    MOST_PLAIN_ROWS,
+    VERIFIED_NOTE,
+    in_dump_order,
+    read_dump,
+    write_compressed_dump,
+    write_dump,
+)
 from wardwave.sources.files import Folder, OwnEntries, side_by_side
 from wardwave.sources.parquet import read_parquet, write_parquet
 from wardwave.sources.stored import read_newest_samples, read_table
@@ -190,7 +197,8 @@ def _dump_once(table: ChunkedTable, archive: str, now: datetime, is_empty: bool)
 def _write_verified(rows: DataFrame, chunk: timedelta, archive: Folder, name: str) -> Dump:
     spark, own, written = rows.sparkSession, OwnEntries(archive), Observation()
     path = archive / own.claim(name)
-    write_dump(in_dump_order(without_nan(rows)).observe(written, *_measures()), path)
+    write = write_compressed_dump if rows.count() > MOST_PLAIN_ROWS else write_dump
+    write(in_dump_order(without_nan(rows)).observe(written, *_measures()), path)
     by_chunk = read_dump(spark, path).groupBy(span_start("time", chunk).alias("chunk_start"))
     write_parquet(by_chunk.agg(*_measures()), f"{path}/{_CHUNK_REPORT}")
     totals = [(F.bit_xor if measure == "checksum" else F.sum)(measure).alias(measure) for measure in _MEASURES]

@@ -15,6 +15,8 @@ from wardwave.sources.text_files import read_file_lines, with_file_positions
 NUMBERED_DUMP = f"dump_name string, pos bigint, {SAMPLES}"
 # The note in a dump that was read back and found to equal its table.
 VERIFIED_NOTE = "_verified"
+# A dump of more rows than this is too long to be read by eye, and is compressed.
+MOST_PLAIN_ROWS = 100_000
 
 _CSV = {
     "header": True,
@@ -23,6 +25,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
 def in_dump_order(samples: DataFrame) -> DataFrame:
@@ -35,6 +38,11 @@ def write_dump(ordered: DataFrame, path: str) -> None:
     dump_fields(ordered).write.options(**_CSV).csv(path)
 
 
+def write_compressed_dump(ordered: DataFrame, path: str) -> None:
+    """Write the same text as :func:`write_dump`, in ``.csv.gz`` parts."""
+    dump_fields(ordered).write.options(**_CSV, **_GZIP).csv(path)
+
+
 def read_dump(spark: SparkSession, path: str, positions: bool = False) -> DataFrame:
     """The samples of one dump, NaN as null; with ``positions`` also ``dump_name`` and ``pos`` (from 1)."""
     if not positions:
