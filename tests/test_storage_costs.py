@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, at, rows_of
@@ -16,7 +17,7 @@ from wardwave.schemas import LEADS
 from wardwave.session import settings
 from wardwave.sources.chunked import sample_table
 from wardwave.sources.dataset import table_path
-from wardwave.sources.files import new_token
+from wardwave.sources.files import Folder, new_token
 from wardwave.sources.parquet import write_parquet
 
 
@@ -49,6 +50,16 @@ def measured(spark):
     cost.most_tasks = max((stage.numTasks() for stage in stages), default=0)
 
 
+@pytest.fixture
+def default_listing(spark):
+    """Spark's own way of listing paths, as in a session that the library has not set up."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with settings(spark, {key: "1"}):
+        spark.conf.unset(key)
+        yield
+        assert spark.conf.get(key, None) is None
+
+
 def test_copying_a_table_shuffles_only_its_thin_chunks(spark, tmp_path):
     rows = made_up_samples(spark, 100_000).union(made_up_samples(spark, 100, start=60, seconds=120))
     write_parquet(rows, table_path(tmp_path, "signal_samples"))
@@ -96,3 +107,23 @@ def test_a_large_dump_is_compressed_and_restores_beside_a_plain_one(spark, tmp_p
     assert [int(line.partition(",")[0]) for line in lines] == list(range(120_000))
     loading.restore_archives(spark, *(f"{tmp_path}/{name}" for name in ("dumps", "table", "history", "bad")))
     assert_same(loading.read_history(spark, f"{tmp_path}/history").select(*rows.columns).toArrow(), rows.toArrow())
+
+
+@pytest.mark.usefixtures("default_listing")
+def test_small_files_take_neither_a_task_nor_a_listing_each(spark, tmp_path, monkeypatch):
+    table, rows = sample_table(spark, str(tmp_path)), made_up_samples(spark, 120, seconds=120)
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda *args: listed.append(args) or names(*args))
+    with measured(spark) as cost:
+        table.append(rows, files_by=F.col("id"))
+        maintenance.compact_chunks(table)
+    assert cost.most_tasks < 20 and len(listed) < 20
+    assert [len(table.files(chunk)) for chunk in table.chunks()] == [1, 60]
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_wildcards_in_a_folders_own_path_are_taken_verbatim(spark, tmp_path):
+    for name in ("ward [1] {a,b}*", "ward 1 a"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"part-{len(name)}").touch()
+    assert Folder(spark, f"{tmp_path}/ward [1] {{a,b}}*").matching("part-*") == ["part-15"]

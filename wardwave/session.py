@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
 _THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+# Threads share a session's settings, so they take turns at changing the one for listings.
+_LISTING = RLock()
 
 
 def local_session(cores: int, memory: str = "8g", extra: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,6 +59,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Scans opened inside the block list their paths in a few tasks per core. By default each path takes a task."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism)}
+    with _LISTING, settings(spark, unless_set(spark, tasks)):
+        yield
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Jobs inside the block read files in small pieces, unless the session has sizes of its own.
+
+    A stored sample takes a few bytes, so a task would have to spill the rows of a usual piece to shuffle them.
+    """
+    sizes = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "128k"}
+    with settings(spark, unless_set(spark, sizes)):
+        yield
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

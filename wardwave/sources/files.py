@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from functools import cache
@@ -78,10 +79,14 @@ class Folder:
         """The sorted entries of the folder, or of its subfolder ``name``; none if it does not exist."""
         if not self.exists(name):
             return []
-        # The listing crosses from the JVM as one string; entry by entry it would take three calls each.
         parent = self._fs.makeQualified(self._at(name))
-        listing = self._java.ArrayUtils.toString(self._java.FileUtil.stat2Paths(self._fs.listStatus(parent)))
-        return sorted(f",{listing[1:-1]}".split(f",{parent.toString().rstrip('/')}/")[1:])
+        return self._below(parent, self._fs.listStatus(parent))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted entries that match a glob with wildcards, which may reach into subfolders."""
+        parent = self._fs.makeQualified(self._at(""))
+        verbatim = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._below(parent, self._fs.globStatus(self._java.Path(f"{verbatim}/{pattern}")))
 
     def is_file(self) -> bool:
         """Whether the location is in fact a single file."""
@@ -105,6 +110,16 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Move many files, with one operation each. The new names must be unused."""
+
+        def rename(move: tuple[str, str]) -> None:
+            if not self._fs.rename(*map(self._at, move)):
+                raise OSError(f"cannot move {self / move[0]} to {self / move[1]}")
+
+        side_by_side(self.make, {new_name.rpartition("/")[0] for _, new_name in moves})
+        side_by_side(rename, moves)
+
     def read_note(self, name: str) -> Any:
         """The small JSON value in the file ``name``, or None if there is no such file."""
         if not self.exists(name):
@@ -135,6 +150,11 @@ class Folder:
     def _at(self, name: str):
         return self._java.Path(self / name)
 
+    def _below(self, parent, statuses) -> list[str]:
+        # The listing crosses from the JVM as one string; entry by entry it would take three calls each.
+        listing = self._java.ArrayUtils.toString(self._java.FileUtil.stat2Paths(statuses))
+        return sorted(f",{listing[1:-1]}".split(f",{parent.toString().rstrip('/')}/")[1:])
+
 
 @dataclass
 class Run:
