@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, at, rows_of
 from wardwave.functions.times import to_micros
 from wardwave.jobs import loading, maintenance
+from wardwave.operators import ordering
 from wardwave.plans.base import stored_copy
 from wardwave.schemas import LEADS
 from wardwave.session import settings
 from wardwave.sources.chunked import sample_table
 from wardwave.sources.dataset import table_path
+from wardwave.sources.dumps import read_dump
 from wardwave.sources.files import Folder, new_token
 from wardwave.sources.parquet import write_parquet
 
@@ -127,3 +129,13 @@ def test_wildcards_in_a_folders_own_path_are_taken_verbatim(spark, tmp_path):
         (tmp_path / name).mkdir()
         (tmp_path / name / f"part-{len(name)}").touch()
     assert Folder(spark, f"{tmp_path}/ward [1] {{a,b}}*").matching("part-*") == ["part-15"]
+
+
+def test_a_snapshot_gets_more_parts_as_the_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT", 10_000)
+    rows = made_up_samples(spark, 120_000)
+    write_parquet(rows, f"{tmp_path}/table")
+    dump = maintenance.archive_snapshot(spark, f"{tmp_path}/table", f"{tmp_path}/dumps")
+    assert len(list(Path(dump.path).glob("*.csv.gz"))) == 12
+    found = read_dump(spark, dump.path, positions=True).drop("dump_name")
+    assert_same(found.toArrow(), rows.select((F.col("id") + 1).alias("pos"), "*").toArrow())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wardwave.functions.times import DAY, MINUTE, from_micros, instant, span_start, to_micros
 from wardwave.operators.archives import DUMP_COLUMNS, without_nan
 from wardwave.schemas import SAMPLES
+from wardwave.session import small_splits
 from wardwave.sources.chunked import ChunkedTable, VerificationError
 from wardwave.sources.dumps import (
     MOST_PLAIN_ROWS,
@@ -197,8 +198,10 @@ def _dump_once(table: ChunkedTable, archive: str, now: datetime, is_empty: bool)
 def _write_verified(rows: DataFrame, chunk: timedelta, archive: Folder, name: str) -> Dump:
     spark, own, written = rows.sparkSession, OwnEntries(archive), Observation()
     path = archive / own.claim(name)
-    write = write_compressed_dump if rows.count() > MOST_PLAIN_ROWS else write_dump
-    write(in_dump_order(without_nan(rows)).observe(written, *_measures()), path)
+    n_rows = rows.count()
+    write = write_compressed_dump if n_rows > MOST_PLAIN_ROWS else write_dump
+    with small_splits(spark):
+        write(in_dump_order(without_nan(rows), n_rows).observe(written, *_measures()), path)
     by_chunk = read_dump(spark, path).groupBy(span_start("time", chunk).alias("chunk_start"))
     write_parquet(by_chunk.agg(*_measures()), f"{path}/{_CHUNK_REPORT}")
     totals = [(F.bit_xor if measure == "checksum" else F.sum)(measure).alias(measure) for measure in _MEASURES]

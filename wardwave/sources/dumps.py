@@ -28,9 +28,9 @@ _CSV = {
 _GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
-def in_dump_order(samples: DataFrame) -> DataFrame:
-    """Samples ordered by time and id, so that each task writes one range of that order."""
-    return in_ordered_parts(samples, "time", "id")
+def in_dump_order(samples: DataFrame, n_rows: int = 0) -> DataFrame:
+    """Samples ordered by time and id. Each task writes one range of that order, of bounded size given ``n_rows``."""
+    return in_ordered_parts(samples, "time", "id", n_rows=n_rows)
 
 
 def write_dump(ordered: DataFrame, path: str) -> None:
