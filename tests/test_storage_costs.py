@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, rows_of
+from tests.support import assert_same, at, frame, rows_of
 from wardwave.functions.times import to_micros
 from wardwave.jobs import loading, maintenance
 from wardwave.operators import ordering
 from wardwave.plans.base import stored_copy
-from wardwave.schemas import LEADS
+from wardwave.schemas import FILE_CONTENTS, LEADS
 from wardwave.session import settings
+from wardwave.sources import text_files
 from wardwave.sources.chunked import sample_table
 from wardwave.sources.dataset import table_path
 from wardwave.sources.dumps import read_dump
@@ -139,3 +140,27 @@ def test_a_snapshot_gets_more_parts_as_the_table_grows(spark, tmp_path, monkeypa
     assert len(list(Path(dump.path).glob("*.csv.gz"))) == 12
     found = read_dump(spark, dump.path, positions=True).drop("dump_name")
     assert_same(found.toArrow(), rows.select((F.col("id") + 1).alias("pos"), "*").toArrow())
+
+
+@pytest.mark.usefixtures("default_listing")
+def test_a_document_costs_one_file_and_no_task_of_its_own(spark, tmp_path):
+    documents = [(f"{i:03}_metadata.txt", f'{{"fs": {i}}}') for i in range(100)]
+    with measured(spark) as cost:
+        text_files.write_file_contents(frame(spark, documents, FILE_CONTENTS), f"{tmp_path}/out")
+        found = rows_of(text_files.read_file_contents(spark, f"{tmp_path}/out"))
+    assert found == [(name, f"{content}\n") for name, content in documents]
+    assert cost.most_tasks < 20 and len(list(tmp_path.glob("out/*/*"))) == 100
+
+
+def test_documents_lie_where_sparks_own_writer_puts_them(spark, tmp_path):
+    def contents(name):
+        return {(part.parent.name, part.read_bytes()) for part in tmp_path.glob(f"{name}/*/part-*")}
+
+    # These names are made up to trouble a file system.
+    names = ["a b+c", "../up", "50%*", "x=y:z", "é" * 40, "再検査", "~", "", "no content"]
+    files = frame(spark, [(name, None if name == "no content" else f"é {name}") for name in names], FILE_CONTENTS)
+    text_files.write_file_contents(files.union(files), f"{tmp_path}/direct")
+    text_files._write(text_files._with_folder(files).select("file", "content"), f"{tmp_path}/spark")
+    assert contents("direct") == contents("spark") and len(list(tmp_path.glob("direct/*/*"))) == len(names)
+    with pytest.raises(FileExistsError):
+        text_files.write_file_contents(files, f"{tmp_path}/direct")
