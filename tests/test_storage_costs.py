@@ -164,3 +164,15 @@ def test_documents_lie_where_sparks_own_writer_puts_them(spark, tmp_path):
     assert contents("direct") == contents("spark") and len(list(tmp_path.glob("direct/*/*"))) == len(names)
     with pytest.raises(FileExistsError):
         text_files.write_file_contents(files, f"{tmp_path}/direct")
+
+
+def test_restoring_shuffles_each_row_once_and_keeps_chunks_in_few_files(spark, tmp_path):
+    table, rows = sample_table(spark, f"{tmp_path}/table"), made_up_samples(spark, 6000, seconds=600)
+    table.append(rows)
+    maintenance.archive_and_expire(table, f"{tmp_path}/dumps", at(360))
+    places = [f"{tmp_path}/{name}" for name in ("dumps", "table", "history", "bad")]
+    with measured(spark) as cost, settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loading.restore_archives(spark, *places, chunk=table.chunk)
+    history = loading.read_history(spark, f"{tmp_path}/history")
+    assert 9000 <= cost.shuffled < 9100 and len(history.inputFiles()) <= 12
+    assert rows_of(history) == [(*row, "archive" if row[0] < 3000 else "live", 1) for row in rows_of(rows)]

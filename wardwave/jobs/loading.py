@@ -19,6 +19,7 @@ from wardwave.operators.ordering import evaluated_once
 from wardwave.operators.recordings import LEAD_POSITIONS, signal_file_name, split_leads
 from wardwave.operators.segments import heart_rate
 from wardwave.schemas import ARRIVAL_ORDER, FILE_LINES, LEADS, MESSAGES, SAMPLES
+from wardwave.session import small_splits
 from wardwave.sources.chunked import ChunkedTable
 from wardwave.sources.dataset import read_sampling_rates
 from wardwave.sources.dumps import read_archive
@@ -98,9 +99,9 @@ def restore_archives(
     The result, in time chunks, becomes the current version of ``target``, and the damaged lines that of ``quarantine``.
     """
     parsed = read_archive(spark, archive)
-    merged = merge_history(read_table(spark, samples, SAMPLES), good_entries(parsed))
-    with Versions(spark, target, keep=1).publishing() as version:
-        ChunkedTable(spark, version, _HISTORY, chunk=chunk).append(merged)
+    merged = merge_history(read_table(spark, samples, SAMPLES), good_entries(parsed), by_time=True)
+    with small_splits(spark), Versions(spark, target, keep=1).publishing() as version:
+        ChunkedTable(spark, version, _HISTORY, chunk=chunk).append_ranges(merged)
     damaged = parsed.where(F.col("reject_reason").isNotNull())
     Versions(spark, quarantine).write(damaged.select("file_name", "line_no", "line", "reject_reason"))
 
